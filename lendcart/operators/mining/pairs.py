@@ -1,0 +1,176 @@
+"""Co-purchase counts for the whole assortment, long tail included.
+
+No support threshold prunes the rare items here, and writing out a basket's pairs as rows would
+be quadratic in its length. Instead the items are dealt to *lanes* of about equal work. A basket
+is sent once to each lane that one of its items belongs to, and the lane counts its own items'
+partners in memory, so that pairs which are too rare never become rows. A long basket's work is
+thereby shared among all lanes, and an item that alone is too much for a task is split over
+several by basket.
+"""
+
+from __future__ import annotations
+
+import math
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from lendcart.operators.graphs import connected_components
+from lendcart.operators.mining.bitmaps import number_elements, ranges
+from lendcart.operators.mining.counting import count_itemsets
+from lendcart.operators.ordering import top_per_group
+from lendcart.plans.reuse import materialize, measured, store
+
+# An item's load is the summed length of its baskets. This much load makes one task's work.
+LANE_LOAD = 2_000_000
+
+# Baskets per item that the search for near-identical items looks at to nominate pairs.
+SKETCH_BASKETS = 64
+
+
+def pair_counts(baskets: DataFrame, id_col: str, min_count: int) -> DataFrame:
+    """Each pair of items that ``min_count`` baskets hold together, once and in either order.
+
+    Gives ``item_a``, ``item_b``, their own basket counts ``n_a`` and ``n_b``, and ``n_both``.
+    Baskets must have distinct ids and distinct items.
+    """
+    return _count_pairs(baskets, id_col, min_count, min_count, keep_share=F.lit(1.0))
+
+
+def top_partners(baskets: DataFrame, id_col: str, min_count: int = 5, k: int = 5) -> DataFrame:
+    """Each item's ``k`` partners of highest lift; ties go by ``n_both``, then by partner."""
+    directed = pair_counts(baskets, id_col, min_count).selectExpr(
+        "n_both",
+        """stack(2, item_a, n_a, item_b, n_b, item_b, n_b, item_a, n_a)
+           AS (item, n_item, partner, n_partner)""",
+    )
+    # For one item, lift is proportional to this. Its 25 decimals tell unequal fractions apart.
+    exact_lift = F.expr("CAST(n_both AS decimal(13, 0)) / CAST(n_partner AS decimal(24, 0))")
+    order = [F.desc("exact_lift"), F.desc("n_both"), "partner"]
+    best = top_per_group(
+        directed.withColumn("exact_lift", exact_lift), ["item"], order, k, "partner_rank"
+    )
+    confidence = F.expr("n_both / n_item")
+    lift = confidence / (F.col("n_partner") / baskets.count())
+    return best.select(
+        "item", "partner_rank", "partner", "n_both", confidence.alias("confidence"), lift.alias("lift")
+    )
+
+
+def affinity_groups(
+    baskets: DataFrame, id_col: str, min_count: int = 5, min_jaccard: float = 0.2
+) -> DataFrame:
+    """Groups of items joined by chains of strong links, each named after its first item.
+
+    Two items are linked if the baskets holding both are ``min_count`` and make up
+    ``min_jaccard`` of those holding either.
+    """
+    strong = pair_counts(baskets, id_col, min_count).where(_jaccard() >= min_jaccard)
+    links = materialize(strong.select("item_a", "item_b"))
+    ends = links.select(F.explode(F.array("item_a", "item_b")).alias("item"))
+    degrees = ends.groupBy("item").agg(F.count("*").alias("n_links"))
+    members = connected_components(links).toDF("item", "group_item")
+    sizes = members.groupBy("group_item").agg(F.count("*").alias("group_size"))
+    joined = members.join(degrees, "item").join(sizes, "group_item")
+    return joined.select("item", "group_item", "group_size", "n_links")
+
+
+def similar_items(
+    baskets: DataFrame, id_col: str, min_baskets: int = 10, min_jaccard: float = 0.5
+) -> DataFrame:
+    """Pairs of items that nearly always sell together, with exact ``n_both`` and ``jaccard``.
+
+    Each item keeps only about ``SKETCH_BASKETS`` of its baskets, those with the lowest hashes.
+    Similar items keep the same ones, so pairs are nominated from these sketches at a cost that
+    does not grow with an item's sales, and are then counted over all baskets. Fewer than one in
+    a thousand qualifying pairs is missed, and no other pair is reported.
+    """
+    fewest_shared = math.ceil(min(min_baskets, SKETCH_BASKETS / 2) * min_jaccard)
+    share = F.least(SKETCH_BASKETS / F.col("n"), F.lit(1.0))
+    sketched = _count_pairs(baskets, id_col, min_baskets, fewest_shared, share)
+    fewer, more = F.least("n_a", "n_b"), F.greatest("n_a", "n_b")
+    expected = F.least(more, F.lit(SKETCH_BASKETS)) * min_jaccard
+    plausible = sketched.where((fewer / more >= min_jaccard) & (F.col("n_both") >= expected / 2))
+    nominated = materialize(
+        plausible.selectExpr("sort_array(array(item_a, item_b)) AS items", "n_a", "n_b")
+    )
+    counted = nominated.join(count_itemsets(baskets, nominated).toDF("items", "n_both"), "items")
+    similar = counted.withColumn("jaccard", _jaccard()).where(F.col("jaccard") >= min_jaccard)
+    return similar.selectExpr("items[0] AS item_a", "items[1] AS item_b", "n_both", "jaccard")
+
+
+def _jaccard() -> Column:
+    return F.expr("n_both / (n_a + n_b - n_both)")
+
+
+def _count_pairs(
+    baskets: DataFrame, id_col: str, min_baskets: int, min_both: int, keep_share: Column
+) -> DataFrame:
+    """``pair_counts`` among the items in ``min_baskets`` baskets, where an item in ``n`` baskets
+    takes part only with the ``keep_share`` of them that hash lowest."""
+    sales = baskets.select(
+        F.col(id_col).alias("basket"), F.size("items").alias("length"), F.explode("items").alias("item")
+    )
+    totals = sales.groupBy("item").agg(F.count("*").alias("n"), F.sum("length").alias("load"))
+    numbered = totals.where(F.col("n") >= min_baskets).withColumns(
+        {"code": F.monotonically_increasing_id(), "load": F.col("load") * keep_share}
+    )
+    catalog, seen = measured(store, numbered, load=F.expr("coalesce(sum(load), 0)"))
+    cores = baskets.sparkSession.sparkContext.defaultParallelism
+    n_lanes = max(math.ceil(seen["load"] / LANE_LOAD), cores)
+
+    draw = F.pmod(F.xxhash64("basket"), F.lit(2**53)) / 2**53
+    deliveries = _route(sales.join(catalog, "item").where(draw < keep_share), n_lanes)
+    counts = (
+        deliveries.groupBy("lane", "part")
+        .applyInArrow(lambda rows: _count_lane(rows, min_both), "a bigint, b bigint, n_both bigint")
+        .groupBy("a", "b")
+        .agg(F.sum("n_both").alias("n_both"))
+        .where(F.col("n_both") >= min_both)
+    )
+    named = catalog.select("code", "item", "n")
+    return (
+        counts.join(named.toDF("a", "item_a", "n_a"), "a")
+        .join(named.toDF("b", "item_b", "n_b"), "b")
+        .select("item_a", "item_b", "n_a", "n_b", "n_both")
+    )
+
+
+def _route(sales: DataFrame, n_lanes: int) -> DataFrame:
+    """One row per basket and lane: ``tail`` starts with the basket's ``n_own`` items of that
+    lane and goes on with those of all later lanes, so each pair is seen by one lane only.
+
+    A heavy item has a lane to itself, after the shared ones, in parts numbered from 1.
+    """
+    heavy = F.col("load") > LANE_LOAD
+    lane = F.when(heavy, F.col("code") + n_lanes).otherwise(F.pmod(F.hash("code"), F.lit(n_lanes)))
+    part = F.when(heavy, F.pmod(F.hash("basket"), F.ceil(F.col("load") / LANE_LOAD)) + 1).otherwise(0)
+    entry = F.struct(lane.alias("lane"), part.alias("part"), "code")
+    coded = sales.groupBy("basket").agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    return (
+        coded.selectExpr("entries.lane AS lanes", "entries.part AS parts", "entries.code AS codes")
+        .withColumn("lane", F.explode(F.array_distinct("lanes")))
+        .withColumn("start", F.expr("int(array_position(lanes, lane))"))
+        .where("start < size(codes)")
+        .selectExpr(
+            "lane",
+            "element_at(parts, start) AS part",
+            "size(lanes) - size(array_remove(lanes, lane)) AS n_own",
+            "slice(codes, start, size(codes)) AS tail",
+        )
+    )
+
+
+def _count_lane(deliveries: pa.Table, min_both: int) -> pa.Table:
+    """Count the partners of a lane's items. Counts are final unless the lane is in parts."""
+    codes, numbers, lengths = number_elements(deliveries["tail"])
+    stops = np.cumsum(lengths)
+    starts = stops - lengths
+    basket, own = ranges(starts, starts + deliveries["n_own"].to_numpy())
+    which, partner = ranges(own + 1, stops[basket])
+    cells, counts = np.unique(numbers[own][which] * len(codes) + numbers[partner], return_counts=True)
+    kept = counts >= (1 if deliveries["part"][0].as_py() else min_both)
+    a, b = np.divmod(cells[kept], len(codes))
+    return pa.table({"a": codes.take(a), "b": codes.take(b), "n_both": counts[kept]})

@@ -1,0 +1,203 @@
+"""Fit many logistic regressions in the same few passes over one table.
+
+Cross-validation, backtests and regional models all train on different unions of a table's
+*segments* (folds, quarters, districts). Fitting them one by one reads the table a dozen times
+per model, and fitting each in one task breaks on a large segment. Here every pass joins the
+rows to the current weights of the models they train and sums each model's gradient and Hessian
+with an ordinary aggregate. Newton's method needs about six such passes, however many models
+there are, and a pass shuffles only a few dozen numbers per model and task.
+
+The objective is that of ``classifiers.fit_logistic``.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Hashable, Mapping, Sequence
+from dataclasses import dataclass
+from functools import reduce
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from lendcart.functions.losses import log_loss, sigmoid
+from lendcart.functions.names import quoted
+from lendcart.operators.models.classifiers import REG_PARAM
+from lendcart.operators.models.scorecard import Scorecard
+from lendcart.plans.bounded import list_rows, local_frame
+
+MAX_PASSES = 100
+
+# Newton's method squares its error, so the step that promises less than this is the last needed.
+LAST_STEP_GAIN = 1e-9
+
+
+@dataclass(frozen=True)
+class Moments:
+    """Row counts, feature means and sums of squared deviations of some training rows."""
+
+    n_rows: int
+    n_positive: int
+    means: np.ndarray
+    squares: np.ndarray
+
+    def merge(self, other: Moments) -> Moments:
+        """The moments of both sets of rows together."""
+        n_rows = self.n_rows + other.n_rows
+        gap = other.means - self.means
+        return Moments(
+            n_rows,
+            self.n_positive + other.n_positive,
+            self.means + gap * (other.n_rows / n_rows),
+            self.squares + other.squares + gap**2 * (self.n_rows * other.n_rows / n_rows),
+        )
+
+    @property
+    def std_devs(self) -> np.ndarray:
+        return np.sqrt(self.squares / max(self.n_rows - 1, 1))
+
+    @property
+    def has_both_classes(self) -> bool:
+        return 0 < self.n_positive < self.n_rows
+
+
+@dataclass(frozen=True)
+class Training:
+    """What one model is fitted on."""
+
+    segments: Sequence[Hashable]
+    reg_param: float = REG_PARAM
+    start: Scorecard | None = None
+
+
+@dataclass(frozen=True)
+class Fit:
+    """A fitted model and the penalized objective that it reaches."""
+
+    scorecard: Scorecard
+    objective: float
+
+
+def weighted_sum(features: Sequence[str], weights_col: str = "weights") -> Column:
+    """The margin of a row that carries a ``Scorecard.vector`` in an array column."""
+    terms = (f"{weights_col}[{i}] * {quoted(name)}" for i, name in enumerate(features, 1))
+    return F.expr(" + ".join([f"{weights_col}[0]", *terms]))
+
+
+class SegmentedTable:
+    """Labelled rows with a non-null segment column. Cache ``rows``: each pass reads them."""
+
+    def __init__(self, rows: DataFrame, features: Sequence[str], label: str, segment: str):
+        self.rows, self.features, self.label, self.segment = rows, features, label, segment
+        self.segment_type = rows.schema[segment].dataType.simpleString()
+        self.segments = self._profile()
+
+    def moments(self, segments: Sequence[Hashable]) -> Moments:
+        """The moments of one or more segments together."""
+        return reduce(Moments.merge, (self.segments[segment] for segment in segments))
+
+    def fit(self, trainings: Mapping[Hashable, Training]) -> dict[Hashable, Fit]:
+        """Fit all the models. One that has converged takes no part in later passes."""
+        searches = {
+            key: _NewtonSearch(training, self.moments(training.segments), self.features)
+            for key, training in trainings.items()
+        }
+        for _ in range(MAX_PASSES):
+            active = [search for search in searches.values() if not search.converged]
+            if not active:
+                return {key: search.result() for key, search in searches.items()}
+            for model, sums in self._derivatives(active).collect():
+                active[model].advance(np.array(sums))
+        raise ArithmeticError(f"Logistic regression did not converge in {MAX_PASSES} passes.")
+
+    def _profile(self) -> dict[Hashable, Moments]:
+        names = [quoted(name) for name in self.features]
+        # A constant's mean must be exact, or merging segments would give it a tiny variance.
+        means = ", ".join(f"if(var_pop({x}) = 0, min({x}), avg({x}))" for x in names)
+        variances = ", ".join(f"var_pop({x})" for x in names)
+        summary = self.rows.groupBy(self.segment).agg(
+            F.count("*"), F.sum(self.label), F.expr(f"array({means})"), F.expr(f"array({variances})")
+        )
+        return {
+            segment: Moments(n_rows, n_positive, np.array(mean), n_rows * np.array(variance))
+            for segment, n_rows, n_positive, mean, variance in list_rows(summary, "segments")
+        }
+
+    def _derivatives(self, searches: Sequence[_NewtonSearch]) -> DataFrame:
+        """Per model: summed loss, gradient and upper Hessian triangle, standardized."""
+        members = local_frame(
+            self.rows.sparkSession,
+            (
+                (segment, model, search.unscaled_weights(), search.center, search.scale)
+                for model, search in enumerate(searches)
+                for segment in search.segments
+            ),
+            f"{quoted(self.segment)} {self.segment_type}, model int, weights array<double>, "
+            "center array<double>, scale array<double>",
+        )
+        standardized = self.rows.join(members, self.segment).select(
+            "model",
+            F.col(self.label).alias("y"),
+            weighted_sum(self.features).alias("margin"),
+            F.expr("1D AS z0"),
+            *(
+                F.expr(f"({quoted(name)} - center[{i}]) * scale[{i}] AS z{i + 1}")
+                for i, name in enumerate(self.features)
+            ),
+        )
+        scored = standardized.withColumns(
+            {"p": sigmoid(F.col("margin")), "loss": log_loss(F.col("margin"), F.col("y"))}
+        )
+        width = len(self.features) + 1
+        gradient = [f"(p - y) * z{i}" for i in range(width)]
+        hessian = [f"p * (1 - p) * z{i} * z{j}" for i, j in zip(*np.triu_indices(width))]
+        sums = ", ".join(f"sum({term})" for term in ["loss", *gradient, *hessian])
+        return scored.groupBy("model").agg(F.expr(f"array({sums}) AS sums"))
+
+
+class _NewtonSearch:
+    """One model's weights on standardized features, intercept first, between passes."""
+
+    def __init__(self, training: Training, moments: Moments, features: Sequence[str]):
+        self.segments, self.features, self.n_rows = training.segments, features, moments.n_rows
+        spread = moments.std_devs
+        self.center = moments.means
+        self.scale = np.divide(1, spread, out=np.zeros_like(spread), where=spread > 0)
+        self.ridge = np.r_[0.0, np.full(len(features), training.reg_param)]
+        if training.start and moments.has_both_classes:
+            intercept, *weights = training.start.vector(features)
+            self.weights = np.r_[intercept + self.center @ weights, spread * weights]
+        else:
+            odds = max(moments.n_positive, 1e-12) / max(moments.n_rows - moments.n_positive, 1e-12)
+            self.weights = np.r_[math.log(odds), np.zeros(len(features))]
+        self.step = np.zeros_like(self.weights)
+        self.objective = math.inf
+        self.converged = False
+
+    def advance(self, sums: np.ndarray) -> None:
+        """Take a Newton step, or go half way back if the last one made things worse."""
+        width = len(self.weights)
+        loss, gradient, triangle = np.split(sums / self.n_rows, [1, 1 + width])
+        objective = loss.item() + self.ridge @ self.weights**2 / 2
+        if objective > self.objective:
+            self.step /= 2
+            self.weights -= self.step
+            return
+        gradient += self.ridge * self.weights
+        hessian = np.zeros((width, width))
+        hessian[np.triu_indices(width)] = triangle
+        hessian += np.triu(hessian, 1).T + np.diag(self.ridge)
+        self.step = -np.linalg.lstsq(hessian, gradient)[0]
+        gain = -gradient @ self.step / 2
+        self.weights += self.step
+        self.converged = gain < LAST_STEP_GAIN
+        self.objective = objective - gain if self.converged else objective
+
+    def unscaled_weights(self) -> np.ndarray:
+        weights = self.weights[1:] * self.scale
+        return np.r_[self.weights[0] - self.center @ weights, weights]
+
+    def result(self) -> Fit:
+        scorecard = Scorecard.from_vector(self.features, self.unscaled_weights())
+        return Fit(scorecard, float(self.objective))
