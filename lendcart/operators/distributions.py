@@ -6,15 +6,18 @@ values, and ``with_running_totals`` spreads it over the cluster for a feature wi
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterable, Sequence
 from itertools import combinations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendcart.functions.names import quoted
 from lendcart.operators.ordering import with_running_totals
-from lendcart.plans.reuse import store
+from lendcart.plans.bounded import local_frame
+from lendcart.plans.reuse import measured, store
 
 # A bin's share is raised to this in the stability index, so that an empty bin has a logarithm.
 MIN_BIN_SHARE = 0.0001
@@ -74,22 +77,25 @@ def correlations(df: DataFrame, columns: Sequence[str], binary: Sequence[str] =
     its ranks are a linear function of its values. The columns must not hold nulls.
     """
     ranked = [name for name in columns if name not in binary]
-    ranks = store(value_counts(df, ranked).selectExpr("feature", "value", "n_before + n / 2 AS rank"))
+    lower_half = F.expr("if(2 * n_before < n_total, value, NULL)")
+    middle = {name: F.max(F.when(F.col("feature") == name, lower_half)) for name in ranked}
+    counts, medians = measured(store, value_counts(df, ranked), **middle)
+    # Values and ranks are centered, so that plain sums of products lose no precision.
+    ranks = counts.selectExpr("feature", "value", "n_before + (n - n_total) / 2 AS rank")
     rank_of = {name: name for name in columns}
     for name in ranked:
         rank_of[name] = f"{name}_rank"
         lookup = ranks.where(F.col("feature") == name).drop("feature").toDF(name, rank_of[name])
         df = df.join(lookup, name)
-    pairs = [
-        F.struct(
-            F.lit(a).alias("column_a"),
-            F.lit(b).alias("column_b"),
-            _pearson(a, b).alias("pearson"),
-            _pearson(rank_of[a], rank_of[b]).alias("spearman"),
-        )
-        for a, b in combinations(columns, 2)
-    ]
-    return df.agg(F.array(*pairs).alias("pairs")).select(F.inline("pairs"))
+    centered = df.withColumns({name: F.col(name) - (medians.get(name) or 0.0) for name in columns})
+    value_sums, rank_sums = centered.agg(_product_sums(columns), _product_sums(rank_of.values())).first()
+    pearson, spearman = _correlation_matrix(value_sums), _correlation_matrix(rank_sums)
+    pairs = combinations(enumerate(columns), 2)
+    return local_frame(
+        df.sparkSession,
+        ((a, b, pearson[i][j], spearman[i][j]) for (i, a), (j, b) in pairs),
+        "column_a string, column_b string, pearson double, spearman double",
+    )
 
 
 def binned_counts(
@@ -187,6 +193,17 @@ def _value_at(position: str) -> Column:
     return F.expr(f"max(if(n_before < {position}, value, NULL))")
 
 
-def _pearson(a: str, b: str) -> Column:
-    a, b = quoted(a), quoted(b)
-    return F.expr(f"try_divide(covar_pop({a}, {b}), stddev_pop({a}) * stddev_pop({b}))")
+def _product_sums(columns: Iterable[str]) -> Column:
+    """Aggregate to the matrix of summed products of the constant 1 and the columns, row by row."""
+    terms = ["1D", *map(quoted, columns)]
+    # Spelled alike, the two halves of the matrix are computed once.
+    sums = (f"sum({min(x, y)} * {max(x, y)})" for x in terms for y in terms)
+    return F.expr(f"array({', '.join(sums)})")
+
+
+def _correlation_matrix(product_sums: Sequence[float | None]) -> list[list[float | None]]:
+    sums = np.array(product_sums, dtype=float).reshape(math.isqrt(len(product_sums)), -1)
+    means = sums / sums[0, 0]
+    covariances = means[1:, 1:] - np.outer(means[0, 1:], means[0, 1:])
+    spreads = np.ma.masked_equal(np.sqrt(np.nan_to_num(covariances.diagonal())), 0)
+    return (covariances / np.ma.outer(spreads, spreads)).tolist()

@@ -81,16 +81,3 @@ def receipt_lines(scans: DataFrame) -> DataFrame:
     return gather_baskets(held, "receipt_id", "item").select(
         "receipt_id", F.size("items").alias("n_items"), itemset_text("items").alias("line")
     )
-
-
-def item_reach(baskets: DataFrame, shopper_col: str) -> DataFrame:
-    """Each item's exact ``n_baskets`` and an estimate ``n_shoppers`` of who is behind them.
-
-    Shoppers are counted in mergeable HyperLogLog sketches with a standard error near 1%, so a
-    staple sends one sketch per task and a rare item a few bytes.
-    """
-    sales = baskets.select(shopper_col, F.explode("items").alias("item"))
-    return sales.groupBy("item").agg(
-        F.count("*").alias("n_baskets"),
-        F.hll_sketch_estimate(F.hll_sketch_agg(shopper_col, 13)).alias("n_shoppers"),
-    )

@@ -36,6 +36,13 @@ def number_elements(lists: pa.Array | pa.ChunkedArray) -> tuple[pa.Array, np.nda
     return encoded.dictionary, encoded.indices.to_numpy().astype(np.int64), lengths.astype(np.int64)
 
 
+def distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sort pairs of small non-negative numbers and drop the repeats."""
+    pairs = np.sort(first.astype(np.int64) << 32 | second)
+    pairs = pairs[np.diff(pairs, prepend=-1) > 0]
+    return pairs >> 32, pairs & 0xFFFFFFFF
+
+
 def set_bits(bits: np.ndarray, rows: np.ndarray, baskets: np.ndarray) -> None:
     """Turn on the given baskets' bits in the given rows."""
     masks = np.uint64(1) << (baskets & 63).astype(np.uint64)
@@ -55,9 +62,8 @@ class Batch:
     def __init__(self, baskets: pa.Array | pa.ChunkedArray):
         self.items, numbers, lengths = number_elements(baskets)
         self.n_baskets = len(lengths)
-        cells = np.sort(numbers << 32 | np.repeat(np.arange(self.n_baskets), lengths))
-        cells = cells[np.diff(cells, prepend=-1) > 0]
-        self._numbers, self._baskets = cells >> 32, cells & 0xFFFFFFFF
+        owners = np.repeat(np.arange(self.n_baskets), lengths)
+        self._numbers, self._baskets = distinct_pairs(numbers, owners)
         self.item_counts = np.bincount(self._numbers, minlength=len(self.items))
 
     def bitmaps(self, items: pa.Array) -> np.ndarray:

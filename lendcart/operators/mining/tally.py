@@ -137,7 +137,8 @@ def _propose(baskets: DataFrame, fraction: float, cutoff: int, max_size: float)
             return
         yield from (sample.empty_set(), sample.single_items(), *larger)
 
-    sample = baskets.sample(fraction, SAMPLE_SEED) if fraction < 1 else baskets
+    # Unlike ``sample``, a filter is pushed below the expressions that build the baskets.
+    sample = baskets.where(F.rand(SAMPLE_SEED) < fraction)
     counted = sample.select("items").repartition(1).mapInArrow(search, counting.COUNTS_SCHEMA)
     frontier = (F.col("freq") < cutoff) & (F.size("items") > 0)
     return counted.withColumns({"items": F.sort_array("items"), "frontier": frontier})

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendcart.plans.parallel import spread
+from lendcart.plans.reuse import materialize
 
 REG_PARAM = 0.01
 
@@ -55,7 +56,11 @@ def fit_random_forest(
     train: DataFrame, cols: Sequence[str], label: str, seed: int = 42, **params
 ) -> PipelineModel:
     """Grow a forest; ``params`` override Spark's 20 bootstrap trees of depth 5 with 32 bins."""
-    return _fit(RandomForestClassifier(seed=seed, **params), spread(train), cols, label)
+    rows = train.select(*cols, label)
+    shared = spread(rows)
+    if shared is not rows:
+        rows = materialize(shared)
+    return _fit(RandomForestClassifier(seed=seed, **params), rows, cols, label)
 
 
 def score(model: PipelineModel, df: DataFrame) -> DataFrame:

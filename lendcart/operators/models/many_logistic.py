@@ -2,10 +2,10 @@
 
 Cross-validation, backtests and regional models all train on different unions of a table's
 *segments* (folds, quarters, districts). Fitting them one by one reads the table a dozen times
-per model, and fitting each in one task breaks on a large segment. Here every pass joins the
-rows to the current weights of the models they train and sums each model's gradient and Hessian
-with an ordinary aggregate. Newton's method needs about six such passes, however many models
-there are, and a pass shuffles only a few dozen numbers per model and task.
+per model, and fitting each in one task breaks on a large segment. Here, in every pass, each task
+sums the gradient and Hessian of all the models that its rows train, and an ordinary aggregate
+adds those up. Newton's method needs about six such passes, however many models there are, and a
+pass shuffles only a few dozen numbers per model and task.
 
 The objective is that of ``classifiers.fit_logistic``.
 """
@@ -13,19 +13,20 @@ The objective is that of ``classifiers.fit_logistic``.
 from __future__ import annotations
 
 import math
-from collections.abc import Hashable, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Hashable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendcart.functions.losses import log_loss, sigmoid
 from lendcart.functions.names import quoted
 from lendcart.operators.models.classifiers import REG_PARAM
 from lendcart.operators.models.scorecard import Scorecard
-from lendcart.plans.bounded import list_rows, local_frame
+from lendcart.plans.bounded import list_rows
 
 MAX_PASSES = 100
 
@@ -107,8 +108,8 @@ class SegmentedTable:
             active = [search for search in searches.values() if not search.converged]
             if not active:
                 return {key: search.result() for key, search in searches.items()}
-            for model, sums in self._derivatives(active).collect():
-                active[model].advance(np.array(sums))
+            for search, sums in zip(active, self._derivatives(active), strict=True):
+                search.advance(sums)
         raise ArithmeticError(f"Logistic regression did not converge in {MAX_PASSES} passes.")
 
     def _profile(self) -> dict[Hashable, Moments]:
@@ -124,36 +125,29 @@ class SegmentedTable:
             for segment, n_rows, n_positive, mean, variance in list_rows(summary, "segments")
         }
 
-    def _derivatives(self, searches: Sequence[_NewtonSearch]) -> DataFrame:
-        """Per model: summed loss, gradient and upper Hessian triangle, standardized."""
-        members = local_frame(
-            self.rows.sparkSession,
-            (
-                (segment, model, search.unscaled_weights(), search.center, search.scale)
-                for model, search in enumerate(searches)
-                for segment in search.segments
-            ),
-            f"{quoted(self.segment)} {self.segment_type}, model int, weights array<double>, "
-            "center array<double>, scale array<double>",
-        )
-        standardized = self.rows.join(members, self.segment).select(
-            "model",
-            F.col(self.label).alias("y"),
-            weighted_sum(self.features).alias("margin"),
-            F.expr("1D AS z0"),
-            *(
-                F.expr(f"({quoted(name)} - center[{i}]) * scale[{i}] AS z{i + 1}")
-                for i, name in enumerate(self.features)
-            ),
-        )
-        scored = standardized.withColumns(
-            {"p": sigmoid(F.col("margin")), "loss": log_loss(F.col("margin"), F.col("y"))}
-        )
-        width = len(self.features) + 1
-        gradient = [f"(p - y) * z{i}" for i in range(width)]
-        hessian = [f"p * (1 - p) * z{i} * z{j}" for i, j in zip(*np.triu_indices(width))]
-        sums = ", ".join(f"sum({term})" for term in ["loss", *gradient, *hessian])
-        return scored.groupBy("model").agg(F.expr(f"array({sums}) AS sums"))
+    def _derivatives(self, searches: Sequence[_NewtonSearch]) -> np.ndarray:
+        """One pass: a row of ``_NewtonSearch.derivatives`` per model, summed over its rows."""
+        trained_by = defaultdict(list)
+        for model, search in enumerate(searches):
+            for segment in search.segments:
+                trained_by[segment].append(model)
+
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            totals = defaultdict(float)
+            for batch in batches:
+                segments = batch.column(0).dictionary_encode()
+                numbers = np.array(batch.columns[1:], dtype=float)
+                for index, segment in enumerate(segments.dictionary.to_pylist()):
+                    own = numbers[:, segments.indices.to_numpy() == index]
+                    for model in trained_by[segment]:
+                        totals[model] += searches[model].derivatives(own[1:], own[0])
+            for model, sums in totals.items():
+                slots = model * len(sums) + np.arange(len(sums))
+                yield pa.record_batch({"slot": slots, "value": sums})
+
+        columns = self.rows.select(self.segment, F.col(self.label).alias("_label"), *self.features)
+        totals = columns.mapInArrow(add_up, "slot bigint, value double").groupBy("slot").sum("value")
+        return np.array([value for _, value in sorted(totals.collect())]).reshape(len(searches), -1)
 
 
 class _NewtonSearch:
@@ -175,29 +169,35 @@ class _NewtonSearch:
         self.objective = math.inf
         self.converged = False
 
+    def derivatives(self, features: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        """The summed loss, gradient and Hessian of some rows, given as columns, end to end."""
+        terms = np.ones((len(self.weights), len(labels)))
+        terms[1:] = (features - self.center[:, None]) * self.scale[:, None]
+        signs = 1 - 2 * labels
+        against = signs * (self.weights @ terms)
+        loss = np.maximum(against, 0) + np.log1p(np.exp(-np.abs(against)))
+        wrong = np.exp(against - loss)
+        hessian = (terms * (wrong * (1 - wrong))) @ terms.T
+        return np.concatenate([[loss.sum()], terms @ (signs * wrong), hessian.ravel()])
+
     def advance(self, sums: np.ndarray) -> None:
         """Take a Newton step, or go half way back if the last one made things worse."""
         width = len(self.weights)
-        loss, gradient, triangle = np.split(sums / self.n_rows, [1, 1 + width])
+        loss, gradient, hessian = np.split(sums / self.n_rows, [1, 1 + width])
         objective = loss.item() + self.ridge @ self.weights**2 / 2
         if objective > self.objective:
             self.step /= 2
             self.weights -= self.step
             return
         gradient += self.ridge * self.weights
-        hessian = np.zeros((width, width))
-        hessian[np.triu_indices(width)] = triangle
-        hessian += np.triu(hessian, 1).T + np.diag(self.ridge)
+        hessian = hessian.reshape(width, width) + np.diag(self.ridge)
         self.step = -np.linalg.lstsq(hessian, gradient)[0]
         gain = -gradient @ self.step / 2
         self.weights += self.step
         self.converged = gain < LAST_STEP_GAIN
         self.objective = objective - gain if self.converged else objective
 
-    def unscaled_weights(self) -> np.ndarray:
-        weights = self.weights[1:] * self.scale
-        return np.r_[self.weights[0] - self.center @ weights, weights]
-
     def result(self) -> Fit:
-        scorecard = Scorecard.from_vector(self.features, self.unscaled_weights())
-        return Fit(scorecard, float(self.objective))
+        weights = self.weights[1:] * self.scale
+        unscaled = np.r_[self.weights[0] - self.center @ weights, weights]
+        return Fit(Scorecard.from_vector(self.features, unscaled), float(self.objective))

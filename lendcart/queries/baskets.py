@@ -15,7 +15,7 @@ from lendcart.jobs.basket_files import export_receipts, screen_basket_lines
 from lendcart.jobs.itemset_tracking import MonthlyItemsets
 from lendcart.jobs.market_basket import basket_report
 from lendcart.loans import LABEL, LOAN_SPEC
-from lendcart.operators.mining import baskets, hierarchy, itemsets, pairs, rules, top
+from lendcart.operators.mining import affinity, baskets, hierarchy, itemsets, rules, top
 from lendcart.operators.mining.class_rules import class_rules
 from lendcart.operators.mining.itemsets import with_itemset_text
 from lendcart.operators.mining.per_group import itemsets_per_group
@@ -119,12 +119,12 @@ def top_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_pair_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every item's five partners of highest lift, among those it shares five baskets with."""
-    return pairs.top_partners(_clean_and_spread(spark, data_dir), "line_id")
+    return affinity.top_partners(_clean_and_spread(spark, data_dir), "line_id")
 
 
 def item_affinity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of items tied together by strong co-purchase, as candidates for bundles."""
-    return pairs.affinity_groups(_clean_and_spread(spark, data_dir), "line_id")
+    return affinity.affinity_groups(_clean_and_spread(spark, data_dir), "line_id")
 
 
 def rule_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,13 +184,13 @@ def approx_frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_item_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's baskets and the estimated number of different loyalty cards behind them."""
-    reach = baskets.item_reach(_clean_and_spread(spark, data_dir), "card_id")
+    reach = affinity.item_reach(_clean_and_spread(spark, data_dir), "card_id")
     return reach.withColumnRenamed("n_shoppers", "n_cards")
 
 
 def approx_similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of items, however rare, that share at least half of their baskets."""
-    return pairs.similar_items(_clean_and_spread(spark, data_dir), "line_id")
+    return affinity.similar_items(_clean_and_spread(spark, data_dir), "line_id")
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
