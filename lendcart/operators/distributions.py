@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from lendcart.functions.names import quoted
 from lendcart.operators.ordering import with_running_totals
-from lendcart.plans.bounded import local_frame
-from lendcart.plans.reuse import measured, store
+from lendcart.plans.bounded import list_rows, local_frame
+from lendcart.plans.reuse import store
 
 # A bin's share is raised to this in the stability index, so that an empty bin has a logarithm.
 MIN_BIN_SHARE = 0.0001
@@ -64,8 +64,7 @@ def summarize(df: DataFrame, features: Sequence[str], by: Sequence[str] = ()) ->
 def fill_with_medians(df: DataFrame, known: DataFrame, features: Sequence[str]) -> DataFrame:
     """Replace nulls with the feature's lower median in ``known`` (0 if it has no values there),
     and add ``n_filled``. Pass only training rows as ``known``, so that nothing leaks."""
-    middle = value_counts(known, features).groupBy("feature").agg(_value_at("(n_total + 1) DIV 2"))
-    medians = dict.fromkeys(features, 0.0) | dict(middle.collect())
+    medians = _lower_medians(value_counts(known, features), features)
     n_filled = sum(F.col(name).isNull().cast("int") for name in features)
     return df.withColumn("n_filled", n_filled).fillna(medians)
 
@@ -77,9 +76,8 @@ def correlations(df: DataFrame, columns: Sequence[str], binary: Sequence[str] =
     its ranks are a linear function of its values. The columns must not hold nulls.
     """
     ranked = [name for name in columns if name not in binary]
-    lower_half = F.expr("if(2 * n_before < n_total, value, NULL)")
-    middle = {name: F.max(F.when(F.col("feature") == name, lower_half)) for name in ranked}
-    counts, medians = measured(store, value_counts(df, ranked), **middle)
+    counts = store(value_counts(df, ranked))
+    medians = _lower_medians(counts, columns)
     # Values and ranks are centered, so that plain sums of products lose no precision.
     ranks = counts.selectExpr("feature", "value", "n_before + (n - n_total) / 2 AS rank")
     rank_of = {name: name for name in columns}
@@ -87,7 +85,7 @@ def correlations(df: DataFrame, columns: Sequence[str], binary: Sequence[str] =
         rank_of[name] = f"{name}_rank"
         lookup = ranks.where(F.col("feature") == name).drop("feature").toDF(name, rank_of[name])
         df = df.join(lookup, name)
-    centered = df.withColumns({name: F.col(name) - (medians.get(name) or 0.0) for name in columns})
+    centered = df.withColumns({name: F.col(name) - medians[name] for name in columns})
     value_sums, rank_sums = centered.agg(_product_sums(columns), _product_sums(rank_of.values())).first()
     pearson, spearman = _correlation_matrix(value_sums), _correlation_matrix(rank_sums)
     pairs = combinations(enumerate(columns), 2)
@@ -193,6 +191,12 @@ def _value_at(position: str) -> Column:
     return F.expr(f"max(if(n_before < {position}, value, NULL))")
 
 
+def _lower_medians(counts: DataFrame, features: Sequence[str]) -> dict[str, float]:
+    """From ungrouped ``value_counts``, with 0 for a feature that has no values there."""
+    middle = counts.groupBy("feature").agg(_value_at("(n_total + 1) DIV 2"))
+    return dict.fromkeys(features, 0.0) | dict(list_rows(middle, "features"))
+
+
 def _product_sums(columns: Iterable[str]) -> Column:
     """Aggregate to the matrix of summed products of the constant 1 and the columns, row by row."""
     terms = ["1D", *map(quoted, columns)]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendcart.plans.reuse import materialize, measured
+from lendcart.plans.reuse import materialize
 
 
 def ancestors(links: DataFrame) -> DataFrame:
@@ -15,15 +15,16 @@ def ancestors(links: DataFrame) -> DataFrame:
     a node on a cycle is its own ancestor.
     """
     paths = links.toDF("node", "ancestor").dropna().withColumn("distance", F.lit(1))
-    reach = longest = 1
-    while longest == reach:
+    reach = 1
+    while True:
         farthest = paths.where(F.col("distance") == reach).selectExpr("node", "ancestor AS via")
         onward = paths.select(F.col("node").alias("via"), "ancestor", F.col("distance") + reach)
         longer = farthest.join(onward, "via").drop("via")
-        shortest = paths.union(longer).groupBy("node", "ancestor").agg(F.min("distance").alias("distance"))
-        paths, seen = measured(materialize, shortest, longest=F.max("distance"))
-        reach, longest = 2 * reach, seen["longest"]
-    return paths.drop("distance")
+        known = paths.union(longer).groupBy("node", "ancestor")
+        paths = materialize(known.agg(F.min("distance").alias("distance")))
+        reach *= 2
+        if paths.where(F.col("distance") == reach).isEmpty():
+            return paths.drop("distance")
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lendcart.operators.mining.itemsets import support_count
 from lendcart.plans.bounded import list_rows
-from lendcart.plans.reuse import materialize, measured
+from lendcart.plans.reuse import materialize
 
 # Stands for all of a column's rare values. It cannot be a condition, which always holds a "=".
 RARE = "rare"
@@ -26,13 +26,11 @@ def class_rules(
     """
     conditions = [F.concat(F.lit(f"{name}="), F.col(name).cast("string")).alias(name) for name in columns]
     sums = F.sum("n").alias("n"), F.sum("n_positive").alias("n_positive")
-    cells, totals = measured(
-        materialize,
-        df.groupBy(*conditions).agg(F.count("*").alias("n"), F.sum(label).alias("n_positive")),
-        n=F.expr("coalesce(sum(n), 0)"),
-        n_positive=F.expr("coalesce(sum(n_positive), 0)"),
+    cells = materialize(
+        df.groupBy(*conditions).agg(F.count("*").alias("n"), F.sum(label).alias("n_positive"))
     )
-    min_count = support_count(min_support, totals["n"])
+    n_rows, n_positive = (total or 0 for total in cells.agg(*sums).first())
+    min_count = support_count(min_support, n_rows)
 
     singles = cells.select(F.explode(F.array(*columns)).alias("condition"), "n").groupBy("condition")
     common = singles.agg(sums[0]).where(F.col("n") >= min_count)
@@ -46,14 +44,12 @@ def class_rules(
         "met", "n", "stack(2, 1, n_positive, 0, n - n_positive) AS (class, freq)"
     )
     confidence = F.expr("freq / n")
-    n_class = F.when(F.col("class") == 1, totals["n_positive"]).otherwise(
-        totals["n"] - totals["n_positive"]
-    )
+    n_class = F.when(F.col("class") == 1, n_positive).otherwise(n_rows - n_positive)
     return rules.where((F.col("freq") >= min_count) & (confidence >= min_confidence)).select(
         F.array_join("met", ", ").alias("antecedent"),
         F.col("class").alias(label),
         F.size("met").alias("n_conditions"),
         "freq",
         confidence.alias("confidence"),
-        (confidence / (n_class / max(totals["n"], 1))).alias("lift"),
+        (confidence / (n_class / max(n_rows, 1))).alias("lift"),
     )

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from lendcart.operators.mining.bitmaps import number_elements, ranges
 from lendcart.plans.bounded import fetch_if_small
-from lendcart.plans.reuse import measured, store
+from lendcart.plans.reuse import store
 
 # An item's load is the summed length of its baskets. This much load makes one lane.
 LANE_LOAD = 4_000_000
@@ -60,18 +60,15 @@ def pair_counts(
         F.count("*").alias("n"), share.alias("share"), (share * F.sum("length")).alias("load")
     )
     common = items.where(F.col("n") >= max(min_baskets, min_both))
+    catalog = store(common.withColumn("code", F.monotonically_increasing_id()))
     is_light = F.col("load") <= LANE_LOAD
-    catalog, totals = measured(
-        store,
-        common.withColumn("code", F.monotonically_increasing_id()),
-        light=F.sum(F.when(is_light, F.col("load"))) / LANE_LOAD,
-        heavy=F.sum(F.when(~is_light, F.col("load"))) / LANE_LOAD,
-        blocks=F.expr("sum(n * share)") / BLOCK_SALES,
+    needed = catalog.agg(
+        F.sum(F.when(is_light, F.col("load"))) / LANE_LOAD,
+        F.sum(F.when(~is_light, F.col("load"))) / LANE_LOAD,
+        F.expr("sum(n * share)") / BLOCK_SALES,
     )
     cores = baskets.sparkSession.sparkContext.defaultParallelism
-    n_light, n_heavy, n_blocks = (
-        max(math.ceil(totals[name] or 0), cores) for name in ("light", "heavy", "blocks")
-    )
+    n_light, n_heavy, n_blocks = (max(math.ceil(n or 0), cores) for n in needed.first())
 
     # Lanes follow from stored codes and basket ids alone, so a repeated task routes the same way.
     routes = catalog.select(

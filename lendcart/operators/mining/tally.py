@@ -19,7 +19,7 @@ empty set, whose count is the number of baskets. It can be kept and added to as
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from lendcart.operators.mining import counting
 from lendcart.operators.mining.bitmaps import Batch, TooManyItemsets
 from lendcart.plans.bounded import local_frame
-from lendcart.plans.reuse import materialize, measured
+from lendcart.plans.reuse import materialize
 
 TALLY_SCHEMA = f"{counting.COUNTS_SCHEMA}, frontier boolean"
 
@@ -52,15 +52,10 @@ class Tally:
     frontier_freq: int
 
     @classmethod
-    def of(cls, counts: DataFrame, keep: Callable[[DataFrame], DataFrame] = materialize) -> Tally:
-        """Compute and store a plan that gives a tally's rows."""
-        stored, seen = measured(
-            keep,
-            counts,
-            n_baskets=F.expr("coalesce(max(freq), 0)"),
-            frontier_freq=F.expr("coalesce(max(if(frontier, freq, 0)), 0)"),
-        )
-        return cls(stored, **seen)
+    def of(cls, counts: DataFrame) -> Tally:
+        """Describe a tally's rows, which must be checkpointed or stored."""
+        highest = counts.selectExpr("max(freq)", "max(if(frontier, freq, 0))").first()
+        return cls(counts, *(freq or 0 for freq in highest))
 
     def proves(self, min_count: int) -> bool:
         """Whether every set that reaches ``min_count`` is certain to be listed."""
@@ -103,12 +98,12 @@ def try_tally(
         return None
     expected = headroom * min_count * fraction
     cutoff = max(math.floor(expected - PROPOSAL_MARGIN * math.sqrt(expected * (1 - fraction))), 1)
-    proposal = Tally.of(_propose(baskets, fraction, cutoff, max_size))
-    if proposal.n_baskets == 0:
+    counts = materialize(_propose(baskets, fraction, cutoff, max_size))
+    if counts.isEmpty():
         return None
-    if fraction == 1:
-        return proposal
-    tally = Tally.of(add_baskets(proposal.counts.withColumn("freq", F.expr("0L")), baskets))
+    if fraction < 1:
+        counts = materialize(add_baskets(counts.withColumn("freq", F.expr("0L")), baskets))
+    tally = Tally.of(counts)
     return tally if tally.proves(min_count) else None
 
 
@@ -151,4 +146,4 @@ def _grow_trees(baskets: DataFrame, n_baskets: int, min_count: int, max_size: fl
     found = model.freqItemsets.where(F.size("items") <= max_size)
     counts = found.select(F.sort_array("items").alias("items"), "freq", F.lit(False).alias("frontier"))
     everything = local_frame(baskets.sparkSession, [([], n_baskets, True)], TALLY_SCHEMA)
-    return Tally.of(counts.unionByName(everything))
+    return Tally.of(materialize(counts.unionByName(everything)))

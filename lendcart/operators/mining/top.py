@@ -13,7 +13,7 @@ from lendcart.operators.mining.counting import join_contained
 from lendcart.operators.mining.itemsets import support_count, with_itemset_text
 from lendcart.operators.mining.tally import try_tally
 from lendcart.operators.ordering import top_per_group
-from lendcart.plans.reuse import materialize, measured, store
+from lendcart.plans.reuse import materialize, store
 
 # Supports at which the top sets are looked for before they are searched for one item at a time.
 TRIAL_SUPPORTS = (0.01, 0.0025)
@@ -32,9 +32,8 @@ def top_itemsets(baskets: DataFrame, sizes: Sequence[int], k: int) -> DataFrame:
         tally = try_tally(baskets, n_baskets, min_count, max(sizes))
         if tally is None:
             break
-        best = _best(with_itemset_text(tally.frequent(min_count)), sizes, k)
-        top, seen = measured(materialize, best, n_sets=F.count("*"))
-        if min_count == 1 or seen["n_sets"] == k * len(sizes):
+        top = materialize(_best(with_itemset_text(tally.frequent(min_count)), sizes, k))
+        if min_count == 1 or top.count() == k * len(sizes):
             return top
     return _best(_search(baskets, sizes, k), sizes, k)
 
@@ -55,8 +54,8 @@ def _search(baskets: DataFrame, sizes: Sequence[int], k: int) -> DataFrame:
         last = {row.n_items: row for row in _best(known, sizes, k).where(f"itemset_rank = {k}").collect()}
         promising = reduce(operator.or_, (_may_improve(size, last.get(size)) for size in sizes))
         chosen = _ranked(known.where(promising & ~F.col("extended")), width)
-        prefixes, seen = measured(store, chosen.selectExpr("items AS prefix"), n=F.count("*"))
-        if seen["n"] == 0:
+        prefixes = store(chosen.selectExpr("items AS prefix"))
+        if prefixes.isEmpty():
             return known
         later = F.expr("slice(items, array_position(items, array_max(prefix)) + 1, size(items))")
         extensions = join_contained(distinct, prefixes, "prefix").withColumn("item", F.explode(later))

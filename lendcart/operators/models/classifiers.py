@@ -5,20 +5,24 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.classification import LinearSVC, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import (
+    LinearSVC,
+    LinearSVCModel,
+    LogisticRegression,
+    LogisticRegressionModel,
+    RandomForestClassifier,
+)
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendcart.operators.models.scorecard import Scorecard
 from lendcart.plans.parallel import spread
 from lendcart.plans.reuse import materialize
 
 REG_PARAM = 0.01
 
-# Declaring both classes saves a pass over the labels and lets a one-class table be fitted.
-BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-
 
 def assemble_features(df: DataFrame, cols: Sequence[str], output: str = "features") -> DataFrame:
     """Add one unscaled vector holding the columns in the given order."""
@@ -49,7 +53,8 @@ def fit_linear_svm(
     It stops sooner once the gradient is a thousandth of the objective. At the default penalty
     that is within about 0.02% of the minimum, and further steps cost many passes each.
     """
-    return _fit(LinearSVC(regParam=reg_param, maxIter=max_iter, tol=1e-3), train, cols, label)
+    estimator = LinearSVC(regParam=reg_param, maxIter=max_iter, tol=1e-3)
+    return _fit(estimator, _declare_two_classes(train, label), cols, label)
 
 
 def fit_random_forest(
@@ -60,21 +65,34 @@ def fit_random_forest(
     shared = spread(rows)
     if shared is not rows:
         rows = materialize(shared)
-    return _fit(RandomForestClassifier(seed=seed, **params), rows, cols, label)
+    estimator = RandomForestClassifier(seed=seed, **params)
+    return _fit(estimator, _declare_two_classes(rows, label), cols, label)
 
 
 def score(model: PipelineModel, df: DataFrame) -> DataFrame:
     """Add the ``probability`` of class 1, or for the SVM its ``margin``, and a ``prediction``."""
-    scored = model.transform(df)
-    if "probability" in scored.columns:
-        name, value, cutoff = "probability", vector_to_array(F.col("probability"))[1], 0.5
+    fitted = model.stages[-1]
+    if isinstance(fitted, LinearSVCModel):
+        scored = df.withColumn("margin", Scorecard.from_model(model).margin())
+        return scored.withColumn("prediction", F.expr("double(margin > 0)"))
+    if isinstance(fitted, LogisticRegressionModel):
+        scored = df.withColumn("probability", Scorecard.from_model(model).probability())
     else:
-        name, value, cutoff = "margin", vector_to_array(F.col("rawPrediction"))[1], 0.0
-    prediction = (F.col(name) > cutoff).cast("double")
-    return scored.select(*df.columns, value.alias(name)).withColumn("prediction", prediction)
+        probability = vector_to_array(F.col("probability"))[1].alias("probability")
+        scored = model.transform(df).select(*df.columns, probability)
+    return scored.withColumn("prediction", F.expr("double(probability > 0.5)"))
+
+
+def _declare_two_classes(train: DataFrame, label: str) -> DataFrame:
+    """Lets the SVM and the forest fit rows of one class, and saves the forest a pass."""
+    return train.withMetadata(label, {"ml_attr": {"type": "nominal", "num_vals": 2}})
 
 
 def _fit(estimator: Estimator, train: DataFrame, cols: Sequence[str], label: str) -> PipelineModel:
-    rows = train.select(*cols, F.col(label).alias(label, metadata=BINARY_LABEL))
+    rows = train.select(*cols, label)
     assembler = VectorAssembler(inputCols=list(cols), outputCol="features")
-    return Pipeline(stages=[assembler, estimator.setLabelCol(label)]).fit(rows)
+    model = Pipeline(stages=[assembler, estimator.setLabelCol(label)]).fit(rows)
+    # The training summary would carry the session into every scoring task, and in Spark 4.1 a
+    # session that has ever used an Observation cannot be serialized.
+    model.stages[-1]._java_obj.setSummary(train.sparkSession._jvm.scala.Option.empty())
+    return model
