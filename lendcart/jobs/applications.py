@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendcart.jobs.risk_lists import write_risk_lists
@@ -42,24 +42,47 @@ def train_scorecard(decided: DataFrame) -> Scorecard:
         return Scorecard.from_model(fit_logistic(loans, FEATURES, LABEL))
 
 
-def score_applications(intake: DataFrame, model_path: str, out_dir: str) -> DataFrame:
-    """Score each loan's latest usable submission with a saved scorecard.
+def score_applications(intake: DataFrame, probability: Column, out_dir: str) -> DataFrame:
+    """Score each loan's latest usable submission with a model's ``probability`` of outcome 1.
 
     Writes the predicted lists ``risky`` and ``notRisky``, and to ``quarantine`` the submissions
     that lack an id or a feature or hold a bad number.
     """
-    spark = intake.sparkSession
-    scorecard = Scorecard.load(spark, model_path)
-    checked = check_records(intake, LOAN_SPEC, required=(LOAN_SPEC.id, *LOAN_SPEC.features))
-    latest = latest_per_key(accepted(checked, *SUBMISSION_ORDER), [ID], SUBMISSION_ORDER)
-    predicted = (F.col("probability") > 0.5).cast("int")
-    scored = latest.select(ID, "submission_id", scorecard.probability().alias("probability"))
+    checked = _check_for_scoring(intake)
+    chances = _latest(checked).select(ID, "submission_id", probability.alias("probability"))
+    listed = risk_list((F.col("probability") > 0.5).cast("int"), risky_value=0)
     scored, _ = concurrently(
-        spark,
+        intake.sparkSession,
         [
-            partial(materialize, scored.withColumn("risk_list", risk_list(predicted, risky_value=0))),
+            partial(materialize, chances.withColumn("risk_list", listed)),
             partial(store, rejected(checked).distinct(), f"{out_dir}/quarantine"),
         ],
     )
     write_risk_lists(scored, out_dir, single_file=False)
     return scored
+
+
+def counteroffers(intake: DataFrame, scorecard: Scorecard) -> DataFrame:
+    """For each loan that is predicted risky, the largest whole amount that would not be.
+
+    ``offered_amount`` is null where no positive amount below the requested one is enough.
+    """
+    risky = _latest(_check_for_scoring(intake)).where(scorecard.probability() <= 0.5)
+    cost_per_unit = F.lit(-scorecard.weights["loan_amount"])
+    break_even = F.col("loan_amount") + F.try_divide(scorecard.margin(), cost_per_unit)
+    offer = F.when((cost_per_unit > 0) & (break_even > 1), F.ceil(break_even) - 1)
+    return risky.select(
+        ID,
+        "submission_id",
+        scorecard.probability().alias("probability"),
+        F.col("loan_amount").alias("requested_amount"),
+        offer.alias("offered_amount"),
+    )
+
+
+def _check_for_scoring(intake: DataFrame) -> DataFrame:
+    return check_records(intake, LOAN_SPEC, required=(LOAN_SPEC.id, *LOAN_SPEC.features))
+
+
+def _latest(checked: DataFrame) -> DataFrame:
+    return latest_per_key(accepted(checked, *SUBMISSION_ORDER), [ID], SUBMISSION_ORDER)

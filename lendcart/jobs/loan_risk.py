@@ -82,8 +82,9 @@ def run_loan_risk(
     with cached(prepare_loans(raw).drop("bucket")) as loans:
         train, test = sides(loans)
         model = preset.fit(train, FEATURES, LABEL)
+        holdout = classifiers.score(model, test.drop("side"))
         listed = risk_list(F.col(preset.list_by), preset.risky_value)
-        scored = materialize(classifiers.score(model, test.drop("side")).withColumn("risk_list", listed))
+        scored = materialize(holdout.withColumn("risk_list", listed))
 
     shown = {"Cleaned rows": drop_incomplete(raw)} if preset.shows_input else {}
     shown["Scored rows"] = scored

@@ -23,7 +23,9 @@ def basket_report(
     An item repeated within a line counts once, or with ``strict`` fails the job.
     """
     baskets = split_baskets(lines, col)
-    itemsets = frequent_itemsets(require_distinct_items(baskets) if strict else baskets, min_support)
+    if strict:
+        baskets = require_distinct_items(baskets)
+    itemsets = frequent_itemsets(baskets, min_support)
     itemset_lines = format_itemsets(itemsets).selectExpr("'itemset' AS kind", "line", "freq")
     rule_lines = format_rules(derive_rules(itemsets, min_confidence), style).selectExpr(
         "'rule' AS kind", "line", "freq", "confidence"

@@ -41,7 +41,11 @@ def write_risk_lists(
 
 
 def export_model_lists(
-    log: DataFrame, out_dir: str, risky_value: int, overwrite: bool = False, single_file: bool = False
+    log: DataFrame,
+    out_dir: str,
+    risky_value: int,
+    overwrite: bool = False,
+    single_file: bool = False,
 ) -> DataFrame:
     """Write every model's predicted lists under ``model=<name>`` and return what the files hold.
 
@@ -69,13 +73,12 @@ def export_model_lists(
     entries = entries.drop("score_id", "model_name")
     entries.write.partitionBy("model_number", "risk_list").parquet(staging)
     staged = spark.read.schema(entries.schema).parquet(staging)
-    concurrently(
-        spark,
-        [
-            partial(write_risk_lists, staged.where(f"model_number = {number}"), folder, overwrite, single_file)
-            for number, folder in enumerate(folders, 1)
-        ],
-    )
+
+    def write(number: int, folder: str) -> None:
+        own = staged.where(F.col("model_number") == number)
+        write_risk_lists(own, folder, overwrite, single_file)
+
+    concurrently(spark, [partial(write, *numbered) for numbered in enumerate(folders, 1)])
 
     written = read_ids(spark, [f"{folder}/{name}" for folder in folders for name in LISTS])
     # The name was escaped once for the folder and once more for the folder's URI.

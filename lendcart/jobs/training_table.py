@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lendcart.loans import ID, LOAN_SPEC, SUBMISSION_ORDER, encode_loans
 from lendcart.operators.ordering import latest_per_key
 from lendcart.operators.records import accepted, check_records
+from lendcart.plans.parallel import splittable
 from lendcart.sources.versioned import KeyedTable, VersionLog
 
 
@@ -40,7 +41,7 @@ class TrainingTable:
         valid = accepted(check_records(intake, LOAN_SPEC), *SUBMISSION_ORDER)
         offered = latest_per_key(valid, [ID], SUBMISSION_ORDER)
         recency = F.struct(*SUBMISSION_ORDER)
-        stored = self._amendments.read().select(F.col(ID).alias("stored_id"), recency.alias("stored"))
+        stored = self._amendments.read().select(ID, recency).toDF("stored_id", "stored")
         superseded = (F.col(ID) == F.col("stored_id")) & (recency <= F.col("stored"))
         newer = offered.join(stored, superseded, "left_anti")
         return self._amendments.upsert(self._amendments.latest_version() + 1, newer)
@@ -48,5 +49,5 @@ class TrainingTable:
     def read(self) -> DataFrame:
         """All records, with the ``submission_id`` that amended them or null."""
         amended = self._amendments.read().drop("submitted_at")
-        untouched = self._base.read().join(amended, ID, "left_anti")
+        untouched = self._base.read().join(splittable(amended.select(ID)), ID, "left_anti")
         return untouched.unionByName(amended, allowMissingColumns=True)

@@ -15,49 +15,44 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendcart.functions.names import quoted
+from lendcart.functions.stability import stability_term
 from lendcart.operators.ordering import with_running_totals
 from lendcart.plans.bounded import list_rows, local_frame
 from lendcart.plans.reuse import store
 
-# A bin's share is raised to this in the stability index, so that an empty bin has a logarithm.
-MIN_BIN_SHARE = 0.0001
-
 
 def value_counts(
-    df: DataFrame, features: Sequence[str], by: Sequence[str] = (), **counted: Column
+    df: DataFrame, features: Sequence[str], by: Sequence[str] = (), **amounts: Column
 ) -> DataFrame:
-    """Count the rows per ``feature``, ``by`` group and non-null ``value``, with running totals.
+    """Aggregate the rows per ``feature``, ``by`` group and non-null ``value``, with running totals.
 
-    Each keyword names a count and gives the condition of the rows it counts; the default is
-    ``n``, all rows. A count ``c`` comes with ``c_before`` (at lower values) and ``c_total``.
+    Each keyword names an aggregate over the other columns and ``value``; the default is ``n``,
+    the number of rows. An amount ``a`` comes with ``a_before`` (at lower values) and ``a_total``.
     """
-    counted = counted or {"n": F.lit(True)}
-    flags = [condition.alias(name) for name, condition in counted.items()]
-    values = [F.col(name).cast("double") for name in features]
-    cells = df.select(*by, *flags, *values).unpivot([*by, *counted], None, "feature", "value")
+    amounts = amounts or {"n": F.count("*")}
+    others = [name for name in df.columns if name not in features]
+    doubles = df.withColumns({name: F.col(name).cast("double") for name in features})
     counts = (
-        cells.where("value IS NOT NULL")
+        doubles.unpivot(others, list(features), "feature", "value")
+        .where("value IS NOT NULL")
         .groupBy("feature", *by, "value")
-        .agg(*(F.count_if(name).alias(name) for name in counted))
+        .agg(*(amount.alias(name) for name, amount in amounts.items()))
     )
-    return with_running_totals(counts, ["feature", *by], ["value"], list(counted))
+    return with_running_totals(counts, ["feature", *by], ["value"], list(amounts))
 
 
 def summarize(df: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Count, mean, sample standard deviation, range and exact median of each feature."""
-    counts = store(value_counts(df, features, by))
-    keys = ["feature", *by]
+    counts = value_counts(df, features, by, n=F.count("*"), mass=F.sum("value"))
     lower, upper = _value_at("(n_total + 1) DIV 2"), _value_at("n_total DIV 2 + 1")
-    centers = counts.groupBy(*keys).agg(
-        F.expr("sum(n * value) / sum(n) AS mean"), (lower / 2 + upper / 2).alias("median")
-    )
-    return counts.join(centers, keys).groupBy(*keys).agg(
+    squares = F.expr("sum(n * pow(value - mass_total / n_total, 2))")
+    return counts.groupBy("feature", *by).agg(
         F.sum("n").alias("n_rows"),
-        F.first("mean").alias("mean"),
-        F.expr("sqrt(try_divide(sum(n * pow(value - mean, 2)), sum(n) - 1)) AS std_dev"),
+        F.expr("sum(mass) / sum(n) AS mean"),
+        F.sqrt(F.try_divide(squares, F.sum("n") - 1)).alias("std_dev"),
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
-        F.first("median").alias("median"),
+        (lower / 2 + upper / 2).alias("median"),
     )
 
 
@@ -86,8 +81,8 @@ def correlations(df: DataFrame, columns: Sequence[str], binary: Sequence[str] =
         lookup = ranks.where(F.col("feature") == name).drop("feature").toDF(name, rank_of[name])
         df = df.join(lookup, name)
     centered = df.withColumns({name: F.col(name) - medians[name] for name in columns})
-    value_sums, rank_sums = centered.agg(_product_sums(columns), _product_sums(rank_of.values())).first()
-    pearson, spearman = _correlation_matrix(value_sums), _correlation_matrix(rank_sums)
+    sums = centered.agg(_product_sums(columns), _product_sums(rank_of.values())).first()
+    pearson, spearman = map(_correlation_matrix, sums)
     pairs = combinations(enumerate(columns), 2)
     return local_frame(
         df.sparkSession,
@@ -125,45 +120,39 @@ def information_value(
         df,
         features,
         continuous,
-        n=F.lit(True),
-        n_positive=F.col(label) == 1,
-        n_negative=F.col(label) == 0,
+        n=F.count("*"),
+        n_positive=F.count_if(F.col(label) == 1),
+        n_negative=F.count_if(F.col(label) == 0),
     )
     woe = F.expr(
         """ln(try_divide(n_positive + 0.5D, n_positive_total)
               / try_divide(n_negative + 0.5D, n_negative_total))"""
     )
-    gap = F.expr("try_divide(n_positive, n_positive_total) - try_divide(n_negative, n_negative_total)")
+    positive, negative = (F.try_divide(n, f"{n}_total") for n in ("n_positive", "n_negative"))
     return bins.select(
         "feature",
         "bin",
         "n_positive",
         "n_negative",
         woe.alias("woe"),
-        F.sum(gap * woe).over(Window.partitionBy("feature")).alias("feature_iv"),
+        F.sum((positive - negative) * woe).over(Window.partitionBy("feature")).alias("feature_iv"),
     )
 
 
 def population_stability(
     base: DataFrame, new: DataFrame, features: Sequence[str], continuous: Sequence[str]
 ) -> DataFrame:
-    """The population stability index of each feature, on bins taken from ``base``.
-
-    Below 0.1 is commonly read as stable and above 0.25 as a real shift. It is null if a side
-    is empty.
-    """
+    """Each feature's stability index on bins taken from ``base``; null if a side is empty."""
     both = base.select(*features, F.lit(False).alias("is_new")).unionByName(
         new.select(*features, F.lit(True).alias("is_new"))
     )
-    bins = binned_counts(both, features, continuous, n_base=~both.is_new, n_new=both.is_new)
-    p, q = (
-        F.greatest(F.try_divide(side, f"{side}_total"), F.lit(MIN_BIN_SHARE))
-        for side in ("n_base", "n_new")
-    )
+    n_base, n_new = F.expr("count_if(NOT is_new)"), F.count_if("is_new")
+    bins = binned_counts(both, features, continuous, n_base=n_base, n_new=n_new)
+    shares = [F.try_divide(side, f"{side}_total") for side in ("n_base", "n_new")]
     totals = bins.groupBy("feature").agg(
         F.sum("n_base").alias("n_base"),
         F.sum("n_new").alias("n_new"),
-        F.sum((p - q) * F.ln(p / q)).alias("psi"),
+        F.sum(stability_term(*shares)).alias("psi"),
     )
     return totals.withColumn("psi", F.expr("if(n_base > 0 AND n_new > 0, psi, NULL)"))
 

@@ -13,8 +13,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendcart.functions.numbers import is_finite
+from lendcart.functions.stability import stability_term
 from lendcart.operators.ordering import latest_per_key, top_per_group, with_running_totals
 from lendcart.operators.reporting import is_judged
+from lendcart.plans.reuse import store
 
 MODEL = "model_name"
 
@@ -42,7 +44,7 @@ def confusion_metrics(log: DataFrame) -> DataFrame:
 
 
 def group_fairness(log: DataFrame, attributes: Sequence[str]) -> DataFrame:
-    """Positive and error rates of each group, and its positive rate against the best-off group's."""
+    """Each group's positive and error rates, and its positive rate over the highest one."""
     scores = each_score_once(log.where(is_judged()), "outcome", "prediction", *attributes)
     members = scores.unpivot(
         [MODEL, "outcome", "prediction"], list(attributes), "attribute", "group_value"
@@ -145,6 +147,34 @@ def gains_by_decile(log: DataFrame) -> DataFrame:
     )
 
 
+def score_stability(log: DataFrame) -> DataFrame:
+    """How far each month's raw scores have moved from the deciles of the model's first month.
+
+    This needs no outcomes, so it warns of trouble long before accuracy can be measured.
+    """
+    dated = log.withColumn("month_start", F.expr("trunc(date(scored_at), 'month')"))
+    finite = dated.where(is_finite(F.col("raw_score")))
+    starts = store(finite.groupBy(MODEL).agg(F.min("month_start").alias("first_month")))
+    counts = (
+        each_score_once(finite, "raw_score", "month_start")
+        .groupBy(MODEL, "raw_score", "month_start")
+        .agg(F.count("*").alias("n"))
+        .join(starts, MODEL)
+        .selectExpr("*", "datediff(first_month, month_start) AS earliness")
+        .selectExpr("*", "if(earliness = 0, n, 0) AS base")
+    )
+    # Of equal scores the first month's come last, so ``base_before`` counts only lower ones.
+    placed = with_running_totals(counts, [MODEL], ["raw_score", "earliness"], ["base"])
+    binned = placed.withColumn("bin", F.expr("least(10 * base_before DIV base_total, 9)"))
+    months = binned.groupBy(MODEL, "month_start").agg(
+        F.sum("n").alias("n_scores"),
+        F.array(*(F.expr(f"sum(if(bin = {k}, n, 0)) / sum(n)") for k in range(10))).alias("shares"),
+    )
+    first = F.first("shares").over(Window.partitionBy(MODEL).orderBy("month_start"))
+    psi = F.aggregate(F.zip_with("shares", "first", stability_term), F.lit(0.0), lambda a, b: a + b)
+    return months.withColumn("first", first).withColumn("psi", psi).drop("shares", "first")
+
+
 def model_agreement(log: DataFrame) -> DataFrame:
     """How often two models' latest verdicts on a loan agree, and Cohen's kappa.
 

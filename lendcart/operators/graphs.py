@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendcart.plans.parallel import splittable
 from lendcart.plans.reuse import materialize
 
 
@@ -34,7 +35,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     towards lower nodes until each component is a star (Kiveris et al., "Connected Components in
     MapReduce and Beyond", 2014). No node's neighbours are ever gathered in one row.
     """
-    edges = links.toDF("a", "b").where("a <> b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
+    proper = links.toDF("a", "b").where("a <> b")
+    edges = proper.selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
     while True:
         edges = materialize(_rewire_lower_neighbours(_rewire_higher_neighbours(edges)))
         if _is_stars(edges):
@@ -43,7 +45,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("high").agg(F.min("low").alias("lowest"))
+    return splittable(edges.groupBy("high").agg(F.min("low").alias("lowest")))
 
 
 def _rewire_higher_neighbours(edges: DataFrame) -> DataFrame:
@@ -61,4 +63,5 @@ def _rewire_lower_neighbours(edges: DataFrame) -> DataFrame:
 def _is_stars(edges: DataFrame) -> bool:
     """Whether every node that has a lower neighbour has no other."""
     ends = edges.selectExpr("stack(2, high, true, low, false) AS (node, is_high)")
-    return ends.groupBy("node").agg(F.expr("bool_or(is_high) AND count(*) > 1 AS busy")).where("busy").isEmpty()
+    nodes = ends.groupBy("node").agg(F.expr("bool_or(is_high) AND count(*) > 1 AS unsettled"))
+    return nodes.where("unsettled").isEmpty()

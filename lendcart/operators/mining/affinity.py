@@ -11,6 +11,7 @@ from lendcart.operators.graphs import connected_components
 from lendcart.operators.mining.counting import count_itemsets
 from lendcart.operators.mining.pair_counts import pair_counts
 from lendcart.operators.ordering import top_per_group
+from lendcart.plans.parallel import splittable
 from lendcart.plans.reuse import materialize, store
 
 # Baskets per item that the search for near-identical items looks at to nominate pairs.
@@ -60,7 +61,7 @@ def affinity_groups(
     degrees = ends.groupBy("item").agg(F.count("*").alias("n_links"))
     members = connected_components(links).toDF("item", "group_item")
     sizes = members.groupBy("group_item").agg(F.count("*").alias("group_size"))
-    joined = members.join(degrees, "item").join(sizes, "group_item")
+    joined = members.join(degrees, "item").join(splittable(sizes), "group_item")
     return joined.select("item", "group_item", "group_size", "n_links")
 
 

@@ -6,10 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendcart.functions.items import distinct_items, itemset_text, split_line
+from lendcart.plans.bounded import fetch_if_small
 
 # A scanned code must be able to stand on a basket line: not empty, no space, tab or line break.
 ITEM_CODE_PATTERN = r"\A[^ \t\r\n]+\z"
 
+# No clean basket holds the empty item, so it can be added to all of them as a marker.
+EVERY_BASKET = ""
+
 
 def split_baskets(df: DataFrame, col: str = "value", dedupe: bool = False) -> DataFrame:
     """Add the ``items`` of each line exactly as typed: stray spaces give the item ``''``.
@@ -54,10 +58,25 @@ def repeated_items(baskets: DataFrame, id_col: str) -> DataFrame:
     )
 
 
-def gather_baskets(rows: DataFrame, id_col: str, item_col: str) -> DataFrame:
-    """One basket of distinct, non-null ``items`` per id. Repeats are dropped before the shuffle."""
-    listed = rows.where(F.col(item_col).isNotNull())
-    return listed.groupBy(id_col).agg(F.collect_set(item_col).alias("items"))
+def gather_baskets(
+    rows: DataFrame, id_col: str, item_col: str, assortment: DataFrame | None = None
+) -> DataFrame:
+    """One basket of distinct, non-null ``items`` per id. Repeats are dropped before the shuffle.
+
+    ``assortment`` is a table whose ``item_col`` holds every item that can occur. If those are
+    few, such as product types, a basket is gathered as the bits of one integer, which is several
+    times faster than collecting strings.
+    """
+    baskets = rows.where(F.col(item_col).isNotNull()).groupBy(id_col)
+    few = assortment and fetch_if_small(assortment.select(item_col).dropna().distinct(), 64)
+    if not few:
+        return baskets.agg(F.collect_set(item_col).alias("items"))
+    names = F.lit(few[item_col].to_pylist())
+    bit = F.array_position(names, F.col(item_col)).cast("int") - 1
+    mask = F.bit_or(F.call_function("shiftleft", F.expr("1L"), bit))
+    return baskets.agg(mask.alias("mask")).select(
+        id_col, F.filter(names, lambda _, position: F.getbit("mask", position) == 1).alias("items")
+    )
 
 
 def is_valid_scan() -> Column:

@@ -94,14 +94,15 @@ class Batch:
         """
         numbers = np.flatnonzero(self.item_counts >= min_count)
         items = self.items.take(numbers[np.argsort(self.item_counts[numbers], kind="stable")])
-        bits = self.bitmaps(items)
-        sets = np.arange(len(items))[:, None]
+        sets, bits = np.arange(len(items))[:, None], None
         while len(sets) > 1 and sets.shape[1] < max_size:
             family = np.cumsum(np.r_[False, (sets[1:, :-1] != sets[:-1, :-1]).any(axis=1)])
             starts, stops = np.arange(len(sets)) + 1, np.searchsorted(family, family, "right")
             max_sets -= (stops - starts).sum()
             if max_sets < 0:
                 raise TooManyItemsets
+            if bits is None:
+                bits = self.bitmaps(items)
             elder, younger = ranges(starts, stops)
             sets = np.column_stack([sets[elder], sets[younger, -1]])
             counts = _count(bits, sets)

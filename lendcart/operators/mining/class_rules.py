@@ -24,7 +24,9 @@ def class_rules(
     by a cube. Equal rows are counted first and rare values pooled, which keeps the cube's input
     small even if a column is full of one-off values.
     """
-    conditions = [F.concat(F.lit(f"{name}="), F.col(name).cast("string")).alias(name) for name in columns]
+    conditions = [
+        F.concat(F.lit(f"{name}="), F.col(name).cast("string")).alias(name) for name in columns
+    ]
     sums = F.sum("n").alias("n"), F.sum("n_positive").alias("n_positive")
     cells = materialize(
         df.groupBy(*conditions).agg(F.count("*").alias("n"), F.sum(label).alias("n_positive"))
@@ -32,12 +34,11 @@ def class_rules(
     n_rows, n_positive = (total or 0 for total in cells.agg(*sums).first())
     min_count = support_count(min_support, n_rows)
 
-    singles = cells.select(F.explode(F.array(*columns)).alias("condition"), "n").groupBy("condition")
-    common = singles.agg(sums[0]).where(F.col("n") >= min_count)
+    singles = cells.select(F.explode(F.array(*columns)).alias("condition"), "n")
+    common = singles.groupBy("condition").agg(sums[0]).where(F.col("n") >= min_count)
     kept = [row.condition for row in list_rows(common, "frequent conditions")]
-    pooled = cells.groupBy(
-        *(F.when(F.col(name).isin(kept), F.col(name)).otherwise(RARE).alias(name) for name in columns)
-    ).agg(*sums)
+    pools = {name: F.when(F.col(name).isin(kept), F.col(name)).otherwise(RARE) for name in columns}
+    pooled = cells.withColumns(pools).groupBy(*columns).agg(*sums)
 
     subsets = pooled.cube(*columns).agg(*sums).withColumn("met", F.array_compact(F.array(*columns)))
     rules = subsets.where((F.size("met") > 0) & ~F.array_contains("met", RARE)).selectExpr(

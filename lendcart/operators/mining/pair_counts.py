@@ -125,8 +125,8 @@ def _route_by_join(baskets: DataFrame, routes: DataFrame, n_blocks: int) -> Data
     def route(block: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _pack_parcels(pa.Table.from_batches(block))
 
-    sales = baskets.withColumn("item", F.explode("items")).join(routes, "item").where("draw < share")
-    blocked = sales.select(
+    sales = baskets.withColumn("item", F.explode("items")).join(routes, "item")
+    blocked = sales.where("draw < share").select(
         _one_of(n_blocks, "basket").alias("block"), "basket", "code", "lane", "heavy_lane"
     )
     return blocked.groupBy("block").applyInArrow(route, PARCEL_SCHEMA)

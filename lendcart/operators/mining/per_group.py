@@ -42,7 +42,11 @@ def itemsets_per_group(
     )
     sizes = store(sizes.where("n_baskets >= threshold"))
     block = F.pmod(F.xxhash64(id_col), "n_blocks").alias("block")
-    blocks = baskets.join(sizes, "group").select("group", block, "n_baskets", "threshold", "items")
+    blocks = (
+        baskets.join(sizes, "group")
+        .select("group", block, "n_baskets", "threshold", "items")
+        .repartition("group", "block")
+    )
 
     sets_schema = f"group {sizes.dtypes[0][1]}, items array<string>"
     proposed = blocks.groupBy("group", "block").applyInArrow(_propose, sets_schema)
@@ -57,9 +61,8 @@ def itemsets_per_group(
         .groupBy("group", "items", "n_baskets", "threshold")
         .agg(F.sum("freq").alias("freq"))
     )
-    return counts.where("freq >= threshold").select(
-        F.col("group").alias(group), "items", "freq", "n_baskets", F.expr("freq / n_baskets AS support")
-    )
+    frequent = counts.where("freq >= threshold").withColumn("support", F.expr("freq / n_baskets"))
+    return frequent.select(F.col("group").alias(group), "items", "freq", "n_baskets", "support")
 
 
 def _propose(block: pa.Table) -> pa.Table:

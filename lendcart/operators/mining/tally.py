@@ -10,7 +10,8 @@ Here the work per task stays fixed (Toivonen, "Sampling Large Databases for Asso
 3. If no frontier set is frequent, no other set can be, and the tally is proven complete.
 
 The sample decides only what is counted, never a count or a result. When the proof fails, or the
-support is so low that no bounded sample can propose well, Spark's FP-growth does the job.
+support is so low that no bounded sample can propose well, Spark's FP-growth does the job, or
+``pair_counts`` if no more than pairs are wanted.
 
 A tally has the columns ``items``, ``freq`` and ``frontier``. It lists every single item, and the
 empty set, whose count is the number of baskets. It can be kept and added to as baskets arrive.
@@ -29,6 +30,7 @@ from pyspark.sql import functions as F
 
 from lendcart.operators.mining import counting
 from lendcart.operators.mining.bitmaps import Batch, TooManyItemsets
+from lendcart.operators.mining.pair_counts import pair_counts
 from lendcart.plans.bounded import local_frame
 from lendcart.plans.reuse import materialize
 
@@ -79,8 +81,20 @@ def complete_tally(
     A ``headroom`` below 1 also proposes sets down to that share of the threshold, which keeps
     the tally complete for longer when more baskets are added.
     """
-    tally = try_tally(baskets, n_baskets, min_count, max_size, headroom)
-    return tally or _grow_trees(baskets, n_baskets, min_count, max_size)
+    if tally := try_tally(baskets, n_baskets, min_count, max_size, headroom):
+        return tally
+    distinct = baskets.select(F.array_distinct("items").alias("items"))
+    if max_size <= 2:
+        found = _singles_and_pairs(distinct, min_count)
+    else:
+        miner = FPGrowth(minSupport=min((min_count - 0.5) / n_baskets, 1.0))
+        found = miner.fit(distinct).freqItemsets
+    counts = found.where(F.size("items") <= max_size).selectExpr(
+        "sort_array(items) AS items", "freq", "false AS frontier"
+    )
+    # No frontier is known. The empty set stands for it, so that adding baskets proves nothing.
+    frontier = local_frame(baskets.sparkSession, [([], n_baskets, True)], TALLY_SCHEMA)
+    return Tally(materialize(counts.unionByName(frontier)), n_baskets, n_baskets)
 
 
 def try_tally(
@@ -99,12 +113,10 @@ def try_tally(
     expected = headroom * min_count * fraction
     cutoff = max(math.floor(expected - PROPOSAL_MARGIN * math.sqrt(expected * (1 - fraction))), 1)
     counts = materialize(_propose(baskets, fraction, cutoff, max_size))
-    if counts.isEmpty():
-        return None
     if fraction < 1:
         counts = materialize(add_baskets(counts.withColumn("freq", F.expr("0L")), baskets))
     tally = Tally.of(counts)
-    return tally if tally.proves(min_count) else None
+    return tally if tally.n_baskets and tally.proves(min_count) else None
 
 
 def add_baskets(counts: DataFrame, baskets: DataFrame) -> DataFrame:
@@ -139,11 +151,9 @@ def _propose(baskets: DataFrame, fraction: float, cutoff: int, max_size: float)
     return counted.withColumns({"items": F.sort_array("items"), "frontier": frontier})
 
 
-def _grow_trees(baskets: DataFrame, n_baskets: int, min_count: int, max_size: float) -> Tally:
-    """FP-growth knows no frontier, so the empty set stands for it and nothing can be proven."""
-    miner = FPGrowth(minSupport=min((min_count - 0.5) / n_baskets, 1.0))
-    model = miner.fit(baskets.select(F.array_distinct("items").alias("items")))
-    found = model.freqItemsets.where(F.size("items") <= max_size)
-    counts = found.select(F.sort_array("items").alias("items"), "freq", F.lit(False).alias("frontier"))
-    everything = local_frame(baskets.sparkSession, [([], n_baskets, True)], TALLY_SCHEMA)
-    return Tally.of(materialize(counts.unionByName(everything)))
+def _singles_and_pairs(baskets: DataFrame, min_count: int) -> DataFrame:
+    numbered = materialize(baskets.withColumn("id", F.monotonically_increasing_id()))
+    sales = numbered.select(F.explode("items").alias("item"))
+    singles = sales.groupBy(F.array("item").alias("items")).agg(F.count("*").alias("freq"))
+    pairs = pair_counts(numbered, "id", min_count).select(F.array("item_a", "item_b"), "n_both")
+    return singles.where(F.col("freq") >= min_count).union(pairs)

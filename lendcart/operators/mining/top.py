@@ -51,14 +51,16 @@ def _search(baskets: DataFrame, sizes: Sequence[int], k: int) -> DataFrame:
     width = k
     while True:
         known = materialize(known)
-        last = {row.n_items: row for row in _best(known, sizes, k).where(f"itemset_rank = {k}").collect()}
+        kth_sets = _best(known, sizes, k).where(F.col("itemset_rank") == k)
+        last = {row.n_items: row for row in kth_sets.collect()}
         promising = reduce(operator.or_, (_may_improve(size, last.get(size)) for size in sizes))
         chosen = _ranked(known.where(promising & ~F.col("extended")), width)
         prefixes = store(chosen.selectExpr("items AS prefix"))
         if prefixes.isEmpty():
             return known
         later = F.expr("slice(items, array_position(items, array_max(prefix)) + 1, size(items))")
-        extensions = join_contained(distinct, prefixes, "prefix").withColumn("item", F.explode(later))
+        holding = join_contained(distinct, prefixes, "prefix")
+        extensions = holding.withColumn("item", F.explode(later))
         marked = known.join(prefixes, F.expr("items = prefix"), "left")
         known = (
             marked.withColumn("extended", F.expr("extended OR prefix IS NOT NULL"))

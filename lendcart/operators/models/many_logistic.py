@@ -118,7 +118,10 @@ class SegmentedTable:
         means = ", ".join(f"if(var_pop({x}) = 0, min({x}), avg({x}))" for x in names)
         variances = ", ".join(f"var_pop({x})" for x in names)
         summary = self.rows.groupBy(self.segment).agg(
-            F.count("*"), F.sum(self.label), F.expr(f"array({means})"), F.expr(f"array({variances})")
+            F.count("*"),
+            F.sum(self.label),
+            F.expr(f"array({means})"),
+            F.expr(f"array({variances})"),
         )
         return {
             segment: Moments(n_rows, n_positive, np.array(mean), n_rows * np.array(variance))
@@ -146,8 +149,9 @@ class SegmentedTable:
                 yield pa.record_batch({"slot": slots, "value": sums})
 
         columns = self.rows.select(self.segment, F.col(self.label).alias("_label"), *self.features)
-        totals = columns.mapInArrow(add_up, "slot bigint, value double").groupBy("slot").sum("value")
-        return np.array([value for _, value in sorted(totals.collect())]).reshape(len(searches), -1)
+        by_task = columns.mapInArrow(add_up, "slot bigint, value double")
+        totals = sorted(by_task.groupBy("slot").sum("value").collect())
+        return np.array([value for _, value in totals]).reshape(len(searches), -1)
 
 
 class _NewtonSearch:

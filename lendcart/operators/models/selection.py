@@ -91,12 +91,12 @@ def tune_forest(
     n_validation, *accuracies = validation.agg(F.count("*"), *map(accuracy, shapes)).first()
     results = dict(zip(shapes, accuracies))
     best = max(shapes, key=lambda shape: results[shape] or 0)
-    (confirmed,) = holdout.agg(accuracy(best)).first()
+    confirmed = {best: holdout.agg(accuracy(best)).first()[0]}
     n_train = train.count()
     return local_frame(
         spark,
         (
-            (*shape, n_train, n_validation, value, shape == best, confirmed if shape == best else None)
+            (*shape, n_train, n_validation, value, shape == best, confirmed.get(shape))
             for shape, value in results.items()
         ),
         "max_depth int, n_trees int, n_train bigint, n_validation bigint, "
@@ -129,7 +129,7 @@ def cross_validate_logistic(
             ((*key, fit.scorecard.vector(features)) for key, fit in fits.items()),
             "reg_param double, fold int, weights array<double>",
         )
-        held_out = folded.join(models, "fold").groupBy("reg_param", "fold")
+        held_out = folded.join(F.broadcast(models), "fold").groupBy("reg_param", "fold")
         losses = held_out.agg(F.avg(log_loss(weighted_sum(features), F.col(label)))).collect()
 
     loss_of = {(reg, fold): loss for reg, fold, loss in losses}
@@ -152,7 +152,7 @@ def backtest_logistic(
         periods = sorted(table.segments)
         models = _fit_where_possible(table, {p: periods[:i] for i, p in enumerate(periods) if i})
         margin = weighted_sum(features)
-        scored = dated.join(models, period).groupBy(period, "n_train")
+        scored = dated.join(F.broadcast(models), period).groupBy(period, "n_train")
         return materialize(
             scored.agg(
                 F.count("*").alias("n_test"),
@@ -172,7 +172,7 @@ def logistic_per_group(
         table = SegmentedTable(grouped.where(trains), features, label, group)
         models = _fit_where_possible(table, {key: [key] for key in table.segments})
         loss = log_loss(weighted_sum(features), F.col(label))
-        scored = grouped.join(models, group).groupBy(group, "n_train")
+        scored = grouped.join(F.broadcast(models), group).groupBy(group, "n_train")
         losses = materialize(
             scored.agg(
                 F.count_if(~trains).alias("n_test"),
@@ -185,7 +185,10 @@ def logistic_per_group(
 
 
 def _fit_where_possible(table: SegmentedTable, sources: Mapping[object, list]) -> DataFrame:
-    """Weights for each segment whose source segments hold enough rows, of both classes."""
+    """Weights for each segment whose source segments hold enough rows, of both classes.
+
+    This is safe to broadcast: the number of segments was checked when they were listed.
+    """
     moments = {key: table.moments(segments) for key, segments in sources.items()}
     fits = table.fit(
         {

@@ -26,13 +26,14 @@ def with_running_totals(
         df.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
     )
     group = Window.partitionBy(*keys)
+    by_range = group.orderBy("_range")
     offsets = (
         ranged.groupBy(*keys, "_range")
         .agg(*(F.sum(name).alias(name) for name in amounts))
         .select(
             *keys,
             "_range",
-            *(_sum_before(name, group.orderBy("_range")).alias(f"{name}_before") for name in amounts),
+            *(_sum_before(name, by_range).alias(f"{name}_before") for name in amounts),
             *(F.sum(name).over(group).alias(f"{name}_total") for name in amounts),
         )
     )

@@ -1,4 +1,4 @@
-"""Keep all cores busy when the input has few splits or the work is many small jobs."""
+"""Keep all cores busy despite few input splits, hot join keys or many small jobs."""
 
 from __future__ import annotations
 
@@ -23,6 +23,15 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if 2 * df.rdd.getNumPartitions() < cores else df
 
 
+def splittable(lookup: DataFrame) -> DataFrame:
+    """Prepare a table that was just grouped by a key for a join on that key.
+
+    Spark would join it where it lies, and can then not split a hot key of the other side over
+    several tasks. That takes a fresh shuffle on both sides.
+    """
+    return lookup.hint("rebalance")
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:

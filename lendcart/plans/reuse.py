@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from lendcart.plans.workspace import new_work_folder, shared_folder
@@ -29,8 +30,11 @@ def store(df: DataFrame, path: str | None = None) -> DataFrame:
 
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Cache the rows for an iterative step and release them afterwards. Lineage is kept."""
-    if df.is_cached:
+    """Cache the rows for an iterative step and release them afterwards.
+
+    Lineage is kept, so lost blocks are recomputed. A cache that the caller made is left alone.
+    """
+    if df.storageLevel != StorageLevel.NONE:
         yield df
         return
     df.persist()

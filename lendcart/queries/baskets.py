@@ -15,7 +15,15 @@ from lendcart.jobs.basket_files import export_receipts, screen_basket_lines
 from lendcart.jobs.itemset_tracking import MonthlyItemsets
 from lendcart.jobs.market_basket import basket_report
 from lendcart.loans import LABEL, LOAN_SPEC
-from lendcart.operators.mining import affinity, baskets, hierarchy, itemsets, rules, top
+from lendcart.operators.mining import (
+    affinity,
+    baskets,
+    hierarchy,
+    itemsets,
+    rules,
+    suggestions,
+    top,
+)
 from lendcart.operators.mining.class_rules import class_rules
 from lendcart.operators.mining.itemsets import with_itemset_text
 from lendcart.operators.mining.per_group import itemsets_per_group
@@ -84,6 +92,13 @@ def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.withColumn("antecedent", itemset_text("antecedent"))
 
 
+def productive_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rules at 1% and 50% that beat every simpler rule by five points of confidence."""
+    frequent = itemsets.frequent_itemsets(_clean(spark, data_dir), 0.01)
+    found = rules.productive_rules(frequent, min_confidence=0.5, min_improvement=0.05)
+    return found.withColumn("antecedent", itemset_text("antecedent"))
+
+
 def format_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report line of every itemset at 5% support."""
     found = itemsets.frequent_itemsets(_as_typed(spark, data_dir), 0.05)
@@ -101,9 +116,9 @@ def order_basket_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rules between the product types of each order, at 5% support and 45% confidence."""
     lines, parts = read_table(spark, data_dir, "lineitem"), read_table(spark, data_dir, "part")
     typed = lines.join(parts, F.col("l_partkey") == F.col("p_partkey"))
-    orders = materialize(baskets.gather_baskets(typed, "l_orderkey", "p_type").select("items"))
-    found = rules.association_rules(orders, 0.05, 0.45).drop("support")
-    return found.withColumn("antecedent", itemset_text("antecedent", ", "))
+    orders = baskets.gather_baskets(typed, "l_orderkey", "p_type", assortment=parts)
+    found = rules.association_rules(materialize(orders.select("items")), 0.05, 0.45)
+    return found.withColumn("antecedent", itemset_text("antecedent", ", ")).drop("support")
 
 
 def closed_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,7 +145,13 @@ def item_affinity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to three items that each basket lacks, by the rules at 2% support and 50% confidence."""
     clean = _clean(spark, data_dir)
-    return rules.suggest_items(clean, rules.association_rules(clean, 0.02, 0.5), "line_id")
+    return suggestions.suggest_items(clean, rules.association_rules(clean, 0.02, 0.5), "line_id")
+
+
+def recommendation_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the rules, or just the best sellers, guess an item hidden from a holdout basket."""
+    train, holdout = split_train_test(_clean(spark, data_dir), key="line_id")
+    return suggestions.hit_rates(itemsets.frequent_itemsets(train, 0.02), holdout, "line_id", 0.5)
 
 
 def rule_holdout_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,8 @@ HELD_ITEMS = r"""
 """
 
 _DATED = f"""
-    SELECT *, date_trunc('month', sold_at)::DATE AS month_start FROM ({CLEAN}) WHERE sold_at IS NOT NULL
+    SELECT *, date_trunc('month', sold_at)::DATE AS month_start FROM ({CLEAN})
+    WHERE sold_at IS NOT NULL
 """
 
 
@@ -72,7 +73,9 @@ def mined(
 def co_purchases(baskets: str) -> str:
     """Every ordered pair of different items that some basket holds."""
     return f"""
-        WITH baskets AS MATERIALIZED (SELECT items, row_number() OVER () AS basket FROM ({baskets})),
+        WITH baskets AS MATERIALIZED (
+            SELECT items, row_number() OVER () AS basket FROM ({baskets})
+        ),
         sales AS (
             SELECT *, count(*) OVER (PARTITION BY item) AS n
             FROM (SELECT basket, unnest(items) AS item FROM baskets)
@@ -88,7 +91,8 @@ def pair_rules(baskets: str, support: float) -> str:
     return f"""
         SELECT antecedent, consequent, freq, freq / n_a AS confidence,
                confidence / (n_b / n_baskets) AS lift
-        FROM ({co_purchases(baskets)}) WHERE freq >= {support}::DOUBLE * n_baskets AND confidence >= 0.5
+        FROM ({co_purchases(baskets)})
+        WHERE freq >= {support}::DOUBLE * n_baskets AND confidence >= 0.5
     """
 
 
@@ -100,9 +104,11 @@ _ARROW_LINE = "'[' || listed || '] => [' || consequent || '] \t ' || two_decimal
 def _report(rule_line: str, confidence: float) -> str:
     return f"""
         {mined(AS_TYPED, 0.5)}
-        SELECT 'itemset' AS kind, {_ITEMSET_LINE} AS line, freq, NULL::DOUBLE AS confidence FROM itemsets
+        SELECT 'itemset' AS kind, {_ITEMSET_LINE} AS line, freq, NULL::DOUBLE AS confidence
+        FROM itemsets
         UNION ALL
-        SELECT 'rule', {rule_line}, freq, confidence FROM rules WHERE confidence >= {confidence}::DOUBLE
+        SELECT 'rule', {rule_line}, freq, confidence FROM rules
+        WHERE confidence >= {confidence}::DOUBLE
     """
 
 
@@ -131,7 +137,20 @@ FREQUENT_ITEMSETS = f"{mined(AS_TYPED, 0.01)} SELECT itemset, n_items, freq FROM
 
 ASSOCIATION_RULES = f"""
     {mined(AS_TYPED, 0.01)}
-    SELECT antecedent, consequent, freq, support, confidence, lift FROM rules WHERE confidence >= 0.5
+    SELECT antecedent, consequent, freq, support, confidence, lift FROM rules
+    WHERE confidence >= 0.5
+"""
+
+PRODUCTIVE_RULES = f"""
+    {mined(CLEAN, 0.01)}
+    SELECT r.antecedent, r.consequent, r.freq, r.confidence, r.lift,
+           r.confidence - greatest(alone.support, max(simpler.confidence)) AS improvement
+    FROM rules r
+    JOIN itemsets alone ON alone.items = [r.consequent]
+    LEFT JOIN rules simpler ON simpler.consequent = r.consequent
+        AND len(simpler.items) < len(r.items) AND list_has_all(r.items, simpler.items)
+    WHERE r.confidence >= 0.5
+    GROUP BY 1, 2, 3, 4, 5, alone.support HAVING improvement >= 0.05::DOUBLE
 """
 
 ITEMSET_LINES = f"{mined(AS_TYPED, 0.05)} SELECT {_ITEMSET_LINE} AS line FROM itemsets"
@@ -191,7 +210,8 @@ TOP_ITEMSETS = f"""
 
 TOP_PARTNERS = f"""
     SELECT antecedent AS item,
-           (row_number() OVER (PARTITION BY antecedent ORDER BY freq / n_b DESC, freq DESC, consequent))
+           (row_number() OVER (PARTITION BY antecedent
+               ORDER BY freq / n_b DESC, freq DESC, consequent))
                ::INT AS partner_rank,
            consequent AS partner, freq AS n_both, freq / n_a AS confidence,
            confidence / (n_b / n_baskets) AS lift
@@ -244,6 +264,39 @@ RULES_ON_HOLDOUT = f"""
     WHERE confidence >= 0.5 GROUP BY 1, 2, 3
 """
 
+SUGGESTION_HIT_RATES = f"""
+    {mined(_TRAINING_BASKETS, 0.02)},
+    trials AS MATERIALIZED (
+        SELECT line_id, hidden, [item FOR item IN items IF item <> hidden] AS shown
+        FROM (
+            SELECT line_id, list(item) AS items,
+                   arg_min(item, md5(line_id || ':' || item)) AS hidden
+            FROM (SELECT line_id, unnest(items) AS item FROM ({_HOLDOUT_BASKETS}))
+            GROUP BY line_id HAVING count(*) > 1
+        )
+    ),
+    offers AS (
+        SELECT 'rules' AS method, line_id, hidden, consequent AS item, max(confidence) AS strength
+        FROM trials JOIN rules ON list_has_all(shown, items)
+        WHERE confidence >= 0.5 AND NOT list_contains(shown, consequent) GROUP BY ALL
+        UNION ALL
+        SELECT 'best_sellers', line_id, hidden, itemset, support
+        FROM trials JOIN itemsets ON n_items = 1 AND NOT list_contains(shown, itemset)
+    ),
+    hits AS (
+        SELECT method, row_number() OVER trial AS place FROM offers
+        WINDOW trial AS (PARTITION BY method, line_id ORDER BY strength DESC, item)
+        QUALIFY item = hidden
+    )
+    SELECT *, n_hits / nullif(n_baskets, 0) AS hit_rate FROM (
+        SELECT *, (SELECT count(*) FROM trials) AS n_baskets,
+               (SELECT count(*) FROM hits WHERE hits.method = grid.method AND place <= k) AS n_hits
+        FROM (
+            SELECT *, unnest([1, 2, 3]) AS k FROM unnest(['rules', 'best_sellers']) t(method)
+        ) grid
+    )
+"""
+
 _IN_STORES = f"SELECT * FROM ({CLEAN}) WHERE store_id IS NOT NULL"
 
 STORE_ITEMSETS = f"""
@@ -294,7 +347,8 @@ ITEMSET_CHANGES = f"""
                lag(now, 1, false) OVER (PARTITION BY itemset ORDER BY month_start) AS was
         FROM so_far
     )
-    SELECT month_start, itemset, if(now, if(was, 'kept', 'new'), 'dropped') AS status, freq, n_baskets
+    SELECT month_start, itemset, if(now, if(was, 'kept', 'new'), 'dropped') AS status, freq,
+           n_baskets
     FROM flagged WHERE now OR was
 """
 
@@ -325,9 +379,12 @@ OUTCOME_RULES = f"""
                outcome, count(*) AS freq
         FROM loans
         GROUP BY outcome,
-                 CUBE (gender, married, dependents, education, self_employed, credit_history, property_area)
+                 CUBE (gender, married, dependents, education, self_employed, credit_history,
+                        property_area)
     ),
-    shares AS (SELECT outcome, count(*) / sum(count(*)) OVER () AS share FROM loans GROUP BY outcome)
+    shares AS (
+        SELECT outcome, count(*) / sum(count(*)) OVER () AS share FROM loans GROUP BY outcome
+    )
     SELECT list_aggregate(met, 'string_agg', ', ') AS antecedent, outcome,
            list_count(met)::INT AS n_conditions, freq,
            freq / sum(freq) OVER (PARTITION BY met) AS confidence, confidence / share AS lift

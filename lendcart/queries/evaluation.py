@@ -43,7 +43,9 @@ def write_ids(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
     return id_lists.read_ids(spark, out_dir).select("loan_id")
 
 
-def export_ids_by_class(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def export_ids_by_class(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """What each model's predicted risk lists hold, after writing them as CSV."""
     out_dir = out_dir or new_work_folder(spark, "model-lists")
     return export_model_lists(_log(spark, data_dir), out_dir, RISKY_VALUE)
@@ -74,6 +76,11 @@ def gains_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.gains_by_decile(_log(spark, data_dir))
 
 
+def score_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each model's scores have moved, month by month, from those of its first month."""
+    return evaluation.score_stability(_log(spark, data_dir))
+
+
 def group_fairness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's positive and error rates by gender, marital status and education."""
     return evaluation.group_fairness(_log(spark, data_dir), ["gender", "married", "education"])

@@ -54,7 +54,8 @@ RANKING_QUALITY = f"""
                sum(outcome) OVER up / nullif(sum(outcome) OVER model, 0)
                - sum(1 - outcome) OVER up / nullif(sum(1 - outcome) OVER model, 0) AS gap
         FROM {_RANKABLE}
-        WINDOW model AS (PARTITION BY model_name), up AS (PARTITION BY model_name ORDER BY raw_score)
+        WINDOW model AS (PARTITION BY model_name),
+               up AS (PARTITION BY model_name ORDER BY raw_score)
     )
     SELECT model_name, count(*) FILTER (outcome = 1) AS n_positive,
            count(*) FILTER (outcome = 0) AS n_negative,
@@ -90,20 +91,49 @@ GAINS_BY_DECILE = f"""
         SELECT model_name, decile, count(*) AS n_scores, count(*) FILTER (outcome = 0) AS n_risky,
                max(raw_score) AS max_score
         FROM (
-            SELECT *, row_number() OVER (PARTITION BY model_name ORDER BY raw_score, score_id) AS place,
+            SELECT *, row_number() OVER (PARTITION BY model_name
+                ORDER BY raw_score, score_id) AS place,
                    (1 + 10 * (place - 1) // count(*) OVER (PARTITION BY model_name))::INT AS decile
             FROM {_RANKABLE}
         ) GROUP BY ALL
     )
     SELECT *, sum(n_risky) OVER (model ORDER BY decile) / nullif(sum(n_risky) OVER model, 0)
                   AS captured_share,
-           n_risky / n_scores / nullif(sum(n_risky) OVER model / sum(n_scores) OVER model, 0) AS lift
+           n_risky / n_scores / nullif(sum(n_risky) OVER model / sum(n_scores) OVER model, 0)
+               AS lift
     FROM deciles WINDOW model AS (PARTITION BY model_name)
 """
 
+SCORE_STABILITY = f"""
+    WITH scores AS (
+        SELECT model_name, raw_score, date_trunc('month', scored_at)::DATE AS month_start,
+               min(month_start) OVER (PARTITION BY model_name) AS first_month
+        FROM {SCORES} WHERE isfinite(raw_score)
+    ),
+    deciles AS (
+        SELECT model_name, [sorted[(k * len(sorted) + 9) // 10] FOR k IN range(1, 10)] AS edges
+        FROM (
+            SELECT model_name, list(raw_score ORDER BY raw_score) AS sorted
+            FROM scores WHERE month_start = first_month GROUP BY model_name
+        )
+    ),
+    shares AS (
+        SELECT model_name, month_start, first_month, bin, count(*) AS n_scores,
+               greatest(avg((own_bin = bin)::DOUBLE), 0.0001) AS share
+        FROM (
+            SELECT *, len([e FOR e IN edges IF e < raw_score]) AS own_bin, unnest(range(10)) AS bin
+            FROM scores JOIN deciles USING (model_name)
+        ) GROUP BY ALL
+    )
+    SELECT p.model_name, p.month_start, p.n_scores,
+           sum((p.share - q.share) * ln(p.share / q.share)) AS psi
+    FROM shares p JOIN shares q
+        ON (q.model_name, q.month_start, q.bin) = (p.model_name, p.first_month, p.bin)
+    GROUP BY ALL
+"""
+
 GROUP_FAIRNESS = f"""
-    SELECT *, positive_rate / nullif(max(positive_rate) OVER (PARTITION BY model_name, attribute), 0)
-                  AS impact_ratio
+    SELECT *, positive_rate / nullif(max(positive_rate) OVER peers, 0) AS impact_ratio
     FROM (
         SELECT model_name, attribute, group_value, count(*) AS n_scores,
                avg((outcome = prediction)::DOUBLE) AS accuracy, avg(prediction) AS positive_rate,
@@ -115,11 +145,13 @@ GROUP_FAIRNESS = f"""
             FROM {SCORES} WHERE {IS_JUDGED}
         ) WHERE group_value IS NOT NULL GROUP BY ALL
     )
+    WINDOW peers AS (PARTITION BY model_name, attribute)
 """
 
 MODEL_AGREEMENT = f"""
     WITH verdicts AS (
-        SELECT * FROM scored_loans WHERE loan_id IS NOT NULL AND prediction IN (0, 1) QUALIFY {IS_LATEST}
+        SELECT * FROM scored_loans WHERE loan_id IS NOT NULL AND prediction IN (0, 1)
+        QUALIFY {IS_LATEST}
     )
     SELECT * EXCLUDE by_chance, (agreement - by_chance) / nullif(1 - by_chance, 0) AS kappa
     FROM (
@@ -136,12 +168,14 @@ MODEL_AGREEMENT = f"""
 
 LOWEST_SCORED_PER_BRANCH = f"""
     SELECT model_name, branch_id,
-           (row_number() OVER (PARTITION BY model_name, branch_id ORDER BY raw_score, score_id))::INT
+           (row_number() OVER (PARTITION BY model_name, branch_id
+               ORDER BY raw_score, score_id))::INT
                AS risk_rank,
            loan_id, score_id, raw_score
     FROM (
         SELECT * FROM scored_loans
-        WHERE loan_id IS NOT NULL AND branch_id IS NOT NULL AND isfinite(raw_score) QUALIFY {IS_LATEST}
+        WHERE loan_id IS NOT NULL AND branch_id IS NOT NULL AND isfinite(raw_score)
+        QUALIFY {IS_LATEST}
     )
     QUALIFY risk_rank <= 20
 """

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from lendcart.functions.losses import hinge_loss, log_loss
 from lendcart.jobs import loan_risk
-from lendcart.jobs.applications import score_applications, train_scorecard
+from lendcart.jobs.applications import counteroffers, score_applications, train_scorecard
 from lendcart.loans import FEATURES, ID, LABEL, LOAN_SPEC, prepare_loans, with_district
 from lendcart.operators.distributions import fill_with_medians
 from lendcart.operators.models import classifiers, selection
@@ -108,11 +108,31 @@ def forest_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_new_applications(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Each incoming loan's latest usable submission, scored by a saved model of all decided ones."""
+    """Each incoming loan's latest usable submission, scored by a model that is saved first."""
     out_dir = out_dir or new_work_folder(spark, "new-applications")
     model_path = f"{out_dir}/model"
     train_scorecard(read_table(spark, data_dir, "bank_risk")).save(spark, model_path)
-    return score_applications(read_table(spark, data_dir, "loan_intake"), model_path, out_dir)
+    probability = Scorecard.load(spark, model_path).probability()
+    return score_applications(read_table(spark, data_dir, "loan_intake"), probability, out_dir)
+
+
+def forest_score_applications(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Each incoming loan's latest usable submission, scored from a forest's saved node table."""
+    out_dir = out_dir or new_work_folder(spark, "forest-applications")
+    model_path = f"{out_dir}/model"
+    with cached(_loans(spark, data_dir).select(*FEATURES, LABEL)) as decided:
+        model = classifiers.fit_random_forest(decided, FEATURES, LABEL)
+    Forest.from_model(spark, model).save(spark, model_path)
+    probability = Forest.load(spark, model_path).probability(FEATURES)
+    return score_applications(read_table(spark, data_dir, "loan_intake"), probability, out_dir)
+
+
+def loan_counteroffers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each incoming loan predicted risky, the largest amount at which it would not be."""
+    scorecard = train_scorecard(read_table(spark, data_dir, "bank_risk"))
+    return counteroffers(read_table(spark, data_dir, "loan_intake"), scorecard)
 
 
 def logistic_imputed(spark: SparkSession, data_dir: str) -> DataFrame:

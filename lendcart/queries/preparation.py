@@ -67,7 +67,9 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return slots.select(ID, *(F.col("slots")[i].alias(name) for i, name in enumerate(FEATURES)))
 
 
-def encode_text_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def encode_text_records(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Every submission with its status, and its typed record if it is complete and valid."""
     intake = read_table(spark, data_dir, "loan_intake")
     return encode_applications(intake, out_dir or new_work_folder(spark, "applications"))

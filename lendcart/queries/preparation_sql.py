@@ -41,7 +41,8 @@ SUBMISSIONS = f"""
                (i.gender || i.married || i.education || i.applicant_income || i.loan_amount
                 || i.credit_history) IS NOT NULL AS has_features,
                has_features AND (loan_id || dependents || self_employed || coapplicant_income
-                   || term_months || property_area || loan_status || branch_id) IS NOT NULL AS is_complete
+                   || term_months || property_area || loan_status || branch_id) IS NOT NULL
+                       AS is_complete
         FROM (SELECT DISTINCT * FROM loan_intake) i
     )
 """
@@ -90,7 +91,8 @@ INVALID_NUMBERS = f"""
         SELECT 'credit_history', credit_history, submission_id
         FROM complete WHERE {_integer("credit_history")} IS NULL
     )
-    SELECT column_name, raw_value, count(*) AS n_submissions, min(submission_id) AS first_submission_id
+    SELECT column_name, raw_value, count(*) AS n_submissions,
+           min(submission_id) AS first_submission_id
     FROM invalid GROUP BY ALL
 """
 
@@ -108,7 +110,8 @@ KEYED_SPLIT = f"""
 MERGED_TRAINING_TABLE = f"""
     WITH changes AS (
         SELECT {RECORD_COLUMNS}, submission_id FROM ({SUBMISSIONS}) WHERE is_complete AND is_valid
-        QUALIFY row_number() OVER (PARTITION BY loan_id ORDER BY submitted_at DESC, submission_id DESC) = 1
+        QUALIFY row_number() OVER (PARTITION BY loan_id
+            ORDER BY submitted_at DESC, submission_id DESC) = 1
     )
     SELECT * FROM changes
     UNION ALL
@@ -124,7 +127,8 @@ _CELLS = ", ".join(f"{name}::VARCHAR" for name in _LOAN_COLUMNS)
 
 MISSING_VALUES = f"""
     WITH cleaned AS (
-        SELECT * REPLACE (if(isnan(coapplicant_income), NULL, coapplicant_income) AS coapplicant_income)
+        SELECT * REPLACE (if(isnan(coapplicant_income), NULL, coapplicant_income)
+            AS coapplicant_income)
         FROM bank_risk
     ),
     cells AS (

@@ -65,7 +65,8 @@ DISTRICT_TREND = f"""
     SELECT *, n_risky / n_loans AS risky_rate,
            (SELECT sum(n_risky) / sum(n_loans) FROM months r
             WHERE r.district = m.district
-              AND r.month_start BETWEEN m.month_start - INTERVAL 2 MONTH AND m.month_start) AS rate_3m
+              AND r.month_start BETWEEN m.month_start - INTERVAL 2 MONTH AND m.month_start)
+                  AS rate_3m
     FROM months m
 """
 
@@ -97,7 +98,8 @@ POPULATION_STABILITY = f"""
         SELECT *, true FROM ({_cells(_USABLE_SUBMISSIONS, _FEATURES)})
     ),
     bins AS (
-        SELECT feature, bin, count(*) FILTER (NOT is_new) AS in_base, count(*) FILTER (is_new) AS in_new
+        SELECT feature, bin, count(*) FILTER (NOT is_new) AS in_base,
+               count(*) FILTER (is_new) AS in_new
         FROM ({_binned("cells")}) GROUP BY ALL
     ),
     shares AS (

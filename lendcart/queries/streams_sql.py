@@ -21,7 +21,8 @@ CURRENT_RISK = f"""
 
 DAILY_ACCURACY = f"""
     SELECT model_name, scored_at::DATE AS scored_on, count(*) AS n_scores,
-           count(*) FILTER (prediction = 0) AS n_risky, count(*) FILTER (prediction = 1) AS n_not_risky,
+           count(*) FILTER (prediction = 0) AS n_risky,
+           count(*) FILTER (prediction = 1) AS n_not_risky,
            count(*) FILTER ({IS_JUDGED}) AS n_judged,
            avg((outcome = prediction)::DOUBLE) FILTER ({IS_JUDGED}) AS accuracy
     FROM {SCORES} GROUP BY ALL
@@ -48,7 +49,8 @@ RECEIPT_SUGGESTIONS = f"""
         SELECT h.receipt_id, consequent AS suggestion, confidence
         FROM held h JOIN ({PAIR_RULES}) ON h.item = antecedent
         ANTI JOIN held has ON has.receipt_id = h.receipt_id AND has.item = consequent
-        QUALIFY row_number() OVER (PARTITION BY h.receipt_id ORDER BY confidence DESC, consequent) = 1
+        QUALIFY row_number() OVER (PARTITION BY h.receipt_id
+            ORDER BY confidence DESC, consequent) = 1
     )
     SELECT * FROM (SELECT receipt_id, count(*)::INT AS n_items FROM held GROUP BY receipt_id)
     LEFT JOIN offers USING (receipt_id)

@@ -65,7 +65,7 @@ def application(rng, number):
         "gender": mostly(rng, rng.choice(["Male", "Female"]), None, "", " male ", "Male\t", "Ｍale"),
         "married": mostly(rng, rng.choice(["Yes", "No"]), None, "YES", "Yeſ", "NaN"),
         "dependents": mostly(rng, rng.choice(["0", "3+"]), None, f"one-off {number}", "rare"),
-        "education": mostly(rng, rng.choice(["Graduate", "Not Graduate"]), None, "graduate", "a, b"),
+        "education": mostly(rng, rng.choice(["Graduate", "Other"]), None, "graduate", "a, b"),
         "self_employed": mostly(rng, "No", None, "Yes", "null"),
         "applicant_income": mostly(rng, income, None, 0, 250_000, share=0.03),
         "coapplicant_income": mostly(rng, 0.0, None, math.nan, math.inf, -0.0),
@@ -80,10 +80,11 @@ def application(rng, number):
 
 def bank_risk(rng):
     days = [dt.date(2023, 1, 1), dt.date(2023, 3, 31), dt.date(2023, 4, 1), dt.date(2023, 12, 31)]
+    rare_days = [dt.date(2022, 5, 5), dt.date(2024, 2, 29)]
     rows = [
         application(rng, number)
         | {
-            "applied_on": mostly(rng, rng.choice(days), None, dt.date(2022, 5, 5), dt.date(2024, 2, 29)),
+            "applied_on": mostly(rng, rng.choice(days), None, *rare_days),
             "remarks": mostly(rng, "", None, "two\nlines"),
         }
         for number in range(900)
@@ -105,16 +106,20 @@ def loan_intake(rng):
 
 
 def around_midnight(rng):
-    return dt.datetime(2025, 1, rng.choice([1, 2, 9])) + dt.timedelta(microseconds=rng.choice([-1, 0]))
+    midnight = dt.datetime(2025, 1, rng.choice([1, 2, 9]))
+    return midnight + dt.timedelta(microseconds=rng.choice([-1, 0]))
 
 
 def scored_loans(rng):
     rows = []
     for number in range(700):
-        model = mostly(rng, rng.choice(["plain", "tied"]), "one class", "blind", *ODD_MODELS, share=0.3)
+        usual = rng.choice(["plain", "tied"])
+        model = mostly(rng, usual, "one class", "blind", *ODD_MODELS, share=0.3)
         raw = float(rng.randrange(3)) if model == "tied" else rng.gauss(0, 1)
         outcome = mostly(rng, int(raw + rng.gauss(0, 1) > 0), None, 2)
         loan_id = mostly(rng, f"L{rng.randrange(150)}", None, *ODD_IDS, share=0.3)
+        probability = mostly(rng, rng.random(), None, math.nan, 0.0, 0.3, 1.0, 1.5, share=0.3)
+        prediction = mostly(rng, float(raw > 0), None, math.nan, 0.5)
         rows.append(
             {
                 "score_id": number,
@@ -128,8 +133,8 @@ def scored_loans(rng):
                 "credit_history": 1,
                 "outcome": {"one class": 1, "blind": None}.get(model, outcome),
                 "raw_score": mostly(rng, raw, None, math.nan, math.inf, -math.inf),
-                "probability": mostly(rng, rng.random(), None, math.nan, 0.0, 0.3, 1.0, 1.5, share=0.3),
-                "prediction": 1.0 if model == "one class" else mostly(rng, float(raw > 0), None, math.nan, 0.5),
+                "probability": probability,
+                "prediction": 1.0 if model == "one class" else prediction,
                 "branch_id": rng.choice([1, 1, 1, 2, None]),
                 "scored_at": around_midnight(rng),
             }
@@ -143,7 +148,8 @@ def branches(_):
 
 
 def basket_lines(rng):
-    months = [dt.datetime(2024, 10, 1), dt.datetime(2024, 12, 31, 23, 59, 59), dt.datetime(2025, 1, 1)]
+    new_year = dt.datetime(2025, 1, 1)
+    months = [dt.datetime(2024, 10, 1), new_year - dt.timedelta(seconds=1), new_year]
     chain = rng.sample([f"link{i}" for i in range(14)], 14)
     lines = [f"{a} {b}" for a, b in zip(chain, chain[1:])] * 6
     lines += [" bag  milk bread"] * 330 + ["", " ", "   ", "tea   tea", "a a b b "] * 3
@@ -157,7 +163,8 @@ def basket_lines(rng):
         items = [item for item, chance in chances.items() if rng.random() < chance]
         items += rng.choices([*items, f"w{rng.randrange(200)}"])
         rng.shuffle(items)
-        dated.append((" ".join(items), mostly(rng, sold_at, None, dt.datetime(2024, 9, 9), share=0.02)))
+        sold_at = mostly(rng, sold_at, None, dt.datetime(2024, 9, 9), share=0.02)
+        dated.append((" ".join(items), sold_at))
     return [
         {
             "line_id": number,
@@ -184,20 +191,25 @@ def basket_scans(rng):
         for number in range(600)
     ]
     voided = [row for row in rows if row["receipt_id"] % 7 == 1 and row["quantity"]]
-    rows += [row | {"scan_id": 1000 + row["scan_id"], "quantity": -row["quantity"]} for row in voided]
+    for row in voided:
+        rows.append(row | {"scan_id": 1000 + row["scan_id"], "quantity": -row["quantity"]})
     return redelivered(rng, rows)
 
 
 def product_tree(_):
     parents = {"milk": "dairy", "dairy": "food", "bread": "food", "food": None, "bag": "unlisted"}
-    parents |= {"tea": "hot", "hot": "warm", "warm": "hot", "🍵": "🍵", "Milk": "milk", "jam": "level0"}
+    parents |= {"tea": "hot", "hot": "warm", "warm": "hot", "🍵": "🍵"}
+    parents |= {"Milk": "milk", "jam": "level0"}
     parents |= {f"level{i}": f"level{i + 1}" for i in range(10)}
     return [{"code": code, "parent_code": parent} for code, parent in parents.items()]
 
 
 def lineitem(rng):
     return [
-        {"l_orderkey": 0 if i % 3 == 0 else rng.randrange(80), "l_partkey": mostly(rng, rng.randrange(7), None)}
+        {
+            "l_orderkey": 0 if i % 3 == 0 else rng.randrange(80),
+            "l_partkey": mostly(rng, rng.randrange(7), None),
+        }
         for i in range(600)
     ]
 

@@ -61,6 +61,11 @@ def usable_submissions(data_dir: str) -> pd.DataFrame:
     return duckdb_over(data_dir).sql(query).df()
 
 
+def latest_submissions(data_dir: str) -> pd.DataFrame:
+    named = usable_submissions(data_dir).dropna(subset="loan_id")
+    return named.sort_values(["submitted_at", "submission_id"]).groupby("loan_id").tail(1)
+
+
 def margins(weights: pd.Series, rows: pd.DataFrame) -> np.ndarray:
     return rows[FEATURES].to_numpy(float) @ weights[FEATURES].to_numpy() + weights["intercept"]
 
@@ -86,7 +91,8 @@ def accuracy(weights: pd.Series, rows: pd.DataFrame) -> float:
 
 
 def logistic_optimum(rows: pd.DataFrame, reg_param: float = 0.01) -> pd.Series:
-    return _descend(rows, reg_param, lambda m: np.exp(-np.logaddexp(0, m)), lambda _: 1 / (1 + reg_param))
+    rate = 1 / (1 + reg_param)
+    return _descend(rows, reg_param, lambda m: np.exp(-np.logaddexp(0, m)), lambda _: rate)
 
 
 def svm_optimum(rows: pd.DataFrame) -> pd.Series:
@@ -106,7 +112,8 @@ def _descend(rows, reg_param, pull, rate) -> pd.Series:
     signed = terms * _signs(rows)[:, None]
     weights = np.zeros(7)
     for step in range(3000):
-        gradient = -(pull(signed @ weights) @ signed) / len(rows) + reg_param * np.r_[weights[:6], 0]
-        weights -= rate(step) * gradient
+        slope = -(pull(signed @ weights) @ signed) / len(rows)
+        weights -= rate(step) * (slope + reg_param * np.r_[weights[:6], 0])
     unscaled = weights[:6] / spread
-    return pd.Series([*unscaled, weights[6] - unscaled @ values.mean(axis=0)], [*FEATURES, "intercept"])
+    intercept = weights[6] - unscaled @ values.mean(axis=0)
+    return pd.Series([*unscaled, intercept], [*FEATURES, "intercept"])

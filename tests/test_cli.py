@@ -14,7 +14,8 @@ def test_list_describes_every_query(capsys):
 def test_loan_risk_prints_its_report(spark, data_dir, tmp_path, capsys):
     main(["loan-risk", "bank_risk", str(tmp_path), "--data", data_dir, "--model", "forest"])
     printed = capsys.readouterr().out
-    assert all(part in printed for part in ("Cleaned rows:", "Scored rows:", "Accuracy = 0.", "Risky = "))
+    for part in ("Cleaned rows:", "Scored rows:", "Accuracy = 0.", "Risky = "):
+        assert part in printed
     assert sorted(path.name for path in tmp_path.iterdir()) == ["notRisky", "risky"]
 
 

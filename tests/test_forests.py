@@ -99,16 +99,26 @@ def test_published_trees_can_be_walked_and_loaded(spark, medium_dir, tmp_path, l
     published = modelling.fit_random_forest(spark, medium_dir, str(tmp_path / "forest"))
     nodes = [Node(*row, weight=1) for row in published.collect()]
     assert {node.tree for node in nodes} == set(range(20))
-    assert all(node.node < 64 and (node.feature is None) != (node.probability is None) for node in nodes)
+    assert all(n.node < 64 and (n.feature is None) != (n.probability is None) for n in nodes)
     _, test = brute_force.train_and_test(medium_dir)
     forest = Forest(nodes)
-    right = [(expected_output(forest, row, FEATURES) > 0.5) == row.outcome for _, row in test.iterrows()]
-    assert sum(right) / len(right) >= logistic_accuracy - ALLOWANCE
+    predicted = [expected_output(forest, row, FEATURES) > 0.5 for _, row in test.iterrows()]
+    assert (test.outcome == predicted).mean() >= logistic_accuracy - ALLOWANCE
     assert_same_rows(Forest.load(spark, str(tmp_path / "forest")).decision_table(spark), published)
 
 
+def test_a_saved_forest_scores_incoming_applications(spark, medium_dir):
+    latest = brute_force.latest_submissions(medium_dir)
+    scored = modelling.forest_score_applications(spark, medium_dir).toPandas()
+    assert sorted(scored.submission_id) == sorted(latest.submission_id)
+    decided = scored.merge(latest.dropna(subset="outcome"))
+    to_match = brute_force.accuracy(brute_force.logistic_optimum(decided), decided)
+    assert ((decided.risk_list == "notRisky") == decided.outcome).mean() >= to_match - ALLOWANCE
+
+
 def test_credit_history_matters_most(spark, medium_dir):
-    ranked = modelling.forest_feature_importance(spark, medium_dir).orderBy("importance_rank").collect()
+    importances = modelling.forest_feature_importance(spark, medium_dir)
+    ranked = importances.orderBy("importance_rank").collect()
     shares = [row.importance for row in ranked]
     assert ranked[0].feature == "credit_history"
     assert shares == sorted(shares, reverse=True) and sum(shares) == pytest.approx(1)

@@ -56,7 +56,8 @@ def test_both_solvers_agree_and_give_a_constant_no_weight(spark):
     rows = spark.range(90, numPartitions=2).selectExpr(
         "1e9 + id AS x", "0.1D AS c", "int(id > 40) AS y", "id % 7 AS s"
     )
-    expected = Scorecard.from_model(classifiers.fit_logistic(rows.withColumn("x", rows.x - 1e9), "xc", "y"))
+    model = classifiers.fit_logistic(rows.withColumn("x", rows.x - 1e9), ["x", "c"], "y")
+    expected = Scorecard.from_model(model)
     table = SegmentedTable(rows, ["x", "c"], "y", "s")
     far_off = Scorecard({"x": -0.5, "c": 3.0}, 5e8)
     fits = table.fit({"cold": Training(range(7)), "misled": Training(range(7), start=far_off)})
@@ -68,13 +69,15 @@ def test_both_solvers_agree_and_give_a_constant_no_weight(spark):
 def test_cross_validation(spark, awkward_dir):
     train, _ = brute_force.train_and_test(awkward_dir)
     folds = train.bucket % 5
+    penalties = 0.001, 0.01, 0.1, 1.0
     losses = {
-        reg: [log_loss(logistic_optimum(train[folds != k], reg), train[folds == k]) for k in range(5)]
-        for reg in (0.001, 0.01, 0.1, 1.0)
+        (reg, k): log_loss(logistic_optimum(train[folds != k], reg), train[folds == k])
+        for reg in penalties
+        for k in range(5)
     }
-    best = min(losses, key=lambda reg: sum(losses[reg]))
+    best = min(penalties, key=lambda reg: sum(losses[reg, k] for k in range(5)))
     expected = [
-        (reg, k, int((folds == k).sum()), losses[reg][k], reg == best) for reg in losses for k in range(5)
+        (reg, k, int((folds == k).sum()), loss, reg == best) for (reg, k), loss in losses.items()
     ]
     assert_same_rows(modelling.logistic_cross_validation(spark, awkward_dir), expected, CLOSE)
 
@@ -91,7 +94,8 @@ def test_one_model_per_district_that_has_enough_rows(spark, awkward_dir, tmp_pat
     for district, own in train.groupby("district"):
         if len(own) >= 50:
             best, held_out = logistic_optimum(own), test[test.district == district]
-            losses += [(district, len(own), len(held_out), log_loss(best, own), log_loss(best, held_out))]
+            figures = len(own), len(held_out), log_loss(best, own), log_loss(best, held_out)
+            losses += [(district, *figures)]
             weights += [(district, *term) for term in best.items()]
     assert 1 < len(losses) < train.district.nunique()
     path = str(tmp_path / "weights")
@@ -116,7 +120,8 @@ def test_imputed_model(spark, awkward_dir):
     query = f"""
         SELECT loan_id, gender = 'Male' AS gender, married = 'Yes' AS married,
                education = 'Graduate' AS education, applicant_income, loan_amount, credit_history,
-               (loan_status = 'Y')::INT AS outcome, {preparation_sql.bucket_of("loan_id")} < 9000 AS trains
+               (loan_status = 'Y')::INT AS outcome,
+               {preparation_sql.bucket_of("loan_id")} < 9000 AS trains
         FROM bank_risk WHERE loan_id IS NOT NULL AND loan_status IS NOT NULL
     """
     loans = duckdb_over(awkward_dir).sql(query).df().astype(dict.fromkeys(FEATURES, float))
@@ -125,7 +130,8 @@ def test_imputed_model(spark, awkward_dir):
     loans["probability"] = probabilities(logistic_optimum(loans[loans.trains]), loans)
     expected = loans[~loans.trains][["loan_id", "outcome", "n_filled", "probability"]]
     assert expected.n_filled.any()
-    assert_same_rows(modelling.logistic_imputed(spark, awkward_dir), expected.itertuples(False, None), CLOSE)
+    scored = modelling.logistic_imputed(spark, awkward_dir)
+    assert_same_rows(scored, expected.itertuples(False, None), CLOSE)
 
 
 def test_reason_codes(spark, data_dir):
@@ -142,7 +148,7 @@ def test_reason_codes(spark, data_dir):
 
 def test_new_applications_are_scored_listed_or_quarantined(spark, awkward_dir, tmp_path):
     usable = brute_force.usable_submissions(awkward_dir).dropna(subset="loan_id")
-    latest = usable.sort_values(["submitted_at", "submission_id"]).groupby("loan_id").tail(1)
+    latest = brute_force.latest_submissions(awkward_dir)
     chances = probabilities(logistic_optimum(brute_force.loans(awkward_dir)), latest)
     lists = np.where(chances > 0.5, "notRisky", "risky").tolist()
     scored = modelling.score_new_applications(spark, awkward_dir, str(tmp_path))
@@ -154,3 +160,16 @@ def test_new_applications_are_scored_listed_or_quarantined(spark, awkward_dir, t
     submitted = set(pd.read_parquet(f"{awkward_dir}/loan_intake.parquet").submission_id)
     quarantined = pd.read_parquet(tmp_path / "quarantine").submission_id
     assert sorted(quarantined) == sorted(submitted - set(usable.submission_id))
+
+
+def test_a_counteroffer_is_the_largest_amount_that_passes(spark, data_dir):
+    best = logistic_optimum(brute_force.loans(data_dir))
+    latest = brute_force.latest_submissions(data_dir)
+    expected = []
+    for _, loan in latest[probabilities(best, latest) <= 0.5].iterrows():
+        smaller = pd.DataFrame(dict(loan, loan_amount=np.arange(1, loan.loan_amount)))
+        passing = smaller.loan_amount[probabilities(best, smaller) > 0.5].astype(int)
+        expected += [(loan.submission_id, max(passing, default=None))]
+    assert {offer is None for _, offer in expected} == {True, False}
+    offers = modelling.loan_counteroffers(spark, data_dir)
+    assert_same_rows(offers.select("submission_id", "offered_amount"), expected)

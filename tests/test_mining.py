@@ -12,7 +12,16 @@ from hypothesis import strategies as st
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import functions as F
 
-from lendcart.operators.mining import affinity, counting, hierarchy, pair_counts, per_group, rules, tally
+from lendcart.operators.mining import (
+    affinity,
+    counting,
+    hierarchy,
+    pair_counts,
+    per_group,
+    rules,
+    suggestions,
+    tally,
+)
 from lendcart.operators.mining.baskets import clean_baskets, split_baskets
 from lendcart.operators.mining.bitmaps import Batch, Candidates
 from lendcart.operators.mining.itemsets import estimate_itemsets, frequent_itemsets, support_count
@@ -87,17 +96,17 @@ def test_itemsets_are_exact_whatever_becomes_of_the_proposal(
     baskets = random_baskets(15_000)
     df = frame(spark, baskets)
     assert (tally.try_tally(df, 15_000, 750) is not None) == proven
-    assert counts_of(frequent_itemsets(df, 0.05)) == brute_force.frequent(baskets, 0.05)
-    assert counts_of(frequent_itemsets(df, 0.05, 2)) == brute_force.frequent(baskets, 0.05, max_size=2)
+    for max_size in (2, 99):
+        expected = brute_force.frequent(baskets, 0.05, max_size=max_size)
+        assert counts_of(frequent_itemsets(df, 0.05, max_size)) == expected
 
 
 def test_rules_agree_with_fp_growth(spark, medium_dir):
     baskets = split_baskets(read_table(spark, medium_dir, "basket_lines"), "line", dedupe=True)
     expected = FPGrowth(minSupport=0.03, minConfidence=0.6).fit(baskets).associationRules
-    assert_same_rows(
-        rules.association_rules(baskets, 0.03, 0.6).drop("freq"),
-        expected.selectExpr("sort_array(antecedent)", "consequent[0]", "support", "confidence", "lift"),
-    )
+    columns = "sort_array(antecedent)", "consequent[0]", "support", "confidence", "lift"
+    found = rules.association_rules(baskets, 0.03, 0.6).drop("freq")
+    assert_same_rows(found, expected.selectExpr(*columns))
 
 
 @pytest.mark.parametrize("limit", [1000, 1], ids=["sets broadcast", "sets joined"])
@@ -107,7 +116,7 @@ def test_counting_given_sets(spark, monkeypatch, limit):
     wanted = [("a",), ("a", "b"), ("", "a", "🍵"), ("a", "unsold")]
     df = frame(spark, baskets).withColumn("parity", F.col("id") % 2)
     truths = [brute_force.itemset_counts(baskets[parity::2]) for parity in (0, 1)]
-    expected = [(p, list(s), truth[s]) for p, truth in enumerate(truths) for s in wanted if truth[s]]
+    expected = [(p, list(s), truths[p][s]) for p in (0, 1) for s in wanted if truths[p][s]]
     assert_same_rows(counting.count_itemsets(df, frame(spark, wanted), by="parity"), expected)
 
     parts = counting.partial_counts(df, frame(spark, wanted[1:]), with_singles=True)
@@ -118,18 +127,18 @@ def test_counting_given_sets(spark, monkeypatch, limit):
 
 @pytest.mark.parametrize("limit", [1000, 1], ids=["rules broadcast", "rules joined"])
 def test_suggestions(spark, monkeypatch, limit):
-    monkeypatch.setattr(rules, "MAX_BROADCAST_RULES", limit)
+    monkeypatch.setattr(suggestions, "MAX_BROADCAST_RULES", limit)
     baskets = random_baskets(900)
     confidences = brute_force.rules(baskets, 0.02, 0.2)
     expected = []
-    for number, basket in enumerate(baskets):
-        fired = [(-c, y) for (x, y), c in confidences.items() if {*x} <= {*basket} and y not in basket]
+    for number, held in enumerate(map(set, baskets)):
+        fired = [(-c, y) for (x, y), c in confidences.items() if set(x) <= held and y not in held]
         best = sorted({item: (c, item) for c, item in sorted(fired, reverse=True)}.values())
         expected += [(number, rank, item, -c) for rank, (c, item) in enumerate(best[:3], 1)]
     df = frame(spark, baskets)
     mined = rules.association_rules(df, 0.02, 0.2)
-    assert_same_rows(rules.suggest_items(df, mined, "id"), expected)
-    assert rules.suggest_items(df, mined.limit(0), "id").isEmpty()
+    assert_same_rows(suggestions.suggest_items(df, mined, "id"), expected)
+    assert suggestions.suggest_items(df, mined.limit(0), "id").isEmpty()
 
 
 def test_groups_cut_into_many_blocks(spark, monkeypatch):
@@ -137,7 +146,8 @@ def test_groups_cut_into_many_blocks(spark, monkeypatch):
     monkeypatch.setattr(per_group, "BLOCK_HITS", 1)
     baskets = random_baskets(1500)
     stores = random.Random(3).choices(["big", "small", "tiny", None], [90, 6, 0.3, 3], k=1500)
-    df = local_frame(spark, zip(range(1500), stores, baskets), "id int, store string, items array<string>")
+    schema = "id int, store string, items array<string>"
+    df = local_frame(spark, zip(range(1500), stores, baskets), schema)
     expected = []
     for store in ("big", "small", "tiny"):
         own = [basket for basket, at in zip(baskets, stores) if at == store]
@@ -217,7 +227,8 @@ def test_item_reach_is_close_for_every_item(spark, medium_dir):
             FROM (SELECT unnest(items) AS item, card_id FROM ({baskets_sql.CLEAN})) GROUP BY item"""
     )
     found = basket_queries.approx_item_reach(spark, medium_dir).collect()
-    for row, (item, n_baskets, n_cards) in zip(sorted(found), sorted(truth.fetchall()), strict=True):
+    expected = sorted(truth.fetchall())
+    for row, (item, n_baskets, n_cards) in zip(sorted(found), expected, strict=True):
         assert (row.item, row.n_baskets) == (item, n_baskets)
         assert row.n_cards == pytest.approx(n_cards, rel=0.05)
 
@@ -232,6 +243,7 @@ def test_estimated_itemsets_of_a_table_in_misleading_order(spark):
 
 
 def test_a_small_table_is_not_estimated_but_counted(spark, data_dir):
-    exact = frequent_itemsets(clean_baskets(read_table(spark, data_dir, "basket_lines"), "line"), 0.02)
+    lines = read_table(spark, data_dir, "basket_lines")
+    exact = frequent_itemsets(clean_baskets(lines, "line"), 0.02)
     expected = exact.selectExpr("array_join(items, ' ')", "size(items)", "support")
     assert_same_rows(basket_queries.approx_frequent_itemsets(spark, data_dir), expected)

@@ -85,7 +85,8 @@ def test_estimated_bin_edges_are_within_a_thousandth_in_rank(spark, medium_dir):
     assert len(edges) == 62
     for feature, k, edge, n_rows in edges:
         assert n_rows == len(loans) and (loans[feature] == edge).any()
-        assert (loans[feature] < edge).mean() - 0.001 <= k / 32 <= (loans[feature] <= edge).mean() + 0.001
+        below, up_to = (loans[feature] < edge).mean(), (loans[feature] <= edge).mean()
+        assert below - 0.001 <= k / 32 <= up_to + 0.001
 
 
 def test_components_of_a_long_chain_a_hub_and_a_clique(spark):

@@ -49,6 +49,7 @@ SQL_OF = {
     evaluation.best_threshold: evaluation_sql.BEST_THRESHOLD,
     evaluation.calibration_table: evaluation_sql.CALIBRATION,
     evaluation.gains_by_decile: evaluation_sql.GAINS_BY_DECILE,
+    evaluation.score_stability: evaluation_sql.SCORE_STABILITY,
     evaluation.group_fairness: evaluation_sql.GROUP_FAIRNESS,
     evaluation.model_agreement: evaluation_sql.MODEL_AGREEMENT,
     evaluation.riskiest_loans_per_branch: evaluation_sql.LOWEST_SCORED_PER_BRANCH,
@@ -60,6 +61,7 @@ SQL_OF = {
     baskets.scans_to_basket_file: baskets_sql.RECEIPT_LINES,
     baskets.frequent_itemsets: baskets_sql.FREQUENT_ITEMSETS,
     baskets.association_rules: baskets_sql.ASSOCIATION_RULES,
+    baskets.productive_rules: baskets_sql.PRODUCTIVE_RULES,
     baskets.format_itemsets: baskets_sql.ITEMSET_LINES,
     baskets.format_rules: baskets_sql.RULE_LINES,
     baskets.order_basket_rules: baskets_sql.PRODUCT_TYPE_RULES,
@@ -68,6 +70,7 @@ SQL_OF = {
     baskets.item_pair_lift: baskets_sql.TOP_PARTNERS,
     baskets.item_affinity_groups: baskets_sql.AFFINITY_GROUPS,
     baskets.rule_recommendations: baskets_sql.RECOMMENDATIONS,
+    baskets.recommendation_hit_rate: baskets_sql.SUGGESTION_HIT_RATES,
     baskets.rule_holdout_check: baskets_sql.RULES_ON_HOLDOUT,
     baskets.itemsets_per_store: baskets_sql.STORE_ITEMSETS,
     baskets.itemset_monthly_support: baskets_sql.MONTHLY_SUPPORT,

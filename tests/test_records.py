@@ -88,7 +88,8 @@ def test_checking_sorts_rows_instead_of_failing(spark):
         {"id": "both", "income": "5k", "gender": None},
     )
     checked = check_records(rows, LOAN_SPEC, required=LOAN_SPEC.features)
-    assert dict(accepted(checked).select("loan_id", "outcome").collect()) == {"fine": 1, "undecided": None}
+    outcomes = accepted(checked).select("loan_id", "outcome")
+    assert rows_of(outcomes) == [("fine", 1), ("undecided", None)]
     assert rows_of(rejected(checked).select("id", "income", "status")) == [
         ("both", "5k", "incomplete"),
         ("garbled", "5k", "bad_number"),

@@ -36,7 +36,8 @@ def test_scan_table_reads_another_database_without_switching_to_it(spark):
 
 def test_scan_lines_keeps_blank_lines_and_spaces(spark, tmp_path):
     (tmp_path / "baskets.txt").write_bytes("a b \n\n \r\n🍵".encode())
-    assert [row.value for row in scan_lines(spark, str(tmp_path)).collect()] == ["a b ", "", " ", "🍵"]
+    lines = scan_lines(spark, str(tmp_path)).collect()
+    assert [row.value for row in lines] == ["a b ", "", " ", "🍵"]
 
 
 @settings(max_examples=10, deadline=None, derandomize=True, database=None)

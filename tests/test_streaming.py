@@ -24,13 +24,15 @@ from tests.support import assert_matches_sql, assert_same_rows, rows_of, stop_at
 
 def stop_in_second_batch(job, table):
     """The batch's output is stored but Spark never learns of it, so it will be delivered again."""
-    with stop_at_call(job, "write", 2, after=True), pytest.raises(StreamingQueryException, match="Stopped"):
+    stopped = pytest.raises(StreamingQueryException, match="Stopped")
+    with stop_at_call(job, "write", 2, after=True), stopped:
         job.backfill(table)
 
 
 def deliver(job, folder, rows):
     """Add a file to the feed and let the job catch up."""
-    local_frame(job.spark, rows, job.feed_schema).coalesce(1).write.mode("append").parquet(str(folder))
+    arrivals = local_frame(job.spark, rows, job.feed_schema)
+    arrivals.coalesce(1).write.mode("append").parquet(str(folder))
     return job.catch_up(str(folder))
 
 
@@ -54,11 +56,11 @@ def excess_over_optimum(model, rows):
     ],
     ids=["intake", "risk", "accuracy", "items", "rules"],
 )
-def test_a_restart_loses_nothing_and_repeats_nothing(spark, awkward_dir, tmp_path, job_class, table, sql):
+def test_a_restart_loses_and_repeats_nothing(spark, awkward_dir, tmp_path, job_class, table, sql):
     feed = table_path(awkward_dir, table)
     stop_in_second_batch(job_class(spark, str(tmp_path)), feed)
     assert_matches_sql(job_class(spark, str(tmp_path)).backfill(feed), sql, awkward_dir)
-    assert sorted(path.name for path in tmp_path.glob("checkpoint/commits/[0-9]")) == ["0", "1", "2"]
+    assert len(list(tmp_path.glob("checkpoint/commits/[0-9]"))) == 3
     assert all(spark.conf.get(setting, None) is None for setting in STATE_SETTINGS)
 
 
@@ -71,7 +73,8 @@ def test_receipts_keep_their_rules_across_a_restart(spark, awkward_dir, tmp_path
 
 
 def test_scoring_keeps_its_model_across_a_restart(spark, awkward_dir, tmp_path):
-    decided, feed = read_table(spark, awkward_dir, "bank_risk"), table_path(awkward_dir, "loan_intake")
+    decided = read_table(spark, awkward_dir, "bank_risk")
+    feed = table_path(awkward_dir, "loan_intake")
     stop_in_second_batch(ApplicationScoring(spark, str(tmp_path), decided), feed)
     job = ApplicationScoring(spark, str(tmp_path), decided.limit(60))
     usable = brute_force.usable_submissions(awkward_dir)
@@ -81,7 +84,8 @@ def test_scoring_keeps_its_model_across_a_restart(spark, awkward_dir, tmp_path):
     assert_same_rows(job.backfill(feed), expected, 1e-6)
     unusable = set(pd.read_parquet(feed).submission_id) - set(usable.submission_id)
     assert_same_rows(job.quarantined().select("submission_id"), zip(unusable))
-    assert_same_rows(streams.stream_score_applications(spark, awkward_dir, str(tmp_path)), expected, 1e-6)
+    once_more = streams.stream_score_applications(spark, awkward_dir, str(tmp_path))
+    assert_same_rows(once_more, expected, 1e-6)
 
 
 def test_refreshed_model_is_near_the_optimum_after_a_restart(spark, awkward_dir, tmp_path):
@@ -101,8 +105,9 @@ def test_model_is_refitted_on_drift_and_only_then(spark, medium_dir, tmp_path):
     intake = pd.read_parquet(table_path(medium_dir, "loan_intake"))
     schema = pq.read_schema(table_path(medium_dir, "loan_intake"))
     reversed_decisions = intake.assign(loan_status=intake.loan_status.map({"Y": "N", "N": "Y"}))
+    undecided = intake.assign(loan_status=None)
     weights = []
-    for number, batch in enumerate([intake.assign(loan_status=None), intake, intake, reversed_decisions]):
+    for number, batch in enumerate([undecided, intake, intake, reversed_decisions]):
         renumbered = batch.assign(submission_id=batch.submission_id * 10 + number)
         pq.write_table(pa.Table.from_pandas(renumbered, schema), feed / f"{number}.parquet")
         weights.append(rows_of(job.catch_up(str(feed)).drop("n_train")))
@@ -115,7 +120,8 @@ def test_a_late_basket_removes_an_item_from_its_windows(spark, tmp_path):
     job = FrequentItems(spark, str(tmp_path / "job"), min_support=0.5, n_days=2)
     noon = dt.datetime(2024, 3, 1, 12)
     first = deliver(job, tmp_path / "feed", [(1, "tea", 1, 1, noon)])
-    assert rows_of(first) == [(dt.date(2024, 2, 29), "tea", 1, 1), (dt.date(2024, 3, 1), "tea", 1, 1)]
+    starts = dt.date(2024, 2, 29), dt.date(2024, 3, 1)
+    assert rows_of(first) == [(start, "tea", 1, 1) for start in starts]
     assert deliver(job, tmp_path / "feed", [(2, "tea", 1, 1, None)]).count() == 2
     assert deliver(job, tmp_path / "feed", [(3, "", 1, 1, noon), (4, "jam", 1, 1, noon)]).isEmpty()
 
@@ -135,7 +141,8 @@ def test_a_receipt_follows_its_scans_and_voids(spark, tmp_path):
 
 
 def test_a_table_of_many_files_is_streamed_in_place(spark, awkward_dir, tmp_path):
-    read_table(spark, awkward_dir, "scored_loans").repartition(2).write.parquet(str(tmp_path / "log"))
-    result = DailyAccuracy(spark, str(tmp_path / "job")).backfill(str(tmp_path / "log"), n_batches=2)
+    log = str(tmp_path / "log")
+    read_table(spark, awkward_dir, "scored_loans").repartition(2).write.parquet(log)
+    result = DailyAccuracy(spark, str(tmp_path / "job")).backfill(log, n_batches=2)
     assert_matches_sql(result, streams_sql.DAILY_ACCURACY, awkward_dir)
     assert not (tmp_path / "job" / "backfill").exists()
