@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lendcart.functions.dates import month_start
 from lendcart.functions.numbers import is_finite
 from lendcart.functions.stability import stability_term
 from lendcart.operators.ordering import latest_per_key, top_per_group, with_running_totals
@@ -152,8 +153,7 @@ def score_stability(log: DataFrame) -> DataFrame:
 
     This needs no outcomes, so it warns of trouble long before accuracy can be measured.
     """
-    dated = log.withColumn("month_start", F.expr("trunc(date(scored_at), 'month')"))
-    finite = dated.where(is_finite(F.col("raw_score")))
+    finite = log.where(is_finite(F.col("raw_score"))).select("*", month_start("scored_at"))
     starts = store(finite.groupBy(MODEL).agg(F.min("month_start").alias("first_month")))
     counts = (
         each_score_once(finite, "raw_score", "month_start")

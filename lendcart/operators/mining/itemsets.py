@@ -7,6 +7,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendcart.functions.dates import month_start
 from lendcart.functions.items import itemset_line, itemset_text
 from lendcart.operators.mining.counting import count_itemsets
 from lendcart.operators.mining.tally import complete_tally
@@ -74,9 +75,7 @@ def closed_itemsets(itemsets: DataFrame) -> DataFrame:
 def monthly_support(baskets: DataFrame, time_col: str, min_support: float) -> DataFrame:
     """Each frequent set's support in every month that has baskets, and its ``growth`` over the
     calendar month before. Baskets without a time are left out."""
-    dated = baskets.where(F.col(time_col).isNotNull()).select(
-        "items", F.trunc(F.col(time_col).cast("date"), "month").alias("month_start")
-    )
+    dated = baskets.where(F.col(time_col).isNotNull()).select("items", month_start(time_col))
     months = dict(list_rows(dated.groupBy("month_start").count(), "months"))
     n_baskets = sum(months.values())
     min_count = support_count(min_support, n_baskets)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import IllegalArgumentException
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import (
     LinearSVC,
@@ -37,7 +38,7 @@ def fit_logistic(
     max_iter: int = 1000,
 ) -> PipelineModel:
     """Minimize mean log loss plus ``reg_param / 2`` times the squared standardized weights."""
-    estimator = LogisticRegression(regParam=reg_param, maxIter=max_iter, tol=1e-8)
+    estimator = LogisticRegression(regParam=reg_param, maxIter=max_iter, tol=1e-7)
     return _fit(estimator, train, cols, label)
 
 
@@ -91,7 +92,12 @@ def _declare_two_classes(train: DataFrame, label: str) -> DataFrame:
 def _fit(estimator: Estimator, train: DataFrame, cols: Sequence[str], label: str) -> PipelineModel:
     rows = train.select(*cols, label)
     assembler = VectorAssembler(inputCols=list(cols), outputCol="features")
-    model = Pipeline(stages=[assembler, estimator.setLabelCol(label)]).fit(rows)
+    try:
+        model = Pipeline(stages=[assembler, estimator.setLabelCol(label)]).fit(rows)
+    except IllegalArgumentException as error:
+        if rows.isEmpty():
+            raise ValueError("There are no rows to train on.") from error
+        raise
     # The training summary would carry the session into every scoring task, and in Spark 4.1 a
     # session that has ever used an Observation cannot be serialized.
     model.stages[-1]._java_obj.setSummary(train.sparkSession._jvm.scala.Option.empty())

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lendcart.functions.dates import month_start
+
 
 def risk_cube(loans: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     """Risky counts, rates and amounts for every subset of the dimensions; ``all`` marks a total.
@@ -33,7 +35,7 @@ def risk_cube(loans: DataFrame, dimensions: Sequence[str]) -> DataFrame:
 
 def risk_trend(loans: DataFrame, group: str, date: str) -> DataFrame:
     """Each group's risky rate per calendar month, and over that and the two months before."""
-    months = loans.groupBy(group, F.trunc(date, "month").alias("month_start")).agg(
+    months = loans.groupBy(group, month_start(date)).agg(
         F.count("*").alias("n_loans"), F.expr("count_if(outcome = 0) AS n_risky")
     )
     month_number = F.expr("12 * year(month_start) + month(month_start)")

@@ -11,6 +11,11 @@ from pyspark.sql import SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all tasks run in the session's own process."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach, and make sure Spark checkpoints there.
 
@@ -20,7 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not is_single_machine(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="lendcart-")
     if context.getCheckpointDir() is None:

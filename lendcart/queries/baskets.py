@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendcart.functions.dates import month_start
 from lendcart.functions.encoding import encode_indicator
 from lendcart.functions.items import itemset_text
 from lendcart.jobs.basket_files import export_receipts, screen_basket_lines
@@ -179,7 +180,7 @@ def itemsets_incremental(
 ) -> DataFrame:
     """Which itemsets enter, stay in and leave a stored table as each month is merged into it."""
     table = MonthlyItemsets(spark, out_dir or new_work_folder(spark, "monthly-itemsets"))
-    table.merge_new_months(_clean(spark, data_dir))
+    table.merge_new_months(_clean(spark, data_dir).select("items", month_start("sold_at")))
     return table.change_log()
 
 

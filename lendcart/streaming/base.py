@@ -10,6 +10,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from lendcart.plans.workspace import is_single_machine
 from lendcart.sources.versioned import KeyedTable, VersionLog
 
 # No row is ever too late, so there is no watermark and state only grows. Unless the session says
@@ -22,6 +23,7 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+MIN_CLUSTER_PARTITIONS = 200
 FILES_PER_BACKFILL_BATCH = 4
 
 
@@ -108,10 +110,14 @@ class AggregateJob(StreamJob):
 
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings when it starts, so they can be put back at once."""
-    unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
+    """Fill in what the session leaves unset, just long enough for a query to copy it."""
+    # A stream keeps its number of state partitions for good, and Spark never merges idle ones.
+    cores = spark.sparkContext.defaultParallelism
+    partitions = cores if is_single_machine(spark) else max(cores, MIN_CLUSTER_PARTITIONS)
+    defaults = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, STATE_SETTINGS[key])
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:

@@ -52,6 +52,11 @@ def test_a_table_with_one_class_predicts_that_class(spark, fit, label):
     assert rows_of(scored.select("prediction").distinct()) == [(label,)]
 
 
+def test_an_empty_table_cannot_be_fitted(spark):
+    with pytest.raises(ValueError, match="no rows to train on"):
+        classifiers.fit_logistic(spark.range(0).selectExpr("id AS x", "id AS y"), ["x"], "y")
+
+
 def test_both_solvers_agree_and_give_a_constant_no_weight(spark):
     rows = spark.range(90, numPartitions=2).selectExpr(
         "1e9 + id AS x", "0.1D AS c", "int(id > 40) AS y", "id % 7 AS s"

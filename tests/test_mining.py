@@ -22,7 +22,7 @@ from lendcart.operators.mining import (
     suggestions,
     tally,
 )
-from lendcart.operators.mining.baskets import clean_baskets, split_baskets
+from lendcart.operators.mining.baskets import clean_baskets, gather_baskets, split_baskets
 from lendcart.operators.mining.bitmaps import Batch, Candidates
 from lendcart.operators.mining.itemsets import estimate_itemsets, frequent_itemsets, support_count
 from lendcart.operators.mining.top import top_itemsets
@@ -141,6 +141,15 @@ def test_suggestions(spark, monkeypatch, limit):
     assert suggestions.suggest_items(df, mined.limit(0), "id").isEmpty()
 
 
+@pytest.mark.parametrize("n_items", [64, 65], ids=["as bits", "as strings"])
+def test_gathering_baskets_from_rows(spark, n_items):
+    rows = spark.range(4 * n_items).selectExpr("id % 2 AS basket", "string(id DIV 4) AS item")
+    rows = rows.where("basket = 0 OR item = '7'")
+    gathered = gather_baskets(rows, "basket", "item", assortment=rows)
+    expected = [(0, sorted(map(str, range(n_items)))), (1, ["7"])]
+    assert_same_rows(gathered.select("basket", F.sort_array("items")), expected)
+
+
 def test_groups_cut_into_many_blocks(spark, monkeypatch):
     monkeypatch.setattr(per_group, "BLOCK_BASKETS", 40)
     monkeypatch.setattr(per_group, "BLOCK_HITS", 1)
