@@ -71,14 +71,19 @@ def run_loan_risk(
     preset: Preset = LOGISTIC,
     database: str | None = "default",
 ) -> LoanRiskReport:
-    """Clean and encode the table, train on 90% of its loan ids and report on the rest.
+    """Run ``assess_loans`` on a catalog table."""
+    return assess_loans(scan_table(spark, table, database), out_dir, preset)
+
+
+def assess_loans(raw: DataFrame, out_dir: str, preset: Preset = LOGISTIC) -> LoanRiskReport:
+    """Clean and encode the loans, train on 90% of their ids, and report on and list the rest.
 
     The table is read once; training and scoring work on its cached, encoded columns. The scored
     holdout is checkpointed, so the lists, the figures and the returned rows all agree.
     """
+    spark = raw.sparkSession
     if not preset.overwrite:
         refuse_existing_lists(spark, [out_dir])
-    raw = scan_table(spark, table, database)
     with cached(prepare_loans(raw).drop("bucket")) as loans:
         train, test = sides(loans)
         model = preset.fit(train, FEATURES, LABEL)

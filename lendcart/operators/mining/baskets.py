@@ -85,18 +85,19 @@ def is_valid_scan() -> Column:
     return F.col("quantity").isNotNull() & item.rlike(ITEM_CODE_PATTERN)
 
 
-def net_quantities(scans: DataFrame) -> DataFrame:
-    """The ``quantity`` per receipt and item after voids, each valid scan counting once.
+def valid_scans(scans: DataFrame) -> DataFrame:
+    """The valid scans, with just the columns that decide what a receipt holds."""
+    return scans.where(is_valid_scan()).select("scan_id", "receipt_id", "item", "quantity")
 
-    Works on a stream of scans as well as on a table.
-    """
-    valid = scans.where(is_valid_scan()).select("scan_id", "receipt_id", "item", "quantity")
-    return valid.distinct().groupBy("receipt_id", "item").agg(F.sum("quantity").alias("quantity"))
+
+def net_quantities(scans: DataFrame) -> DataFrame:
+    """The ``quantity`` per receipt and item after voids, from scans without repeats."""
+    return scans.groupBy("receipt_id", "item").agg(F.sum("quantity").alias("quantity"))
 
 
 def receipt_lines(scans: DataFrame) -> DataFrame:
     """One basket ``line`` for each receipt that still holds something after its voids."""
-    held = net_quantities(scans).where("quantity > 0")
+    held = net_quantities(valid_scans(scans).distinct()).where("quantity > 0")
     return gather_baskets(held, "receipt_id", "item").select(
         "receipt_id", F.size("items").alias("n_items"), itemset_text("items").alias("line")
     )

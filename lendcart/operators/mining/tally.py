@@ -13,8 +13,8 @@ The sample decides only what is counted, never a count or a result. When the pro
 support is so low that no bounded sample can propose well, Spark's FP-growth does the job, or
 ``pair_counts`` if no more than pairs are wanted.
 
-A tally has the columns ``items``, ``freq`` and ``frontier``. It lists every single item, and the
-empty set, whose count is the number of baskets. It can be kept and added to as baskets arrive.
+A tally has the columns ``items``, ``freq`` and ``frontier``. It also lists the single items and
+the empty set, whose count is the number of baskets. It can be kept and added to as baskets arrive.
 """
 
 from __future__ import annotations
@@ -119,14 +119,25 @@ def try_tally(
     return tally if tally.n_baskets and tally.proves(min_count) else None
 
 
-def add_baskets(counts: DataFrame, baskets: DataFrame) -> DataFrame:
-    """A tally's rows after more baskets. An item that was not listed joins the frontier."""
+def add_baskets(counts: DataFrame, baskets: DataFrame, rare_up_to: int = 0) -> DataFrame:
+    """A tally's rows after more baskets. An item that was not listed joins the frontier.
+
+    Frontier items counted no more than ``rare_up_to`` times are forgotten, so that one-off codes
+    do not pile up. In return, a newly listed item is credited with that many earlier baskets,
+    and the frontier's counts become upper bounds. ``rare_up_to`` must never fall from one call
+    to the next, and must stay below the threshold.
+    """
     added = counting.partial_counts(baskets, counts.where("size(items) > 1"), with_singles=True)
-    return (
-        counts.unionByName(added.withColumn("frontier", F.lit(True)))
+    credit = F.when(F.count("frontier") == 0, rare_up_to).otherwise(0)
+    merged = (
+        counts.unionByName(added, allowMissingColumns=True)
         .groupBy("items")
-        .agg(F.sum("freq").alias("freq"), F.bool_and("frontier").alias("frontier"))
+        .agg(
+            (F.sum("freq") + credit).alias("freq"),
+            F.coalesce(F.bool_and("frontier"), F.lit(True)).alias("frontier"),
+        )
     )
+    return merged.where(F.expr("NOT frontier OR size(items) <> 1") | (F.col("freq") > rare_up_to))
 
 
 def _propose(baskets: DataFrame, fraction: float, cutoff: int, max_size: float) -> DataFrame:

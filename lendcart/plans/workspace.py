@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import re
 import tempfile
 import uuid
@@ -10,6 +11,8 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+logger = logging.getLogger(__name__)
+
 
 def is_single_machine(spark: SparkSession) -> bool:
     """Whether all tasks run in the session's own process."""
@@ -35,4 +38,6 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_work_folder(spark: SparkSession, label: str) -> str:
     """Name a folder under the shared one that no other run uses. It is not created yet."""
-    return f"{shared_folder(spark)}/lendcart/{label}-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark)}/lendcart/{label}-{uuid.uuid4().hex}"
+    logger.info("Writing to %s.", folder)
+    return folder

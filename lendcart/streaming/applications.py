@@ -14,6 +14,7 @@ from lendcart.plans.reuse import materialize
 from lendcart.sources import schemas
 from lendcart.sources.versioned import VersionLog
 from lendcart.streaming.base import AggregateJob, StreamJob
+from lendcart.streaming.deliveries import first_deliveries
 
 
 class IntakeQuality(AggregateJob):
@@ -28,9 +29,9 @@ class IntakeQuality(AggregateJob):
 
     def transform(self, feed: DataFrame) -> DataFrame:
         checked = check_records(feed, LOAN_SPEC, required=LOAN_SPEC.features)
+        dated = checked.selectExpr("submission_id", "date(submitted_at) AS submitted_on", "status")
         return (
-            checked.selectExpr("submission_id", "date(submitted_at) AS submitted_on", "status")
-            .dropDuplicates(["submission_id"])
+            first_deliveries(dated, "submission_id")
             .groupBy(*self.keys)
             .agg(
                 F.count("*").alias("n_submissions"),
@@ -63,7 +64,7 @@ class ApplicationScoring(StreamJob):
         self.scorecard = Scorecard.load(spark, model.path_of(0))
 
     def transform(self, feed: DataFrame) -> DataFrame:
-        once = feed.dropDuplicates(["submission_id"])
+        once = first_deliveries(feed, "submission_id")
         return check_records(once, LOAN_SPEC, required=LOAN_SPEC.features)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:

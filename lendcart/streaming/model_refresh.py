@@ -30,6 +30,7 @@ from lendcart.plans.bounded import list_rows, local_frame
 from lendcart.sources import schemas
 from lendcart.sources.versioned import VersionLog
 from lendcart.streaming.base import StreamJob
+from lendcart.streaming.deliveries import first_deliveries
 
 MODEL_SCHEMA = f"""
     {SCORECARD_SCHEMA}, mean double, squares double, n_train bigint, n_positive bigint,
@@ -65,7 +66,7 @@ class ModelRefresh(StreamJob):
 
     def transform(self, feed: DataFrame) -> DataFrame:
         checked = check_records(feed, LOAN_SPEC, required=(*LOAN_SPEC.features, LOAN_SPEC.label))
-        return accepted(checked, "submission_id").dropDuplicates(["submission_id"])
+        return first_deliveries(accepted(checked, "submission_id"), "submission_id")
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         rows = self._rows.commit(batch_id, batch)

@@ -9,6 +9,7 @@ from lendcart.operators.evaluation import SCORE_ORDER
 from lendcart.operators.reporting import is_judged, risk_list
 from lendcart.sources import schemas
 from lendcart.streaming.base import AggregateJob
+from lendcart.streaming.deliveries import first_deliveries
 
 
 class CurrentRisk(AggregateJob):
@@ -23,9 +24,10 @@ class CurrentRisk(AggregateJob):
 
     def transform(self, feed: DataFrame) -> DataFrame:
         decided = feed.where("loan_id IS NOT NULL AND prediction IN (0, 1)")
-        scores = decided.select(*self.keys, *SCORE_ORDER, "prediction").dropDuplicates(["score_id"])
+        scores = decided.select(*self.keys, *SCORE_ORDER, "prediction")
         latest = F.max(F.struct(*SCORE_ORDER, "prediction"))
-        return scores.groupBy(*self.keys).agg(
+        loans = first_deliveries(scores, "score_id").groupBy(*self.keys)
+        return loans.agg(
             latest["score_id"].alias("score_id"),
             risk_list(latest["prediction"], risky_value=0).alias("risk_list"),
             F.count("*").alias("n_scores"),
@@ -49,7 +51,7 @@ class DailyAccuracy(AggregateJob):
         )
         is_right = F.when(is_judged(), F.expr("double(outcome = prediction)"))
         return (
-            scores.dropDuplicates(["score_id"])
+            first_deliveries(scores, "score_id")
             .groupBy(*self.keys)
             .agg(
                 F.count("*").alias("n_scores"),

@@ -153,7 +153,7 @@ def basket_lines(rng):
     chain = rng.sample([f"link{i}" for i in range(14)], 14)
     lines = [f"{a} {b}" for a, b in zip(chain, chain[1:])] * 6
     lines += [" bag  milk bread"] * 330 + ["", " ", "   ", "tea   tea", "a a b b "] * 3
-    lines += [" ".join(["bag", "jam", *(f"bulk{i}" for i in range(120))])] * 2
+    lines += [" ".join(["bag", "jam", *(f"bulk{i}" for i in range(50))])] * 2
     dated = [(line, rng.choice(months)) for line in lines]
     for _ in range(600):
         sold_at = rng.choice(months)

@@ -30,7 +30,7 @@ def data_dir():
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    """Sample tables with enough rows to judge a model's accuracy."""
+    """Sample tables with enough rows to measure a model's accuracy."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

@@ -146,3 +146,15 @@ def test_a_table_of_many_files_is_streamed_in_place(spark, awkward_dir, tmp_path
     result = DailyAccuracy(spark, str(tmp_path / "job")).backfill(log, n_batches=2)
     assert_matches_sql(result, streams_sql.DAILY_ACCURACY, awkward_dir)
     assert not (tmp_path / "job" / "backfill").exists()
+
+
+def test_a_storm_of_copies_is_thinned_out_before_the_shuffle(spark, awkward_dir, tmp_path):
+    one_score = read_table(spark, awkward_dir, "scored_loans").limit(1)
+    storm = one_score.selectExpr("*", "explode(sequence(1, 5000))").drop("col")
+    storm.write.parquet(str(tmp_path / "feed"))
+    job = DailyAccuracy(spark, str(tmp_path / "job"))
+    query = job.start(str(tmp_path / "feed"))
+    query.awaitTermination()
+    metrics = [operator.customMetrics for operator in query.lastProgress.stateOperators]
+    assert [m["numDroppedDuplicateRows"] for m in metrics if "numDroppedDuplicateRows" in m] == [0]
+    assert rows_of(job.result().select("n_scores")) == [(1,)]
