@@ -141,7 +141,10 @@ def add_baskets(counts: DataFrame, baskets: DataFrame, rare_up_to: int = 0) -> D
 
 
 def _propose(baskets: DataFrame, fraction: float, cutoff: int, max_size: float) -> DataFrame:
-    """The tally of a sample; no rows if it would be too large to send to every task."""
+    """The tally of a sample; no rows if it would be too large to send to every task.
+
+    One task searches the sample, which the caller has checked against ``MAX_SAMPLE``.
+    """
     max_sets = counting.MAX_BROADCAST_SETS
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -43,6 +43,7 @@ class Moments:
     means: np.ndarray
     squares: np.ndarray
 
+    @np.errstate(over="ignore", invalid="ignore")
     def merge(self, other: Moments) -> Moments:
         """The moments of both sets of rows together."""
         n_rows = self.n_rows + other.n_rows
@@ -56,7 +57,8 @@ class Moments:
 
     @property
     def std_devs(self) -> np.ndarray:
-        return np.sqrt(self.squares / max(self.n_rows - 1, 1))
+        """Sample standard deviations. One that overflows is 0, so its feature is left out."""
+        return np.sqrt(np.nan_to_num(self.squares, posinf=0) / max(self.n_rows - 1, 1))
 
     @property
     def has_both_classes(self) -> bool:
@@ -160,7 +162,7 @@ class _NewtonSearch:
     def __init__(self, training: Training, moments: Moments, features: Sequence[str]):
         self.segments, self.features, self.n_rows = training.segments, features, moments.n_rows
         spread = moments.std_devs
-        self.center = moments.means
+        self.center = np.where(spread > 0, moments.means, 0)
         self.scale = np.divide(1, spread, out=np.zeros_like(spread), where=spread > 0)
         self.ridge = np.r_[0.0, np.full(len(features), training.reg_param)]
         if training.start and moments.has_both_classes:

@@ -10,6 +10,8 @@ CSV_DIALECT = {
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+    # An id that starts with this is quoted, which keeps it from being lost at the top of a file.
+    "comment": "\N{BYTE ORDER MARK}",
 }
 
 

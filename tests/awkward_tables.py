@@ -16,7 +16,7 @@ import pyarrow.parquet as pq
 
 ODD_IDS = [
     *("", " ", " L1", "L1 ", "l1", "L,2", 'L"3"', '"', "L\\4", "L\\", "#L5", "L-Ø"),
-    *("L\n6", "L\r7", "L\r\n8", "\tL9\n", "null", " L10"),
+    *("L\n6", "L\r7", "L\r\n8", "\tL9\n", "null", "\N{NBSP}L10"),
 ]
 ODD_DOUBLES = [
     *("1e3", "+4200", "004200", " 77 ", "5.", ".5", "1350E-1", "-0", "1e-999"),
@@ -25,7 +25,10 @@ ODD_DOUBLES = [
 ]
 ODD_INTEGERS = ["+1", "01", " 0 ", "-1", "2", "1.0", "1.", "1e0", "", "2147483648", "true", "1\n"]
 ODD_MODELS = ["", "Plain", "a/b", "a b+c%41", "mödel", "_hidden", "x=*[1]"]
-ODD_ITEMS = ["milk\tbread", "milk tea", "café", "café", "ｔea", "🍵", "[a,b]", "Milk"]
+ODD_ITEMS = [
+    *("milk\tbread", "milk\N{NBSP}tea", "café", "cafe\N{COMBINING ACUTE ACCENT}"),
+    *("ｔea", "🍵", "[a,b]", "Milk"),
+]
 
 INT_COLUMNS = {
     "bank_risk": ["loan_amount", "term_months", "credit_history"],

@@ -64,7 +64,7 @@ def test_split_keeps_empty_pieces_except_at_the_end(spark):
         "a a": ["a", "a"],
         "": [""],
         "  ": [],
-        "a\tb c\t": ["a\tb c\t"],
+        "a\tb\N{NBSP}c\t": ["a\tb\N{NBSP}c\t"],
     }
     assert apply(spark, split_line, expected) == expected
 

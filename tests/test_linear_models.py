@@ -71,6 +71,16 @@ def test_both_solvers_agree_and_give_a_constant_no_weight(spark):
         assert fit.scorecard.weights["c"] == expected.weights["c"] == 0
 
 
+def test_a_value_too_large_to_square_costs_its_feature_but_not_the_fit(spark):
+    rows = spark.range(60, numPartitions=1).selectExpr(
+        "id AS x", "if(id = 7, 1e308, id) AS wild", "int(id > 30) AS y"
+    )
+    table = SegmentedTable(rows, ["x", "wild"], "y", segment="y")
+    start = Scorecard({"x": 0.1, "wild": 0.1}, -6.0)
+    weights = table.fit({"all": Training([0, 1], start=start)})["all"].scorecard.weights
+    assert weights["x"] > 0 == weights["wild"]
+
+
 def test_cross_validation(spark, awkward_dir):
     train, _ = brute_force.train_and_test(awkward_dir)
     folds = train.bucket % 5

@@ -7,7 +7,7 @@ import pytest
 from lendcart.operators.mining.baskets import clean_baskets
 from lendcart.operators.mining.counting import partial_counts
 from lendcart.plans.bounded import fetch_if_small, list_rows, local_frame
-from lendcart.plans.parallel import spread
+from lendcart.plans.parallel import splittable, spread
 from lendcart.plans.reuse import cached, materialize, store
 from lendcart.plans.workspace import shared_folder
 from lendcart.queries import baskets, evaluation, preparation
@@ -91,3 +91,14 @@ def test_both_steps_of_grouped_mining_share_one_shuffle_of_the_baskets(spark, da
     result.collect()
     reused = [line for line in plan_of(result).splitlines() if "ReusedExchange" in line]
     assert any("items" in line for line in reused)
+
+
+def test_a_hot_key_is_split_in_a_join_with_an_aggregate(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    rows = session.range(50_000, numPartitions=4).selectExpr("id", "if(id < 99, id, 0) AS key")
+    joined = rows.join(splittable(rows.groupBy("key").count()), "key")
+    assert len(joined.collect()) == 50_000
+    assert "skew=true" in plan_of(joined)

@@ -43,6 +43,7 @@ def test_scan_lines_keeps_blank_lines_and_spaces(spark, tmp_path):
 @settings(max_examples=10, deadline=None, derandomize=True, database=None)
 @given(ids=st.lists(st.text(alphabet='aØ ,"\\\n\r\t#\'🍵', max_size=5), max_size=60))
 @example(ids=ODD_IDS)
+@example(ids=["\N{BYTE ORDER MARK}L1", "L\x002", "L\x853", "L\N{LINE SEPARATOR}4", "5" * 20_000])
 def test_id_lists_read_back_as_written(spark, tmp_path_factory, ids):
     folder = tmp_path_factory.mktemp("ids") / "list"
     write_ids(id_frame(spark, ids), str(folder))
