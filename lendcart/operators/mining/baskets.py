@@ -71,12 +71,14 @@ def gather_baskets(
     few = assortment and fetch_if_small(assortment.select(item_col).dropna().distinct(), 64)
     if not few:
         return baskets.agg(F.collect_set(item_col).alias("items"))
-    names = F.lit(few[item_col].to_pylist())
-    bit = F.array_position(names, F.col(item_col)).cast("int") - 1
+    names = few[item_col].to_pylist()
+    bit = F.array_position(F.lit(names), F.col(item_col)).cast("int") - 1
     mask = F.bit_or(F.call_function("shiftleft", F.expr("1L"), bit))
-    return baskets.agg(mask.alias("mask")).select(
-        id_col, F.filter(names, lambda _, position: F.getbit("mask", position) == 1).alias("items")
-    )
+    held = [
+        F.when(F.expr(f"getbit(mask, {position}) = 1"), F.lit([name])).otherwise(F.array())
+        for position, name in enumerate(names)
+    ]
+    return baskets.agg(mask.alias("mask")).select(id_col, F.concat(*held).alias("items"))
 
 
 def is_valid_scan() -> Column:
