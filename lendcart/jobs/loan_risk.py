@@ -98,7 +98,7 @@ def assess_loans(raw: DataFrame, out_dir: str, preset: Preset = LOGISTIC) -> Loa
         [
             partial(write_risk_lists, scored, out_dir, preset.overwrite, preset.single_file),
             accuracy(scored).first,
-            class_counts(scored, preset.risky_value, [preset.list_by]).drop("basis").collect,
+            class_counts(scored, preset.risky_value, preset.list_by).drop("basis").collect,
             *(preview(rows).toPandas for rows in shown.values()),
         ],
     )

@@ -25,7 +25,7 @@ def ids_by_class(
 
 
 def class_counts(
-    df: DataFrame, risky_value: int, by: Sequence[str] = ("outcome",), keys: Sequence[str] = ()
+    df: DataFrame, risky_value: int, by: str | Sequence[str] = "outcome", keys: Sequence[str] = ()
 ) -> DataFrame:
     """Risky and not risky rows per group, counted on each ``by`` column, zeros included.
 
@@ -39,7 +39,7 @@ def class_counts(
             F.lit(category).alias("category"),
             F.count_if(F.col(basis) == value).alias("n"),
         )
-        for basis in by
+        for basis in ([by] if isinstance(by, str) else by)
         for category, value in ((RISKY, risky_value), (NOT_RISKY, 1 - risky_value))
     ]
     return df.groupBy(*keys).agg(F.array(*counts).alias("counts")).select(*keys, F.inline("counts"))

@@ -40,3 +40,9 @@ def awkward_dir(tmp_path_factory):
     folder = tmp_path_factory.mktemp("awkward")
     awkward_tables.write_all(folder)
     return str(folder)
+
+
+@pytest.fixture(params=["medium_dir", "awkward_dir"])
+def any_dir(request):
+    """The sample tables, and then the awkward ones."""
+    return request.getfixturevalue(request.param)

@@ -49,8 +49,8 @@ def in_order(rows) -> list[tuple]:
     """Sort by the exact values first, so that noise in a float cannot change the order."""
 
     def key(row):
-        exact = [(value is None, value) for value in row if not isinstance(value, float | None)]
-        return str(exact), [f"{value:.6e}" for value in row if isinstance(value, float)], str(row)
+        exact = [str(value) for value in row if not isinstance(value, float | None)]
+        return exact, [f"{value:.6e}" for value in row if isinstance(value, float)], str(row)
 
     return sorted(rows, key=key)
 
@@ -71,7 +71,9 @@ def assert_matches_sql(df: DataFrame, sql: str, data_dir: str) -> None:
     assert df.columns == expected.columns
     types = [DUCKDB_TYPES.get(dtype, dtype.upper()) for _, dtype in df.dtypes]
     assert types == [str(dtype) for dtype in expected.types], (types, expected.types)
-    assert_same_rows(df, expected.fetchall())
+    rows = expected.fetchall()
+    assert rows, "An empty answer would prove little."
+    assert_same_rows(df, rows)
 
 
 def plan_of(df: DataFrame) -> str:

@@ -1,6 +1,7 @@
 """The forest as a table, its explanations, and the comparisons that include it."""
 
 import math
+import shutil
 from itertools import combinations
 
 import pytest
@@ -13,7 +14,7 @@ from lendcart.operators.models.forest import Forest, Node
 from lendcart.operators.models.shapley import explain_forest
 from lendcart.queries import modelling, preparation
 from tests import brute_force
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, duckdb_over, rows_of
 
 # How far a classifier's holdout accuracy may lie under that of the best logistic regression.
 ALLOWANCE = 0.03
@@ -151,3 +152,38 @@ def test_ensemble_follows_two_of_three_votes(spark, medium_dir, logistic_accurac
     assert (result.prediction == (ayes >= 2)).all() and (result.unanimous == (ayes % 3 == 0)).all()
     assert (result.logistic_vote == result.outcome).mean() == logistic_accuracy
     assert (result.prediction == result.outcome).mean() >= logistic_accuracy - ALLOWANCE
+
+
+@pytest.fixture(scope="module")
+def clear_cut_dir(awkward_dir, tmp_path_factory):
+    """The awkward loans, but approved exactly if their credit history is positive."""
+    folder = tmp_path_factory.mktemp("clear-cut")
+    shutil.copy(f"{awkward_dir}/loan_intake.parquet", folder)
+    relabelled = "SELECT * REPLACE (if(credit_history > 0, 'Y', 'y') AS loan_status) FROM bank_risk"
+    duckdb_over(awkward_dir).sql(relabelled).write_parquet(str(folder / "bank_risk.parquet"))
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    ("query", "holds_in_every_row"),
+    [
+        (modelling.loan_risk_svm, "prediction = outcome AND prediction = double(margin > 0)"),
+        (modelling.loan_risk_forest, "prediction = outcome AND abs(probability - outcome) < 0.5"),
+        (modelling.ensemble_vote, "prediction = outcome AND unanimous"),
+        (modelling.classifier_comparison, "(accuracy = 1) = (model_name <> 'majority')"),
+        (modelling.forest_tuning, "is_best = (max_depth = 3 AND n_trees = 20)"),
+        (modelling.forest_feature_importance, "(importance > 0.9) = (feature = 'credit_history')"),
+        (modelling.fit_random_forest, "isnull(feature) <> isnull(probability) AND node < 64"),
+    ],
+    ids=["svm", "forest", "ensemble", "comparison", "tuning", "importance", "trees"],
+)
+def test_a_clear_rule_is_learned_from_awkward_rows(spark, clear_cut_dir, query, holds_in_every_row):
+    result = query(spark, clear_cut_dir)
+    assert rows_of(result.selectExpr(holds_in_every_row).distinct()) == [(True,)]
+
+
+def test_a_saved_forest_applies_a_clear_rule_to_awkward_submissions(spark, clear_cut_dir):
+    latest = brute_force.latest_submissions(clear_cut_dir)
+    scored = modelling.forest_score_applications(spark, clear_cut_dir)
+    expected = zip(latest.submission_id, latest.credit_history.astype(int) <= 0)
+    assert_same_rows(scored.selectExpr("submission_id", "risk_list = 'risky'"), expected)

@@ -149,8 +149,8 @@ def test_imputed_model(spark, awkward_dir):
     assert_same_rows(scored, expected.itertuples(False, None), CLOSE)
 
 
-def test_reason_codes(spark, data_dir):
-    train, test = brute_force.train_and_test(data_dir)
+def test_reason_codes(spark, any_dir):
+    train, test = brute_force.train_and_test(any_dir)
     pulls = (test[FEATURES] - train[FEATURES].mean()) * logistic_optimum(train)[FEATURES]
     ranks = pulls.rank(axis=1, method="first")
     expected = [
@@ -158,7 +158,7 @@ def test_reason_codes(spark, data_dir):
         for index, loan in test.iterrows()
         for name in FEATURES
     ]
-    assert_same_rows(modelling.risk_reason_codes(spark, data_dir), expected, CLOSE)
+    assert_same_rows(modelling.risk_reason_codes(spark, any_dir), expected, CLOSE)
 
 
 def test_new_applications_are_scored_listed_or_quarantined(spark, awkward_dir, tmp_path):
@@ -177,14 +177,14 @@ def test_new_applications_are_scored_listed_or_quarantined(spark, awkward_dir, t
     assert sorted(quarantined) == sorted(submitted - set(usable.submission_id))
 
 
-def test_a_counteroffer_is_the_largest_amount_that_passes(spark, data_dir):
-    best = logistic_optimum(brute_force.loans(data_dir))
-    latest = brute_force.latest_submissions(data_dir)
+def test_a_counteroffer_is_the_largest_amount_that_passes(spark, any_dir):
+    best = logistic_optimum(brute_force.loans(any_dir))
+    latest = brute_force.latest_submissions(any_dir)
     expected = []
     for _, loan in latest[probabilities(best, latest) <= 0.5].iterrows():
         smaller = pd.DataFrame(dict(loan, loan_amount=np.arange(1, loan.loan_amount)))
         passing = smaller.loan_amount[probabilities(best, smaller) > 0.5].astype(int)
         expected += [(loan.submission_id, max(passing, default=None))]
     assert {offer is None for _, offer in expected} == {True, False}
-    offers = modelling.loan_counteroffers(spark, data_dir)
+    offers = modelling.loan_counteroffers(spark, any_dir)
     assert_same_rows(offers.select("submission_id", "offered_amount"), expected)

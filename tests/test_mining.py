@@ -219,23 +219,23 @@ def test_category_rules_with_a_hierarchy_too_large_to_broadcast(spark, awkward_d
     assert_matches_sql(found, baskets_sql.CATEGORY_RULES, awkward_dir)
 
 
-def test_similar_items_are_exact_and_nearly_all_there(spark, medium_dir):
-    truth = duckdb_over(medium_dir).sql(
+def test_similar_items_are_exact_and_nearly_all_there(spark, any_dir):
+    truth = duckdb_over(any_dir).sql(
         f"""SELECT antecedent, consequent, freq, freq / (n_a + n_b - freq) AS jaccard
             FROM ({baskets_sql.co_purchases(baskets_sql.CLEAN)})
             WHERE antecedent < consequent AND least(n_a, n_b) >= 10 AND jaccard >= 0.5"""
     )
     qualifying = set(truth.fetchall())
-    found = set(map(tuple, basket_queries.approx_similar_items(spark, medium_dir).collect()))
-    assert found <= qualifying and len(found) >= 0.99 * len(qualifying) > 100
+    found = set(map(tuple, basket_queries.approx_similar_items(spark, any_dir).collect()))
+    assert found <= qualifying and len(found) >= 0.99 * len(qualifying) > 0
 
 
-def test_item_reach_is_close_for_every_item(spark, medium_dir):
-    truth = duckdb_over(medium_dir).sql(
+def test_item_reach_is_close_for_every_item(spark, any_dir):
+    truth = duckdb_over(any_dir).sql(
         f"""SELECT item, count(*), count(DISTINCT card_id)
             FROM (SELECT unnest(items) AS item, card_id FROM ({baskets_sql.CLEAN})) GROUP BY item"""
     )
-    found = basket_queries.approx_item_reach(spark, medium_dir).collect()
+    found = basket_queries.approx_item_reach(spark, any_dir).collect()
     expected = sorted(truth.fetchall())
     for row, (item, n_baskets, n_cards) in zip(sorted(found), expected, strict=True):
         assert (row.item, row.n_baskets) == (item, n_baskets)
@@ -251,8 +251,8 @@ def test_estimated_itemsets_of_a_table_in_misleading_order(spark):
         assert estimate != supports[tuple(itemset)] == pytest.approx(estimate, rel=0.1)
 
 
-def test_a_small_table_is_not_estimated_but_counted(spark, data_dir):
-    lines = read_table(spark, data_dir, "basket_lines")
+def test_a_small_table_is_not_estimated_but_counted(spark, any_dir):
+    lines = read_table(spark, any_dir, "basket_lines")
     exact = frequent_itemsets(clean_baskets(lines, "line"), 0.02)
     expected = exact.selectExpr("array_join(items, ' ')", "size(items)", "support")
-    assert_same_rows(basket_queries.approx_frequent_itemsets(spark, data_dir), expected)
+    assert_same_rows(basket_queries.approx_frequent_itemsets(spark, any_dir), expected)

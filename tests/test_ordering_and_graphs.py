@@ -79,9 +79,9 @@ def test_gaps_are_filled_with_the_lower_median_of_the_known_rows(spark):
     assert rows_of(filled.where("n_filled <> 1")) == [(100, 5.0, 0), (2, 0.0, 2)]
 
 
-def test_estimated_bin_edges_are_within_a_thousandth_in_rank(spark, medium_dir):
-    loans = brute_force.loans(medium_dir)
-    edges = profiling.approx_feature_bins(spark, medium_dir).collect()
+def test_estimated_bin_edges_are_within_a_thousandth_in_rank(spark, any_dir):
+    loans = brute_force.loans(any_dir)
+    edges = profiling.approx_feature_bins(spark, any_dir).collect()
     assert len(edges) == 62
     for feature, k, edge, n_rows in edges:
         assert n_rows == len(loans) and (loans[feature] == edge).any()

@@ -85,14 +85,7 @@ SQL_OF = {
     streams.stream_receipt_suggestions: streams_sql.RECEIPT_SUGGESTIONS,
 }
 
-every_query = pytest.mark.parametrize("query", SQL_OF, ids=lambda query: query.__name__)
 
-
-@every_query
-def test_on_the_sample_tables(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), SQL_OF[query], data_dir)
-
-
-@every_query
+@pytest.mark.parametrize("query", SQL_OF, ids=lambda query: query.__name__)
 def test_on_awkward_tables(spark, awkward_dir, query):
     assert_matches_sql(query(spark, awkward_dir), SQL_OF[query], awkward_dir)

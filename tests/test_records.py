@@ -117,9 +117,9 @@ def test_random_sides_stay_disjoint_and_complete_on_every_read(spark):
     assert 400 < test.count() < 600
 
 
-def test_random_split_holds_out_a_tenth_of_each_outcome(spark, medium_dir):
-    drawn = preparation.split_random(spark, medium_dir)
-    loans = preparation.encode_records(spark, medium_dir)
+def test_random_split_holds_out_a_tenth_of_each_outcome(spark, any_dir):
+    drawn = preparation.split_random(spark, any_dir)
+    loans = preparation.encode_records(spark, any_dir)
     assert rows_of(drawn.drop("side")) == rows_of(loans.select("loan_id", "outcome"))
     for _, rows in drawn.toPandas().groupby("outcome"):
         assert abs((rows.side == "test").sum() - len(rows) / 10) < 1.5 * math.sqrt(len(rows))
