@@ -165,12 +165,11 @@ class _NewtonSearch:
         self.center = np.where(spread > 0, moments.means, 0)
         self.scale = np.divide(1, spread, out=np.zeros_like(spread), where=spread > 0)
         self.ridge = np.r_[0.0, np.full(len(features), training.reg_param)]
+        odds = max(moments.n_positive, 1e-12) / max(moments.n_rows - moments.n_positive, 1e-12)
+        self.weights = self.base_rate = np.r_[math.log(odds), np.zeros(len(features))]
         if training.start and moments.has_both_classes:
             intercept, *weights = training.start.vector(features)
             self.weights = np.r_[intercept + self.center @ weights, spread * weights]
-        else:
-            odds = max(moments.n_positive, 1e-12) / max(moments.n_rows - moments.n_positive, 1e-12)
-            self.weights = np.r_[math.log(odds), np.zeros(len(features))]
         self.step = np.zeros_like(self.weights)
         self.objective = math.inf
         self.converged = False
@@ -193,13 +192,17 @@ class _NewtonSearch:
         objective = loss.item() + self.ridge @ self.weights**2 / 2
         if objective > self.objective:
             self.step /= 2
-            self.weights -= self.step
+            self.weights = self.weights - self.step
+            return
+        if not objective < 1:
+            # A start that is much worse than a coin toss has no curvature to steer by.
+            self.weights = self.base_rate
             return
         gradient += self.ridge * self.weights
         hessian = hessian.reshape(width, width) + np.diag(self.ridge)
         self.step = -np.linalg.lstsq(hessian, gradient)[0]
         gain = -gradient @ self.step / 2
-        self.weights += self.step
+        self.weights = self.weights + self.step
         self.converged = gain < LAST_STEP_GAIN
         self.objective = objective - gain if self.converged else objective
 

@@ -64,8 +64,13 @@ def test_both_solvers_agree_and_give_a_constant_no_weight(spark):
     model = classifiers.fit_logistic(rows.withColumn("x", rows.x - 1e9), ["x", "c"], "y")
     expected = Scorecard.from_model(model)
     table = SegmentedTable(rows, ["x", "c"], "y", "s")
-    far_off = Scorecard({"x": -0.5, "c": 3.0}, 5e8)
-    fits = table.fit({"cold": Training(range(7)), "misled": Training(range(7), start=far_off)})
+    starts = {
+        "cold": None,
+        "reversed": Scorecard({"x": -0.5, "c": 3.0}, 5e8),
+        "saturated": Scorecard({"x": 0.0, "c": 0.0}, 800.0),
+        "overconfident": Scorecard({"x": 0.4, "c": 0.0}, -0.4 * (1e9 + 30)),
+    }
+    fits = table.fit({name: Training(range(7), start=start) for name, start in starts.items()})
     for fit in fits.values():
         assert fit.scorecard.weights == pytest.approx(expected.weights, abs=CLOSE)
         assert fit.scorecard.weights["c"] == expected.weights["c"] == 0
