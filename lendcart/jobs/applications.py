@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lendcart.jobs.risk_lists import write_risk_lists
 from lendcart.loans import FEATURES, ID, LABEL, LOAN_SPEC, SUBMISSION_ORDER, encode_loans
-from lendcart.operators.models.classifiers import fit_logistic
+from lendcart.operators.models.classifiers import fit_scorecard
 from lendcart.operators.models.scorecard import Scorecard
 from lendcart.operators.ordering import latest_per_key
 from lendcart.operators.records import accepted, check_records, rejected
@@ -39,7 +39,7 @@ def encode_applications(intake: DataFrame, out_dir: str) -> DataFrame:
 def train_scorecard(decided: DataFrame) -> Scorecard:
     """The logistic model for production use, trained on every complete row of a loan table."""
     with cached(encode_loans(decided).drop(ID)) as loans:
-        return Scorecard.from_model(fit_logistic(loans, FEATURES, LABEL))
+        return fit_scorecard(loans, FEATURES, LABEL)
 
 
 def score_applications(intake: DataFrame, probability: Column, out_dir: str) -> DataFrame:

@@ -42,6 +42,11 @@ def fit_logistic(
     return _fit(estimator, train, cols, label)
 
 
+def fit_scorecard(train: DataFrame, cols: Sequence[str], label: str) -> Scorecard:
+    """The weights that ``fit_logistic`` finds."""
+    return Scorecard.from_model(fit_logistic(train, cols, label))
+
+
 def fit_linear_svm(
     train: DataFrame,
     cols: Sequence[str],
@@ -51,10 +56,9 @@ def fit_linear_svm(
 ) -> PipelineModel:
     """Take up to ``max_iter`` steps on mean hinge loss with the penalty of ``fit_logistic``.
 
-    It stops sooner once the gradient is a thousandth of the objective. At the default penalty
-    that is within about 0.02% of the minimum, and further steps cost many passes each.
+    This is quick and classifies well, but stops short of the optimum; see ``converged_svm``.
     """
-    estimator = LinearSVC(regParam=reg_param, maxIter=max_iter, tol=1e-3)
+    estimator = LinearSVC(regParam=reg_param, maxIter=max_iter)
     return _fit(estimator, _declare_two_classes(train, label), cols, label)
 
 

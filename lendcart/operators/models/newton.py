@@ -1,4 +1,4 @@
-"""Fit many logistic regressions in the same few passes over one table.
+"""Fit many linear models in the same few passes over one table.
 
 Cross-validation, backtests and regional models all train on different unions of a table's
 *segments* (folds, quarters, districts). Fitting them one by one reads the table a dozen times
@@ -7,7 +7,7 @@ sums the gradient and Hessian of all the models that its rows train, and an ordi
 adds those up. Newton's method needs about six such passes, however many models there are, and a
 pass shuffles only a few dozen numbers per model and task.
 
-The objective is that of ``classifiers.fit_logistic``.
+The objective is that of ``classifiers.fit_logistic``, or the same with a softened hinge loss.
 """
 
 from __future__ import annotations
@@ -33,6 +33,10 @@ MAX_PASSES = 100
 # Newton's method squares its error, so the step that promises less than this is the last needed.
 LAST_STEP_GAIN = 1e-9
 
+# Where the loss is nearly straight, a step is kept finite and to this many widths of its bend.
+MIN_CURVATURE = 1e-12
+LONGEST_STEP = 10
+
 
 @dataclass(frozen=True)
 class Moments:
@@ -67,11 +71,16 @@ class Moments:
 
 @dataclass(frozen=True)
 class Training:
-    """What one model is fitted on."""
+    """What one model is fitted on, and how.
+
+    With ``hinge_width`` the log loss is shifted by 1 and shrunk to that width, which makes it a
+    hinge loss with a smooth kink.
+    """
 
     segments: Sequence[Hashable]
     reg_param: float = REG_PARAM
     start: Scorecard | None = None
+    hinge_width: float | None = None
 
 
 @dataclass(frozen=True)
@@ -112,7 +121,11 @@ class SegmentedTable:
                 return {key: search.result() for key, search in searches.items()}
             for search, sums in zip(active, self._derivatives(active), strict=True):
                 search.advance(sums)
-        raise ArithmeticError(f"Logistic regression did not converge in {MAX_PASSES} passes.")
+        raise ArithmeticError(f"The fit did not converge in {MAX_PASSES} passes.")
+
+    def fit_one(self, training: Training) -> Fit:
+        """Fit a single model."""
+        return self.fit({"only": training})["only"]
 
     def _profile(self) -> dict[Hashable, Moments]:
         names = [quoted(name) for name in self.features]
@@ -165,9 +178,14 @@ class _NewtonSearch:
         self.center = np.where(spread > 0, moments.means, 0)
         self.scale = np.divide(1, spread, out=np.zeros_like(spread), where=spread > 0)
         self.ridge = np.r_[0.0, np.full(len(features), training.reg_param)]
-        odds = max(moments.n_positive, 1e-12) / max(moments.n_rows - moments.n_positive, 1e-12)
-        self.weights = self.base_rate = np.r_[math.log(odds), np.zeros(len(features))]
+        self.shift, self.width = (1, training.hinge_width) if training.hinge_width else (0, 1)
+        classes = np.maximum([moments.n_rows - moments.n_positive, moments.n_positive], 1e-12)
+        log_shares = np.log(classes / moments.n_rows)
+        self.weights = np.r_[log_shares[1] - log_shares[0], np.zeros(len(features))]
+        self.fallback = None
         if training.start and moments.has_both_classes:
+            if not training.hinge_width:
+                self.fallback = self.weights, -log_shares @ classes / moments.n_rows
             intercept, *weights = training.start.vector(features)
             self.weights = np.r_[intercept + self.center @ weights, spread * weights]
         self.step = np.zeros_like(self.weights)
@@ -179,29 +197,32 @@ class _NewtonSearch:
         terms = np.ones((len(self.weights), len(labels)))
         terms[1:] = (features - self.center[:, None]) * self.scale[:, None]
         signs = 1 - 2 * labels
-        against = signs * (self.weights @ terms)
+        against = (self.shift + signs * (self.weights @ terms)) / self.width
         loss = np.maximum(against, 0) + np.log1p(np.exp(-np.abs(against)))
         wrong = np.exp(against - loss)
-        hessian = (terms * (wrong * (1 - wrong))) @ terms.T
-        return np.concatenate([[loss.sum()], terms @ (signs * wrong), hessian.ravel()])
+        hessian = (terms * (wrong * (1 - wrong))) @ terms.T / self.width
+        return np.concatenate([[loss.sum() * self.width], terms @ (signs * wrong), hessian.ravel()])
 
     def advance(self, sums: np.ndarray) -> None:
         """Take a Newton step, or go half way back if the last one made things worse."""
-        width = len(self.weights)
-        loss, gradient, hessian = np.split(sums / self.n_rows, [1, 1 + width])
+        size = len(self.weights)
+        loss, gradient, hessian = np.split(sums / self.n_rows, [1, 1 + size])
         objective = loss.item() + self.ridge @ self.weights**2 / 2
         if objective > self.objective:
             self.step /= 2
             self.weights = self.weights - self.step
             return
-        if not objective < 1:
-            # A start that is much worse than a coin toss has no curvature to steer by.
-            self.weights = self.base_rate
-            return
+        if self.fallback:
+            # A start that fits worse than the base rate alone may have no curvature to steer by.
+            (base_weights, base_objective), self.fallback = self.fallback, None
+            if not objective < base_objective:
+                self.weights = base_weights
+                return
         gradient += self.ridge * self.weights
-        hessian = hessian.reshape(width, width) + np.diag(self.ridge)
-        self.step = -np.linalg.lstsq(hessian, gradient)[0]
+        hessian = hessian.reshape(size, size) + np.diag(self.ridge + MIN_CURVATURE)
+        self.step = -np.linalg.solve(hessian, gradient)
         gain = -gradient @ self.step / 2
+        self.step /= max(np.abs(self.step).max() / (LONGEST_STEP * self.width), 1)
         self.weights = self.weights + self.step
         self.converged = gain < LAST_STEP_GAIN
         self.objective = objective - gain if self.converged else objective

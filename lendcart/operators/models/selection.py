@@ -13,7 +13,7 @@ from lendcart.functions.losses import log_loss, sigmoid
 from lendcart.functions.names import quoted
 from lendcart.operators.models import classifiers
 from lendcart.operators.models.forest import Forest
-from lendcart.operators.models.many_logistic import SegmentedTable, Training, weighted_sum
+from lendcart.operators.models.newton import SegmentedTable, Training, weighted_sum
 from lendcart.operators.models.scorecard import INTERCEPT
 from lendcart.plans.bounded import local_frame
 from lendcart.plans.parallel import concurrently

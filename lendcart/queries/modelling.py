@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +14,7 @@ from lendcart.jobs.applications import counteroffers, score_applications, train_
 from lendcart.loans import FEATURES, ID, LABEL, LOAN_SPEC, prepare_loans, with_district
 from lendcart.operators.distributions import fill_with_medians
 from lendcart.operators.models import classifiers, selection
+from lendcart.operators.models.converged_svm import fit_converged_svm
 from lendcart.operators.models.forest import Forest, feature_importance
 from lendcart.operators.models.scorecard import Scorecard, publish_scorecard, reason_codes
 from lendcart.operators.models.shapley import explain_forest
@@ -47,13 +47,12 @@ def loan_risk_forest(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def fit_logistic(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The logistic regression's weights, saved as a table that ``Scorecard.load`` reads."""
-    return _publish_linear(spark, data_dir, out_dir, classifiers.fit_logistic, log_loss)
+    return _publish_linear(spark, data_dir, out_dir, classifiers.fit_scorecard, log_loss)
 
 
 def fit_linear_svm(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The weights of the SVM run to convergence, saved as a table that ``Scorecard.load`` reads."""
-    fit = partial(classifiers.fit_linear_svm, max_iter=1000)
-    return _publish_linear(spark, data_dir, out_dir, fit, hinge_loss)
+    return _publish_linear(spark, data_dir, out_dir, fit_converged_svm, hinge_loss)
 
 
 def fit_random_forest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -141,7 +140,7 @@ def logistic_imputed(spark: SparkSession, data_dir: str) -> DataFrame:
     with cached(assign_sides(labelled.dropna(subset=[ID, LABEL]), key=ID)) as loans:
         known, _ = sides(loans)
         train, test = sides(fill_with_medians(loans, known, FEATURES))
-        scorecard = Scorecard.from_model(classifiers.fit_logistic(train, FEATURES, LABEL))
+        scorecard = classifiers.fit_scorecard(train, FEATURES, LABEL)
     return test.select(ID, LABEL, "n_filled", scorecard.probability().alias("probability"))
 
 
@@ -167,7 +166,7 @@ def risk_reason_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each holdout loan, its features ranked by their pull towards outcome 0."""
     train, test = sides(_loans(spark, data_dir))
     with cached(train.select(*FEATURES, LABEL)) as train:
-        scorecard = Scorecard.from_model(classifiers.fit_logistic(train, FEATURES, LABEL))
+        scorecard = classifiers.fit_scorecard(train, FEATURES, LABEL)
         return reason_codes(scorecard, test, baseline=train, id_col=ID)
 
 
@@ -189,11 +188,11 @@ def _publish_linear(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None,
-    fit: Callable[..., PipelineModel],
+    fit: Callable[..., Scorecard],
     loss: Callable[[Column, Column], Column],
 ) -> DataFrame:
     with cached(_training_rows(spark, data_dir)) as train:
-        scorecard = Scorecard.from_model(fit(train, FEATURES, LABEL))
+        scorecard = fit(train, FEATURES, LABEL)
         table = publish_scorecard(scorecard, train, LABEL, loss, classifiers.REG_PARAM)
     return store(table.coalesce(1), out_dir or new_work_folder(spark, "scorecard"))
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from lendcart.functions.losses import log_loss
 from lendcart.loans import FEATURES, LABEL, LOAN_SPEC
 from lendcart.operators.models.classifiers import REG_PARAM
-from lendcart.operators.models.many_logistic import Moments, SegmentedTable, Training
+from lendcart.operators.models.newton import Moments, SegmentedTable, Training
 from lendcart.operators.models.scorecard import INTERCEPT, SCORECARD_SCHEMA, Scorecard
 from lendcart.operators.records import accepted, check_records
 from lendcart.plans.bounded import list_rows, local_frame
@@ -125,7 +125,7 @@ def _fit(rows: DataFrame, start: _Model | None) -> _Model | None:
     classes = list(table.segments)
     if not classes:
         return None
-    (fit,) = table.fit({"all": Training(classes, start=start and start.scorecard)}).values()
+    fit = table.fit_one(Training(classes, start=start and start.scorecard))
     seen = table.moments(classes)
     total_loss = seen.n_rows * (fit.objective - _penalty(fit.scorecard, seen))
     # One row less, as a sample variance divides by that: the floors of batches then add up.

@@ -96,7 +96,7 @@ def logistic_optimum(rows: pd.DataFrame, reg_param: float = 0.01) -> pd.Series:
 
 
 def svm_optimum(rows: pd.DataFrame) -> pd.Series:
-    return _descend(rows, 0.01, lambda m: m < 1, lambda step: 1 / (1 + step / 100))
+    return _descend(rows, 0.01, lambda m: m < 1, lambda step: 0.5 * 0.997**step)
 
 
 def _signs(rows: pd.DataFrame) -> np.ndarray:

@@ -2,10 +2,12 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from lendcart.operators.models import classifiers, selection
-from lendcart.operators.models.many_logistic import SegmentedTable, Training
+from lendcart.operators.models.converged_svm import fit_converged_svm
+from lendcart.operators.models.newton import SegmentedTable, Training
 from lendcart.operators.models.scorecard import Scorecard
 from lendcart.queries import modelling, preparation_sql
 from lendcart.sources.id_lists import read_ids
@@ -30,18 +32,35 @@ def test_published_scorecard_is_the_optimum_and_can_be_loaded(spark, awkward_dir
     assert rows_of(loaded.to_frame(spark)) == rows_of(published.select("term", "weight"))
 
 
+def svm_objective(weights, train):
+    return brute_force.hinge_loss(weights, train) + brute_force.penalty(weights, train)
+
+
 @pytest.mark.parametrize("tables", ["awkward_dir", "data_dir", "medium_dir"])
 def test_svm_converges(spark, request, tables):
     folder = request.getfixturevalue(tables)
     train, _ = brute_force.train_and_test(folder)
-
-    def objective(weights):
-        return brute_force.hinge_loss(weights, train) + brute_force.penalty(weights, train)
-
     published = modelling.fit_linear_svm(spark, folder)
-    reached = objective(weights_of(published))
+    reached = svm_objective(weights_of(published), train)
     assert published.first().objective == pytest.approx(reached)
-    assert reached <= 1.001 * objective(brute_force.svm_optimum(train))
+    assert reached <= 1.001 * svm_objective(brute_force.svm_optimum(train), train)
+
+
+def test_svm_converges_when_a_third_of_the_rows_are_copies_on_the_margin(spark, awkward_dir):
+    loans = brute_force.loans(awkward_dir)[[*FEATURES, "outcome"]]
+    nearest = np.abs(brute_force.margins(brute_force.svm_optimum(loans), loans)).argmin()
+    train = pd.concat([loans, loans.iloc[[nearest] * (len(loans) // 2)]])
+    rows = spark.createDataFrame(pa.table(train)).coalesce(1)
+    weights = weights_of(fit_converged_svm(rows, FEATURES, "outcome").to_frame(spark))
+    assert abs(brute_force.margins(weights, loans)[nearest]) == pytest.approx(1, abs=0.05)
+    least = svm_objective(brute_force.svm_optimum(train), train)
+    assert svm_objective(weights, train) <= 1.002 * least
+
+
+def test_converged_svm_on_one_class(spark):
+    rows = spark.range(9, numPartitions=1).selectExpr("id AS x", "0 AS y")
+    fitted = fit_converged_svm(rows, ["x"], "y")
+    assert fitted.intercept <= -1 and fitted.weights["x"] == pytest.approx(0)
 
 
 @pytest.mark.parametrize("fit", selection.CLASSIFIERS.values(), ids=selection.CLASSIFIERS)
@@ -82,7 +101,7 @@ def test_a_value_too_large_to_square_costs_its_feature_but_not_the_fit(spark):
     )
     table = SegmentedTable(rows, ["x", "wild"], "y", segment="y")
     start = Scorecard({"x": 0.1, "wild": 0.1}, -6.0)
-    weights = table.fit({"all": Training([0, 1], start=start)})["all"].scorecard.weights
+    weights = table.fit_one(Training([0, 1], start=start)).scorecard.weights
     assert weights["x"] > 0 == weights["wild"]
 
 
