@@ -1,4 +1,4 @@
-"""Column expressions on their edge values."""
+"""Column expressions on their edge values. The garbled texts are made up for the tests."""
 
 import hashlib
 import math
