@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lendcart.llm.expressions import row_key, text_of
 from lendcart.plans.reuse import store
 
 MAX_BROADCAST_ROWS = 500_000
@@ -59,6 +60,14 @@ def rows_without(df: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
     return _match_keys(df, key, keys, "left_anti")
 
 
+def with_texts(wanted: DataFrame, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Add ``text`` to a table with one line per row key ``row``. Only those texts are shuffled,
+    as long as their keys can be broadcast."""
+    texts = docs.select(row_key(id_col, text_col).alias("row"), text_of(text_col).alias("text"))
+    needed = rows_with(texts, F.col("row"), wanted.select("row")).dropDuplicates(["row"])
+    return needed.join(wanted, "row")
+
+
 def _match_keys(df: DataFrame, key: Column, keys: DataFrame, how: str) -> DataFrame:
     unused_name = "key".rjust(max(map(len, df.columns)) + 1, "_")
     return df.join(lookup(keys.toDF(unused_name)), key == F.col(unused_name), how)

@@ -10,14 +10,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendcart.llm.decontamination import find_contamination
+from lendcart.llm.html.extraction import composed_pages, extract_main_text, fit_extractor
+from lendcart.llm.jaccard_join import similarity_classes
+from lendcart.llm.language_model import fit_language_model, score_texts
 from lendcart.llm.markov import fit_randomness, labelled_strings
 from lendcart.llm.packing import cut_pieces, pack_pieces
 from lendcart.llm.quality import assess_quality
 from lendcart.llm.secrets import CANDIDATE, KNOWN_SHAPES, find_secrets
+from lendcart.llm.suffix_dedup import remove_repeats
+from lendcart.llm.toxicity import fit_toxicity, score_toxicity
 from lendcart.llm.url_rules import ALLOW, BLOCK, judge_urls
 from lendcart.plans.bounded import local_frame
 from lendcart.sources.tables import read_table
 
+TOXIC_FROM = 0.3
+
 URL_RULES = (
     ("org", "/", ALLOW),
     ("example.org", "/es/", BLOCK),
@@ -62,6 +69,28 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return assess_quality(read_table(spark, data_dir, "documents"))
 
 
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page, by a model of composed pages, since none are labelled."""
+    trees = fit_extractor(composed_pages(spark))
+    articles = extract_main_text(read_table(spark, data_dir, "pages"), trees)
+    return articles.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, learned from the labels of all but a held-out quarter."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _held_out(folds=4)
+    model = fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return score_toxicity(docs, model).select("doc_id", held_out, "score", predicted)
+
+
+def lm_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under models of all but a held-out seventh."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _held_out(folds=7)
+    scored = score_texts(docs, fit_language_model(docs.where(~held_out)))
+    return scored.select("doc_id", held_out, *scored.columns[1:])
+
+
 def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's host and path, the longest of ``URL_RULES`` that fits, and the verdict."""
     rules = local_frame(spark, URL_RULES, "host string, path string, verdict string")
@@ -82,3 +111,24 @@ def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(items, 256).alias("items_sha256"),
         (F.size("hit_words") > 0).alias("contaminated"),
     )
+
+
+def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class and number of links, at 0.8 similarity of five-word shingles."""
+    return similarity_classes(read_table(spark, data_dir, "documents"))
+
+
+def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in repeated 400-byte strings, and a digest of the rest."""
+    return remove_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def _held_out(folds: int) -> Column:
+    """Whether the CRC-32 of the id's text leaves 2 modulo ``folds``. A null id is not held out."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(2).alias("held_out")
