@@ -78,7 +78,8 @@ def labelled_strings(docs: DataFrame, max_docs: int = 200, text_col: str = "text
     """Examples ``(value, is_random)`` for a corpus that comes without any.
 
     The ordinary ones are the words of at most ``max_docs`` of its texts and ``CODE_WORDS``, joined
-    in the styles of identifiers. The random ones are digests in the alphabets of keys and tokens.
+    in the styles of identifiers, and rulers or placeholders made of one character. The random ones
+    are digests in the alphabets of keys and tokens.
     """
     spark = docs.sparkSession
     sample = bounded_sample(docs.select(text_of(text_col).alias("text")), max_docs, "text")
@@ -89,7 +90,9 @@ def labelled_strings(docs: DataFrame, max_docs: int = 200, text_col: str = "text
     code = draws.select(F.concat_ws(" ", *(_pick(known, "id", F.lit(i)) for i in range(3))))
     ordinary = prose.union(code).select(_identifier(F.col("phrase")), F.lit(False))
     random = draws.select(_random_string(F.col("id").cast("string")), F.lit(True))
-    return ordinary.union(random).toDF("value", "is_random")
+    character = F.substring(F.lit(ALPHABET), F.col("id") % len(ALPHABET) + 1, 1)
+    fillers = spark.range(4 * len(ALPHABET)).select(F.repeat(character, 40), F.lit(False))
+    return ordinary.union(fillers).union(random).toDF("value", "is_random")
 
 
 def _steps(value: Column) -> Column:
