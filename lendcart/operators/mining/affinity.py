@@ -14,11 +14,8 @@ from lendcart.operators.ordering import top_per_group
 from lendcart.plans.parallel import splittable
 from lendcart.plans.reuse import materialize, store
 
-# Baskets per item that the search for near-identical items looks at to nominate pairs.
-SKETCH_BASKETS = 64
-
-# Up to this many baskets, doubles tell all unequal fractions of two basket counts apart.
-MAX_BASKETS_FOR_DOUBLES = 2**26
+# A count with mean m falls under m / 2 with a chance of at most exp(-m * this), by Chernoff's bound.
+HALVING_EXPONENT = (1 - math.log(2)) / 2
 
 
 def top_partners(baskets: DataFrame, id_col: str, min_count: int = 5, k: int = 5) -> DataFrame:
@@ -29,12 +26,8 @@ def top_partners(baskets: DataFrame, id_col: str, min_count: int = 5, k: int = 5
         """stack(2, item_a, n_a, item_b, n_b, item_b, n_b, item_a, n_a)
            AS (item, n_item, partner, n_partner)""",
     )
-    # Among one item's partners, lift is proportional to this.
-    strength = F.expr(
-        "n_both / n_partner"
-        if n_baskets <= MAX_BASKETS_FOR_DOUBLES
-        else "CAST(n_both AS decimal(13, 0)) / CAST(n_partner AS decimal(24, 0))"
-    )
+    # Among one item's partners, lift is proportional to this. Doubles could tie unequal fractions.
+    strength = F.expr("CAST(n_both AS decimal(13, 0)) / CAST(n_partner AS decimal(24, 0))")
     order = [strength.desc(), F.desc("n_both"), "partner"]
     confidence = F.expr("n_both / n_item")
     return top_per_group(directed, ["item"], order, k, "partner_rank").select(
@@ -66,19 +59,26 @@ def affinity_groups(
 
 
 def similar_items(
-    baskets: DataFrame, id_col: str, min_baskets: int = 10, min_jaccard: float = 0.5
+    baskets: DataFrame,
+    id_col: str,
+    min_baskets: int = 10,
+    min_jaccard: float = 0.5,
+    miss_rate: float = 0.001,
 ) -> DataFrame:
     """Pairs of items that nearly always sell together, with exact ``n_both`` and ``jaccard``.
 
-    Each item keeps only about ``SKETCH_BASKETS`` of its baskets, those with the lowest hashes.
-    Similar items keep the same ones, so pairs are nominated from these sketches at a cost that
-    does not grow with an item's sales, and are then counted over all baskets. At the default
-    settings a pair right at the threshold is missed less than once in a thousand times.
+    Each item keeps a sketch of its baskets, those with the lowest hashes. Similar items keep the
+    same ones, so pairs are nominated from the sketches at a cost that does not grow with an item's
+    sales, and are then counted over all baskets. Sketches are sized so that a pair right at the
+    threshold is missed with a chance of at most ``miss_rate``.
     """
-    fewest_shared = math.ceil(min(min_baskets, SKETCH_BASKETS / 2) * min_jaccard)
-    sketched = pair_counts(baskets, id_col, fewest_shared, min_baskets, SKETCH_BASKETS)
+    if not (0 < miss_rate < 1 and 0 < min_jaccard <= 1):
+        raise ValueError("The miss rate and the similarity must lie between 0 and 1.")
+    sketch_size = -math.log(miss_rate) / HALVING_EXPONENT / min_jaccard
+    fewest_shared = math.ceil(min(min_baskets, sketch_size / 2) * min_jaccard)
+    sketched = pair_counts(baskets, id_col, fewest_shared, min_baskets, sketch_size)
     fewer, more = F.least("n_a", "n_b"), F.greatest("n_a", "n_b")
-    expected = F.least(more, F.lit(SKETCH_BASKETS)) * min_jaccard
+    expected = F.least(more, F.lit(sketch_size)) * min_jaccard
     plausible = sketched.where((fewer / more >= min_jaccard) & (F.col("n_both") >= expected / 2))
     nominated = materialize(
         plausible.selectExpr("sort_array(array(item_a, item_b)) AS items", "n_a", "n_b")

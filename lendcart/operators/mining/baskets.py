@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from lendcart.functions.items import distinct_items, itemset_text, split_line
-from lendcart.plans.bounded import fetch_if_small
+from lendcart.plans.bounded import list_rows
 
 # A scanned code must be able to stand on a basket line: not empty, no space, tab or line break.
 ITEM_CODE_PATTERN = r"\A[^ \t\r\n]+\z"
@@ -14,6 +15,8 @@ ITEM_CODE_PATTERN = r"\A[^ \t\r\n]+\z"
 # No clean basket holds the empty item, so it can be added to all of them as a marker.
 EVERY_BASKET = ""
 
+MAX_ASSORTMENT = 512
+
 
 def split_baskets(df: DataFrame, col: str = "value", dedupe: bool = False) -> DataFrame:
     """Add the ``items`` of each line exactly as typed: stray spaces give the item ``''``.
@@ -63,22 +66,28 @@ def gather_baskets(
 ) -> DataFrame:
     """One basket of distinct, non-null ``items`` per id. Repeats are dropped before the shuffle.
 
-    ``assortment`` is a table whose ``item_col`` holds every item that can occur. If those are
-    few, such as product types, a basket is gathered as the bits of one integer, which is several
-    times faster than collecting strings.
+    Where items are few, such as product types, ``assortment`` may name a table whose ``item_col``
+    holds all of them, at most ``MAX_ASSORTMENT``. Baskets are then gathered as bits, several times
+    faster than as strings, and an item outside the assortment fails the job.
     """
-    baskets = rows.where(F.col(item_col).isNotNull()).groupBy(id_col)
-    few = assortment and fetch_if_small(assortment.select(item_col).dropna().distinct(), 64)
-    if not few:
-        return baskets.agg(F.collect_set(item_col).alias("items"))
-    names = few[item_col].to_pylist()
-    bit = F.array_position(F.lit(names), F.col(item_col)).cast("int") - 1
-    mask = F.bit_or(F.call_function("shiftleft", F.expr("1L"), bit))
+    sales = rows.where(F.col(item_col).isNotNull())
+    if assortment is None:
+        return sales.groupBy(id_col).agg(F.collect_set(item_col).alias("items"))
+    listed = list_rows(assortment.select(item_col).dropna().distinct(), "items", MAX_ASSORTMENT)
+    names, item = [name for (name,) in listed], F.col(item_col)
+    unknown = F.raise_error(F.concat(F.lit("Not in the assortment: "), item.cast("string")))
+    position = F.array_position(F.lit(names), item).cast("int")
+    numbered = sales.select(id_col, F.when(position > 0, position - 1).otherwise(unknown).alias("_n"))
+    masks = [
+        F.expr(f"bit_or(if(_n DIV 64 = {word}, shiftleft(1L, _n % 64), 0L)) AS _mask{word}")
+        for word in range(len(names) // 64 + 1)
+    ]
     held = [
-        F.when(F.expr(f"getbit(mask, {position}) = 1"), F.lit([name])).otherwise(F.array())
-        for position, name in enumerate(names)
+        F.when(F.expr(f"getbit(_mask{n // 64}, {n % 64}) = 1"), F.lit([name])).otherwise(F.array())
+        for n, name in enumerate(names)
     ]
-    return baskets.agg(mask.alias("mask")).select(id_col, F.concat(*held).alias("items"))
+    items = F.concat(F.array().cast(ArrayType(rows.schema[item_col].dataType)), *held)
+    return numbered.groupBy(id_col).agg(*masks).select(id_col, items.alias("items"))
 
 
 def is_valid_scan() -> Column:

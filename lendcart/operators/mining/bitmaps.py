@@ -15,9 +15,9 @@ import pyarrow.compute as pc
 # Words that are intersected at once, few enough to stay in the processor's cache.
 CHUNK_WORDS = 1 << 15
 
-
-class TooManyItemsets(Exception):
-    """A search would have to count more sets than it was allowed."""
+# Prefixes that are matched at once, and pairs of a prefix and a sale that are listed at once.
+CHUNK_PREFIXES = 256
+CHUNK_SALES = 1 << 22
 
 
 def ranges(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -84,13 +84,14 @@ class Batch:
         return counted_sets(self.items, np.empty((1, 0), np.int64), np.array([self.n_baskets]))
 
     def larger_sets(
-        self, min_count: int, max_size: float = np.inf, max_sets: float = np.inf
+        self, min_count: int, max_size: float = np.inf, lane: int = 0, n_lanes: int = 1
     ) -> Iterator[pa.RecordBatch]:
         """Size by size from two, the sets that might reach ``min_count``, with their counts.
 
         A set is counted if it joins two that reached ``min_count`` and differ only in their
         last item. So every set that falls short is either listed or contains one that is listed
-        as falling short, or an item that does.
+        as falling short, or an item that does. The search is dealt to ``n_lanes`` by each set's
+        rarest item, and this is the share of ``lane``.
         """
         numbers = np.flatnonzero(self.item_counts >= min_count)
         items = self.items.take(numbers[np.argsort(self.item_counts[numbers], kind="stable")])
@@ -98,9 +99,7 @@ class Batch:
         while len(sets) > 1 and sets.shape[1] < max_size:
             family = np.cumsum(np.r_[False, (sets[1:, :-1] != sets[:-1, :-1]).any(axis=1)])
             starts, stops = np.arange(len(sets)) + 1, np.searchsorted(family, family, "right")
-            max_sets -= (stops - starts).sum()
-            if max_sets < 0:
-                raise TooManyItemsets
+            stops = np.where(sets[:, 0] % n_lanes == lane, stops, starts)
             if bits is None:
                 bits = self.bitmaps(items)
             elder, younger = ranges(starts, stops)
@@ -109,6 +108,29 @@ class Batch:
             yield counted_sets(items, sets, counts)
             sets = sets[counts >= min_count]
 
+    def extensions(self, prefixes: pa.Array, weights: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """Rows ``(prefix, item, freq)`` that sum the ``weights`` of the baskets which hold one of
+        the sorted ``prefixes``, given by its number, and an item that sorts after its last."""
+        order = pc.sort_indices(self.items).to_numpy()
+        items = self.items.take(order)
+        sales = np.sort(self._baskets << 32 | np.argsort(order)[self._numbers])
+        for first in range(0, len(prefixes), CHUNK_PREFIXES):
+            some = prefixes.slice(first, CHUNK_PREFIXES)
+            last_items = some.values.take(some.offsets.to_numpy()[1:] - 1)
+            last = pc.index_in(last_items, items).fill_null(0).to_numpy()
+            prefix, basket = list_bits(Candidates(some).match(self))
+            starts = np.searchsorted(sales, basket << 32 | last[prefix], "right")
+            stops = np.searchsorted(sales, basket + 1 << 32)
+            cuts = np.flatnonzero(np.diff(np.cumsum(stops - starts) // CHUNK_SALES)) + 1
+            for matches in np.split(np.arange(len(prefix)), cuts):
+                which, sale = ranges(starts[matches], stops[matches])
+                match = matches[which]
+                cells = prefix[match] << 32 | sales[sale] & 0xFFFFFFFF
+                cells, cell_of = np.unique(cells, return_inverse=True)
+                freq = np.bincount(cell_of, weights[basket[match]]).astype(np.int64)
+                item = items.take(cells & 0xFFFFFFFF)
+                yield pa.record_batch({"prefix": first + (cells >> 32), "item": item, "freq": freq})
+
 
 class Candidates:
     """Non-empty itemsets, prepared once to be looked for in batch after batch."""

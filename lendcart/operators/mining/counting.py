@@ -1,9 +1,10 @@
-"""Count given itemsets over all baskets."""
+"""Count itemsets over all baskets. The sets go to the baskets, so no basket is shuffled."""
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -12,9 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendcart.operators.mining.bitmaps import Batch, Candidates
-from lendcart.plans.bounded import fetch_if_small
+from lendcart.plans.bounded import over_slices
 
-# Up to this many sets are sent to every task. More are joined to the baskets instead.
+# This many sets are sent to every task at once. More take further passes over the baskets.
 MAX_BROADCAST_SETS = 1_000_000
 
 COUNTS_SCHEMA = "items array<string>, freq bigint"
@@ -32,14 +33,31 @@ def count_itemsets(baskets: DataFrame, itemsets: DataFrame, by: str | None = Non
 def partial_counts(
     baskets: DataFrame, itemsets: DataFrame, by: str | None = None, with_singles: bool = False
 ) -> DataFrame:
-    """Rows whose ``freq`` sums to ``count_itemsets``.
+    """Rows whose ``freq`` sums to ``count_itemsets``. Each task reports each set once.
 
-    The sets go to the baskets, so no basket is shuffled and each task reports each set once.
     ``with_singles`` also counts every single item and the empty set, regardless of ``by``.
     """
-    listed = fetch_if_small(itemsets.select("items"), MAX_BROADCAST_SETS)
-    if listed is None:
-        return _count_by_join(baskets, itemsets, by, with_singles)
+    keyed = baskets.select("items", (F.col(by) if by else F.lit(True)).alias("key"))
+    count = partial(_count_slice, keyed, with_singles)
+    counts = reduce(DataFrame.union, over_slices(itemsets.select("items"), MAX_BROADCAST_SETS, count))
+    return counts.withColumnRenamed("key", by) if by else counts.drop("key")
+
+
+def count_extensions(baskets: DataFrame, prefixes: pa.Array) -> DataFrame:
+    """``(prefix, item, freq)`` for each prefix, by its number, and each later item sold with it.
+
+    ``baskets`` has ``items`` and the ``count`` of such baskets. Prefixes are sorted, not empty.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            yield from Batch(rows["items"]).extensions(prefixes, rows["count"].to_numpy())
+
+    counts = baskets.mapInArrow(count, "prefix bigint, item string, freq bigint")
+    return counts.groupBy("prefix", "item").agg(F.sum("freq").alias("freq"))
+
+
+def _count_slice(keyed: DataFrame, with_singles: bool, number: int, listed: pa.Table) -> DataFrame:
     sets = listed["items"].combine_chunks().cast(pa.list_(pa.string()))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -49,38 +67,14 @@ def partial_counts(
             for key in rows["key"].unique():
                 batch = Batch(rows["items"].filter(pc.equal(rows["key"], key)))
                 totals[key] += candidates.count(batch)
-                if with_singles:
+                if with_singles and number == 0:
                     yield _with_key(batch.empty_set(), key)
                     yield _with_key(batch.single_items(), key)
         for key, counts in totals.items():
             seen = np.flatnonzero(counts)
             yield _with_key(pa.record_batch({"items": sets.take(seen), "freq": counts[seen]}), key)
 
-    keyed = baskets.select("items", (F.col(by) if by else F.lit(True)).alias("key"))
-    counts = keyed.mapInArrow(count, f"{COUNTS_SCHEMA}, key {keyed.dtypes[1][1]}")
-    return counts.withColumnRenamed("key", by) if by else counts.drop("key")
-
-
-def join_contained(baskets: DataFrame, table: DataFrame, set_col: str) -> DataFrame:
-    """Pair each basket with the rows of ``table`` whose non-empty set it holds.
-
-    This is an equi-join on the set's first item, so a basket meets only likely sets.
-    """
-    offered = baskets.withColumn("_item", F.explode(F.array_distinct("items")))
-    likely = offered.join(table.withColumn("_item", F.get(set_col, 0)), "_item")
-    return likely.where(F.size(F.array_except(set_col, "items")) == 0).drop("_item")
-
-
-def _count_by_join(
-    baskets: DataFrame, itemsets: DataFrame, by: str | None, with_singles: bool
-) -> DataFrame:
-    keys = [by] if by else []
-    baskets = baskets.select("items", *keys)
-    held = join_contained(baskets, itemsets.select(F.col("items").alias("held")), "held")
-    if with_singles:
-        smallest = F.expr("array_append(transform(array_distinct(items), x -> array(x)), array())")
-        held = held.unionByName(baskets.withColumn("held", F.explode(smallest)))
-    return held.selectExpr("held AS items", "1L AS freq", *keys)
+    return keyed.mapInArrow(count, f"{COUNTS_SCHEMA}, key {keyed.dtypes[1][1]}")
 
 
 def _with_key(counts: pa.RecordBatch, key: pa.Scalar) -> pa.RecordBatch:

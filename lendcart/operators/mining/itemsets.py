@@ -31,8 +31,8 @@ def frequent_itemsets(
     """Every non-empty set that ``min_support`` of the baskets hold: ``items, freq, support``.
 
     The result is exact and already computed. Empty baskets count among the baskets and null
-    ones do not; an item counts once per basket and must not be null. The baskets are read up to
-    three times, so materialize them first if they are costly to build.
+    ones do not; an item counts once per basket and must not be null. The baskets are usually
+    read three times, so materialize them first if they are costly to build.
     """
     baskets = baskets.select("items").where("items IS NOT NULL")
     n_baskets = baskets.count()
@@ -48,11 +48,12 @@ def estimate_itemsets(
     The sample's size depends on the error, not on the table: it is large enough that supports
     near the threshold are almost surely estimated within ``relative_error``.
     """
+    if not (0 < relative_error < 1 and min_support > 0):
+        raise ValueError("The relative error and the support must lie between 0 and 1.")
     wanted = (ESTIMATE_MARGIN / relative_error) ** 2 / (min_support * (1 - relative_error))
-    n_baskets = baskets.count()
-    if wanted < n_baskets:
-        baskets = materialize(baskets.select("items").sample(wanted / n_baskets, seed))
-    return frequent_itemsets(baskets, min_support).select("items", "support")
+    fraction = wanted / max(baskets.count(), wanted)
+    sample = materialize(baskets.select("items").where(F.rand(seed) < fraction))
+    return frequent_itemsets(sample, min_support).select("items", "support")
 
 
 def splits_of(itemsets: DataFrame) -> DataFrame:

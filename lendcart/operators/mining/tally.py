@@ -5,13 +5,14 @@ Here the work per task stays fixed (Toivonen, "Sampling Large Databases for Asso
 1996):
 
 1. A random sample of bounded size *proposes* the sets that may be frequent. It also names their
-   *frontier*: sets just outside the proposal, one of which lies within every set not proposed.
+   *frontier*: the sets just outside the proposal, all of whose subsets are inside it. The search
+   is shared among tasks by each set's rarest item.
 2. Both kinds are counted over **all** baskets. That table of counts is the *tally*.
-3. If no frontier set is frequent, no other set can be, and the tally is proven complete.
+3. If no frontier set is frequent, no other set can be, and the tally is proven complete. Otherwise
+   those sets join the proposal, and the frontier beyond them is counted in a further pass.
 
-The sample decides only what is counted, never a count or a result. When the proof fails, or the
-support is so low that no bounded sample can propose well, Spark's FP-growth does the job, or
-``pair_counts`` if no more than pairs are wanted.
+These are the steps at every size. The sample decides only what is counted first, never a count or
+a result, and no set of more than ``max_size`` items is ever formed.
 
 A tally has the columns ``items``, ``freq`` and ``frontier``. It also lists the single items and
 the empty set, whose count is the number of baskets. It can be kept and added to as baskets arrive.
@@ -24,13 +25,11 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendcart.operators.mining import counting
-from lendcart.operators.mining.bitmaps import Batch, TooManyItemsets
-from lendcart.operators.mining.pair_counts import pair_counts
+from lendcart.operators.mining.bitmaps import Batch
 from lendcart.plans.bounded import local_frame
 from lendcart.plans.reuse import materialize
 
@@ -41,6 +40,10 @@ SAMPLE_HITS = 250
 MIN_SAMPLE, MAX_SAMPLE = 5_000, 500_000
 SAMPLE_SEED = 42
 
+# The tasks that share the search of the sample, and those that share one set's extensions.
+SEARCH_LANES = 4
+EXTENSION_SALTS = 32
+
 # A set is proposed unless its sample count is this many standard deviations under the threshold.
 PROPOSAL_MARGIN = 5.0
 
@@ -78,45 +81,18 @@ def complete_tally(
 ) -> Tally:
     """A tally that lists every set of up to ``max_size`` items that reaches ``min_count``.
 
-    A ``headroom`` below 1 also proposes sets down to that share of the threshold, which keeps
-    the tally complete for longer when more baskets are added.
+    A tally that is to be added to needs a ``headroom`` below 1. It then proposes sets down to that
+    share of the threshold, to stay complete for longer, and lists the rare single items as well.
     """
-    if tally := try_tally(baskets, n_baskets, min_count, max_size, headroom):
-        return tally
-    distinct = baskets.select(F.array_distinct("items").alias("items"))
-    if max_size <= 2:
-        found = _singles_and_pairs(distinct, min_count)
-    else:
-        miner = FPGrowth(minSupport=min((min_count - 0.5) / n_baskets, 1.0))
-        found = miner.fit(distinct).freqItemsets
-    counts = found.where(F.size("items") <= max_size).selectExpr(
-        "sort_array(items) AS items", "freq", "false AS frontier"
-    )
-    # No frontier is known. The empty set stands for it, so that adding baskets proves nothing.
-    frontier = local_frame(baskets.sparkSession, [([], n_baskets, True)], TALLY_SCHEMA)
-    return Tally(materialize(counts.unionByName(frontier)), n_baskets, n_baskets)
-
-
-def try_tally(
-    baskets: DataFrame,
-    n_baskets: int,
-    min_count: int,
-    max_size: float = math.inf,
-    headroom: float = 1.0,
-) -> Tally | None:
-    """``complete_tally`` by proposing and counting alone; ``None`` if that does not succeed."""
     if n_baskets == 0:
         return Tally(local_frame(baskets.sparkSession, [([], 0, False)], TALLY_SCHEMA), 0, 0)
-    fraction = min(max(SAMPLE_HITS / min_count, MIN_SAMPLE / n_baskets), 1.0)
-    if fraction * n_baskets > MAX_SAMPLE:
-        return None
-    expected = headroom * min_count * fraction
-    cutoff = max(math.floor(expected - PROPOSAL_MARGIN * math.sqrt(expected * (1 - fraction))), 1)
-    counts = materialize(_propose(baskets, fraction, cutoff, max_size))
-    if fraction < 1:
-        counts = materialize(add_baskets(counts.withColumn("freq", F.expr("0L")), baskets))
-    tally = Tally.of(counts)
-    return tally if tally.n_baskets and tally.proves(min_count) else None
+    proposal = materialize(_propose(baskets, n_baskets, min_count, max_size, headroom))
+    counts = add_baskets(proposal, baskets)
+    if headroom == 1:
+        counts = _without_rare_items(counts, min_count - 1)
+    while not (tally := Tally.of(materialize(counts))).proves(min_count):
+        counts = _advance_frontier(tally.counts, baskets, headroom * min_count, max_size)
+    return tally
 
 
 def add_baskets(counts: DataFrame, baskets: DataFrame, rare_up_to: int = 0) -> DataFrame:
@@ -134,40 +110,75 @@ def add_baskets(counts: DataFrame, baskets: DataFrame, rare_up_to: int = 0) -> D
         .groupBy("items")
         .agg(
             (F.sum("freq") + credit).alias("freq"),
-            F.coalesce(F.bool_and("frontier"), F.lit(True)).alias("frontier"),
+            F.coalesce(F.bool_and("frontier"), F.size("items") > 0).alias("frontier"),
         )
     )
-    return merged.where(F.expr("NOT frontier OR size(items) <> 1") | (F.col("freq") > rare_up_to))
+    return _without_rare_items(merged, rare_up_to)
 
 
-def _propose(baskets: DataFrame, fraction: float, cutoff: int, max_size: float) -> DataFrame:
-    """The tally of a sample; no rows if it would be too large to send to every task.
+def _without_rare_items(counts: DataFrame, up_to: int) -> DataFrame:
+    return counts.where(F.expr("NOT frontier OR size(items) <> 1") | (F.col("freq") > up_to))
 
-    One task searches the sample, which the caller has checked against ``MAX_SAMPLE``.
+
+def _propose(
+    baskets: DataFrame, n_baskets: int, min_count: int, max_size: float, headroom: float
+) -> DataFrame:
+    """The sets that a sample proposes and their frontier, all with a count of 0.
+
+    If the support is too low for ``MAX_SAMPLE`` baskets to judge, the sample proposes for the
+    lowest one that it can, and leaves the rest to the passes that follow.
     """
-    max_sets = counting.MAX_BROADCAST_SETS
+    wanted = max(SAMPLE_HITS * n_baskets / min_count, MIN_SAMPLE)
+    fraction = min(wanted, MAX_SAMPLE, n_baskets) / n_baskets
+    expected = headroom * max(min_count * fraction, min(min_count, SAMPLE_HITS))
+    cutoff = max(math.floor(expected - PROPOSAL_MARGIN * math.sqrt(expected * (1 - fraction))), 1)
+    n_lanes = SEARCH_LANES
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        columns = [rows["items"] for rows in batches]
-        if not columns:
-            return
-        sample = Batch(pa.chunked_array(columns))
-        try:
-            larger = list(sample.larger_sets(cutoff, max_size, max_sets))
-        except TooManyItemsets:
-            return
-        yield from (sample.empty_set(), sample.single_items(), *larger)
+        if batches := list(batches):
+            rows = pa.Table.from_batches(batches)
+            sample, lane = Batch(rows["items"]), rows["lane"][0].as_py()
+            yield sample.single_items(cutoff)[lane::n_lanes]
+            yield from sample.larger_sets(cutoff, max_size, lane, n_lanes)
 
     # Unlike ``sample``, a filter is pushed below the expressions that build the baskets.
     sample = baskets.where(F.rand(SAMPLE_SEED) < fraction)
-    counted = sample.select("items").repartition(1).mapInArrow(search, counting.COUNTS_SCHEMA)
-    frontier = (F.col("freq") < cutoff) & (F.size("items") > 0)
-    return counted.withColumns({"items": F.sort_array("items"), "frontier": frontier})
+    copies = sample.selectExpr("items", f"explode(sequence(0, {n_lanes - 1})) AS lane")
+    counted = copies.repartitionById(n_lanes, "lane").mapInArrow(search, counting.COUNTS_SCHEMA)
+    return counted.selectExpr(
+        "sort_array(items) AS items", "0L AS freq", f"freq < {cutoff} AS frontier"
+    )
+
 
+def _advance_frontier(
+    counts: DataFrame, baskets: DataFrame, min_count: float, max_size: float
+) -> DataFrame:
+    """Propose the frontier sets that reach ``min_count``, and count the new frontier."""
+    rises = F.col("frontier") & (F.col("freq") >= min_count)
+    advanced = counts.withColumn("frontier", F.col("frontier") & ~rises)
+    proposed = advanced.where("NOT frontier").select("items")
 
-def _singles_and_pairs(baskets: DataFrame, min_count: int) -> DataFrame:
-    numbered = materialize(baskets.withColumn("id", F.monotonically_increasing_id()))
-    sales = numbered.select(F.explode("items").alias("item"))
-    singles = sales.groupBy(F.array("item").alias("items")).agg(F.count("*").alias("freq"))
-    pairs = pair_counts(numbered, "id", min_count).select(F.array("item_a", "item_b"), "n_both")
-    return singles.where(F.col("freq") >= min_count).union(pairs)
+    # A risen set can take in any item that stands in for its first one in a proposed set.
+    risen = counts.where(rises & (F.size("items") < max_size)).selectExpr(
+        "items",
+        "slice(items, 2, size(items)) AS rest",
+        f"explode(sequence(0, {EXTENSION_SALTS - 1})) AS salt",
+    )
+    offers = proposed.withColumn("item", F.explode("items")).selectExpr(
+        "item", "array_remove(items, item) AS rest", f"pmod(hash(item), {EXTENSION_SALTS}) AS salt"
+    )
+    larger = risen.join(offers, ["rest", "salt"]).selectExpr(
+        "sort_array(array_union(items, array(item))) AS items"
+    )
+    frontier = materialize(
+        larger.distinct()
+        .join(counts, "items", "left_anti")
+        .selectExpr("items", "explode(transform(items, item -> array_remove(items, item))) AS subset")
+        .join(proposed.toDF("subset"), "subset", "left_semi")
+        .groupBy("items")
+        .count()
+        .where("count = size(items)")
+        .selectExpr("items", "0L AS freq")
+    )
+    counted = frontier.union(counting.partial_counts(baskets, frontier)).groupBy("items").sum("freq")
+    return advanced.union(counted.withColumn("frontier", F.lit(True)))

@@ -1,92 +1,80 @@
-"""The commonest itemsets of given sizes, with no support threshold to guess."""
+"""The commonest itemsets of given sizes, with no support threshold to guess.
+
+A set is extended by one later item at a time. An extension is no commoner than its prefix and is
+written after it, so only a prefix that ranks ahead of the current k-th set of a larger size can lead
+to a better one. Each pass over the baskets extends the best such prefixes, which raises the k-th
+sets and so rules out more. Masses of tied sets are ruled out by their written form, unseen.
+"""
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
+from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from lendcart.operators.mining.counting import join_contained
-from lendcart.operators.mining.itemsets import support_count, with_itemset_text
-from lendcart.operators.mining.tally import try_tally
+from lendcart.operators.mining.counting import count_extensions
+from lendcart.operators.mining.itemsets import with_itemset_text
 from lendcart.operators.ordering import top_per_group
-from lendcart.plans.reuse import materialize, store
+from lendcart.plans.bounded import list_rows, local_frame
+from lendcart.plans.reuse import materialize
+
+# The first pass extends every subset of this many best sellers, which gives each size a k-th set.
+N_BEST_SELLERS = 7
 
-# Supports at which the top sets are looked for before they are searched for one item at a time.
-TRIAL_SUPPORTS = (0.01, 0.0025)
+# Each pass may extend four times as many prefixes of a size as the last, up to this number.
+MAX_PREFIXES = 25_000
 
 
 def top_itemsets(baskets: DataFrame, sizes: Sequence[int], k: int) -> DataFrame:
-    """For each size the ``k`` sets in the most baskets, ties by their written form. Exact.
-
-    If ``k`` sets of each size are frequent at some support, the top ones are among them, and one
-    mining run settles it. Sparse tables and masses of ties are left to a best-first search.
-    """
-    baskets = baskets.select("items").where("items IS NOT NULL")
-    n_baskets = baskets.count()
-    for support in TRIAL_SUPPORTS:
-        min_count = support_count(support, n_baskets)
-        tally = try_tally(baskets, n_baskets, min_count, max(sizes))
-        if tally is None:
-            break
-        top = materialize(_best(with_itemset_text(tally.frequent(min_count)), sizes, k))
-        if min_count == 1 or top.count() == k * len(sizes):
-            return top
-    return _best(_search(baskets, sizes, k), sizes, k)
-
-
-def _search(baskets: DataFrame, sizes: Sequence[int], k: int) -> DataFrame:
-    """Extend the most promising sets by one later item until no set can improve the top.
-
-    An extension is no commoner than its prefix and is written after it. So only a prefix that
-    ranks ahead of the current k-th set of a larger size can lead to a better one.
-    """
-    distinct = materialize(
-        baskets.groupBy(F.sort_array(F.array_distinct("items")).alias("items")).count()
-    )
-    known = _counted(distinct.withColumn("item", F.explode("items")), F.array("item"))
-    width = k
+    """For each size the ``k`` sets in the most baskets, ties by their written form. Exact."""
+    as_set = F.sort_array(F.array_distinct("items")).alias("items")
+    distinct = materialize(baskets.where("size(items) > 0").groupBy(as_set).count())
+    sales = distinct.select(F.explode("items").alias("item"), "count")
+    singles = sales.groupBy("item").agg(F.sum("count").alias("freq"))
+    known = singles.selectExpr("array(item) AS items", "freq", "false AS extended")
+    width, best_sellers = k, None
     while True:
         known = materialize(known)
-        kth_sets = _best(known, sizes, k).where(F.col("itemset_rank") == k)
-        last = {row.n_items: row for row in kth_sets.collect()}
-        promising = reduce(operator.or_, (_may_improve(size, last.get(size)) for size in sizes))
-        chosen = _ranked(known.where(promising & ~F.col("extended")), width)
-        prefixes = store(chosen.selectExpr("items AS prefix"))
-        if prefixes.isEmpty():
-            return known
-        later = F.expr("slice(items, array_position(items, array_max(prefix)) + 1, size(items))")
-        holding = join_contained(distinct, prefixes, "prefix")
-        extensions = holding.withColumn("item", F.explode(later))
-        marked = known.join(prefixes, F.expr("items = prefix"), "left")
-        known = (
-            marked.withColumn("extended", F.expr("extended OR prefix IS NOT NULL"))
-            .drop("prefix")
-            .unionByName(_counted(extensions, F.array_append("prefix", F.col("item"))))
-        )
-        width *= 4
-
-
-def _counted(rows: DataFrame, itemset: Column) -> DataFrame:
-    counts = rows.groupBy(itemset.alias("items")).agg(F.sum("count").alias("freq"))
-    return with_itemset_text(counts).withColumn("extended", F.lit(False))
-
-
-def _may_improve(size: int, last: Row | None) -> Column:
-    shorter = F.col("n_items") < size
-    if last is None:
-        return shorter
-    tied_ahead = (F.col("freq") == last.freq) & (F.col("itemset") < last.itemset)
-    return shorter & ((F.col("freq") > last.freq) | tied_ahead)
-
-
-def _ranked(sets: DataFrame, k: int) -> DataFrame:
-    return top_per_group(sets, ["n_items"], [F.desc("freq"), "itemset"], k, "itemset_rank")
-
-
-def _best(sets: DataFrame, sizes: Sequence[int], k: int) -> DataFrame:
-    ranked = _ranked(sets.where(F.col("n_items").isin(*sizes)), k)
-    return ranked.select("n_items", "itemset_rank", "itemset", "freq")
+        leading = _ranked(known, ["n_items", "extended"], width)
+        leading = sorted(list_rows(leading, "leading sets", 2 * max(sizes) * width), key=_rank)
+        by_size = {size: [row for row in leading if row.n_items == size] for size in sizes}
+        to_beat = {size: _rank(rows[k - 1]) if rows[k - 1 :] else (0,) for size, rows in by_size.items()}
+        prefixes = {tuple(row["items"]) for row in leading if _may_improve(row, to_beat)}
+        if not prefixes:
+            best = _ranked(known.where(F.size("items").isin(*sizes)), ["n_items"], k)
+            return best.select("n_items", "itemset_rank", "itemset", "freq")
+        if best_sellers is None:
+            best_sellers = sorted(row.itemset for row in leading[:N_BEST_SELLERS])
+            prefixes.update(*(combinations(best_sellers, size) for size in range(1, max(sizes))))
+        lowest_freq = -max(to_beat.values())[0]
+        known = _extend(known, distinct, sorted(prefixes)).where(F.col("freq") >= lowest_freq)
+        width = max(min(4 * width, MAX_PREFIXES), k)
+
+
+def _extend(known: DataFrame, baskets: DataFrame, prefixes: list[tuple[str, ...]]) -> DataFrame:
+    """Add the extensions of ``prefixes`` to the known sets, and mark the prefixes as extended."""
+    numbered = F.broadcast(
+        local_frame(known.sparkSession, enumerate(prefixes), "prefix bigint, items array<string>")
+    )
+    counts = count_extensions(baskets, pa.array(prefixes)).join(numbered, "prefix")
+    sets = known.union(counts.selectExpr("array_append(items, item)", "freq", "false"))
+    return sets.join(numbered, "items", "left").selectExpr(
+        "items", "freq", "extended OR prefix IS NOT NULL AS extended"
+    )
+
+
+def _rank(row: Row) -> tuple[int, str]:
+    return -row.freq, row.itemset
+
+
+def _may_improve(row: Row, to_beat: dict[int, tuple]) -> bool:
+    larger = (rank for size, rank in to_beat.items() if size > row.n_items)
+    return not row.extended and any(_rank(row) < rank for rank in larger)
+
+
+def _ranked(sets: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
+    order = [F.desc("freq"), "itemset"]
+    return top_per_group(with_itemset_text(sets), keys, order, k, "itemset_rank")

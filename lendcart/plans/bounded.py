@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import math
+from collections.abc import Callable, Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from lendcart.plans.reuse import store
+
 MAX_LISTED_ROWS = 100_000
 
+# Slices are cut by lot, so they are planned this full to leave room for chance.
+SLICE_FILL = 0.8
+
 
 def fetch_if_small(df: DataFrame, max_rows: int) -> pa.Table | None:
     """Return all rows as an Arrow table, or ``None`` if there are more than ``max_rows``."""
@@ -18,6 +25,28 @@ def fetch_if_small(df: DataFrame, max_rows: int) -> pa.Table | None:
     return table if table.num_rows <= max_rows else None
 
 
+def over_slices(
+    df: DataFrame, max_rows: int, apply: Callable[[int, pa.Table], DataFrame]
+) -> list[DataFrame]:
+    """Call ``apply`` with the number and rows of each of one or more slices that make up ``df``.
+
+    No slice has more than ``max_rows``. Each result but the last is stored before the next slice
+    is fetched, so one slice is held at a time however large ``df`` is.
+    """
+    pending, results = [df], []
+    while pending:
+        part = pending.pop()
+        if (rows := fetch_if_small(part, max_rows)) is not None:
+            result = apply(len(results), rows)
+            results.append(store(result) if pending else result)
+        else:
+            part = store(part.withColumn("_draw", F.rand()))
+            n_slices = math.ceil(part.count() / max_rows / SLICE_FILL)
+            slice_of = F.floor(F.col("_draw") * n_slices)
+            pending += [part.where(slice_of == n).drop("_draw") for n in range(n_slices)]
+    return results
+
+
 def list_rows(df: DataFrame, what: str, max_rows: int = MAX_LISTED_ROWS) -> list[Row]:
     """Collect a table that steers a job, such as its months or models. Never truncates."""
     rows = df.take(max_rows + 1)

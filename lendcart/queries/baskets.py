@@ -198,9 +198,11 @@ def loan_outcome_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return class_rules(loans.withColumn(LABEL, outcome), APPLICANT_ATTRIBUTES, LABEL, 0.01, 0.5)
 
 
-def approx_frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The itemsets above about 2% support, with supports estimated within a tenth."""
-    found = itemsets.estimate_itemsets(_clean(spark, data_dir), 0.02)
+def approx_frequent_itemsets(
+    spark: SparkSession, data_dir: str, relative_error: float = 0.1
+) -> DataFrame:
+    """The itemsets above about 2% support, from a sample that is sized by ``relative_error``."""
+    found = itemsets.estimate_itemsets(_clean(spark, data_dir), 0.02, relative_error)
     return with_itemset_text(found).select("itemset", "n_items", "support")
 
 
@@ -210,9 +212,10 @@ def approx_item_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return reach.withColumnRenamed("n_shoppers", "n_cards")
 
 
-def approx_similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_similar_items(spark: SparkSession, data_dir: str, miss_rate: float = 0.001) -> DataFrame:
     """Pairs of items, however rare, that share at least half of their baskets."""
-    return affinity.similar_items(_clean_and_spread(spark, data_dir), "line_id")
+    clean = _clean_and_spread(spark, data_dir)
+    return affinity.similar_items(clean, "line_id", miss_rate=miss_rate)
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:

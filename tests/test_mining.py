@@ -1,14 +1,17 @@
 """Every route through the mining operators against brute force."""
 
 import itertools
+import math
 import random
 from collections import Counter
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import functions as F
 
@@ -84,21 +87,35 @@ def test_empty_baskets_count_and_null_ones_do_not(spark):
     [
         (tally, "SAMPLE_SEED", 42, True),
         (tally, "PROPOSAL_MARGIN", -20, False),
-        (tally, "MAX_SAMPLE", 10, False),
-        (counting, "MAX_BROADCAST_SETS", 5, False),
+        (tally, "MAX_SAMPLE", 0, False),
+        (counting, "MAX_BROADCAST_SETS", 20, True),
     ],
-    ids=["proposal holds", "proposal misses sets", "sample too large", "too many sets"],
+    ids=["proposal holds", "proposal misses sets", "no sample", "several slices"],
 )
 def test_itemsets_are_exact_whatever_becomes_of_the_proposal(
     spark, monkeypatch, module, setting, value, proven
 ):
     monkeypatch.setattr(module, setting, value)
+    monkeypatch.setattr(tally, "_advance_frontier", mock.Mock(wraps=tally._advance_frontier))
     baskets = random_baskets(15_000)
     df = frame(spark, baskets)
-    assert (tally.try_tally(df, 15_000, 750) is not None) == proven
     for max_size in (2, 99):
         expected = brute_force.frequent(baskets, 0.05, max_size=max_size)
         assert counts_of(frequent_itemsets(df, 0.05, max_size)) == expected
+    assert tally._advance_frontier.called != proven
+
+
+def test_the_size_limit_bounds_the_work_on_copies_of_a_wide_basket(spark):
+    wholesale = [f"item{i}" for i in range(200)]
+    baskets = frame(spark, [wholesale] * 1000 + [[f"rare{i}"] for i in range(2000)])
+    sizes = frequent_itemsets(baskets, 0.3, max_size=3).groupBy(F.size("items"), "freq").count()
+    assert_same_rows(sizes, [(size, 1000, math.comb(200, size)) for size in (1, 2, 3)])
+
+
+def test_a_tally_that_is_not_kept_lists_no_one_off_codes(spark):
+    baskets = frame(spark, [["a", "b", f"w{i}"] for i in range(500)])
+    counts = tally.complete_tally(baskets, 500, 250).counts
+    assert counts_of(counts) == {(): 500, ("a",): 500, ("b",): 500, ("a", "b"): 500}
 
 
 def test_rules_agree_with_fp_growth(spark, medium_dir):
@@ -109,7 +126,7 @@ def test_rules_agree_with_fp_growth(spark, medium_dir):
     assert_same_rows(found, expected.selectExpr(*columns))
 
 
-@pytest.mark.parametrize("limit", [1000, 1], ids=["sets broadcast", "sets joined"])
+@pytest.mark.parametrize("limit", [1000, 2], ids=["one slice", "several slices"])
 def test_counting_given_sets(spark, monkeypatch, limit):
     monkeypatch.setattr(counting, "MAX_BROADCAST_SETS", limit)
     baskets = [*random_baskets(300), [], ["a", "a"]]
@@ -125,7 +142,7 @@ def test_counting_given_sets(spark, monkeypatch, limit):
     assert counts_of(totals) == everything | {(): len(baskets)}
 
 
-@pytest.mark.parametrize("limit", [1000, 1], ids=["rules broadcast", "rules joined"])
+@pytest.mark.parametrize("limit", [1000, 40], ids=["one slice", "several slices"])
 def test_suggestions(spark, monkeypatch, limit):
     monkeypatch.setattr(suggestions, "MAX_BROADCAST_RULES", limit)
     baskets = random_baskets(900)
@@ -141,13 +158,17 @@ def test_suggestions(spark, monkeypatch, limit):
     assert suggestions.suggest_items(df, mined.limit(0), "id").isEmpty()
 
 
-@pytest.mark.parametrize("n_items", [64, 65], ids=["as bits", "as strings"])
+@pytest.mark.parametrize("n_items", [10, 64, 65])
 def test_gathering_baskets_from_rows(spark, n_items):
     rows = spark.range(4 * n_items).selectExpr("id % 2 AS basket", "string(id DIV 4) AS item")
     rows = rows.where("basket = 0 OR item = '7'")
     gathered = gather_baskets(rows, "basket", "item", assortment=rows)
     expected = [(0, sorted(map(str, range(n_items)))), (1, ["7"])]
     assert_same_rows(gathered.select("basket", F.sort_array("items")), expected)
+    stray = rows.union(local_frame(spark, [(2, "stray")], "basket bigint, item string"))
+    with pytest.raises(PySparkException, match="Not in the assortment: stray"):
+        gather_baskets(stray, "basket", "item", assortment=rows).collect()
+    assert gather_baskets(rows.limit(0), "basket", "item", assortment=rows.limit(0)).isEmpty()
 
 
 def test_groups_cut_into_many_blocks(spark, monkeypatch):
@@ -191,6 +212,15 @@ def test_top_itemsets_among_billions_of_ties(spark):
     assert_same_rows(found, top_by_brute_force(counts, (2, 4), 5))
 
 
+def test_top_itemsets_with_copies_of_a_wide_basket_among_ordinary_ones(spark):
+    wholesale = ["a", "h", "🍵", *(f"rare{i}" for i in range(30))]
+    baskets = random_baskets(3000)
+    counts = brute_force.itemset_counts(baskets, 4)
+    counts.update(dict.fromkeys(brute_force.itemset_counts([wholesale], 4), 50))
+    found = top_itemsets(frame(spark, baskets + [wholesale] * 50), (1, 2, 3, 4), 100)
+    assert_same_rows(found, top_by_brute_force(counts, (1, 2, 3, 4), 100))
+
+
 @pytest.mark.parametrize("lane_load", [4_000_000, 100], ids=["light items", "heavy items"])
 @pytest.mark.parametrize("limit", [1000, 1], ids=["items broadcast", "items joined"])
 def test_pair_counts(spark, monkeypatch, limit, lane_load):
@@ -207,12 +237,6 @@ def test_pair_counts(spark, monkeypatch, limit, lane_load):
     )
 
 
-def test_partners_ranked_by_decimal_fractions(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(affinity, "MAX_BASKETS_FOR_DOUBLES", 0)
-    partners = basket_queries.item_pair_lift(spark, awkward_dir)
-    assert_matches_sql(partners, baskets_sql.TOP_PARTNERS, awkward_dir)
-
-
 def test_category_rules_with_a_hierarchy_too_large_to_broadcast(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(hierarchy, "MAX_BROADCAST_LINKS", 1)
     found = basket_queries.category_rules(spark, awkward_dir)
@@ -251,6 +275,19 @@ def test_estimated_itemsets_of_a_table_in_misleading_order(spark):
         assert estimate != supports[tuple(itemset)] == pytest.approx(estimate, rel=0.1)
 
 
+def test_estimated_itemsets_of_a_table_larger_than_the_sample(spark, medium_dir, tmp_path):
+    lines = read_table(spark, medium_dir, "basket_lines").select("line")
+    exact = frequent_itemsets(clean_baskets(lines, "line"), 0.018)
+    supports = dict(exact.selectExpr("array_join(items, ' ')", "support").collect())
+    copies = F.explode(F.array_repeat("line", 300_000 // lines.count())).alias("line")
+    lines.select(copies).write.parquet(str(tmp_path / "basket_lines.parquet"))
+    found = basket_queries.approx_frequent_itemsets(spark, str(tmp_path)).drop("n_items")
+    estimates = dict(found.collect())
+    assert {text for text, support in supports.items() if support >= 0.022} <= estimates.keys()
+    truths = {text: supports[text] for text in estimates}
+    assert truths != estimates == pytest.approx(truths, rel=0.1)
+
+
 def test_a_small_table_is_not_estimated_but_counted(spark, any_dir):
     lines = read_table(spark, any_dir, "basket_lines")
     exact = frequent_itemsets(clean_baskets(lines, "line"), 0.02)
