@@ -64,6 +64,19 @@ def fill_with_medians(df: DataFrame, known: DataFrame, features: Sequence[str])
     return df.withColumn("n_filled", n_filled).fillna(medians)
 
 
+def with_centered_ranks(df: DataFrame, counts: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Add ``<feature>_rank``, a value's mean rank less that of all rows, from ``value_counts``.
+
+    Each feature's ranks are stored apart. One with few values, which would be hot keys in a
+    shuffle, is thus broadcast on its own size, however many values the others have.
+    """
+    for name in features:
+        own = counts.where(F.col("feature") == name)
+        ranks = own.selectExpr("value", "n_before + (n - n_total) / 2").toDF(name, f"{name}_rank")
+        df = df.join(store(ranks.hint("rebalance")), name)
+    return df
+
+
 def correlations(df: DataFrame, columns: Sequence[str], binary: Sequence[str] = ()) -> DataFrame:
     """Pearson and Spearman correlation of each two columns; null where one is constant.
 
@@ -74,14 +87,11 @@ def correlations(df: DataFrame, columns: Sequence[str], binary: Sequence[str] =
     counts = store(value_counts(df, ranked))
     medians = _lower_medians(counts, columns)
     # Values and ranks are centered, so that plain sums of products lose no precision.
-    ranks = counts.selectExpr("feature", "value", "n_before + (n - n_total) / 2 AS rank")
-    rank_of = {name: name for name in columns}
-    for name in ranked:
-        rank_of[name] = f"{name}_rank"
-        lookup = ranks.where(F.col("feature") == name).drop("feature").toDF(name, rank_of[name])
-        df = df.join(lookup, name)
-    centered = df.withColumns({name: F.col(name) - medians[name] for name in columns})
-    sums = centered.agg(_product_sums(columns), _product_sums(rank_of.values())).first()
+    centered = with_centered_ranks(df, counts, ranked).withColumns(
+        {name: F.col(name) - medians[name] for name in columns}
+    )
+    ranks = [name if name in binary else f"{name}_rank" for name in columns]
+    sums = centered.agg(_product_sums(columns), _product_sums(ranks)).first()
     pearson, spearman = map(_correlation_matrix, sums)
     pairs = combinations(enumerate(columns), 2)
     return local_frame(

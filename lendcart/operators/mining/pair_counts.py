@@ -7,14 +7,15 @@ partners in memory, so that pairs which are too rare never become rows. The work
 basket is thereby shared among all lanes.
 
 An item that alone is too much for a lane is *heavy*. Its pairs with other items are counted in
-their lanes. For pairs of two heavy items the baskets themselves are dealt to further lanes, whose
-counts are then summed.
+their lanes. For pairs of two heavy items the baskets themselves are dealt to further lanes. These
+can apply no threshold, so they are made long and sum their pairs before reporting them.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,10 @@ from lendcart.plans.reuse import store
 # An item's load is the summed length of its baskets. This much load makes one lane.
 LANE_LOAD = 4_000_000
 
+# A heavy lane takes this many times that load, and reports early if it holds this many pairs.
+HEAVY_LANE_LENGTH = 64
+MAX_HELD_PAIRS = 4_000_000
+
 # Up to this many items are sent to every task. More are joined to the baskets' items instead,
 # which are then regrouped in blocks of about ``BLOCK_SALES``.
 MAX_BROADCAST_ITEMS = 500_000
@@ -64,7 +69,7 @@ def pair_counts(
     is_light = F.col("load") <= LANE_LOAD
     needed = catalog.agg(
         F.sum(F.when(is_light, F.col("load"))) / LANE_LOAD,
-        F.sum(F.when(~is_light, F.col("load"))) / LANE_LOAD,
+        F.sum(F.when(~is_light, F.col("load"))) / (HEAVY_LANE_LENGTH * LANE_LOAD),
         F.expr("sum(n * share)") / BLOCK_SALES,
     )
     cores = baskets.sparkSession.sparkContext.defaultParallelism
@@ -86,8 +91,12 @@ def pair_counts(
     else:
         parcels = _route_in_place(marked, listed)
 
-    def count(lane: pa.Table) -> pa.Table:
-        return _count_partners(lane, min_both if lane["lane"][0].as_py() < n_light else 1)
+    def count(
+        key: tuple[pa.Scalar, ...], lane: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        if key[0].as_py() < n_light:
+            return _count_lane(lane, min_both, math.inf)
+        return _count_lane(lane, 1, MAX_HELD_PAIRS)
 
     counts = (
         parcels.groupBy("lane", "part")
@@ -165,17 +174,34 @@ def _pack_parcels(sales: pa.Table) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _count_partners(parcels: pa.Table, min_count: int) -> pa.Table:
+def _count_lane(
+    parcels: Iterator[pa.RecordBatch], min_count: int, max_held: float
+) -> Iterator[pa.RecordBatch]:
+    """Sum a lane's pairs as its parcels go by. Past ``max_held`` pairs, the sums start afresh."""
+    held = None
+    for counts in chain.from_iterable(map(_count_partners, parcels)):
+        if held is not None and len(held) > max_held:
+            yield from held.to_batches()
+        elif held is not None:
+            both = pa.concat_tables([held, counts]).group_by(["a", "b"], use_threads=False)
+            counts = both.aggregate([("n_both", "sum")]).rename_columns({"n_both_sum": "n_both"})
+        held = counts
+    yield from held.filter(pc.greater_equal(held["n_both"], min_count)).to_batches()
+
+
+def _count_partners(parcels: pa.RecordBatch) -> Iterator[pa.Table]:
+    """Count the pairs of some parcels, listing no more than about ``LANE_LOAD`` at a time."""
     codes, numbers, _ = number_elements(parcels["codes"])
     n_own, length = (pc.list_flatten(parcels[name]).to_numpy() for name in ("n_own", "length"))
     stops = np.cumsum(length)
-    basket, own = ranges(stops - length, stops - length + n_own)
-    which, partner = ranges(own + 1, stops[basket])
-    cells = (numbers[own] * len(codes))[which] + numbers[partner]
-    cells, counts = np.unique(cells, return_counts=True)
-    kept = counts >= min_count
-    a, b = np.divmod(cells[kept], len(codes))
-    return pa.table({"a": codes.take(a), "b": codes.take(b), "n_both": counts[kept]})
+    basket, owned = ranges(stops - length, stops - length + n_own)
+    cuts = _run_starts(np.cumsum(stops[basket] - owned) // LANE_LOAD)[1:]
+    for own, stop in zip(np.split(owned, cuts), np.split(stops[basket], cuts)):
+        which, partner = ranges(own + 1, stop)
+        cells = (numbers[own] * len(codes))[which] + numbers[partner]
+        cells, counts = np.unique(cells, return_counts=True)
+        a, b = np.divmod(cells, len(codes))
+        yield pa.table({"a": codes.take(a), "b": codes.take(b), "n_both": counts})
 
 
 def _run_starts(*columns: np.ndarray) -> np.ndarray:

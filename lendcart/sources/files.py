@@ -23,3 +23,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
         return []
     names = (status.getPath().getName() for status in file_system.listStatus(location))
     return sorted(name for name in names if not name.startswith(("_", ".")))
+
+
+def total_and_largest(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The bytes of all files that Spark would read at the path, and of the largest of them."""
+    listing = spark.read.format("binaryFile").load(path)
+    total, largest = listing.selectExpr("sum(length)", "max(length)").first()
+    return total or 0, largest or 0

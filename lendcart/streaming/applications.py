@@ -12,7 +12,7 @@ from lendcart.operators.records import accepted, check_records, rejected
 from lendcart.plans.parallel import concurrently
 from lendcart.plans.reuse import materialize
 from lendcart.sources import schemas
-from lendcart.sources.versioned import VersionLog
+from lendcart.sources.versioned import CompactedLog, VersionLog
 from lendcart.streaming.base import AggregateJob, StreamJob
 from lendcart.streaming.deliveries import first_deliveries
 
@@ -54,8 +54,8 @@ class ApplicationScoring(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, decided: DataFrame):
         super().__init__(spark, folder)
-        self._scores = VersionLog(spark, f"{folder}/scores", self.score_schema)
-        self._quarantine = VersionLog(
+        self._scores = CompactedLog(spark, f"{folder}/scores", self.score_schema)
+        self._quarantine = CompactedLog(
             spark, f"{folder}/quarantine", f"{self.feed_schema}, status string"
         )
         model = VersionLog(spark, f"{folder}/model", SCORECARD_SCHEMA)

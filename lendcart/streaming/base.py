@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from lendcart.plans.workspace import is_single_machine
+from lendcart.sources import files
 from lendcart.sources.versioned import KeyedTable, VersionLog
 
 # No row is ever too late, so there is no watermark and state only grows. Unless the session says
@@ -24,7 +25,13 @@ STATE_SETTINGS = {
 }
 
 MIN_CLUSTER_PARTITIONS = 200
-FILES_PER_BACKFILL_BATCH = 4
+
+# The input that a batch may take, which bounds the work that a stop can lose.
+BATCH_BYTES = 64 << 30
+
+# A backfill's batch also takes no more than this share of the table, so that it commits on the way.
+BACKFILL_SHARE = 0.45
+FILES_PER_BACKFILL_BATCH = 5
 
 
 class StreamJob(ABC):
@@ -54,14 +61,15 @@ class StreamJob(ABC):
         """The stored result as of the last finished batch."""
 
     def start(
-        self, source: str, files_per_batch: int | None = None, interval: str | None = None
+        self, source: str, batch_bytes: int = BATCH_BYTES, interval: str | None = None
     ) -> StreamingQuery:
-        """Follow ``source`` every ``interval``, such as ``"1 minute"``, or until caught up."""
+        """Follow ``source`` every ``interval``, such as ``"1 minute"``, or until caught up.
+
+        A batch takes whole files of up to ``batch_bytes`` in all, and at least one.
+        """
         reader = self.spark.readStream.schema(self.feed_schema)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
         writer = (
-            self.transform(reader.parquet(source))
+            self.transform(reader.option("maxBytesPerTrigger", batch_bytes).parquet(source))
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(self.write)
@@ -70,24 +78,29 @@ class StreamJob(ABC):
         with _state_settings(self.spark):
             return writer.start()
 
-    def catch_up(self, source: str, files_per_batch: int | None = None) -> DataFrame:
+    def catch_up(self, source: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
         """Process the files of ``source`` that are new, then stop and return the result."""
-        self.start(source, files_per_batch).awaitTermination()
+        self.start(source, batch_bytes).awaitTermination()
         return self.result()
 
-    def backfill(self, table_path: str, n_batches: int = 3) -> DataFrame:
-        """Stream an existing Parquet table through the job in about ``n_batches`` batches.
+    def backfill(self, table_path: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+        """Stream an existing Parquet table through the job, in several batches of bounded size.
 
-        A stream takes whole files, so a table of too few files is first cut into more.
+        A stream takes whole files, so if one is too large for a batch, the table is cut up first.
         """
-        table = self.spark.read.schema(self.feed_schema).parquet(table_path)
-        if len(table.inputFiles()) < n_batches:
-            pieces = VersionLog(self.spark, f"{self.folder}/backfill", self.feed_schema)
-            if pieces.latest_version() < 0:
-                rows_per_file = math.ceil(table.count() / n_batches / FILES_PER_BACKFILL_BATCH)
-                pieces.commit(0, table, maxRecordsPerFile=rows_per_file)
-            table, table_path = pieces.read(), pieces.path_of(0)
-        return self.catch_up(table_path, math.ceil(len(table.inputFiles()) / n_batches))
+        total, largest = files.total_and_largest(self.spark, table_path)
+        batch_bytes = min(batch_bytes, int(BACKFILL_SHARE * total) + 1)
+        if largest <= batch_bytes:
+            return self.catch_up(table_path, batch_bytes)
+        pieces = VersionLog(self.spark, f"{self.folder}/backfill", self.feed_schema)
+        share = batch_bytes / total
+        if pieces.latest_version() < 0:
+            table = self.spark.read.schema(self.feed_schema).parquet(table_path)
+            rows_per_file = math.ceil(table.count() * share / FILES_PER_BACKFILL_BATCH)
+            pieces.commit(0, table, maxRecordsPerFile=rows_per_file)
+        # The copy compresses differently, so a batch takes the same share of it.
+        copied, _ = files.total_and_largest(self.spark, pieces.path_of(0))
+        return self.catch_up(pieces.path_of(0), math.ceil(share * copied))
 
 
 class AggregateJob(StreamJob):

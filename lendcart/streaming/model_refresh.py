@@ -28,7 +28,7 @@ from lendcart.operators.models.scorecard import INTERCEPT, SCORECARD_SCHEMA, Sco
 from lendcart.operators.records import accepted, check_records
 from lendcart.plans.bounded import list_rows, local_frame
 from lendcart.sources import schemas
-from lendcart.sources.versioned import VersionLog
+from lendcart.sources.versioned import CompactedLog, VersionLog
 from lendcart.streaming.base import StreamJob
 from lendcart.streaming.deliveries import first_deliveries
 
@@ -61,7 +61,7 @@ class ModelRefresh(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, tolerance: float = 0.005):
         super().__init__(spark, folder)
         self._tolerance = tolerance
-        self._rows = VersionLog(spark, f"{folder}/training", LOAN_SPEC.schema)
+        self._rows = CompactedLog(spark, f"{folder}/training", LOAN_SPEC.schema)
         self._models = VersionLog(spark, f"{folder}/models", MODEL_SCHEMA)
 
     def transform(self, feed: DataFrame) -> DataFrame:

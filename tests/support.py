@@ -81,6 +81,23 @@ def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_made(df: DataFrame, node_name: str) -> int:
+    """How many rows the plan's nodes of this name gave when ``df`` was collected."""
+
+    def made(node) -> int:
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return made(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return made(node.plan())
+        if node.nodeName().strip() == node_name:
+            metric = "pythonNumRowsReceived" if "Arrow" in node_name else "numOutputRows"
+            return node.metrics().apply(metric).value()
+        return sum(made(node.children().apply(n)) for n in range(node.children().size()))
+
+    return made(df._jdf.queryExecution().executedPlan())
+
+
 def _close(a, b, tolerance: float) -> bool:
     if isinstance(a, float) and isinstance(b, float | int):
         both_nan = math.isnan(a) and math.isnan(b)

@@ -34,7 +34,7 @@ from lendcart.queries import baskets as basket_queries
 from lendcart.queries import baskets_sql
 from lendcart.sources.tables import read_table
 from tests import brute_force
-from tests.support import assert_matches_sql, assert_same_rows, duckdb_over
+from tests.support import assert_matches_sql, assert_same_rows, duckdb_over, rows_made
 
 CHANCES = {"a": 0.7, "b": 0.5, "": 0.4, "d\te": 0.3, "ｔ": 0.2, "🍵": 0.2, "d": 0.1, "h": 0.03}
 
@@ -226,6 +226,7 @@ def test_top_itemsets_with_copies_of_a_wide_basket_among_ordinary_ones(spark):
 def test_pair_counts(spark, monkeypatch, limit, lane_load):
     monkeypatch.setattr(pair_counts, "MAX_BROADCAST_ITEMS", limit)
     monkeypatch.setattr(pair_counts, "LANE_LOAD", lane_load)
+    monkeypatch.setattr(pair_counts, "MAX_HELD_PAIRS", lane_load)
     wholesale = [*CHANCES, *(f"rare{i}" for i in range(60))]
     baskets = [*random_baskets(600), wholesale, wholesale[::-1], [], ["a"]]
     truth = brute_force.itemset_counts(baskets, max_size=2)
@@ -237,6 +238,13 @@ def test_pair_counts(spark, monkeypatch, limit, lane_load):
     )
 
 
+def test_a_heavy_lane_reports_each_pair_once(spark, monkeypatch):
+    monkeypatch.setattr(pair_counts, "LANE_LOAD", 1000)
+    found = pair_counts.pair_counts(frame(spark, [["a", "b", "c"]] * 5000), "id", 2)
+    assert [row.n_both for row in found.collect()] == [5000] * 3
+    assert rows_made(found, "FlatMapGroupsInArrow") == 3 * spark.sparkContext.defaultParallelism
+
+
 def test_category_rules_with_a_hierarchy_too_large_to_broadcast(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(hierarchy, "MAX_BROADCAST_LINKS", 1)
     found = basket_queries.category_rules(spark, awkward_dir)

@@ -4,15 +4,18 @@ from types import SimpleNamespace
 
 import pytest
 
+from lendcart.operators.distributions import value_counts, with_centered_ranks
 from lendcart.operators.mining.baskets import clean_baskets
 from lendcart.operators.mining.counting import partial_counts
 from lendcart.plans.bounded import fetch_if_small, list_rows, local_frame
 from lendcart.plans.parallel import splittable, spread
+from lendcart.plans.pruning import with_keys_of
 from lendcart.plans.reuse import cached, materialize, store
 from lendcart.plans.workspace import shared_folder
 from lendcart.queries import baskets, evaluation, preparation
 from lendcart.sources.tables import read_table
-from tests.support import plan_of
+from lendcart.sources.versioned import KeyedTable
+from tests.support import plan_of, rows_made, rows_of
 
 
 def session_stub(master, settings):
@@ -102,3 +105,30 @@ def test_a_hot_key_is_split_in_a_join_with_an_aggregate(spark):
     joined = rows.join(splittable(rows.groupBy("key").count()), "key")
     assert len(joined.collect()) == 50_000
     assert "skew=true" in plan_of(joined)
+
+
+def test_a_feature_of_few_values_is_broadcast_though_another_is_too_large(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
+    rows = session.range(30_000).selectExpr("double(id) AS income", "int(id % 3) AS history")
+    features = ["income", "history"]
+    plan = plan_of(with_centered_ranks(rows, store(value_counts(rows, features)), features))
+    joins = {line.split()[1]: line for line in plan.replace(":", "").splitlines() if "Join" in line}
+    assert "history" in joins["BroadcastHashJoin"] and "income" in joins["SortMergeJoin"]
+
+
+def test_a_late_scan_reads_only_its_own_range_of_stored_receipts(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "receipt_id bigint", ["receipt_id"])
+    table.upsert(0, spark.range(999_999, -1, -1, numPartitions=1).toDF("receipt_id"))
+    changed = table.upsert(1, local_frame(spark, [(12,), (999_999,)], "receipt_id bigint"))
+    touched = with_keys_of(table.read(), changed, "receipt_id")
+    assert rows_of(touched) == [(12,), (999_999,)]
+    assert 0 < rows_made(touched, "Scan parquet") < 50_000
+
+
+def test_keys_in_more_clusters_than_ranges_are_all_found(spark):
+    keys = [-(2**63), 2**63 - 1, *(n**3 * 10**12 for n in range(-200, 200))]
+    table = local_frame(spark, zip([*keys, 1, None]), "key bigint")
+    wanted = local_frame(spark, zip([*keys, None]), "key bigint")
+    assert rows_of(with_keys_of(table, wanted, "key")) == rows_of(wanted.dropna())
+    assert with_keys_of(table, wanted.limit(0), "key").isEmpty()

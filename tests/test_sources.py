@@ -1,6 +1,7 @@
 """Catalog tables, text, id lists and versioned tables."""
 
 import csv
+from unittest import mock
 
 import pytest
 from hypothesis import example, given, settings
@@ -10,11 +11,11 @@ from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
 from lendcart.plans.bounded import local_frame
-from lendcart.sources import versioned
+from lendcart.sources import files, versioned
 from lendcart.sources.id_lists import read_ids, write_ids
 from lendcart.sources.tables import scan_table
 from lendcart.sources.text import scan_lines
-from lendcart.sources.versioned import CountTable, KeyedTable, VersionLog
+from lendcart.sources.versioned import CompactedLog, CountTable, KeyedTable, VersionLog
 from tests.awkward_tables import ODD_IDS
 from tests.support import rows_of
 
@@ -80,16 +81,38 @@ def test_an_unfinished_version_is_invisible_and_can_be_repeated(spark, tmp_path)
     with pytest.raises((PySparkException, Py4JError), match="stopped"):
         log.commit(1, spark.range(9).selectExpr("if(id = 8, raise_error('stopped'), id) AS id"))
     # Made-up remains of a writer that died without cleaning up.
-    (tmp_path / "000000000002-0000").mkdir()
-    (tmp_path / "000000000002-0000" / "part-0.parquet").write_text("half a file")
+    remains = tmp_path / "000000000000" / "000000000002-0000"
+    remains.mkdir()
+    (remains / "part-0.parquet").write_text("half a file")
     assert log.versions() == [0] and rows_of(log.read()) == [(0,)]
     log.commit(1, spark.range(1, 2))
     log.commit(2, spark.range(2, 3))
     assert rows_of(log.read()) == [(0,), (1,), (2,)]
 
 
-def test_keyed_table_upserts_and_deletes_across_snapshots(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(versioned, "SNAPSHOT_EVERY", 2)
+def test_a_compacted_log_is_read_from_few_folders_and_listings(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "FAN_IN", 3)
+    monkeypatch.setattr(versioned, "SHELF_VERSIONS", 4)
+    log = CompactedLog(spark, str(tmp_path), "id bigint")
+    for version in range(13):
+        if version == 8:
+            log.commit(version, spark.range(100, 101))
+        log.commit(version, spark.range(version, version + 1))
+    assert rows_of(log.read(before=8)) == rows_of(spark.range(8))
+    with mock.patch.object(files, "list_names", wraps=files.list_names) as listing:
+        everything = log.read()
+    assert rows_of(everything) == rows_of(spark.range(13))
+    folders = {tuple(path.split("/")[-4:-1:2]) for path in everything.inputFiles()}
+    assert sorted((tier, int(name[:12])) for tier, name in folders) == [
+        ("tier-0", 12),
+        ("tier-1", 11),
+        ("tier-2", 8),
+    ]
+    assert sum("tier-0/" in call.args[1] for call in listing.mock_calls) == 1
+
+
+def test_keyed_table_upserts_and_deletes_across_compactions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "FAN_IN", 2)
     table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"])
     steps = [
         ([("a", 1), ("a", 2), ("b", 3)], [("a", 1), ("a", 2), ("b", 3)]),
@@ -97,6 +120,7 @@ def test_keyed_table_upserts_and_deletes_across_snapshots(spark, tmp_path, monke
         ([("a", 5)], [("a", 5), ("c", 4)]),
         ([], [("a", 5), ("c", 4)]),
         ([("b", 6), ("c", 0)], [("a", 5), ("b", 6)]),
+        ([("a", 0)], [("b", 6)]),
     ]
     for version, (change, expected) in enumerate(steps):
         table.upsert(version, local_frame(spark, change, PAIRS), delete_if=F.col("n") == 0)
@@ -106,7 +130,7 @@ def test_keyed_table_upserts_and_deletes_across_snapshots(spark, tmp_path, monke
 
 
 def test_count_table_adds_each_version_once(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(versioned, "SNAPSHOT_EVERY", 2)
+    monkeypatch.setattr(versioned, "FAN_IN", 2)
     table = CountTable(spark, str(tmp_path), "key string")
     for version in (0, 1, 1, 2):
         table.add(version, local_frame(spark, [("a", 10**version)], PAIRS))

@@ -12,6 +12,7 @@ from lendcart.operators.mining.baskets import clean_baskets
 from lendcart.operators.models.scorecard import Scorecard
 from lendcart.plans.bounded import local_frame
 from lendcart.queries import streams, streams_sql
+from lendcart.sources import versioned
 from lendcart.sources.tables import read_table, table_path
 from lendcart.streaming.applications import ApplicationScoring, IntakeQuality
 from lendcart.streaming.base import STATE_SETTINGS
@@ -22,6 +23,16 @@ from tests import brute_force
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, stop_at_call
 
 
+@pytest.fixture(autouse=True)
+def frequent_compaction(monkeypatch):
+    """Every second batch compacts the stored tables, so the batch that is repeated does too."""
+    monkeypatch.setattr(versioned, "FAN_IN", 2)
+
+
+def n_batches(folder):
+    return len(list(folder.glob("checkpoint/commits/[0-9]*")))
+
+
 def stop_in_second_batch(job, table):
     """The batch's output is stored but Spark never learns of it, so it will be delivered again."""
     stopped = pytest.raises(StreamingQueryException, match="Stopped")
@@ -60,7 +71,7 @@ def test_a_restart_loses_and_repeats_nothing(spark, awkward_dir, tmp_path, job_c
     feed = table_path(awkward_dir, table)
     stop_in_second_batch(job_class(spark, str(tmp_path)), feed)
     assert_matches_sql(job_class(spark, str(tmp_path)).backfill(feed), sql, awkward_dir)
-    assert len(list(tmp_path.glob("checkpoint/commits/[0-9]"))) == 3
+    assert n_batches(tmp_path) == 3
     assert all(spark.conf.get(setting, None) is None for setting in STATE_SETTINGS)
 
 
@@ -140,11 +151,13 @@ def test_a_receipt_follows_its_scans_and_voids(spark, tmp_path):
         assert rows_of(deliver(job, tmp_path / "feed", rows)) == expected
 
 
-def test_a_table_of_many_files_is_streamed_in_place(spark, awkward_dir, tmp_path):
+def test_many_files_are_streamed_in_place_in_batches_of_given_bytes(spark, awkward_dir, tmp_path):
     log = str(tmp_path / "log")
-    read_table(spark, awkward_dir, "scored_loans").repartition(2).write.parquet(log)
-    result = DailyAccuracy(spark, str(tmp_path / "job")).backfill(log, n_batches=2)
+    read_table(spark, awkward_dir, "scored_loans").repartition(5).write.parquet(log)
+    one_file = max(part.stat().st_size for part in tmp_path.glob("log/*.parquet"))
+    result = DailyAccuracy(spark, str(tmp_path / "job")).backfill(log, batch_bytes=one_file)
     assert_matches_sql(result, streams_sql.DAILY_ACCURACY, awkward_dir)
+    assert n_batches(tmp_path / "job") == 5
     assert not (tmp_path / "job" / "backfill").exists()
 
 
