@@ -28,6 +28,7 @@ from lendcart.operators.mining import (
 from lendcart.operators.mining.class_rules import class_rules
 from lendcart.operators.mining.itemsets import with_itemset_text
 from lendcart.operators.mining.per_group import itemsets_per_group
+from lendcart.operators.mining.sequences import frequent_sequences
 from lendcart.operators.records import drop_incomplete
 from lendcart.operators.splits import split_train_test
 from lendcart.plans.parallel import spread
@@ -184,6 +185,18 @@ def itemsets_incremental(
     return table.change_log()
 
 
+def purchase_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sequences of up to four items that a tenth of the loyalty cards buy across visits."""
+    found = frequent_sequences(_clean(spark, data_dir), "card_id", "sold_at", 0.1, max_items=4)
+    return found.select(
+        F.array_join(F.transform("pattern", lambda items: itemset_text(items)), "  ").alias("text"),
+        F.size("pattern").alias("n_visits"),
+        F.size(F.flatten("pattern")).alias("n_items"),
+        "freq",
+        "support",
+    ).withColumnRenamed("text", "pattern")
+
+
 def category_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair rules among products, shelves, aisles and departments, at 2% and 50%."""
     tree = read_table(spark, data_dir, "product_tree")
