@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lendcart.functions.numbers import is_finite
 from lendcart.jobs.risk_lists import export_model_lists
-from lendcart.operators import evaluation, reporting
+from lendcart.operators import calibration, evaluation, reporting
 from lendcart.operators.evaluation import MODEL, each_score_once
+from lendcart.plans.reuse import store
 from lendcart.plans.workspace import new_work_folder
 from lendcart.sources import id_lists
 from lendcart.sources.tables import read_table
@@ -31,7 +33,7 @@ def class_counts(spark: SparkSession, data_dir: str, risky_value: int = RISKY_VA
 
 
 def ids_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The loan id of every score whose true outcome is the risky one."""
+    """The loan id of every score whose true outcome is the risky one, except null ids."""
     named = _log(spark, data_dir).where("loan_id IS NOT NULL")
     return reporting.ids_by_class(each_score_once(named, "loan_id", "outcome"), RISKY_VALUE)
 
@@ -71,6 +73,15 @@ def calibration_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.calibration_table(_log(spark, data_dir))
 
 
+def recalibrate_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every finite raw score as a calibrated probability, by curves that are saved first."""
+    log = _log(spark, data_dir)
+    finite = log.where(is_finite(log["raw_score"]))
+    scores = store(each_score_once(finite, "loan_id", "raw_score", "outcome"))
+    curves = store(calibration.fit_curves(scores), out_dir or new_work_folder(spark, "curves"))
+    return calibration.calibrate(scores.drop("outcome"), curves)
+
+
 def gains_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of risky loans that each model catches, tenth by tenth of its lowest scores."""
     return evaluation.gains_by_decile(_log(spark, data_dir))
