@@ -13,12 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from lendcart.functions.items import RULE_FORMATS
 from lendcart.jobs.loan_risk import PRESETS, run_loan_risk
 from lendcart.jobs.market_basket import run_market_basket
+from lendcart.jobs.releases import ModelRegistry, retrain_and_release
+from lendcart.loans import ID
 from lendcart.operators.mining.baskets import clean_baskets
+from lendcart.operators.splits import DEFAULT_SEED, DEFAULT_WEIGHTS
 from lendcart.queries import baskets, evaluation, modelling, preparation, profiling, streams
 from lendcart.session import build_session
 from lendcart.sources.tables import in_catalog
 from lendcart.sources.text import write_lines
 from lendcart.streaming.applications import ApplicationScoring, IntakeQuality
+from lendcart.streaming.base import BATCH_BYTES
 from lendcart.streaming.baskets import FrequentItems, PairRules, ReceiptSuggestions
 from lendcart.streaming.model_refresh import ModelRefresh
 from lendcart.streaming.scores import CurrentRisk, DailyAccuracy
@@ -57,13 +61,32 @@ def _loan_risk(args: argparse.Namespace) -> None:
     """Train on a loan table, report on its holdout and write the two risk lists."""
     spark = _session(args)
     preset = dataclasses.replace(
-        PRESETS[args.model], list_by=args.list_by, single_file=not args.many_files
+        PRESETS[args.model],
+        list_by=args.list_by,
+        single_file=not args.many_files,
+        split_key=None if args.random_split else ID,
+        split_weights=tuple(args.weights),
+        split_seed=args.seed,
+        raw_outputs=args.raw_outputs,
     )
     listed = nullcontext((args.table, args.database))
     with in_catalog(spark, args.data, args.table) if args.data else listed as (table, database):
         print(run_loan_risk(spark, table, args.out, preset, database))
 
 
+def _release(args: argparse.Namespace) -> None:
+    """Retrain with newly decided applications and make the new model live if it tests better."""
+    spark = _session(args)
+    decided, intake = map(spark.read.parquet, (args.decided, args.intake))
+    retrain_and_release(decided, intake, ModelRegistry(spark, args.registry), args.version).show()
+
+
+def _roll_back(args: argparse.Namespace) -> None:
+    """Make an earlier version of the model live again."""
+    version = ModelRegistry(_session(args), args.registry).roll_back(args.to)
+    print(f"Version {version} is live.")
+
+
 def _market_basket(args: argparse.Namespace) -> None:
     """Report the frequent itemsets and rules of basket text files."""
     report = run_market_basket(
@@ -98,7 +121,7 @@ def _stream(args: argparse.Namespace) -> None:
         history = spark.read.parquet(args.history)
         inputs = [history if job_class is ApplicationScoring else clean_baskets(history, "line")]
     job = job_class(spark, args.state, *inputs)
-    job.start(args.source, args.files_per_batch, args.interval).awaitTermination()
+    job.start(args.source, args.batch_bytes, args.interval).awaitTermination()
     job.result().show(truncate=60)
 
 
@@ -131,6 +154,22 @@ def _parser() -> argparse.ArgumentParser:
     loans.add_argument("--model", choices=PRESETS, default="logistic")
     loans.add_argument("--list-by", choices=["outcome", "prediction"], default="outcome")
     loans.add_argument("--many-files", action="store_true", help="write each list in parallel")
+    loans.add_argument("--random-split", action="store_true", help="split rows, not loan ids")
+    loans.add_argument(
+        "--weights", type=float, nargs=2, default=DEFAULT_WEIGHTS, metavar=("TRAIN", "TEST")
+    )
+    loans.add_argument("--seed", type=int, default=DEFAULT_SEED, help="seed of the split")
+    loans.add_argument("--raw-outputs", action="store_true", help="show vectors and raw predictions")
+
+    release = command("release", _release)
+    release.add_argument("decided", help="Parquet table of decided loans")
+    release.add_argument("intake", help="Parquet table of submitted applications")
+    release.add_argument("registry", help="folder of the model's versions")
+    release.add_argument("--version", type=int, required=True, help="the new model's number, from 1")
+
+    roll_back = command("roll-back", _roll_back)
+    roll_back.add_argument("registry", help="folder of the model's versions")
+    roll_back.add_argument("--to", type=int, help="by default, the one that the live one replaced")
 
     mining = command("market-basket", _market_basket)
     mining.add_argument("path", help="text file, folder or glob with one basket per line")
@@ -151,7 +190,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("source", help="folder that the feed's files arrive in")
     stream.add_argument("state", help="folder for the checkpoint and results; reuse it to resume")
     stream.add_argument("--history", help="Parquet table of decided loans or of basket lines")
-    stream.add_argument("--files-per-batch", type=int)
+    stream.add_argument("--batch-bytes", type=int, default=BATCH_BYTES, help="most input per batch")
     stream.add_argument("--interval", help="such as '1 minute'; by default, catch up and stop")
 
     command("list", _list)

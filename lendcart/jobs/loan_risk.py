@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendcart.jobs.risk_lists import refuse_existing_lists, write_risk_lists
-from lendcart.loans import FEATURES, LABEL, prepare_loans
+from lendcart.loans import FEATURES, ID, LABEL, encode_loans
 from lendcart.operators.models import classifiers
 from lendcart.operators.records import drop_incomplete
 from lendcart.operators.reporting import accuracy, class_counts, preview, risk_list
-from lendcart.operators.splits import sides
+from lendcart.operators.splits import DEFAULT_SEED, DEFAULT_WEIGHTS, assign_sides, sides
 from lendcart.plans.parallel import concurrently
 from lendcart.plans.reuse import cached, materialize
 from lendcart.sources.tables import scan_table
@@ -28,6 +28,8 @@ class Preset:
 
     ``list_by`` is the column that sorts loans onto the lists and into the counts. By default it
     is the true ``outcome``, so they describe the holdout; ``prediction`` gives the model's view.
+    Loans are split by the hash of ``split_key``, or at random, row by row, if that is ``None``.
+    With ``raw_outputs`` the scored rows keep their feature vectors and raw predictions.
     """
 
     fit: Callable[..., PipelineModel]
@@ -36,6 +38,10 @@ class Preset:
     list_by: str = LABEL
     single_file: bool = True
     shows_input: bool = False
+    split_key: str | None = ID
+    split_weights: tuple[float, float] = DEFAULT_WEIGHTS
+    split_seed: int = DEFAULT_SEED
+    raw_outputs: bool = False
 
 
 LOGISTIC = Preset(classifiers.fit_logistic, risky_value=0, overwrite=True)
@@ -50,6 +56,7 @@ class LoanRiskReport:
     """What a run produced. Its ``str`` is the report for people to read."""
 
     model: PipelineModel
+    train: DataFrame
     scored: DataFrame
     accuracy: float | None
     counts: Mapping[str, int]
@@ -76,7 +83,7 @@ def run_loan_risk(
 
 
 def assess_loans(raw: DataFrame, out_dir: str, preset: Preset = LOGISTIC) -> LoanRiskReport:
-    """Clean and encode the loans, train on 90% of their ids, and report on and list the rest.
+    """Clean and encode the loans, train on one side of a split, report on and list the other.
 
     The table is read once; training and scoring work on its cached, encoded columns. The scored
     holdout is checkpointed, so the lists, the figures and the returned rows all agree.
@@ -84,10 +91,11 @@ def assess_loans(raw: DataFrame, out_dir: str, preset: Preset = LOGISTIC) -> Loa
     spark = raw.sparkSession
     if not preset.overwrite:
         refuse_existing_lists(spark, [out_dir])
-    with cached(prepare_loans(raw).drop("bucket")) as loans:
-        train, test = sides(loans)
+    split = preset.split_weights, preset.split_seed, preset.split_key
+    with cached(assign_sides(encode_loans(raw), *split).drop("bucket")) as loans:
+        train, test = (side.drop("side") for side in sides(loans))
         model = preset.fit(train, FEATURES, LABEL)
-        holdout = classifiers.score(model, test.drop("side"))
+        holdout = classifiers.score(model, test, preset.raw_outputs)
         listed = risk_list(F.col(preset.list_by), preset.risky_value)
         scored = materialize(holdout.withColumn("risk_list", listed))
 
@@ -102,4 +110,5 @@ def assess_loans(raw: DataFrame, out_dir: str, preset: Preset = LOGISTIC) -> Loa
             *(preview(rows).toPandas for rows in shown.values()),
         ],
     )
-    return LoanRiskReport(model, scored, measure.accuracy, dict(counts), dict(zip(shown, previews)))
+    tables = dict(zip(shown, previews))
+    return LoanRiskReport(model, train, scored, measure.accuracy, dict(counts), tables)

@@ -19,10 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendcart.operators.models.scorecard import Scorecard
-from lendcart.plans.parallel import spread
-from lendcart.plans.reuse import materialize
 
 REG_PARAM = 0.01
+RAW_OUTPUTS = ("features", "rawPrediction")
 
 
 def assemble_features(df: DataFrame, cols: Sequence[str], output: str = "features") -> DataFrame:
@@ -65,26 +64,31 @@ def fit_linear_svm(
 def fit_random_forest(
     train: DataFrame, cols: Sequence[str], label: str, seed: int = 42, **params
 ) -> PipelineModel:
-    """Grow a forest; ``params`` override Spark's 20 bootstrap trees of depth 5 with 32 bins."""
-    rows = train.select(*cols, label)
-    shared = spread(rows)
-    if shared is not rows:
-        rows = materialize(shared)
+    """Grow a forest; ``params`` override Spark's 20 bootstrap trees of depth 5 with 32 bins.
+
+    Rows are drawn partition by partition, so the same partitions and seed give the same forest.
+    """
     estimator = RandomForestClassifier(seed=seed, **params)
-    return _fit(estimator, _declare_two_classes(rows, label), cols, label)
+    return _fit(estimator, _declare_two_classes(train, label), cols, label)
+
 
+def score(model: PipelineModel, df: DataFrame, raw_outputs: bool = False) -> DataFrame:
+    """Add the ``probability`` of class 1, or for the SVM its ``margin``, and a ``prediction``.
 
-def score(model: PipelineModel, df: DataFrame) -> DataFrame:
-    """Add the ``probability`` of class 1, or for the SVM its ``margin``, and a ``prediction``."""
+    ``raw_outputs`` also adds the vectors ``features`` and ``rawPrediction``, the model's raw
+    output for each of the two classes.
+    """
     fitted = model.stages[-1]
+    kept = [*df.columns, *RAW_OUTPUTS] if raw_outputs else df.columns
+    rows = model.transform(df).select(*kept) if raw_outputs else df
     if isinstance(fitted, LinearSVCModel):
-        scored = df.withColumn("margin", Scorecard.from_model(model).margin())
+        scored = rows.withColumn("margin", Scorecard.from_model(model).margin())
         return scored.withColumn("prediction", F.expr("double(margin > 0)"))
     if isinstance(fitted, LogisticRegressionModel):
-        scored = df.withColumn("probability", Scorecard.from_model(model).probability())
+        scored = rows.withColumn("probability", Scorecard.from_model(model).probability())
     else:
         probability = vector_to_array(F.col("probability"))[1].alias("probability")
-        scored = model.transform(df).select(*df.columns, probability)
+        scored = model.transform(df).select(*kept, probability)
     return scored.withColumn("prediction", F.expr("double(probability > 0.5)"))
 
 

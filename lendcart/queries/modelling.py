@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import dataclasses
 import logging
 from collections.abc import Callable
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lendcart.functions.losses import hinge_loss, log_loss
-from lendcart.jobs import loan_risk
+from lendcart.jobs import loan_risk, releases
 from lendcart.jobs.applications import counteroffers, score_applications, train_scorecard
 from lendcart.loans import FEATURES, ID, LABEL, LOAN_SPEC, prepare_loans, with_district
 from lendcart.operators.distributions import fill_with_medians
@@ -32,17 +35,43 @@ FIRST_VALIDATION_BUCKET = 8000
 
 def loan_risk_logistic(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The holdout scored by logistic regression. Outcome 0 is risky; the lists are overwritten."""
-    return _run_loan_risk(spark, data_dir, out_dir, loan_risk.LOGISTIC)
+    return _run_loan_risk(spark, data_dir, out_dir, loan_risk.LOGISTIC).scored
 
 
 def loan_risk_svm(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The holdout scored by a linear SVM. Outcome 1 is risky; existing lists are an error."""
-    return _run_loan_risk(spark, data_dir, out_dir, loan_risk.SVM)
+    return _run_loan_risk(spark, data_dir, out_dir, loan_risk.SVM).scored
 
 
 def loan_risk_forest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The holdout scored by a random forest. Outcome 1 is risky; existing lists are an error."""
-    return _run_loan_risk(spark, data_dir, out_dir, loan_risk.FOREST)
+    return _run_loan_risk(spark, data_dir, out_dir, loan_risk.FOREST).scored
+
+
+def loan_risk_random_split(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Both sides of a row-by-row split, the test side scored by logistic regression and listed."""
+    preset = dataclasses.replace(loan_risk.LOGISTIC, split_key=None, raw_outputs=True)
+    report = _run_loan_risk(spark, data_dir, out_dir, preset)
+    test = report.scored.select(
+        *report.train.columns,
+        F.lit("test").alias("side"),
+        vector_to_array(F.col("rawPrediction"))[1].alias("margin"),
+        "probability",
+        "prediction",
+    )
+    train = report.train.withColumn("side", F.lit("train"))
+    return train.unionByName(test, allowMissingColumns=True)
+
+
+def retrain_and_release(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """The live and a retrained model, tested on recent loans; the better one is left live."""
+    registry = releases.ModelRegistry(spark, out_dir or new_work_folder(spark, "registry"))
+    decided, intake = (read_table(spark, data_dir, name) for name in ("bank_risk", "loan_intake"))
+    return releases.retrain_and_release(decided, intake, registry, version=1).drop("version")
 
 
 def fit_logistic(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -199,9 +228,9 @@ def _publish_linear(
 
 def _run_loan_risk(
     spark: SparkSession, data_dir: str, out_dir: str | None, preset: loan_risk.Preset
-) -> DataFrame:
+) -> loan_risk.LoanRiskReport:
     out_dir = out_dir or new_work_folder(spark, "loan-risk")
     with in_catalog(spark, data_dir, "bank_risk") as (table, database):
         report = loan_risk.run_loan_risk(spark, table, out_dir, preset, database)
     logger.info("Risk lists are in %s.\n%s", out_dir, report)
-    return report.scored
+    return report

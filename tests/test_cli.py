@@ -19,6 +19,25 @@ def test_loan_risk_prints_its_report(spark, data_dir, tmp_path, capsys):
     assert sorted(path.name for path in tmp_path.iterdir()) == ["notRisky", "risky"]
 
 
+def test_loan_risk_takes_the_split_and_shows_raw_outputs(spark, data_dir, tmp_path, capsys):
+    command = ["loan-risk", "bank_risk", str(tmp_path), "--data", data_dir, "--random-split"]
+    main([*command, "--weights", "1", "0"])
+    assert "Accuracy = null" in capsys.readouterr().out
+    reports = []
+    for seed in "12":
+        main([*command, "--seed", seed, "--raw-outputs"])
+        reports.append(capsys.readouterr().out)
+    assert "rawPrediction" in reports[0] and reports[0] != reports[1]
+
+
+def test_a_model_is_released_and_rolled_back(spark, data_dir, tmp_path, capsys):
+    tables = [f"{data_dir}/{name}.parquet" for name in ("bank_risk", "loan_intake")]
+    main(["release", *tables, str(tmp_path), "--version", "1"])
+    assert "challenger" in capsys.readouterr().out
+    main(["roll-back", str(tmp_path), "--to", "0"])
+    assert capsys.readouterr().out == "Version 0 is live.\n"
+
+
 def test_market_basket_prints_or_writes_the_same_lines(spark, tmp_path, capsys):
     (tmp_path / "baskets.txt").write_text("a b\na\n")
     command = ["market-basket", str(tmp_path / "baskets.txt"), "--min-confidence", "0.8"]

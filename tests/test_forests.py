@@ -55,6 +55,19 @@ def test_the_node_table_scores_like_the_fitted_model(fitted):
     assert classifiers.score(model, loans).agg(F.max(gap)).first()[0] < 1e-12
 
 
+def test_the_forest_does_not_depend_on_the_number_of_cores(spark, fitted):
+    loans, _, forest = fitted
+    settings = spark.sparkContext._jsc.sc().conf()
+    try:
+        for cores in (1, 24):
+            settings.set("spark.default.parallelism", str(cores))
+            assert spark.sparkContext.defaultParallelism == cores
+            model = classifiers.fit_random_forest(loans, FEATURES, "outcome", numTrees=4)
+            assert Forest.from_model(spark, model).nodes == forest.nodes
+    finally:
+        settings.remove("spark.default.parallelism")
+
+
 def test_scoring_works_in_a_session_that_has_observed_metrics(fitted):
     loans, model, _ = fitted
     n_loans = loans.observe(Observation(), F.count("*")).count()
