@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from lendcart.operators.mining.bitmaps import number_elements, ranges
 from lendcart.plans.bounded import fetch_if_small
+from lendcart.plans.parallel import salted_join
 from lendcart.plans.reuse import store
 
 # An item's load is the summed length of its baskets. This much load makes one lane.
@@ -134,7 +135,7 @@ def _route_by_join(baskets: DataFrame, routes: DataFrame, n_blocks: int) -> Data
     def route(block: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _pack_parcels(pa.Table.from_batches(block))
 
-    sales = baskets.withColumn("item", F.explode("items")).join(routes, "item")
+    sales = salted_join(baskets.withColumn("item", F.explode("items")), routes, "item", "basket")
     blocked = sales.where("draw < share").select(
         _one_of(n_blocks, "basket").alias("block"), "basket", "code", "lane", "heavy_lane"
     )

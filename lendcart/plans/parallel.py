@@ -8,9 +8,16 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lendcart.plans.reuse import store
 
 MAX_CONCURRENT_JOBS = 8
 
+# Each of this many commonest keys is salted, so any other holds at most that fraction of the rows.
+MAX_HOT_KEYS = 10_000
+ROWS_PER_SALT = 1_000_000
+
 Result = TypeVar("Result")
 
 
@@ -32,6 +39,26 @@ def splittable(lookup: DataFrame) -> DataFrame:
     return lookup.hint("rebalance")
 
 
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, key: str, id_col: str, how: str = "inner"
+) -> DataFrame:
+    """An inner or left join that deals the rows of each hot key to several tasks by ``id_col``.
+
+    It takes a pass over ``rows`` to find those keys. Only their rows of ``lookup`` are copied.
+    """
+    needed = rows.groupBy(key).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
+    hot = F.broadcast(store(needed.where("_salts > 1").sort(F.desc("_salts")).limit(MAX_HOT_KEYS)))
+    salts = F.coalesce("_salts", F.lit(1))
+    left, right = (
+        side.join(hot, key, "left").withColumn("_salt", salt).drop("_salts")
+        for side, salt in (
+            (rows, F.pmod(F.xxhash64(id_col), salts)),
+            (lookup, F.explode(F.sequence(F.lit(0), salts - 1))),
+        )
+    )
+    return left.join(right, [key, "_salt"], how).drop("_salt")
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:

@@ -7,6 +7,7 @@ import pytest
 from lendcart.operators.distributions import value_counts, with_centered_ranks
 from lendcart.operators.mining.baskets import clean_baskets
 from lendcart.operators.mining.counting import partial_counts
+from lendcart.plans import parallel
 from lendcart.plans.bounded import fetch_if_small, list_rows, local_frame
 from lendcart.plans.parallel import splittable, spread
 from lendcart.plans.pruning import with_keys_of
@@ -107,6 +108,19 @@ def test_a_hot_key_is_split_in_a_join_with_an_aggregate(spark):
     assert "skew=true" in plan_of(joined)
 
 
+def test_a_salted_join_spreads_a_hot_key_without_adaptive_execution(spark, monkeypatch):
+    monkeypatch.setattr(parallel, "ROWS_PER_SALT", 100)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    rows = session.range(5000).selectExpr("id", "if(id < 99, nullif(id, 7), 0) AS key")
+    lookup = session.range(100).selectExpr("id % 50 AS key", "id AS value")
+    joined = parallel.salted_join(rows, lookup, "key", "id", "left")
+    assert rows_of(joined) == rows_of(rows.join(lookup, "key", "left"))
+    by_task = joined.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert max(n for _, n in by_task.collect()) < 3000
+
+
 def test_a_feature_of_few_values_is_broadcast_though_another_is_too_large(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
