@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import string
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -16,6 +17,8 @@ from lendcart.llm.text import chunks, is_any_of, utf8
 
 # First bytes of the UTF-8 forms of control characters and of all Unicode white space.
 SPACE_LEADS = bytes(range(0x21)) + b"\xc2\xe1\xe2\xe3"
+LETTERS = string.ascii_letters.encode()
+PUNCTUATION = string.punctuation.encode()
 
 WORDS_PER_CALL = 1024
 
@@ -35,8 +38,8 @@ def read_definition(tokenizer_file: str) -> str:
 class WordwiseEncoder:
     """Gives the same ids as the tokenizer, but asks it only once about each distinct word.
 
-    Byte-level BPE never merges across the space that begins a word, so a text's ids are those of
-    its words in a row. The spelling of a special token inside a text is ordinary text.
+    Byte-level BPE never merges across the edges of a word, so a text's ids are those of its words
+    in a row. The spelling of a special token inside a text is ordinary text.
     """
 
     def __init__(self, definition: str):
@@ -57,7 +60,7 @@ class WordwiseEncoder:
     ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
         """For each chunk of the batch: the chunk, its texts' ids in a row, and their offsets."""
         parts = list(chunks([batch]))
-        words, bounds = zip(*(_spaced_words(part["text"]) for part in parts))
+        words, bounds = zip(*(_cut_words(part["text"]) for part in parts))
         encoded = pa.chunked_array(words).dictionary_encode()
         distinct = encoded.chunk(0).dictionary if len(encoded) else words[0]
         ids, id_offsets = self._encode_words(distinct)
@@ -82,11 +85,18 @@ class WordwiseEncoder:
         return ids, np.searchsorted(offsets_of(self._token_bytes[ids]), utf8(words)[1])
 
 
-def _spaced_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts before each space that begins a word; also gives each text's first piece."""
+def _cut_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Cut texts only where the tokenizer is sure to; also gives each text's first piece.
+
+    That is before a space that leads a word, on both sides of a line feed that does, and between a
+    letter and punctuation.
+    """
     data, offsets = utf8(texts)
     cut = np.zeros(len(data) + 1, bool)
-    cut[:-2] = (data[:-1] == ord(" ")) & ~is_any_of(data[1:], SPACE_LEADS)
     cut[offsets] = True
+    leads_word = ~(cut[1:-1] | is_any_of(data[1:], SPACE_LEADS))
+    line_feed = (data[:-1] == ord("\n")) & leads_word
+    cut[:-2] |= line_feed | (data[:-1] == ord(" ")) & leads_word
+    cut[1:-1] |= line_feed | is_any_of(data[:-1], LETTERS) & is_any_of(data[1:], PUNCTUATION)
     edges = np.flatnonzero(cut)
     return binary_array(data, edges).cast(pa.binary()), np.searchsorted(edges, offsets)

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -32,7 +32,8 @@ def encoder():
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.none() | st.text("  \n\t\x1c\x85\xa0\u2003\u3000's1é日😀a!"), min_size=1))
+@given(st.lists(st.none() | st.text("  \n\t\x1c\x85\xa0\u2003\u3000's1é日😀a!,_"), min_size=1))
+@example(texts=["\n\n", "1"])
 def test_encoding_word_by_word_gives_the_tokenizers_ids(encoder, ids_of, texts):
     ((_, ids, offsets),) = encoder.encode(pa.record_batch({"text": pa.array(texts, pa.string())}))
     assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == list(map(ids_of, texts))
