@@ -4,7 +4,7 @@ Symbol ``s`` is member ``s % members`` of class ``s // members``, and its probab
 its class times that of the member, so a step scores ``classes + members`` outputs rather than
 their product. Texts lie end to end, each closed by ``END``. They are read in many lanes at once
 and in windows of a few steps; a lane's state is carried from window to window and cleared after
-each ``END``. Arrays have one row per feature and one column per lane or token.
+each ``END``. A state has one row per feature and one column per lane.
 """
 
 from __future__ import annotations
@@ -26,18 +26,23 @@ MIN_UPDATES_PER_BLOCK = 100
 SCORING_LANE_TOKENS = 512
 SCORING_WINDOW_TOKENS = 8192
 
+# States lie between -1 and 1, and each row of output weights is kept to this absolute sum. Every
+# exponential is then finite and positive, which saves the softmax two passes.
+MAX_LOGIT = 60.0
+
 
 class Weights(NamedTuple):
-    """Views of one flat vector. Gate rows are the update gate, the reset gate and the proposal."""
+    """Views of one flat vector. Gate rows are the update gate, the reset gate and the proposal.
+
+    The last column of each output matrix is its bias.
+    """
 
     embedding: np.ndarray
     input_gates: np.ndarray
     state_gates: np.ndarray
     gate_bias: np.ndarray
     class_output: np.ndarray
-    class_bias: np.ndarray
     member_output: np.ndarray
-    member_bias: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -66,16 +71,16 @@ class Network:
         weights, random = self.weights(parameters), np.random.default_rng(seed)
         for matrix in (weights.embedding, weights.input_gates, weights.state_gates):
             matrix[:] = random.normal(0, self.hidden**-0.5, matrix.shape)
-        by_class = frequencies.reshape(self.classes, self.members, 1)
-        weights.class_bias[:] = np.log(by_class.sum(1) / by_class.sum())
-        weights.member_bias[:] = np.log(by_class / by_class.sum(1, keepdims=True))
+        by_class = frequencies.reshape(self.classes, self.members)
+        weights.class_output[:, -1] = np.log(by_class.sum(1) / by_class.sum())
+        weights.member_output[:, :, -1] = np.log(by_class / by_class.sum(1, keepdims=True))
         return parameters
 
     def _shapes(self) -> list[tuple[int, ...]]:
         hidden, classes, members = self.hidden, self.classes, self.members
         gates = [(3 * hidden, hidden), (3 * hidden, hidden), (3 * hidden, 1)]
-        outputs = [(classes, hidden), (classes, 1), (classes, members, hidden)]
-        return [(hidden, self.symbols), *gates, *outputs, (classes, members, 1)]
+        outputs = [(classes, hidden + 1), (classes, members, hidden + 1)]
+        return [(self.symbols, hidden), *gates, *outputs]
 
 
 class Window:
@@ -83,96 +88,95 @@ class Window:
 
     def __init__(self, weights: Weights, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray):
         self._weights, self._inputs = weights, inputs
-        self._embedded = weights.embedding.take(inputs, axis=1).transpose(1, 0, 2)
+        self._embedded = weights.embedding.take(inputs, axis=0)
         outputs = self._recur(state)
         self.log_chances = self._predict(outputs, targets.ravel()).reshape(targets.shape)
 
     def _recur(self, state: np.ndarray) -> np.ndarray:
+        """Gives a row for each token: the state that predicts it, and a 1 for the biases."""
         weights, hidden = self._weights, len(state)
-        driven = weights.input_gates @ self._embedded + weights.gate_bias
-        self._carry = (self._inputs != END).astype(state.dtype)
-        self._steps, outputs = [], []
-        for drive, carry in zip(driven, self._carry):
+        self._carry, self._steps = (self._inputs != END).astype(state.dtype), []
+        outputs = np.ones((*self._inputs.shape, hidden + 1), state.dtype)
+        for embedded, carry, output in zip(self._embedded, self._carry, outputs[:, :, :-1]):
             before = state * carry
-            recalled = weights.state_gates @ before
-            gates = 0.5 + 0.5 * np.tanh(0.5 * (drive[:-hidden] + recalled[:-hidden]))
-            proposal = np.tanh(drive[-hidden:] + gates[hidden:] * recalled[-hidden:])
-            state = before + gates[:hidden] * (proposal - before)
+            recalled, drive = weights.state_gates @ before, weights.input_gates @ embedded.T
+            drive += weights.gate_bias
+            gates, proposal = drive[:-hidden], drive[-hidden:]
+            gates += recalled[:-hidden]
+            _squash(gates)
+            proposal += gates[hidden:] * recalled[-hidden:]
+            state = np.tanh(proposal, out=proposal) - before
+            state *= gates[:hidden]
+            state += before
+            output[:] = state.T
             self._steps.append((before, gates, recalled[-hidden:], proposal))
-            outputs.append(state)
         self.state = state
-        return np.concatenate(outputs, axis=1)
+        return outputs.reshape(-1, hidden + 1)
 
     def _predict(self, outputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """Tokens are sorted by class, so that each class's members take one matrix product."""
-        weights = self._weights
-        classes, members = np.divmod(targets, weights.member_output.shape[1])
-        self._order = order = np.argsort(classes, kind="stable")
-        self._truths = classes[order], members[order]
-        self._outputs = outputs = outputs.take(order, axis=1)
-        starts, sizes = runs(self._truths[0])
-        self._groups = list(zip(self._truths[0][starts], map(slice, starts, starts + sizes)))
-        by_member = [
-            weights.member_output[group] @ outputs[:, tokens] + weights.member_bias[group]
-            for group, tokens in self._groups
-        ]
-        by_class = weights.class_output @ outputs
-        by_class += weights.class_bias
-        log_chances, self._softmaxes = np.zeros(len(order), outputs.dtype), []
-        for logits, truth in zip((by_class, np.concatenate(by_member, axis=1)), self._truths):
-            logits -= logits.max(axis=0)
+        weights, n_members = self._weights, self._weights.member_output.shape[1]
+        self._order = order = np.argsort(targets // n_members, kind="stable")
+        self._truths = classes, _ = np.divmod(targets[order], n_members)
+        self._outputs = outputs = outputs.take(order, axis=0)
+        starts, sizes = runs(classes)
+        self._groups = list(zip(classes[starts].tolist(), map(slice, starts, starts + sizes)))
+        by_member = np.empty((n_members, len(order)), outputs.dtype)
+        for group, tokens in self._groups:
+            np.matmul(weights.member_output[group], outputs[tokens].T, out=by_member[:, tokens])
+        in_order, self._softmaxes = 0, []
+        for logits, truth in zip((weights.class_output @ outputs.T, by_member), self._truths):
             chosen = logits[truth, np.arange(len(order))]
             total = np.exp(logits, out=logits).sum(axis=0)
-            log_chances[order] += chosen - np.log(total)
+            in_order += chosen - np.log(total)
             self._softmaxes.append((logits, total))
-        return log_chances
+        self._places = np.empty_like(order)
+        self._places[order] = np.arange(len(order))
+        return in_order[self._places]
 
     def backward(self, token_weights: np.ndarray, gradient: Weights) -> None:
         """Write the gradient of the weighted negative log-likelihood into zeroed ``gradient``.
 
         It stops at the window's first step, which is what truncates the backpropagation.
         """
-        weights, (steps, lanes) = self._weights, self._inputs.shape
-        hidden = len(self.state)
-        from_outputs = self._output_gradient(token_weights, gradient).reshape(hidden, steps, lanes)
-        d_driven = np.empty((steps, 3 * hidden, lanes), self.state.dtype)
-        d_state = np.zeros_like(self.state)
-        for step in reversed(range(steps)):
+        weights, hidden = self._weights, len(self.state)
+        from_outputs = self._output_gradient(token_weights, gradient).reshape(self._embedded.shape)
+        d_embedded = np.empty((hidden, *self._inputs.shape), self.state.dtype)
+        d_state, d_drive = np.zeros_like(self.state), np.tile(self.state, (3, 1))
+        for step in reversed(range(len(self._steps))):
             before, gates, recalled, proposal = self._steps[step]
-            d_state += from_outputs[:, step]
-            d_proposal, d_drive = d_state * gates[:hidden], d_driven[step]
-            d_drive[-hidden:] = d_proposal * (1 - proposal * proposal)
-            d_drive[:hidden] = d_state * (proposal - before)
-            d_drive[hidden:-hidden] = d_drive[-hidden:] * recalled
+            d_state += from_outputs[step].T
+            d_proposal = d_state * gates[:hidden]
+            np.multiply(d_proposal, 1 - proposal * proposal, out=d_drive[-hidden:])
+            np.multiply(d_state, proposal - before, out=d_drive[:hidden])
+            np.multiply(d_drive[-hidden:], recalled, out=d_drive[hidden:-hidden])
             d_drive[:-hidden] *= gates * (1 - gates)
-            d_recalled = d_drive.copy()
-            d_recalled[-hidden:] *= gates[hidden:]
-            gradient.state_gates[:] += d_recalled @ before.T
-            d_state += weights.state_gates.T @ d_recalled - d_proposal
+            gradient.gate_bias[:, 0] += d_drive.sum(axis=1)
+            gradient.input_gates[:] += d_drive @ self._embedded[step]
+            np.matmul(weights.input_gates.T, d_drive, out=d_embedded[:, step])
+            # What the state adds to the proposal has passed the reset gate.
+            d_drive[-hidden:] *= gates[hidden:]
+            gradient.state_gates[:] += d_drive @ before.T
+            d_state += weights.state_gates.T @ d_drive - d_proposal
             d_state *= self._carry[step]
-        gradient.gate_bias[:, 0] = d_driven.sum(axis=(0, 2))
-        gradient.input_gates[:] = (d_driven @ self._embedded.transpose(0, 2, 1)).sum(axis=0)
-        d_embedded, symbols = weights.input_gates.T @ d_driven, self._inputs.ravel().astype(np.intp)
-        for feature, row in enumerate(gradient.embedding):
-            row[:] = np.bincount(symbols, d_embedded[:, feature].ravel(), len(row))
+        symbols = self._inputs.ravel().astype(np.intp)
+        for feature, d_feature in zip(gradient.embedding.T, d_embedded):
+            feature[:] = np.bincount(symbols, d_feature.ravel(), len(feature))
 
     def _output_gradient(self, token_weights: np.ndarray, gradient: Weights) -> np.ndarray:
         weights, outputs, order = self._weights, self._outputs, self._order
         scale = token_weights.ravel()[order].astype(outputs.dtype)
-        d_class, d_member = errors = [odds * (scale / total) for odds, total in self._softmaxes]
-        for error, truth in zip(errors, self._truths):
-            error[truth, np.arange(len(order))] -= scale
-        gradient.class_output[:] = d_class @ outputs.T
-        gradient.class_bias[:, 0] = d_class.sum(axis=1)
-        d_outputs = weights.class_output.T @ d_class
+        for (odds, total), truth in zip(self._softmaxes, self._truths):
+            odds *= scale / total
+            odds[truth, np.arange(len(order))] -= scale
+        d_class, d_member = (errors for errors, _ in self._softmaxes)
+        gradient.class_output[:] = d_class @ outputs
+        d_outputs = d_class.T @ weights.class_output[:, :-1]
         for group, tokens in self._groups:
             error = d_member[:, tokens]
-            gradient.member_output[group] = error @ outputs[:, tokens].T
-            gradient.member_bias[group, :, 0] = error.sum(axis=1)
-            d_outputs[:, tokens] += weights.member_output[group].T @ error
-        places = np.empty_like(order)
-        places[order] = np.arange(len(order))
-        return d_outputs.take(places, axis=1)
+            gradient.member_output[group] = error @ outputs[tokens]
+            d_outputs[tokens] += error.T @ weights.member_output[group, :, :-1]
+        return d_outputs.take(self._places, axis=0)
 
 
 def log_likelihoods(network: Network, parameters: np.ndarray, symbols: np.ndarray) -> np.ndarray:
@@ -206,6 +210,8 @@ def train(
             square += 0.01 * (gradient * gradient - square)
             unbiased_rate = rate * math.sqrt(1 - 0.99**updates) / (1 - 0.9**updates)
             parameters -= unbiased_rate * mean / (np.sqrt(square) + 1e-4)
+            for rows in (weights.class_output, weights.member_output):
+                rows /= np.maximum(np.abs(rows).sum(axis=-1, keepdims=True) / MAX_LOGIT, 1)
     return parameters, tokens
 
 
@@ -218,7 +224,7 @@ def _read(
     """
     longest_first = np.argsort(-np.diff(lanes), kind="stable")
     starts, stops = lanes[longest_first], lanes[longest_first + 1]
-    state = np.zeros((len(weights.embedding), len(starts)), weights.embedding.dtype)
+    state = np.zeros((weights.embedding.shape[1], len(starts)), weights.embedding.dtype)
     while active := np.count_nonzero(starts < stops):
         starts, stops, state = starts[:active], stops[:active], state[:, :active]
         length = min(steps or -(-SCORING_WINDOW_TOKENS // active), stops[0] - starts[0])
@@ -228,3 +234,11 @@ def _read(
         window = Window(weights, symbols[places - 1], symbols[places], state)
         yield window, places, wanted < stops
         starts, state = starts + length, window.state
+
+
+def _squash(values: np.ndarray) -> None:
+    """The logistic function, in place and in a form that cannot overflow."""
+    values *= 0.5
+    np.tanh(values, out=values)
+    values += 1
+    values *= 0.5

@@ -1,12 +1,13 @@
 """Exact token counts of a corpus, and the fixed set of symbols that a network reads it in.
 
 Tokens are words between ASCII white space, with A-Z lower-cased, and one end per text, which is
-written as the empty word. The commonest tokens have a symbol each. All others share ``SHAPES``
-symbols by their first and last bytes, which keeps a hint of their language and punctuation.
+written as the empty word. The commonest tokens have a symbol each. All others share symbols by
+their *shape*: their first two bytes, which hint at their language, and any closing punctuation.
 """
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -18,11 +19,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendcart.llm.arrays import binary_array, mix, offsets_of
-from lendcart.llm.text import Words, arrow_schema, chunks, record_batch, utf8
+from lendcart.llm.text import Words, arrow_schema, chunks, is_any_of, record_batch, utf8
 from lendcart.plans.bounded import list_rows
 
-SHAPES = 512
-BLOCK_BYTES = 8 << 20
+SHAPES = 1 << 15
+
+# The commonest shapes have one of these symbols each, and all the rest share the last few.
+SHAPE_SYMBOLS, SHARED_SYMBOLS = 512, 32
+
+BLOCK_BYTES = 14 << 20
 
 
 class Tokens(NamedTuple):
@@ -38,8 +43,8 @@ class Vocabulary:
     """The part of the counts that travels with the tasks.
 
     ``words``, ``counts`` and ``word_symbols`` describe the commonest tokens, the end first.
-    ``masses`` is, for each symbol, the sum of count + 1 over its tokens, and 1 more for a shape,
-    which also stands for unseen words. ``total`` and ``size`` count all tokens and distinct ones.
+    ``masses`` is, for each symbol, the sum of count + 1 over its tokens, and 1 more for shapes,
+    which also stand for unseen words. ``total`` and ``size`` count all tokens and distinct ones.
     """
 
     words: pa.Array
@@ -88,8 +93,8 @@ def count_tokens(texts: DataFrame) -> DataFrame:
 
 def choose_vocabulary(counts: DataFrame, symbols: int, max_words: int) -> Vocabulary:
     """List up to ``max_words`` common words, and deal ``symbols`` symbols out by falling mass."""
-    if not SHAPES < symbols <= 1 << 16:
-        raise ValueError(f"Expected more than {SHAPES} symbols and at most 65536.")
+    if not SHAPE_SYMBOLS < symbols <= 1 << 16:
+        raise ValueError(f"Expected more than {SHAPE_SYMBOLS} symbols and at most 65536.")
     common = _commonest(counts.where("length(word) > 0"), max_words)
     ends = counts.where("length(word) = 0").agg(F.sum("count")).first()[0] or 0
     words = pa.concat_arrays([pa.array([b""]), *common["word"].chunks]).cast(pa.large_binary())
@@ -101,12 +106,16 @@ def choose_vocabulary(counts: DataFrame, symbols: int, max_words: int) -> Vocabu
         by_shape[:, shape] = sums
 
     # A small corpus leaves symbols unused; they get next to no mass.
-    own, masses = min(len(words), symbols - SHAPES), np.full(symbols, 1e-9)
+    own, masses = min(len(words), symbols - SHAPE_SYMBOLS), np.full(symbols, 1e-9)
     masses[:own] = word_counts[:own] + 1
-    masses[-SHAPES:] = totals + sizes + 1 - np.bincount(shapes[:own], masses[:own], SHAPES)
+    shape_masses = totals + sizes - np.bincount(shapes[:own], masses[:own], SHAPES)
+    rank = np.argsort(np.argsort(-shape_masses, kind="stable"))
+    unshared = SHAPE_SYMBOLS - SHARED_SYMBOLS
+    slots = np.where(rank < unshared, rank, unshared + rank % SHARED_SYMBOLS)
+    masses[-SHAPE_SYMBOLS:] = np.bincount(slots, shape_masses.clip(0)) + 1
     order = np.append(0, 1 + np.argsort(-masses[1:], kind="stable"))
     numbers = np.argsort(order).astype(np.uint16)
-    shape_symbols = numbers[-SHAPES:]
+    shape_symbols = numbers[-SHAPE_SYMBOLS:][slots]
     word_symbols = np.append(numbers[:own], shape_symbols[shapes[own:]])
     total, size = by_shape.sum(axis=1).tolist()
     return Vocabulary(words, word_counts, word_symbols, shape_symbols, masses[order], total, size)
@@ -125,6 +134,7 @@ def _commonest(counts: DataFrame, max_words: int) -> pa.Table:
 def _shapes(words: pa.Array) -> np.ndarray:
     data, offsets = utf8(words)
     data, first, last = np.append(data, np.uint8(0)), offsets[:-1], offsets[1:] - 1
-    ends = data[np.stack((first, np.minimum(first + 1, last), last))].astype(np.int64)
-    shapes = mix(ends[0] << 16 | ends[1] << 8 | ends[2]) % np.uint64(SHAPES)
+    opening = data[first].astype(np.int64) << 8 | data[np.minimum(first + 1, last)]
+    closing = data[last] * is_any_of(data[last], string.punctuation.encode())
+    shapes = mix(opening << 8 | closing) % np.uint64(SHAPES)
     return np.where(last < first, 0, shapes.astype(np.int32))
