@@ -15,16 +15,29 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendcart.llm.expressions import bind, column, indices, lower_ascii, row_key, text_of
+from lendcart.llm.expressions import (
+    bind,
+    column,
+    elements,
+    indices,
+    listed,
+    lower_ascii,
+    row_key,
+    text_of,
+)
 from lendcart.llm.frames import rows_without, sieve
 from lendcart.plans.bounded import list_rows
 from lendcart.plans.parallel import splittable, spread
 from lendcart.plans.reuse import store
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+SEPARATORS = "".join(char for char in map(chr, range(128)) if not char.isalnum())
+WORD = f"[^{listed(SEPARATORS)}]+"
 WINDOW_WORDS = 10
 GRAM_WORDS = 5
 
+# A k-gram's key has its place in these bits and its hash above them.
+PLACE_BITS = (1 << 31) - 1
+
 
 @dataclass(frozen=True)
 class Winnower:
@@ -38,22 +51,23 @@ class Winnower:
         """How many k-grams a span has."""
         return self.span - self.gram + 1
 
-    def hashes(self, words: Column) -> Column:
-        """The hash of each k-gram."""
-        return F.transform(
-            indices(F.size(words) - (self.gram - 1)),
-            lambda i: F.xxhash64(F.lit(self.span), F.slice(words, i + 1, self.gram)),
-        )
+    def hash_at(self, words: Column, place: Column) -> Column:
+        """The hash of the k-gram that starts at this place."""
+        return F.xxhash64(F.lit(self.span), *elements(words, place, self.gram))
+
+    def places(self, words: Column) -> Column:
+        """For each span, the place of its lowest hash, the leftmost if tied; each place once."""
 
-    def chosen(self, hashes: Column, first: Column) -> Column:
-        """The place of the lowest hash, the leftmost if tied, in the span from word ``first``."""
-        rivals = [F.get(hashes, first + step) for step in range(self.choices)]
-        return first + F.array_position(F.array(*rivals), F.array_min(F.array(*rivals))) - 1
+        def key(place: Column) -> Column:
+            return self.hash_at(words, place).bitwiseAND(~PLACE_BITS).bitwiseOR(place)
 
-    def places(self, hashes: Column) -> Column:
-        """The places that any span chooses, each once."""
-        spans = indices(F.size(hashes) - (self.choices - 1))
-        return F.array_distinct(F.transform(spans, lambda i: self.chosen(hashes, i).cast("int")))
+        def lowest(keys: Column, first: Column) -> Column:
+            rivals = elements(keys, first, self.choices)
+            return F.least(*rivals) if self.choices > 1 else rivals[0]
+
+        grams, spans = (indices(F.size(words) - (size - 1)) for size in (self.gram, self.span))
+        chosen = bind(F.transform(grams, key), lambda k: F.transform(spans, lambda i: lowest(k, i)))
+        return F.transform(F.array_distinct(chosen), lambda k: k.bitwiseAND(PLACE_BITS).cast("int"))
 
 
 def find_contamination(
@@ -152,24 +166,24 @@ def _windows(benchmark: DataFrame, window: int) -> DataFrame:
 
     def all_windows(words: Column) -> Column:
         starts = indices(F.greatest(F.size(words) - (window - 1), F.least(F.size(words), F.lit(1))))
-        return F.transform(starts, lambda i: F.concat_ws(" ", F.slice(words, i + 1, window)))
+        return F.transform(starts, lambda i: F.concat_ws(" ", *elements(words, i, window)))
 
     windows = F.array_distinct(bind(_words("text"), all_windows))
     length = F.size(F.split("window", " "))
     spans = [*(1 << bit for bit in range(window.bit_length())), window]
     span = F.array_max(F.filter(F.lit(spans), lambda span: span <= F.col("length")))
-    listed = benchmark.select("item_id", F.explode(windows).alias("window")).distinct()
-    return listed.withColumn("length", length).withColumn("span", span)
+    by_item = benchmark.select("item_id", F.explode(windows).alias("window")).distinct()
+    return by_item.withColumn("length", length).withColumn("span", span)
 
 
 def _window_fingerprints(windows: DataFrame, winnower: Winnower) -> DataFrame:
     """The fingerprint of each window of this span, and how many words into the window it lies."""
-    hashes = F.col("hashes")
-    shift = winnower.chosen(hashes, F.lit(0)).cast("int")
+    words = F.col("words")
     return (
         windows.where(F.col("span") == winnower.span)
-        .select("length", bind(F.split("window", " "), winnower.hashes).alias("hashes"))
-        .select("length", F.get(hashes, shift).alias("hash"), shift.alias("shift"))
+        .withColumn("words", F.split("window", " "))
+        .withColumn("shift", F.get(winnower.places(words), 0))
+        .select("length", winnower.hash_at(words, F.col("shift")).alias("hash"), "shift")
         .withColumn("choices", F.lit(winnower.choices))
     )
 
@@ -177,15 +191,11 @@ def _window_fingerprints(windows: DataFrame, winnower: Winnower) -> DataFrame:
 def _text_fingerprints(words: Column, winnower: Winnower, window: int) -> Column:
     """A text's fingerprints, each with the words of all windows that could have chosen it."""
 
-    def mark(hashes: Column, place: Column) -> Column:
-        first = F.greatest(place - (winnower.choices - 1), F.lit(0))
-        context = F.slice(words, first + 1, winnower.choices - 1 + window)
-        return _mark(F.get(hashes, place), place, F.concat_ws(" ", context))
+    def mark(place: Column) -> Column:
+        context = elements(words, place - (winnower.choices - 1), winnower.choices - 1 + window)
+        return _mark(winnower.hash_at(words, place), place, F.concat_ws(" ", *context))
 
-    return bind(
-        winnower.hashes(words),
-        lambda hashes: F.transform(winnower.places(hashes), lambda place: mark(hashes, place)),
-    )
+    return F.transform(winnower.places(words), mark)
 
 
 def _mark(hash_: Column, place: Column, context: Column) -> Column:

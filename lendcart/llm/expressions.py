@@ -37,6 +37,19 @@ def lower_ascii(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def listed(characters: str) -> str:
+    """The characters for a regex class, one by one. Java tests those far faster than ranges."""
+    return "".join(f"\\x{ord(character):02X}" for character in characters)
+
+
+def elements(values: Column, first: Column, count: int) -> list[Column]:
+    """``count`` elements from the place ``first``, null beyond either end of the array.
+
+    Inside a lambda ``slice`` copies the whole array, which is quadratic over a long text.
+    """
+    return [F.get(values, first + step if step else first) for step in range(count)]
+
+
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once for ``use``. Spark would repeat it for each element of a lambda."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]

@@ -36,6 +36,14 @@ def test_no_window_is_missed_among_masses_of_tied_hashes(spark, window, gram):
     assert_same_rows(found, brute_force.contamination(docs, benchmark, window))
 
 
+def test_a_passage_at_the_end_of_a_million_words_is_found(spark):
+    passage = "one two three four five six seven eight nine ten"
+    text = " ".join(map(str, range(1_000_000)))
+    docs, benchmark = frame(spark, [(1, f"{text} {passage}")]), frame(spark, [(7, passage)], ITEMS)
+    hit_words = list(range(1_000_000, 1_000_010))
+    assert_same_rows(find_contamination(docs, benchmark), [(1, 1_000_010, hit_words, [7])])
+
+
 @pytest.mark.parametrize("benchmark", [BENCHMARK, []], ids=["items", "no items"])
 def test_only_clean_rows_are_kept(spark, benchmark):
     docs = frame(spark, DOCUMENTS)
