@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendcart.llm.expressions import row_key, text_of
@@ -11,6 +11,7 @@ from lendcart.plans.reuse import store
 MAX_BROADCAST_ROWS = 500_000
 MAX_BROADCAST_FILE_BYTES = 16 << 20
 SIEVE_WORDS = 1 << 20
+MIN_PART_ROWS = 128
 
 _DRAWS = 1 << 52
 
@@ -25,6 +26,15 @@ def bounded_sample(df: DataFrame, max_rows: int, *keys: str) -> DataFrame:
     return df.where(draw < int(share * _DRAWS)).orderBy(draw, *df.columns).limit(max_rows)
 
 
+def part_size(spark: SparkSession, n_rows: int, most: int) -> int:
+    """How many rows of a hot group may stay together when ``n_rows`` are shuffled.
+
+    Up to ``most``, that is half of an average partition, so that no part makes a straggler.
+    """
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(max(n_rows // (2 * partitions), MIN_PART_ROWS), most)
+
+
 def lookup(df: DataFrame) -> DataFrame:
     """Store the side of a join that meets the corpus, and have it broadcast if it proves small.
 

@@ -1,47 +1,31 @@
 """Link texts whose sets of word shingles are similar, and group them into classes.
 
 Exact copies are collapsed into one node first. :mod:`lendcart.llm.lsh_forest` puts nodes that may
-be similar into common cells, and every pair in a cell is verified on its whole shingle sets, by a
-matrix product. Large cells are cut into tiles for many tasks. No pair becomes a row: a tile gives
-each node's number of links and one edge that keeps it connected.
+be similar into common cells, and :mod:`lendcart.llm.verification` settles every pair in a cell
+exactly. It reports each node's number of links and the few edges that keep it connected.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendcart.llm.arrays import binary_array
-from lendcart.llm.expressions import column, digest, indices, row_key, text_of
+from lendcart.llm.expressions import column, digest, row_key, text_of
 from lendcart.llm.frames import rows_with, rows_without, with_texts
-from lendcart.llm.lsh_forest import Forest, neighbourhoods
-from lendcart.llm.shingles import Sets, shingle, signatures
+from lendcart.llm.lsh_forest import neighbourhoods
+from lendcart.llm.shingles import shingle, signatures
 from lendcart.llm.text import Columns, map_texts
+from lendcart.llm.verification import Similarity, verify
 from lendcart.operators.graphs import connected_components
 from lendcart.plans.parallel import splittable
 from lendcart.plans.reuse import store
 
 
-@dataclass(frozen=True)
-class Similarity:
-    """Two texts are linked if the Jaccard similarity of their shingles is ``threshold`` or more.
-
-    A shingle is ``shingle_words`` words between ASCII white space, with A-Z lower-cased. A tile
-    compares two blocks of about ``block_texts`` texts or ``block_bytes``, whichever is less.
-    """
-
-    threshold: float = 0.8
-    shingle_words: int = 5
-    forest: Forest = Forest()
-    block_texts: int = 384
-    block_bytes: int = 2 << 20
-
-
 def similarity_classes(
     docs: DataFrame,
     similarity: Similarity = Similarity(),
@@ -100,8 +84,8 @@ def _classify(
     nodes = store(nodes.withColumn("node", F.monotonically_increasing_id()))
     candidates = neighbourhoods(nodes, similarity.forest, depth).join(nodes, "node")
     candidates = store(candidates.select("node", "cells", "copies", "bytes", "first.row"))
-    placed = with_texts(store(_with_blocks(candidates, similarity)), docs, id_col, text_col)
-    links = store(_verify(placed, similarity))
+    add_texts = partial(with_texts, docs=docs, id_col=id_col, text_col=text_col)
+    links = store(verify(candidates, add_texts, similarity))
 
     degrees = links.groupBy("node").agg(F.sum("links").alias("links"))
     linked = degrees.join(connected_components(links.select("node", "root").distinct()), "node")
@@ -136,66 +120,3 @@ def _sign(
         text.alias("text"),
     )
     return map_texts(texts, sign, "signature binary")
-
-
-def _with_blocks(candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """Turn ``cells`` into ``seats``, which also say how many blocks each cell is cut into."""
-    seats = candidates.withColumn("cell", F.explode("cells"))
-    load = F.greatest(
-        F.count("*") / similarity.block_texts, F.sum("bytes") / similarity.block_bytes
-    )
-    blocks = seats.groupBy("cell").agg(F.least(F.ceil(load), F.count("*")).alias("blocks"))
-    return (
-        seats.join(splittable(blocks), "cell")
-        .groupBy("row", "node", "copies")
-        .agg(F.collect_list(F.struct("cell", "blocks")).alias("seats"))
-    )
-
-
-def _verify(placed: DataFrame, similarity: Similarity) -> DataFrame:
-    """``(node, links, root)`` from each tile in which the node has links."""
-
-    def verify(key: tuple, tile: pa.Table) -> pa.Table:
-        return _tile_links(tile, key[0].as_py(), key[1].as_py(), key[2].as_py(), similarity)
-
-    return (
-        placed.select("node", "copies", "text", F.col("seats.cell").alias("cells"), F.inline("seats"))
-        .withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
-        .withColumn("other", F.explode(indices(F.col("blocks"))))
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .drop("blocks", "other")
-        .groupBy("cell", "low", "high")
-        .applyInArrow(verify, "node long, links long, root long")
-    )
-
-
-def _tile_links(tile: pa.Table, cell: int, low: int, high: int, similarity: Similarity) -> pa.Table:
-    tile = tile.sort_by("node")
-    nodes, copies, blocks = (tile[name].to_numpy() for name in ("node", "copies", "block"))
-    left, right = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
-
-    shingles = Sets(*shingle(tile["text"].combine_chunks(), similarity.shingle_words))
-    shared = shingles.overlaps(left, right)
-    together = shingles.sizes[left, None] + shingles.sizes[right] - shared
-    similar = shared / together >= similarity.threshold
-
-    # A pair that shares several cells counts only in the lowest of them.
-    cells = pc.list_flatten(tile["cells"]).to_numpy()
-    owners = pc.list_parent_indices(tile["cells"]).to_numpy()[cells < cell]
-    lower_cells = Sets(np.bincount(owners, minlength=len(tile)), cells[cells < cell])
-    similar &= lower_cells.overlaps(left, right) == 0
-
-    in_left, in_right = np.nonzero(np.triu(similar, 1) if low == high else similar)
-    ends = np.append(left[in_left], right[in_right])
-    partners = np.append(right[in_right], left[in_left])
-    links = np.bincount(ends, copies[partners], len(tile)).astype(np.int64)
-    roots = nodes[_lowest_connected(len(tile), ends, partners)]
-    return pa.table({"node": nodes, "links": links, "root": roots}).filter(links > 0)
-
-
-def _lowest_connected(size: int, ends: np.ndarray, partners: np.ndarray) -> np.ndarray:
-    lowest = np.arange(size)
-    while (lowest[ends] != lowest[partners]).any():
-        np.minimum.at(lowest, ends, lowest[partners])
-        lowest = lowest[lowest]
-    return lowest

@@ -61,3 +61,10 @@ class Sets:
             holds[owners, np.repeat(np.arange(len(holders)), holders)] = 1
             shared += holds[left] @ holds[right].T
         return shared
+
+    def distances_to_majority(self, votes: np.ndarray) -> np.ndarray:
+        """In how many members each set differs from what most of two or more voting sets hold."""
+        member = np.repeat(np.arange(len(self._holders)), self._holders)
+        elected = 2 * np.bincount(member, votes[self._owners]) > votes.sum()
+        agreed = np.bincount(self._owners[elected[member]], minlength=len(self.sizes))
+        return self.sizes + elected.sum() - 2 * agreed

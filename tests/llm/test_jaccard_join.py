@@ -1,13 +1,16 @@
 """The similarity join."""
 
+from unittest import mock
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from lendcart.llm import queries
-from lendcart.llm.jaccard_join import Similarity, drop_near_duplicates, similarity_classes
+from lendcart.llm import queries, verification
+from lendcart.llm.jaccard_join import drop_near_duplicates, similarity_classes
 from lendcart.llm.lsh_forest import Forest
 from lendcart.llm.shingles import shingle, signatures
+from lendcart.llm.verification import Similarity
 from tests.llm import brute_force
 from tests.llm.corpus import DOCUMENTS, edited, frame, prose
 from tests.support import assert_same_rows
@@ -32,6 +35,25 @@ def test_a_large_group_cut_into_tiles_counts_each_link_once(spark):
     assert_same_rows(similarity_classes(frame(spark, docs), Similarity(block_texts=16)), expected)
 
 
+@pytest.mark.parametrize("threshold", [0.5, 0.8, 1.0])
+def test_cliques_and_tiles_share_the_links_of_overlapping_families(spark, monkeypatch, threshold):
+    monkeypatch.setattr(verification, "MIN_CROWD", 3)
+    founders = [edited(prose(2, 200), seed, 2 * seed) for seed in range(6)]
+    texts = [edited(founders[seed % 6], seed, seed % 5) for seed in range(100, 250)]
+    docs = list(enumerate(texts + texts[:20]))
+    found = similarity_classes(frame(spark, docs), Similarity(threshold, block_texts=16))
+    assert_same_rows(found, brute_force.similarity_classes(docs, threshold))
+
+
+def test_a_crowd_of_close_copies_is_linked_without_comparing_its_pairs(spark):
+    docs = frame(spark, [(seed, edited(numbered("w", 400), seed, 1)) for seed in range(3000)])
+    with mock.patch.object(verification, "_compare", wraps=verification._compare) as compare:
+        found = similarity_classes(docs)
+    assert_same_rows(found, [(seed, 0, 3000, 2999) for seed in range(3000)])
+    (sent,) = compare.call_args.args[0].selectExpr("inline(seats)").groupBy().sum("meets").first()
+    assert (sent or 0) <= 2 * 3000
+
+
 def test_one_row_of_each_class_stays(spark):
     docs = frame(spark, DOCUMENTS)
     kept = drop_near_duplicates(docs)
