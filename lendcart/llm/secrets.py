@@ -6,13 +6,14 @@ All of it is column expressions on one row at a time: no Python and no shuffle.
 from __future__ import annotations
 
 import codecs
+import string
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendcart.llm.expressions import bind, column, running, text_of
+from lendcart.llm.expressions import bind, column, listed, running, text_of
 from lendcart.llm.markov import RandomnessModel
 
 SPANS = "array<struct<start: int, rank: int, end: int>>"
@@ -21,12 +22,14 @@ SPANS = "array<struct<start: int, rank: int, end: int>>"
 @dataclass(frozen=True)
 class Shape:
     """A kind of secret: ``group`` of the leftmost matches of ``pattern``, if it has ``min_length``
-    characters. The group ends where the match does."""
+    characters. The group ends where the match does. ``cue`` is a part of every such match that is
+    quicker to search for; a text without it is not scanned."""
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 0
+    cue: str | None = None
 
 
 KNOWN_SHAPES = (
@@ -35,11 +38,13 @@ KNOWN_SHAPES = (
         r"""(?i:(password|passwd|secret|token|api_?key))["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
         group=2,
         min_length=12,
+        cue=r"""[:=] *["']?[A-Za-z0-9+/_.=-]{12}""",
     ),
     Shape("access", "AKIA[A-Z0-9]{14,}"),
-    Shape("hex", "[0-9a-f]{16,}"),
+    Shape("hex", "[0123456789abcdef]{16,}"),
 )
-CANDIDATE = Shape("random", "[A-Za-z0-9+/_-]{16,}=*")
+TOKEN_CHARACTERS = string.ascii_letters + string.digits + "+/_-"
+CANDIDATE = Shape("random", f"[{listed(TOKEN_CHARACTERS)}]{{16,}}=*")
 KINDS = tuple(shape.kind for shape in (*KNOWN_SHAPES, CANDIDATE))
 
 # The log-likelihood ratio that a candidate needs: secrets are rare among long words.
@@ -116,8 +121,9 @@ def _matches(
         found = F.filter(spans, lambda span: span.start.isNotNull())
         return F.when(F.exists(lengths, F.isnotnull), found).otherwise(F.array().cast(SPANS))
 
+    searched = F.when(text.rlike(shape.cue), text).otherwise("") if shape.cue else text
     return bind(
-        F.regexp_extract_all(text, F.lit(shape.pattern), 0),
+        F.regexp_extract_all(searched, F.lit(shape.pattern), 0),
         lambda matches: bind(F.transform(matches, secret_length), lambda n: locate(matches, n)),
     )
 
