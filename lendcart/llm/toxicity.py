@@ -11,10 +11,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendcart.llm.arrays import GOLDEN_RATIO, changes, mix
+from lendcart.llm.arrays import GOLDEN_RATIO, changes, hash_spans, mix
 from lendcart.llm.expressions import column, text_of
 from lendcart.llm.frames import bounded_sample
 from lendcart.llm.ftrl import FtrlProximal, sigmoid
@@ -22,10 +23,16 @@ from lendcart.llm.text import Columns, Words, chunks, map_texts
 
 SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 
+# The spaces, quotes and dashes of Latin-1 and of Unicode's general punctuation.
+WIDE_SEPARATORS = r"[\x{A0}-\x{BF}\x{2000}-\x{206F}]"
+
 # Each feature is a word together with the words at these distances after it.
 NGRAMS = ((), (1,))
 SKIP_GRAMS = ((2,),)
 
+# A word also counts by its first so many bytes, so that unseen forms of a known insult are caught.
+STEM_BYTES = (5, 7)
+
 # Single words hash into the lower half of the coordinates and all others into the upper half.
 HALF = 1 << 21
 INTERCEPT = 2 * HALF
@@ -43,7 +50,7 @@ class Training:
 
     max_examples: int = 20_000
     max_features: int = 30_000_000
-    epochs: int = 4
+    epochs: int = 8
     alpha: float = 0.3
     beta: float = 1.0
     l1: float = 2.0
@@ -123,9 +130,14 @@ def score_toxicity(
 
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The distinct ``(text, coordinate)`` in order. Every text has the intercept."""
-    words = Words(texts, lower=True, separators=SEPARATORS)
+    plain = pc.replace_substring_regex(pc.utf8_lower(texts), WIDE_SEPARATORS, " ")
+    words = Words(plain, separators=SEPARATORS)
     hashes, remaining = words.hashes(), words.remaining()
     keys = [np.arange(len(texts)) << 32 | INTERCEPT]
+    for size in STEM_BYTES:
+        longer = np.flatnonzero(words.sizes > size)
+        stems = mix(hash_spans(words.data, words.starts[longer], np.full(len(longer), size)))
+        keys.append(words.owners[longer] << 32 | (stems & np.uint64(HALF - 1)).astype(np.int64))
     for distances in NGRAMS + SKIP_GRAMS:
         first = np.flatnonzero(remaining > max(distances, default=0))
         rolled = hashes[first]
@@ -152,6 +164,8 @@ def _read_examples(
 def _learn(examples: list[tuple[np.ndarray, bool]], training: Training) -> np.ndarray:
     values = _feature_values(examples)
     values[HALF:INTERCEPT] *= training.phrase_weight
+    # A feature that counts for nothing would never get a gradient.
+    examples = [(features[values[features] > 0], label) for features, label in examples]
     learner = FtrlProximal(COORDINATES, training.alpha, training.beta, training.l1, training.l2)
     random = np.random.default_rng(training.seed)
     for _ in range(training.epochs):

@@ -59,3 +59,11 @@ def test_skip_grams_catch_what_single_words_cannot(spark):
     assert all((score > 0.5) == (number % 4 == 0) for number, score in scores)
     assert len(model.weights) < 500
     assert fit_toxicity(docs.repartition(7), labels).weights.tolist() == model.weights.tolist()
+
+
+def test_unseen_forms_of_an_insult_are_caught_in_any_case_and_quotes(spark):
+    texts = [f"{prose(n, 40)} {f'écervel{n}' if n % 4 == 0 else ''}" for n in range(200)]
+    labels = frame(spark, [(n, int(n % 4 == 0)) for n in range(200)], "doc_id long, toxic int")
+    model = fit_toxicity(frame(spark, enumerate(texts)), labels)
+    unseen = frame(spark, [(1, f"{prose(900, 40)} “ÉCERVELÉS”"), (0, prose(901, 40))])
+    assert all((score > 0.5) == toxic for toxic, score in score_toxicity(unseen, model).collect())
