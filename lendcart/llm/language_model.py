@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from lendcart.llm.expressions import column, text_of
 from lendcart.llm.gru import Network, log_likelihoods, train
-from lendcart.llm.text import Columns, chunks, map_texts
+from lendcart.llm.text import Columns, blocks, in_small_batches, map_texts
 from lendcart.llm.vocabulary import (
     BLOCK_BYTES,
     Vocabulary,
@@ -127,12 +127,13 @@ def _train_and_average(
         return vocabulary.look_up(words)[0][codes]
 
     def learn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        learned, tokens = train(network, parameters, map(symbols, chunks(batches, BLOCK_BYTES)), rate)
+        spelled = map(symbols, blocks(batches, BLOCK_BYTES))
+        learned, tokens = train(network, parameters, spelled, rate)
         if tokens:
             index, weight = np.arange(len(learned)), np.full(len(learned), float(tokens))
             yield pa.record_batch({"index": index, "value": learned, "weight": weight})
 
-    learned = texts.mapInArrow(learn, "index long, value float, weight double")
+    learned = in_small_batches(texts).mapInArrow(learn, "index long, value float, weight double")
     mean = F.sum(F.col("value") * F.col("weight")) / F.sum("weight")
     averaged = learned.groupBy("index").agg(mean.cast("float").alias("value")).toArrow()
     return averaged.sort_by("index")["value"].to_numpy() if len(averaged) else parameters

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from lendcart.llm.arrays import binary_array, offsets_of, ranges
 from lendcart.llm.best_fit import best_fit_decreasing
 from lendcart.llm.expressions import column, text_of
-from lendcart.llm.text import arrow_schema, chunks, record_batch
+from lendcart.llm.text import arrow_schema, chunks, in_small_batches, record_batch
 from lendcart.llm.tokens import WordwiseEncoder, default_tokenizer_file, read_definition
 from lendcart.operators.ordering import with_running_totals
 from lendcart.plans.bounded import list_rows, local_frame
@@ -28,8 +28,8 @@ from lendcart.plans.reuse import store
 
 SEQUENCE_LENGTH = 2048
 
-# Text whose words are looked up together. More of it repeats more words, but takes more memory.
-LOOKUP_BYTES = 24 << 20
+# Text whose words are looked up together. Each lookup passes over all known words.
+LOOKUP_BYTES = 1 << 20
 
 
 def cut_pieces(
@@ -56,15 +56,15 @@ def cut_pieces(
     def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         encoder = WordwiseEncoder(definition)
-        for batch in chunks(batches, LOOKUP_BYTES):
-            for part, ids, offsets in encoder.encode(batch):
-                ended = np.insert(ids, offsets[1:], end_id)
-                owner, pieces = _cut(np.diff(offsets) + 1, capacity)
-                pieces["id"] = part["id"].take(owner)
-                pieces["ids"] = binary_array(ended.view(np.uint8), 4 * offsets_of(pieces["length"]))
-                yield record_batch(pieces, schema)
-
-    return texts.mapInArrow(tokenize, ddl).withColumnRenamed("id", id_col)
+        for chunk in chunks(batches, LOOKUP_BYTES):
+            ids, offsets = encoder.encode(chunk["text"])
+            ended = np.insert(ids, offsets[1:], end_id)
+            owner, pieces = _cut(np.diff(offsets) + 1, capacity)
+            pieces["id"] = chunk["id"].take(owner)
+            pieces["ids"] = binary_array(ended.view(np.uint8), 4 * offsets_of(pieces["length"]))
+            yield record_batch(pieces, schema)
+
+    return in_small_batches(texts).mapInArrow(tokenize, ddl).withColumnRenamed("id", id_col)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFrame:

@@ -17,7 +17,15 @@ from pyspark.sql import functions as F
 
 from lendcart.llm.arrays import GOLDEN_RATIO, changes, hash_spans, mix, offsets_of
 from lendcart.llm.expressions import column, text_of
-from lendcart.llm.text import Columns, Words, arrow_schema, chunks, is_any_of, record_batch
+from lendcart.llm.text import (
+    Columns,
+    Words,
+    arrow_schema,
+    chunks,
+    in_small_batches,
+    is_any_of,
+    record_batch,
+)
 
 SYMBOLS = b"#*$%&|<>"
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -63,14 +71,14 @@ def assess_quality(
     whole. Rows are judged one by one, whatever their ids; a value equal to its limit passes.
     """
     measured = docs.select(column(id_col).alias("id"), _report(text_col, rules).alias("report"))
-    return measured.select(F.col("id").alias(id_col), "report.*")
+    return in_small_batches(measured).select(F.col("id").alias(id_col), "report.*")
 
 
 def keep_quality(
     docs: DataFrame, rules: QualityRules = QualityRules(), text_col: str = "text"
 ) -> DataFrame:
     """The rows that :func:`assess_quality` keeps, with all their columns."""
-    return docs.where(_report(text_col, rules)["kept"])
+    return in_small_batches(docs).where(_report(text_col, rules)["kept"])
 
 
 def _report(text_col: str, rules: QualityRules) -> Column:

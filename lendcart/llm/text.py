@@ -17,25 +17,43 @@ from lendcart.llm.arrays import binary_array, hash_spans, offsets_of, slices
 # Small enough for a kernel's temporary arrays to stay in the processor's cache.
 CHUNK_BYTES = 1 << 18
 
+# By default a batch of texts grows to 64 MB, of which a task holds several copies off the heap.
+ARROW_BATCH_SETTING, ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 << 20
+
 WHITE_SPACE = b"\t\n\x0b\x0c\r "
 
 Columns = Mapping[str, Any]
 
 
+def in_small_batches(df: DataFrame) -> DataFrame:
+    """Have the rows reach Python ``ARROW_BATCH_BYTES`` at a time, unless the session has a limit.
+
+    Spark reads the limit from the session when a job runs, so it stays set there.
+    """
+    settings = df.sparkSession.conf
+    if settings.get(ARROW_BATCH_SETTING, None) is None:
+        settings.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+    return df
+
+
 def map_texts(
-    df: DataFrame, kernel: Callable[[pa.Array], Columns], schema: str, max_bytes: int = CHUNK_BYTES
+    df: DataFrame, kernel: Callable[[pa.Array], Columns], schema: str, block_bytes: int = 0
 ) -> DataFrame:
-    """Replace the column ``text`` by the columns that ``kernel`` computes for a chunk of texts."""
+    """Replace the column ``text`` by the columns that ``kernel`` computes for a chunk of texts.
+
+    A kernel that gains from seeing more at once can ask for blocks of ``block_bytes`` instead.
+    """
     carried, added = df.drop("text").schema, StructType.fromDDL(schema)
     carried_names, added_types = carried.names, to_arrow_schema(added)
 
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, max_bytes):
+        for chunk in blocks(batches, block_bytes) if block_bytes else chunks(batches):
             result = record_batch(kernel(chunk["text"]), added_types)
             columns = chunk.select(carried_names).columns + result.columns
             yield pa.record_batch(columns, carried_names + added_types.names)
 
-    return df.mapInArrow(apply, StructType(carried.fields + added.fields).toNullable())
+    result_type = StructType(carried.fields + added.fields).toNullable()
+    return in_small_batches(df).mapInArrow(apply, result_type)
 
 
 def chunks(
@@ -48,6 +66,19 @@ def chunks(
             yield batch.slice(start, stop - start)
 
 
+def blocks(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The rows in batches of about ``max_bytes``, however small or large the given ones are."""
+    held, size = [], 0
+    for chunk in chunks(batches):
+        held.append(chunk)
+        size += chunk.nbytes
+        if size >= max_bytes:
+            block, held, size = pa.concat_batches(held), [], 0
+            yield block
+    if held:
+        yield pa.concat_batches(held)
+
+
 def arrow_schema(ddl: str) -> pa.Schema:
     """The Arrow form of a Spark schema. Call it before the task starts: parsing needs a session."""
     return to_arrow_schema(StructType.fromDDL(ddl))

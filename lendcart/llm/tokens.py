@@ -4,16 +4,16 @@ from __future__ import annotations
 
 import os
 import string
-from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from lendcart.llm.arrays import binary_array, offsets_of, ranges
-from lendcart.llm.text import chunks, is_any_of, utf8
+from lendcart.llm.text import is_any_of, utf8
 
 # First bytes of the UTF-8 forms of control characters and of all Unicode white space.
 SPACE_LEADS = bytes(range(0x21)) + b"\xc2\xe1\xe2\xe3"
@@ -22,6 +22,9 @@ PUNCTUATION = string.punctuation.encode()
 
 WORDS_PER_CALL = 1024
 
+# An encoder starts afresh once the words that it remembers, about half a million, take this much.
+MAX_KNOWN_BYTES = 10 << 20
+
 
 def default_tokenizer_file() -> str:
     """The 50,000-token byte-level BPE in the folder that ``TOKENIZER_DIR`` names."""
@@ -51,41 +54,49 @@ class WordwiseEncoder:
         tokenizer.encode_special_tokens = True
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        vocabulary = tokenizer.get_vocab()
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
-        self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
-
-    def encode(
-        self, batch: pa.RecordBatch
-    ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-        """For each chunk of the batch: the chunk, its texts' ids in a row, and their offsets."""
-        parts = list(chunks([batch]))
-        words, bounds = zip(*(_cut_words(part["text"]) for part in parts))
-        encoded = pa.chunked_array(words).dictionary_encode()
-        distinct = encoded.chunk(0).dictionary if len(encoded) else words[0]
-        ids, id_offsets = self._encode_words(distinct)
-        codes = pa.chunked_array([chunk.indices for chunk in encoded.chunks], pa.int32())
-        done = 0
-        for part, text_bounds in zip(parts, bounds):
-            own = codes.slice(done, text_bounds[-1]).to_numpy()
-            done += len(own)
-            starts = id_offsets[own]
-            sizes = id_offsets[own + 1] - starts
-            yield part, ids[ranges(starts, sizes)], offsets_of(sizes)[text_bounds]
-
-    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        found = [np.zeros(0, "<u4")]
+        tokens = map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
+        self._token_bytes = np.fromiter(map(len, tokens), np.int32)
+        self._forget()
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and the offsets between the texts. Null is empty."""
+        words, bounds = _cut_words(texts)
+        own = self._numbers(words.dictionary)[words.indices.to_numpy()]
+        starts = self._offsets[own]
+        sizes = self._offsets[own + 1] - starts
+        return self._ids[ranges(starts, sizes)], offsets_of(sizes)[bounds]
+
+    def _forget(self) -> None:
+        self._known = pa.array([], pa.large_binary())
+        self._ids, self._offsets = np.zeros(0, "<u4"), np.zeros(1, np.int64)
+
+    def _numbers(self, distinct: pa.Array) -> np.ndarray:
+        """The place of each word among the known ones, to which the new ones are added."""
+        if self._known.nbytes > MAX_KNOWN_BYTES:
+            self._forget()
+        places = pc.index_in(self._known, distinct).fill_null(-1).to_numpy()
+        numbers = np.full(len(distinct), -1)
+        numbers[places[places >= 0]] = np.flatnonzero(places >= 0)
+        new = np.flatnonzero(numbers < 0)
+        numbers[new] = len(self._known) + np.arange(len(new))
+        self._learn(distinct.take(new))
+        return numbers
+
+    def _learn(self, words: pa.Array) -> None:
+        found = [self._ids]
         for start in range(0, len(words), WORDS_PER_CALL):
-            some = words.slice(start, WORDS_PER_CALL).cast(pa.large_string()).to_pylist()
+            some = words.slice(start, WORDS_PER_CALL).cast(pa.large_string())
             (encoding,) = self._tokenizer.encode_batch_fast(
-                [some], is_pretokenized=True, add_special_tokens=False
+                [some.to_numpy(False).tolist()], is_pretokenized=True, add_special_tokens=False
             )
             found.append(np.array(encoding.ids, "<u4"))
-        ids = np.concatenate(found)
-        return ids, np.searchsorted(offsets_of(self._token_bytes[ids]), utf8(words)[1])
+        done, self._ids = len(self._ids), np.concatenate(found)
+        ends = np.searchsorted(offsets_of(self._token_bytes[self._ids[done:]]), utf8(words)[1][1:])
+        self._offsets = np.append(self._offsets, done + ends)
+        self._known = pa.concat_arrays([self._known, words])
 
 
-def _cut_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def _cut_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """Cut texts only where the tokenizer is sure to; also gives each text's first piece.
 
     That is before a space that leads a word, on both sides of a line feed that does, and between a
@@ -99,4 +110,4 @@ def _cut_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     cut[:-2] |= line_feed | (data[:-1] == ord(" ")) & leads_word
     cut[1:-1] |= line_feed | is_any_of(data[:-1], LETTERS) & is_any_of(data[1:], PUNCTUATION)
     edges = np.flatnonzero(cut)
-    return binary_array(data, edges).cast(pa.binary()), np.searchsorted(edges, offsets)
+    return binary_array(data, edges).dictionary_encode(), np.searchsorted(edges, offsets)

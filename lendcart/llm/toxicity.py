@@ -19,7 +19,7 @@ from lendcart.llm.arrays import GOLDEN_RATIO, changes, hash_spans, mix
 from lendcart.llm.expressions import column, text_of
 from lendcart.llm.frames import bounded_sample
 from lendcart.llm.ftrl import FtrlProximal, sigmoid
-from lendcart.llm.text import Columns, Words, chunks, map_texts
+from lendcart.llm.text import Columns, Words, chunks, in_small_batches, map_texts
 
 SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 
@@ -125,7 +125,7 @@ def score_toxicity(
                 margins.append(np.bincount(owners, weights[coordinates]))
             yield pa.array(sigmoid(np.concatenate(margins)))
 
-    return docs.select(column(id_col), toxicity(text_of(text_col)).alias("score"))
+    return in_small_batches(docs).select(column(id_col), toxicity(text_of(text_col)).alias("score"))
 
 
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -19,7 +19,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendcart.llm.arrays import binary_array, mix, offsets_of
-from lendcart.llm.text import Words, arrow_schema, chunks, is_any_of, record_batch, utf8
+from lendcart.llm.text import (
+    Words,
+    arrow_schema,
+    blocks,
+    chunks,
+    in_small_batches,
+    is_any_of,
+    record_batch,
+    utf8,
+)
 from lendcart.plans.bounded import list_rows
 
 SHAPES = 1 << 15
@@ -82,12 +91,12 @@ def count_tokens(texts: DataFrame) -> DataFrame:
     schema = arrow_schema(ddl)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in chunks(batches, BLOCK_BYTES):
+        for block in blocks(batches, BLOCK_BYTES):
             words, codes, _ = tokenize(block["text"])
             columns = {"word": words, "shape": _shapes(words), "count": np.bincount(codes)}
             yield record_batch(columns, schema)
 
-    partial = texts.select("text").mapInArrow(count, ddl)
+    partial = in_small_batches(texts.select("text")).mapInArrow(count, ddl)
     return partial.groupBy("word", "shape").agg(F.sum("count").alias("count"))
 
 

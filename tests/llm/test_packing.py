@@ -10,7 +10,7 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from lendcart.llm import queries
+from lendcart.llm import queries, tokens
 from lendcart.llm.best_fit import best_fit_decreasing
 from lendcart.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from lendcart.llm.tokens import WordwiseEncoder, default_tokenizer_file, read_definition
@@ -35,10 +35,16 @@ def encoder():
 @given(st.lists(st.none() | st.text("  \n\t\x1c\x85\xa0\u2003\u3000's1é日😀a!,_"), min_size=1))
 @example(texts=["\n\n", "1"])
 def test_encoding_word_by_word_gives_the_tokenizers_ids(encoder, ids_of, texts):
-    ((_, ids, offsets),) = encoder.encode(pa.record_batch({"text": pa.array(texts, pa.string())}))
+    ids, offsets = encoder.encode(pa.array(texts, pa.string()))
     assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == list(map(ids_of, texts))
 
 
+def test_an_encoder_that_keeps_forgetting_gives_the_same_ids(encoder, ids_of, monkeypatch):
+    monkeypatch.setattr(tokens, "MAX_KNOWN_BYTES", 2000)
+    for text in (prose(seed, 60) for seed in range(20)):
+        assert encoder.encode(pa.array([text]))[0].tolist() == ids_of(text)
+
+
 @given(st.lists(st.integers(1, 24), max_size=80))
 def test_the_plan_fills_bins_as_best_fit_does_item_by_item(sizes):
     loads = Counter()
