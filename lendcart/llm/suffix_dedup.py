@@ -33,7 +33,7 @@ from lendcart.llm.arrays import (
     slices,
 )
 from lendcart.llm.expressions import bind, column, digest, row_key, text_of
-from lendcart.llm.frames import lookup, sieve, with_texts
+from lendcart.llm.frames import lookup, part_size, sieve, with_texts
 from lendcart.llm.suffix_sort import equal_prefixes
 from lendcart.llm.text import Columns, arrow_schema, map_texts, record_batch, utf8
 from lendcart.plans.reuse import store
@@ -69,6 +69,7 @@ def remove_repeats(
     texts = store(_distinct_texts(docs, length, id_col, text_col))
     listed = texts.select("row", F.inline("segments"))
     sizes = _shared_buckets(listed)
+    max_bucket = part_size(docs.sparkSession, sizes.agg(F.sum("size")).first()[0] or 0, max_bucket)
     wanted = sieve(listed, "bucket", sizes).join(sizes, "bucket").groupBy("row")
     wanted = wanted.agg(F.expr("collect_list(struct(start, count, lead, bucket, size)) AS own"))
 
@@ -171,7 +172,8 @@ def _sort_pass(segments: DataFrame, length: int, stripe: int, max_bucket: int) -
         (F.col("size") > max_bucket).alias("salted"),
         *("row", "start", "count", "lead", "bytes"),
     )
-    return parts.repartition("part").sortWithinPartitions("part").mapInArrow(sort, SORTED)
+    # Ranges are cut by their rows, whereas hashing would pile several full parts on one task.
+    return parts.repartitionByRange("part").sortWithinPartitions("part").mapInArrow(sort, SORTED)
 
 
 def _whole_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
