@@ -86,7 +86,9 @@ def find_contamination(
     occurrence of a window, and ``item_ids`` the distinct items of those windows, in order.
 
     Null and empty texts have no words, on either side. An item with a null id hits words but is
-    not listed. Texts of any length are read whole, and each repeated row gets its own result.
+    not listed. Texts of any length are read whole, and each repeated row gets its own result,
+    as does one with a null id. Other columns are ignored. An empty benchmark hits nothing, and an
+    empty corpus gives no rows.
     """
     rows, hits = _occurrences(docs, benchmark, window, gram, id_col, text_col)
     covered = F.flatten(F.collect_set(F.sequence("start", F.col("start") + F.col("length") - 1)))

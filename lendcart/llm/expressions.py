@@ -21,6 +21,11 @@ def text_of(name: str) -> Column:
     return F.coalesce(column(name).cast("string"), F.lit(""))
 
 
+def valid_text_of(name: str) -> Column:
+    """Likewise, with U+FFFD for any bytes that are not UTF-8, which Python would refuse."""
+    return F.make_valid_utf8(text_of(name))
+
+
 def row_key(id_col: str, text_col: str) -> Column:
     """Sixteen bytes that stand for a row's id and text, in every scan and after every retry."""
     identity = F.to_json(F.array(column(id_col).cast("string")))

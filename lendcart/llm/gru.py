@@ -86,7 +86,9 @@ class Network:
 class Window:
     """One forward pass over ``(steps, lanes)`` symbols, kept for the backward pass."""
 
-    def __init__(self, weights: Weights, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray):
+    def __init__(
+        self, weights: Weights, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray
+    ):
         self._weights, self._inputs = weights, inputs
         self._embedded = weights.embedding.take(inputs, axis=0)
         outputs = self._recur(state)

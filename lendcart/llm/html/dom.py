@@ -64,6 +64,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_TOKEN = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Python refuses to read thousands of digits. Past any zeros, eight are already no code point.
+_LONG_NUMBER = re.compile("&#0*([0-9]{1,8})[0-9]*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -107,7 +109,7 @@ class _Reader:
         self._pieces, self._linked, self._after_break = [], 0, False
         # The elements that began a link or hid their content, each with the depth it lies at.
         self._link = self._hidden = None
-        parts = _MARKUP.split(page.removeprefix("\ufeff"))
+        parts = _MARKUP.split(_LONG_NUMBER.sub(r"&#\1", page.removeprefix("\ufeff")))
         self._text(parts[0])
         for skipped, closing, tag, attributes, text in zip(*(parts[i::5] for i in range(1, 6))):
             if closing:

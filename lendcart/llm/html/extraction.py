@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendcart.llm.expressions import column, text_of
+from lendcart.llm.expressions import column, valid_text_of
 from lendcart.llm.frames import bounded_sample
 from lendcart.llm.html.boosting import BoostedTrees, Boosting, fit_trees
 from lendcart.llm.html.dom import Forest
@@ -40,7 +40,8 @@ def extract_main_text(
     joined in page order by line feeds. One ``<br>`` is white space, and two end a block.
 
     A page that is null, empty or without main text gives the empty text. Broken markup and pages
-    of any length or depth are read whole, each row on its own. Even odds drop a node.
+    of any length or depth are read whole, each row on its own. Even odds drop a node. Nulls in
+    ``keep`` stay null, other columns are ignored, and an empty table gives no rows.
     """
 
     def extract(sources: pa.Array) -> Columns:
@@ -51,7 +52,7 @@ def extract_main_text(
             blocks[forest.pages[node]].append(forest.texts[node])
         return {"text": pa.array(map("\n".join, blocks), pa.string())}
 
-    sources = pages.select(*map(column, keep), text_of(html_col).alias("text"))
+    sources = pages.select(*map(column, keep), valid_text_of(html_col).alias("text"))
     return map_texts(sources, extract, "text string", FOREST_BYTES)
 
 
@@ -86,7 +87,9 @@ def fit_extractor(
     return fit_trees(node_features(forest), forest.below(is_main) > 0, boosting)
 
 
-def composed_pages(spark: SparkSession, count: int = MAX_TRAINING_PAGES, seed: int = 0) -> DataFrame:
+def composed_pages(
+    spark: SparkSession, count: int = MAX_TRAINING_PAGES, seed: int = 0
+) -> DataFrame:
     """``count`` labelled pages for :func:`fit_extractor`, in many layouts."""
 
     def compose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

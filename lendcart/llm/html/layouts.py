@@ -119,7 +119,8 @@ class PageComposer:
         tag = self._random.choice(("div", "div", "li", "article"))
         name = self._random.choice(("comment", "comment-body", "")) * self._chance(self._named)
         entries = (
-            f'<{tag} class="{name}">{author.format(self._text(1, 4))}<p>{self._text(3, 150)}</{tag}>'
+            f'<{tag} class="{name}">{author.format(self._text(1, 4))}'
+            f"<p>{self._text(3, 150)}</{tag}>"
             for _ in self._times(1, 7)
         )
         return self._box(self._heading() + "".join(entries), "section", "comments")

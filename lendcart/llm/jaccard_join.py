@@ -38,7 +38,8 @@ def similarity_classes(
     rows that links connect, and ``class_id`` is the lowest id in it, null only if all are.
 
     A text shorter than a shingle is similar only to texts of the same words. So null and empty
-    texts form one class. Texts of any length are compared whole; repeated rows are copies.
+    texts form one class. Texts of any length are compared whole; repeated rows are copies. A pair
+    right at the threshold is linked. Other columns are ignored, and an empty table gives no rows.
     """
     rows, classes = _classify(docs, similarity, id_col, text_col)
     return rows.join(splittable(classes), "digest", "left").select(

@@ -75,7 +75,7 @@ def score_texts(
     ``score`` is the model's, with its state carried through the whole text however long that is.
     ``base_score`` gives each token ``(count + 1) / (all + distinct + 1)`` of the training tokens.
     ``n_known`` counts the tokens seen in training. A null or empty text has one token, its end.
-    Each repeated row is scored on its own.
+    Each repeated row is scored on its own, other columns are ignored, and no rows give none.
     """
     network, parameters, vocabulary = model.network, model.parameters, model.vocabulary
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from lendcart.llm.arrays import binary_array, offsets_of, ranges
 from lendcart.llm.best_fit import best_fit_decreasing
-from lendcart.llm.expressions import column, text_of
+from lendcart.llm.expressions import column, valid_text_of
 from lendcart.llm.text import arrow_schema, chunks, in_small_batches, record_batch
 from lendcart.llm.tokens import WordwiseEncoder, default_tokenizer_file, read_definition
 from lendcart.operators.ordering import with_running_totals
@@ -45,11 +45,12 @@ def cut_pieces(
     Gives the id, ``piece`` (from 0), ``start`` (ids before it), ``length`` and ``ids`` (unsigned
     32-bit, little-endian). All pieces of a document but the first are full. A null or empty text
     is one piece that holds ``end_id``; a repeated row is tokenized and packed as often as it comes.
+    A null id stays null, other columns are ignored, and an empty table gives no pieces.
     """
     if capacity < 1:
         raise ValueError("A sequence holds at least one token.")
     definition = read_definition(tokenizer_file or default_tokenizer_file())
-    texts = spread(docs.select(column(id_col).alias("id"), text_of(text_col).alias("text")))
+    texts = spread(docs.select(column(id_col).alias("id"), valid_text_of(text_col).alias("text")))
     ddl = f"id {texts.dtypes[0][1]}, piece int, start long, length long, ids binary"
     schema = arrow_schema(ddl)
 
@@ -101,7 +102,8 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     in_order = F.array_sort(F.collect_list(F.struct("offset", "ids"))).alias("pieces")
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda done, more: F.concat(done, more))
     sequences = packed.groupBy("sequence_id").agg(in_order)
-    return sequences.select("sequence_id", ids.alias("ids"), F.col("pieces.offset").alias("offsets"))
+    offsets = F.col("pieces.offset").alias("offsets")
+    return sequences.select("sequence_id", ids.alias("ids"), offsets)
 
 
 def _cut(totals: np.ndarray, capacity: int) -> tuple[np.ndarray, dict]:

@@ -69,6 +69,7 @@ def assess_quality(
 
     A null or empty text has zeros throughout and too few words. Texts of any length are measured
     whole. Rows are judged one by one, whatever their ids; a value equal to its limit passes.
+    Other columns are ignored, and an empty table gives no rows.
     """
     measured = docs.select(column(id_col).alias("id"), _report(text_col, rules).alias("report"))
     return in_small_batches(measured).select(F.col("id").alias(id_col), "report.*")

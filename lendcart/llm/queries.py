@@ -45,7 +45,7 @@ def packing_layout(docs: DataFrame) -> DataFrame:
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of the known kinds."""
+    """Each document's secrets as ``kind:start:end``, and the known kinds' counts and digest."""
     docs = read_table(spark, data_dir, "documents")
 
     def listed(spans: Column) -> Column:

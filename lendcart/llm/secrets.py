@@ -64,7 +64,8 @@ def find_secrets(
     that the model scores at ``min_evidence`` or more, unless a known shape has just that span.
     Spans may overlap; they are ordered by start and then as in ``KINDS``.
 
-    A null or empty text has none. Texts of any length are scanned whole, each row on its own.
+    A null or empty text has none. Texts of any length are scanned whole, each row on its own,
+    even with a null or repeated id. Other columns are ignored, and an empty table gives no rows.
     """
     spans = bind(text_of(text_col), lambda text: _spans(text, model, min_evidence))
     kinds = F.lit(list(KINDS))
@@ -81,7 +82,10 @@ def redact_secrets(
     mask: str = "[SECRET]",
     text_col: str = "text",
 ) -> DataFrame:
-    """Replace each secret by ``mask``, overlapping ones by a single one. Null texts stay null."""
+    """Replace each secret by ``mask``, overlapping ones by a single one.
+
+    Null texts stay null. Every row and every other column stays as it is.
+    """
 
     def redact(text: Column) -> Column:
         return bind(_spans(text, model, min_evidence), lambda spans: _masked(text, spans, mask))

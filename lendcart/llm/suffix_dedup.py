@@ -44,6 +44,7 @@ SEGMENTS_PER_SORT = 256
 NARROWING = 8
 
 SPANS = "array<struct<start: long, end: long>>"
+SEGMENTS = "array<struct<start: long, count: int, lead: int, bucket: long>>"
 # What a pass gives: runs of repeated windows, and, with ``bytes``, segments for the next pass.
 SORTED = "row binary, start long, count int, lead int, bucket long, bytes binary"
 
@@ -62,7 +63,8 @@ def remove_repeats(
     ``removed`` lists the longest such runs as ``(start, end)``; they may cut through a character.
 
     Null and empty texts have no bytes. Texts of any length are searched whole. Repeated rows
-    repeat each other, so they lose everything unless they are shorter than ``length``.
+    repeat each other, so they lose everything unless they are shorter than ``length``. A null id
+    stays null, other columns are ignored, and an empty table gives no rows.
     """
     if length < 2 or max_bucket < 2:
         raise ValueError("Repeats have at least two bytes, and buckets at least two segments.")
@@ -113,10 +115,9 @@ def _distinct_texts(docs: DataFrame, length: int, id_col: str, text_col: str) ->
         F.octet_length(text).alias("end"),
         text.alias("text"),
     )
-    ddl = f"segments array<struct<start: long, count: int, lead: int, bucket: long>>, repeats {SPANS}"
     whole = F.array(F.struct(F.lit(0), F.first("end"))).cast(SPANS)
     return (
-        map_texts(rows, segment, ddl)
+        map_texts(rows, segment, f"segments {SEGMENTS}, repeats {SPANS}")
         .groupBy("digest")
         .agg(
             F.min("row").alias("row"),

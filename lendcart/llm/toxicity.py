@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendcart.llm.arrays import GOLDEN_RATIO, changes, hash_spans, mix
-from lendcart.llm.expressions import column, text_of
+from lendcart.llm.expressions import column, valid_text_of
 from lendcart.llm.frames import bounded_sample
 from lendcart.llm.ftrl import FtrlProximal, sigmoid
 from lendcart.llm.text import Columns, Words, chunks, in_small_batches, map_texts
@@ -84,7 +84,7 @@ def fit_toxicity(
     known = known.dropna().groupBy("id").agg(F.bool_or(F.col("label") == 1).alias("label"))
     chosen = bounded_sample(known, training.max_examples, "id")
     examples = (
-        docs.select(column(id_col).alias("id"), text_of(text_col).alias("text"))
+        docs.select(column(id_col).alias("id"), valid_text_of(text_col).alias("text"))
         .join(F.broadcast(chosen), "id")
         .groupBy(F.xxhash64("id").alias("draw"), "label")
         .agg(F.min("text").alias("text"))
@@ -111,7 +111,9 @@ def score_toxicity(
 ) -> DataFrame:
     """For each row its id and ``score``, the chance from 0 to 1 that its whole text is toxic.
 
-    Only the text enters the score. A null or empty one scores by the intercept alone.
+    Only the text enters the score. A null or empty one scores by the intercept alone, and one of
+    any length is read whole. Repeated rows and null ids are scored like any other. Other columns
+    are ignored, and an empty table gives no rows.
     """
 
     @F.arrow_udf("double")
@@ -125,7 +127,8 @@ def score_toxicity(
                 margins.append(np.bincount(owners, weights[coordinates]))
             yield pa.array(sigmoid(np.concatenate(margins)))
 
-    return in_small_batches(docs).select(column(id_col), toxicity(text_of(text_col)).alias("score"))
+    score = toxicity(valid_text_of(text_col)).alias("score")
+    return in_small_batches(docs).select(column(id_col), score)
 
 
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

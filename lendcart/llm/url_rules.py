@@ -34,14 +34,16 @@ def judge_urls(
 
     The host follows the first ``://`` and has A-Z lower-cased. A URL that is null or lacks ``://``
     has an empty host and path. Where no rule fits, ``rule`` is null and the verdict ``default``.
-    URLs of any length are compared whole, and repeated rows stay repeated.
+    URLs of any length are compared whole, and repeated rows stay repeated. A null id stays null,
+    other columns are ignored, and an empty table of pages gives no rows.
     """
     rules = store(_distinct_rules(rules))
     url = text_of(url_col)
     host = lower_ascii(F.regexp_extract(url, HOST_AND_PATH, 1))
     path = F.regexp_extract(url, HOST_AND_PATH, 2)
     page = F.struct(column(id_col).alias("id"), host.alias("host"), path.alias("path"))
-    urls = store(pages.select(page.withField("row", F.monotonically_increasing_id()).alias("point")))
+    numbered = page.withField("row", F.monotonically_increasing_id())
+    urls = store(pages.select(numbered.alias("point")))
 
     ruled_hosts = rules.select(F.col("host_key").alias("key"), F.col("host_key").alias("value"))
     by_host = enclosing_prefixes(

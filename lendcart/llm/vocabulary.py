@@ -38,6 +38,9 @@ SHAPE_SYMBOLS, SHARED_SYMBOLS = 512, 32
 
 BLOCK_BYTES = 14 << 20
 
+# A longer word is never listed, so the list's size is bounded in bytes too.
+MAX_WORD_BYTES = 64
+
 
 class Tokens(NamedTuple):
     """Token ``i`` is ``distinct[codes[i]]``; ``offsets`` lie between the texts."""
@@ -82,7 +85,8 @@ def tokenize(texts: pa.Array) -> Tokens:
         parts.append(binary_array(data, np.insert(offsets, ends, offsets[ends])))
         counts.append(words.counts + 1)
     encoded = pa.concat_arrays(parts).dictionary_encode()
-    return Tokens(encoded.dictionary, encoded.indices.to_numpy(), offsets_of(np.concatenate(counts)))
+    offsets = offsets_of(np.concatenate(counts))
+    return Tokens(encoded.dictionary, encoded.indices.to_numpy(), offsets)
 
 
 def count_tokens(texts: DataFrame) -> DataFrame:
@@ -104,7 +108,7 @@ def choose_vocabulary(counts: DataFrame, symbols: int, max_words: int) -> Vocabu
     """List up to ``max_words`` common words, and deal ``symbols`` symbols out by falling mass."""
     if not SHAPE_SYMBOLS < symbols <= 1 << 16:
         raise ValueError(f"Expected more than {SHAPE_SYMBOLS} symbols and at most 65536.")
-    common = _commonest(counts.where("length(word) > 0"), max_words)
+    common = _commonest(counts.where(F.length("word").between(1, MAX_WORD_BYTES)), max_words)
     ends = counts.where("length(word) = 0").agg(F.sum("count")).first()[0] or 0
     words = pa.concat_arrays([pa.array([b""]), *common["word"].chunks]).cast(pa.large_binary())
     word_counts, shapes = np.append(ends, common["count"].to_numpy()), _shapes(words)
@@ -135,7 +139,7 @@ def _commonest(counts: DataFrame, max_words: int) -> pa.Table:
     level = F.floor(8 * F.log2("count"))
     histogram = sorted(list_rows(counts.groupBy(level).count(), "levels of counts"), reverse=True)
     reached = np.cumsum([words for _, words in histogram])
-    too_low = max((low for (low, _), words in zip(histogram, reached) if words > max_words), default=-1)
+    too_low = max((low for (low, _), n in zip(histogram, reached) if n > max_words), default=-1)
     common = counts.where(level > too_low).select("word", "count").toArrow()
     return common.sort_by([("count", "descending"), ("word", "ascending")])
 

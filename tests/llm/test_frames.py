@@ -16,7 +16,8 @@ def test_a_sample_is_bounded_and_the_same_in_any_layout(spark):
 @pytest.mark.parametrize("limit", ["MAX_BROADCAST_ROWS", "MAX_BROADCAST_FILE_BYTES"])
 def test_a_lookup_is_marked_for_broadcast_only_within_its_limits(spark, monkeypatch, limit):
     def is_marked():
-        return "broadcast" in frames.lookup(spark.range(50))._jdf.queryExecution().analyzed().toString()
+        plan = frames.lookup(spark.range(50))._jdf.queryExecution().analyzed()
+        return "broadcast" in plan.toString()
 
     assert is_marked()
     monkeypatch.setattr(frames, limit, 49)

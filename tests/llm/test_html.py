@@ -43,7 +43,8 @@ def trees(spark):
 def test_the_story_is_found_in_layouts_of_every_kind(spark, trees):
     pages = frame(spark, LAYOUTS.items(), "name string, html string")
     story = f"The title\n{FIRST}\nPart two\n{SECOND}\nThe end."
-    assert dict(extract_main_text(pages, trees, ["name"]).collect()) == dict.fromkeys(LAYOUTS, story)
+    found = extract_main_text(pages, trees, ["name"])
+    assert dict(found.collect()) == dict.fromkeys(LAYOUTS, story)
 
 
 def test_most_held_out_pages_come_out_exactly(spark, trees):
@@ -70,8 +71,9 @@ def test_every_page_gives_the_blocks_of_its_article(spark, corpus_dir):
         ("<div hidden><p>no</div>a<span style='display: none'>no</span>b", ["ab"]),
         ("<div>a<div>b</div>c</span></ul></div>d", ["a", "b", "c", "d"]),
         ("<svg/>a<p " + 'x="' * 20_000, ["a"]),
+        (f"&#{'0' * 5000}65;&#{'9' * 5000};", ["A\ufffd"]),
     ],
-    ids=["references", "scripts", "breaks", "hidden", "nesting", "unclosed"],
+    ids=["references", "scripts", "breaks", "hidden", "nesting", "unclosed", "long numbers"],
 )
 def test_markup_is_read_as_a_browser_would(source, blocks):
     assert list(filter(None, Forest([source]).texts)) == blocks

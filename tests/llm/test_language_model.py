@@ -40,7 +40,8 @@ def test_backpropagation_matches_finite_differences(parameters):
 
 
 def test_the_factored_softmax_sums_to_one(parameters):
-    window = Window(SMALL.weights(parameters), np.full((1, 6), 3), np.arange(6)[None], np.ones((4, 6)))
+    inputs, targets = np.full((1, 6), 3), np.arange(6)[None]
+    window = Window(SMALL.weights(parameters), inputs, targets, np.ones((4, 6)))
     assert np.exp(window.log_chances).sum() == pytest.approx(1)
 
 
@@ -65,7 +66,8 @@ def test_training_learns_to_remember_an_earlier_symbol():
     learned, tokens = train(network, network.initial(np.ones(6)), [block] * 3, 0.03)
     assert tokens == 3 * len(block)
     for opener, closer in product((1, 2), (3, 4)):
-        (found,) = np.exp(log_likelihoods(network, learned, np.array([opener, 5, 5, 5, closer, END])))
+        text = np.array([opener, 5, 5, 5, closer, END])
+        (found,) = np.exp(log_likelihoods(network, learned, text))
         assert found > 0.3 if closer == opener + 2 else found < 0.05
 
 

@@ -19,7 +19,8 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, odd_dir):
 
     assert {doc_id for doc_id, _ in good} == {*range(17), 24, 28, 29, 31, None}
     classes = brute_force.similarity_classes(good)
-    assert sorted(map(str, unique)) == sorted({str(r) for r, c in zip(good, classes) if c[0] == c[1]})
+    heads = {str(row) for row, found in zip(good, classes) if found[0] == found[1]}
+    assert sorted(map(str, unique)) == sorted(heads)
     hits = brute_force.contamination(unique, BENCHMARK)
     assert set(clean) == {row for row, found in zip(unique, hits) if not found[2]} != set(unique)
     assert [doc_id for doc_id, _ in set(redacted) - set(clean)] == [29]

@@ -26,21 +26,22 @@ def test_coverage_matches_brute_force(spark):
     rules = QualityRules(max_ngram_coverage={2: 1, 5: 1, 11: 1})
     names = [f"ngram_coverage_{size}" for size in (2, 5, 11)]
     expected = [(i, *(coverage(text, size) for size in (2, 5, 11))) for i, text in DOCUMENTS]
-    assert_same_rows(assess_quality(frame(spark, DOCUMENTS), rules).select("doc_id", *names), expected)
+    found = assess_quality(frame(spark, DOCUMENTS), rules)
+    assert_same_rows(found.select("doc_id", *names), expected)
 
 
 def test_limits_are_inclusive_and_junk_that_passes_the_base_rules_goes(spark):
     def numbered(count):
         return " ".join(f"word{number}" for number in range(count))
 
-    window = "a b c d e f g h i"
+    window, offer = "a b c d e f g h i", "Read all about this offer"
     verdicts = {
         numbered(20): (False, True),
         numbered(19): (True, False),
         f"{window} {numbered(42)} {window}": (False, True),
         f"{window} {numbered(41)} {window}": (True, False),
         " ".join(word for word in numbered(9).split() for _ in range(6)): (False, False),
-        prose(1, 60) + "\nRead all about this offer" * 2 + "\nx\nRead all about this offer": (False, True),
+        f"{prose(1, 60)}\n{offer}\n{offer}\nx\n{offer}": (False, True),
         numbered(20) + "".join(f"\nSubscribe today\n{n}" for n in range(9)): (False, False),
         numbered(30).replace(" ", " | "): (False, False),
     }

@@ -36,7 +36,9 @@ def test_the_radix_sort_groups_exactly_the_equal_windows(pieces, depth):
 
 def test_removal_matches_brute_force(spark, corpus_dir):
     found = brute_force.without_repeats(brute_force.read_rows(corpus_dir), 400)
-    expected = [(i, n, n - len(kept), spans, brute_force.sha256(kept)) for i, n, spans, kept in found]
+    expected = [
+        (i, n, n - len(kept), spans, brute_force.sha256(kept)) for i, n, spans, kept in found
+    ]
     assert_same_rows(queries.suffix_dedup(spark, corpus_dir), expected)
 
 
