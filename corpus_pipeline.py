@@ -2,6 +2,10 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of tables, and works on
 all that the stage before it kept. All but the last return the columns of ``documents``.
+
+Those columns pass through whatever their names, nulls included. Null and empty texts go in the
+first stage and repeated rows in the second. Texts of any length are processed whole, and an empty
+table stays empty.
 """
 
 from __future__ import annotations
