@@ -159,13 +159,13 @@ def _parser() -> argparse.ArgumentParser:
         "--weights", type=float, nargs=2, default=DEFAULT_WEIGHTS, metavar=("TRAIN", "TEST")
     )
     loans.add_argument("--seed", type=int, default=DEFAULT_SEED, help="seed of the split")
-    loans.add_argument("--raw-outputs", action="store_true", help="show vectors and raw predictions")
+    loans.add_argument("--raw-outputs", action="store_true", help="show the models' vectors")
 
     release = command("release", _release)
     release.add_argument("decided", help="Parquet table of decided loans")
     release.add_argument("intake", help="Parquet table of submitted applications")
     release.add_argument("registry", help="folder of the model's versions")
-    release.add_argument("--version", type=int, required=True, help="the new model's number, from 1")
+    release.add_argument("--version", type=int, required=True, help="its number, from 1")
 
     roll_back = command("roll-back", _roll_back)
     roll_back.add_argument("registry", help="folder of the model's versions")

@@ -14,7 +14,7 @@ from lendcart.operators.ordering import top_per_group
 from lendcart.plans.parallel import splittable
 from lendcart.plans.reuse import materialize, store
 
-# A count with mean m falls under m / 2 with a chance of at most exp(-m * this), by Chernoff's bound.
+# By Chernoff's bound, a count with mean m falls under m / 2 with a chance below exp(-m * this).
 HALVING_EXPONENT = (1 - math.log(2)) / 2
 
 

@@ -77,7 +77,8 @@ def gather_baskets(
     names, item = [name for (name,) in listed], F.col(item_col)
     unknown = F.raise_error(F.concat(F.lit("Not in the assortment: "), item.cast("string")))
     position = F.array_position(F.lit(names), item).cast("int")
-    numbered = sales.select(id_col, F.when(position > 0, position - 1).otherwise(unknown).alias("_n"))
+    number = F.when(position > 0, position - 1).otherwise(unknown)
+    numbered = sales.select(id_col, number.alias("_n"))
     masks = [
         F.expr(f"bit_or(if(_n DIV 64 = {word}, shiftleft(1L, _n % 64), 0L)) AS _mask{word}")
         for word in range(len(names) // 64 + 1)

@@ -39,7 +39,8 @@ def partial_counts(
     """
     keyed = baskets.select("items", (F.col(by) if by else F.lit(True)).alias("key"))
     count = partial(_count_slice, keyed, with_singles)
-    counts = reduce(DataFrame.union, over_slices(itemsets.select("items"), MAX_BROADCAST_SETS, count))
+    passes = over_slices(itemsets.select("items"), MAX_BROADCAST_SETS, count)
+    counts = reduce(DataFrame.union, passes)
     return counts.withColumnRenamed("key", by) if by else counts.drop("key")
 
 

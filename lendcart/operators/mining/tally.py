@@ -173,12 +173,12 @@ def _advance_frontier(
     frontier = materialize(
         larger.distinct()
         .join(counts, "items", "left_anti")
-        .selectExpr("items", "explode(transform(items, item -> array_remove(items, item))) AS subset")
+        .selectExpr("items", "explode(transform(items, x -> array_remove(items, x))) AS subset")
         .join(proposed.toDF("subset"), "subset", "left_semi")
         .groupBy("items")
         .count()
         .where("count = size(items)")
         .selectExpr("items", "0L AS freq")
     )
-    counted = frontier.union(counting.partial_counts(baskets, frontier)).groupBy("items").sum("freq")
-    return advanced.union(counted.withColumn("frontier", F.lit(True)))
+    counted = frontier.union(counting.partial_counts(baskets, frontier)).groupBy("items")
+    return advanced.union(counted.sum("freq").withColumn("frontier", F.lit(True)))

@@ -1,9 +1,9 @@
 """The commonest itemsets of given sizes, with no support threshold to guess.
 
 A set is extended by one later item at a time. An extension is no commoner than its prefix and is
-written after it, so only a prefix that ranks ahead of the current k-th set of a larger size can lead
-to a better one. Each pass over the baskets extends the best such prefixes, which raises the k-th
-sets and so rules out more. Masses of tied sets are ruled out by their written form, unseen.
+written after it, so only a prefix that ranks ahead of the current k-th set of a larger size can
+lead to a better one. Each pass over the baskets extends the best such prefixes, which raises the
+k-th sets and so rules out more. Masses of tied sets are ruled out by their written form, unseen.
 """
 
 from __future__ import annotations
@@ -40,8 +40,7 @@ def top_itemsets(baskets: DataFrame, sizes: Sequence[int], k: int) -> DataFrame:
         known = materialize(known)
         leading = _ranked(known, ["n_items", "extended"], width)
         leading = sorted(list_rows(leading, "leading sets", 2 * max(sizes) * width), key=_rank)
-        by_size = {size: [row for row in leading if row.n_items == size] for size in sizes}
-        to_beat = {size: _rank(rows[k - 1]) if rows[k - 1 :] else (0,) for size, rows in by_size.items()}
+        to_beat = {size: _kth_rank(leading, size, k) for size in sizes}
         prefixes = {tuple(row["items"]) for row in leading if _may_improve(row, to_beat)}
         if not prefixes:
             best = _ranked(known.where(F.size("items").isin(*sizes)), ["n_items"], k)
@@ -70,6 +69,12 @@ def _rank(row: Row) -> tuple[int, str]:
     return -row.freq, row.itemset
 
 
+def _kth_rank(leading: list[Row], size: int, k: int) -> tuple:
+    """While a size has fewer than ``k`` sets, this is a rank that any set beats."""
+    ranks = [_rank(row) for row in leading if row.n_items == size]
+    return ranks[k - 1] if len(ranks) >= k else (0,)
+
+
 def _may_improve(row: Row, to_beat: dict[int, tuple]) -> bool:
     larger = (rank for size, rank in to_beat.items() if size > row.n_items)
     return not row.extended and any(_rank(row) < rank for rank in larger)

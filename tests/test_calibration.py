@@ -33,11 +33,12 @@ def test_a_curve_pools_violators_and_is_linear_between_scores(spark, monkeypatch
     known += [("wide", -1e308, 0), ("wide", 1e308, 1), ("one", 0.0, 1), ("none", 1.0, 2)]
     expected = [
         *[("m", -7.0, 0.0), ("m", 1.5, 0.125), ("m", 2.0, 0.25), ("m", 2.5, 0.25)],
-        *[("m", 4.0, 0.625), ("m", 5.0, 1.0), ("m", 9.0, 1.0), ("wide", 0.0, 0.5), ("one", -1.0, 1.0)],
+        *[("m", 4.0, 0.625), ("m", 5.0, 1.0), ("m", 9.0, 1.0)],
+        *[("wide", 0.0, 0.5), ("one", -1.0, 1.0)],
         *[("m", inf, None), ("m", nan, None), ("m", None, None), ("none", 1.0, None)],
     ]
     curves = calibration.fit_curves(local_frame(spark, known, SCHEMA))
-    scores = local_frame(spark, [row[:2] for row in expected], "model_name string, raw_score double")
+    scores = local_frame(spark, [(*row[:2], None) for row in expected], SCHEMA).drop("outcome")
     assert_same_rows(calibration.calibrate(scores, curves), expected)
 
 
@@ -49,7 +50,7 @@ def test_the_log_is_calibrated_by_curves_that_can_be_read_back(spark, any_dir, t
         values = np.interp(own.raw_score, *isotonic(known)) if len(known) else [None] * len(own)
         expected += zip(own.score_id, values)
     result = evaluation.recalibrate_scores(spark, any_dir, str(tmp_path / "curves"))
-    assert result.columns == ["score_id", "model_name", "loan_id", "raw_score", calibration.CALIBRATED]
+    assert result.columns[:-1] == ["score_id", "model_name", "loan_id", "raw_score"]
     assert_same_rows(result.select("score_id", calibration.CALIBRATED), expected)
     saved = spark.read.parquet(str(tmp_path / "curves"))
     assert_same_rows(calibration.calibrate(result.drop(calibration.CALIBRATED), saved), result)

@@ -16,7 +16,6 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import functions as F
 
 from lendcart.operators.mining import (
-    affinity,
     counting,
     hierarchy,
     pair_counts,

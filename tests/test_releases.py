@@ -26,7 +26,8 @@ def test_both_models_are_tested_at_their_optimum(spark, any_dir, tmp_path):
     ).df()
     old, _ = brute_force.train_and_test(any_dir)
     both, test = pd.concat([old, new[new.bucket < 9000]]), new[new.bucket >= 9000]
-    before, after = (brute_force.log_loss(brute_force.logistic_optimum(x), test) for x in (old, both))
+    optima = map(brute_force.logistic_optimum, (old, both))
+    before, after = (brute_force.log_loss(weights, test) for weights in optima)
     expected = [
         ("champion", len(old), len(test), before, after >= before),
         ("challenger", len(both), len(test), after, after < before),

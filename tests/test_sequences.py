@@ -21,9 +21,9 @@ def by_prefix_span(rows, min_support):
     """The same patterns from Spark's own miner, which needs each history in one row."""
     items = F.array_distinct(F.flatten(F.collect_list("items"))).alias("items")
     visits = rows.dropna().groupBy("card", "time").agg(items)
-    history = F.sort_array(F.collect_list(F.struct("time", "items")))["items"]
+    history = F.sort_array(F.collect_list(F.struct("time", "items")))["items"].alias("sequence")
     miner = PrefixSpan(minSupport=min_support, maxPatternLength=4)
-    found = miner.findFrequentSequentialPatterns(visits.groupBy("card").agg(history.alias("sequence")))
+    found = miner.findFrequentSequentialPatterns(visits.groupBy("card").agg(history))
     return [(list(map(sorted, sets)), freq) for sets, freq in found.collect() if len(sets) > 1]
 
 

@@ -22,16 +22,18 @@ def baskets(spark, lines):
 
 def test_of_two_equally_good_thresholds_the_lower_wins(spark):
     # Cutting at 1, 2, 3 and 4 gets 2, 4, 3 and 4 of the five scores right.
-    used = [(1, "m", 1.0, 0), (2, "m", 1.0, 0), (3, "m", 2.0, 1), (4, "m", 3.0, 0), (5, "m", 4.0, 1)]
+    used = [(1, "m", 1.0, 0), (2, "m", 1.0, 0), (3, "m", 2.0, 1), (4, "m", 3.0, 0)]
+    used += [(5, "m", 4.0, 1), (9, "n", 7.0, 0)]
     ignored = [(4, "m", 3.0, 0), (6, "m", inf, 0), (7, "m", nan, 1), (8, "m", 2.5, None)]
-    log_rows = local_frame(spark, [*used, *ignored, (9, "n", 7.0, 0)], RAW_SCORES)
+    log_rows = local_frame(spark, used + ignored, RAW_SCORES)
     expected = [("m", 2.0, 5, 3, 4, 0.8), ("n", 7.0, 1, 1, 0, 0.0)]
     assert_same_rows(evaluation.best_threshold(log_rows), expected)
 
 
 def test_tied_scores_are_dealt_to_deciles_by_their_ids(spark):
     # Four scores are numbered 0 to 3, which puts them in the deciles 1, 3, 6 and 8.
-    rows = [(9, "m", 0.1, 0), (2, "m", 0.5, 0), (1, "m", 0.5, 1), (3, "m", 0.9, 1), (4, "n", 0.2, 1)]
+    rows = [(9, "m", 0.1, 0), (2, "m", 0.5, 0), (1, "m", 0.5, 1), (3, "m", 0.9, 1)]
+    rows += [(4, "n", 0.2, 1)]
     expected = [
         ("m", 1, 1, 1, 0.1, 0.5, 2.0),
         ("m", 3, 1, 0, 0.5, 0.5, 0.0),
@@ -46,7 +48,11 @@ def test_a_band_holds_its_lower_edge_and_the_last_one_holds_certainty(spark):
     stated = [(0.0, 0), (0.1, 1), (0.9, 0), (1.0, 1), (1.01, 1), (-0.1, 0), (nan, 1), (0.5, 2)]
     rows = [(number, "m", *score) for number, score in enumerate(stated)]
     schema = "score_id bigint, model_name string, probability double, outcome int"
-    expected = [("m", 0, 1, 0.0, 0.0, 0.0), ("m", 1, 1, 0.1, 1.0, 0.81), ("m", 9, 2, 0.95, 0.5, 0.405)]
+    expected = [
+        ("m", 0, 1, 0.0, 0.0, 0.0),
+        ("m", 1, 1, 0.1, 1.0, 0.81),
+        ("m", 9, 2, 0.95, 0.5, 0.405),
+    ]
     assert_same_rows(evaluation.calibration_table(local_frame(spark, rows * 2, schema)), expected)
 
 
@@ -82,7 +88,8 @@ def test_a_new_value_on_an_edge_stays_below_it_and_an_empty_bin_has_a_floor(spar
     # The edges are five times 10 and four times 20, so 10, 15, 20, 21 fall in the bins 0, 5, 5, 9.
     base, new = (local_frame(spark, zip(x), "x double") for x in ([10, 20], [10, 15, 20, 21]))
     psi = (0.5 - 0.25) * log(0.5 / 0.25) + (0.0001 - 0.25) * log(0.0001 / 0.25)
-    assert_same_rows(distributions.population_stability(base, new, ["x"], ["x"]), [("x", 2, 4, psi)])
+    found = distributions.population_stability(base, new, ["x"], ["x"])
+    assert_same_rows(found, [("x", 2, 4, psi)])
     nothing_new = distributions.population_stability(base, new.limit(0), ["x"], ["x"])
     assert_same_rows(nothing_new, [("x", 2, 0, None)])
 
