@@ -3,15 +3,16 @@
 The network (:mod:`lendcart.llm.gru`) predicts symbols, and a symbol's probability is shared among
 its tokens by their exact counts (:mod:`lendcart.llm.vocabulary`), so every word is scored.
 
-Training reads each text once and shuffles none. In each phase, every task takes the current
-parameters through its part of that phase's texts, and Spark averages the results by the tokens
-behind them. The same input splits give the same model; other splits give a slightly different one.
+Training takes in each text once. Texts are spelled in symbols and dealt by hash to phases and to
+shards of equal size. Each shard takes the current parameters through its texts, and Spark averages
+the results by the tokens behind them. So every shard is a fair mix of the corpus, even if that is
+sorted by source, and the model does not depend on how it is partitioned.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,9 +20,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendcart.llm.arrays import binary_array
 from lendcart.llm.expressions import column, text_of
 from lendcart.llm.gru import Network, log_likelihoods, train
-from lendcart.llm.text import Columns, blocks, in_small_batches, map_texts
+from lendcart.llm.text import Columns, map_texts, utf8
 from lendcart.llm.vocabulary import (
     BLOCK_BYTES,
     Vocabulary,
@@ -33,6 +35,7 @@ from lendcart.plans.reuse import store
 
 LEARNING_RATES = (0.03, 0.02, 0.008)
 MAX_LISTED_WORDS = 1 << 18
+SHARD_TOKENS = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -50,6 +53,7 @@ def fit_language_model(
     network: Network = Network(),
     rates: Sequence[float] = LEARNING_RATES,
     max_listed_words: int = MAX_LISTED_WORDS,
+    id_col: str = "doc_id",
     text_col: str = "text",
 ) -> LanguageModel:
     """Count all tokens and train on all texts, in one phase for each learning rate.
@@ -57,13 +61,15 @@ def fit_language_model(
     The counts of up to ``max_listed_words`` words travel with the tasks; the others are joined.
     Null texts are empty, repeated ones count each time, and an empty table leaves it untrained.
     """
-    texts = docs.select(text_of(text_col).alias("text"))
+    text = text_of(text_col)
+    texts = docs.select(F.xxhash64(column(id_col), text).alias("draw"), text.alias("text"))
     counts = store(count_tokens(texts))
     vocabulary = choose_vocabulary(counts, network.symbols, max_listed_words)
     parameters = network.initial(vocabulary.masses)
     for phase, rate in enumerate(rates):
-        share = texts.where(F.pmod(F.xxhash64("text"), F.lit(len(rates))) == phase)
-        parameters = _train_and_average(share, network, parameters, vocabulary, rate)
+        spelled = _spell(texts.where(F.pmod("draw", F.lit(len(rates))) == phase), vocabulary)
+        n_shards = vocabulary.total // (len(rates) * SHARD_TOKENS) + 1
+        parameters = _train_and_average(spelled, n_shards, network, parameters, rate)
     return LanguageModel(network, parameters, vocabulary, counts)
 
 
@@ -119,21 +125,28 @@ def score_texts(
     )
 
 
+def _spell(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Replace ``text`` by its ``symbols``, at two bytes each."""
+
+    def spell(block: pa.Array) -> Columns:
+        words, codes, offsets = tokenize(block)
+        symbols = vocabulary.look_up(words)[0][codes]
+        return {"symbols": binary_array(symbols.view(np.uint8), 2 * offsets)}
+
+    return map_texts(texts, spell, "symbols binary", BLOCK_BYTES)
+
+
 def _train_and_average(
-    texts: DataFrame, network: Network, parameters: np.ndarray, vocabulary: Vocabulary, rate: float
+    spelled: DataFrame, n_shards: int, network: Network, parameters: np.ndarray, rate: float
 ) -> np.ndarray:
-    def symbols(block: pa.RecordBatch) -> np.ndarray:
-        words, codes, _ = tokenize(block["text"])
-        return vocabulary.look_up(words)[0][codes]
-
-    def learn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spelled = map(symbols, blocks(batches, BLOCK_BYTES))
-        learned, tokens = train(network, parameters, spelled, rate)
-        if tokens:
-            index, weight = np.arange(len(learned)), np.full(len(learned), float(tokens))
-            yield pa.record_batch({"index": index, "value": learned, "weight": weight})
-
-    learned = in_small_batches(texts).mapInArrow(learn, "index long, value float, weight double")
+    def learn(shard: pa.Table) -> pa.Table:
+        symbols, _ = utf8(shard.sort_by("draw")["symbols"].combine_chunks())
+        learned, tokens = train(network, parameters, [symbols.view(np.uint16)], rate)
+        index, weight = np.arange(len(learned)), np.full(len(learned), float(tokens))
+        return pa.table({"index": index, "value": learned, "weight": weight})
+
+    shards = spelled.groupBy(F.pmod(F.xxhash64("draw"), F.lit(n_shards)))
+    learned = shards.applyInArrow(learn, "index long, value float, weight double")
     mean = F.sum(F.col("value") * F.col("weight")) / F.sum("weight")
     averaged = learned.groupBy("index").agg(mean.cast("float").alias("value")).toArrow()
     return averaged.sort_by("index")["value"].to_numpy() if len(averaged) else parameters

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lendcart.llm import gru, queries
+from lendcart.llm import gru, language_model, queries
 from lendcart.llm.gru import END, Network, Window, log_likelihoods, train
 from lendcart.llm.language_model import fit_language_model, score_texts
 from tests.llm import brute_force
@@ -90,3 +90,10 @@ def test_the_network_beats_the_counts_on_held_out_texts(spark, medium_dir):
     held_out = queries.lm_scoring(spark, medium_dir).where("held_out")
     (gain,) = held_out.agg(F.expr("sum(score - base_score) / sum(n_tokens)")).first()
     assert gain > 0.2
+
+
+def test_the_model_is_the_same_in_any_layout(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "SHARD_TOKENS", 300)
+    docs = frame(spark, DOCUMENTS[:15])
+    first, second = (fit_language_model(docs.repartition(n), rates=[0.01]) for n in (1, 5))
+    assert first.parameters == pytest.approx(second.parameters, abs=1e-6)
