@@ -98,11 +98,16 @@ def _spans(text: Column, model: RandomnessModel, min_evidence: float) -> Column:
         return token.rlike("[A-Za-z]") & (model.score(token) >= min_evidence)
 
     def extent(span: Column) -> Column:
-        return _span(span.start, CANDIDATE, span.end)
+        """One number for both ends. Spark hashes numbers, but compares structs pair by pair."""
+        return F.shiftleft(span.start.cast("long"), 32) + span.end
+
+    def as_random(ends: Column) -> Column:
+        return _span(F.shiftright(ends, 32).cast("int"), CANDIDATE, (ends % (1 << 32)).cast("int"))
 
     def with_random(known: Column) -> Column:
-        added = F.array_except(_matches(text, CANDIDATE, looks_random), F.transform(known, extent))
-        return F.sort_array(F.concat(known, added))
+        random = _matches(text, CANDIDATE, looks_random)
+        added = F.array_except(F.transform(random, extent), F.transform(known, extent))
+        return F.sort_array(F.concat(known, F.transform(added, as_random)))
 
     return bind(F.concat(*(_matches(text, shape) for shape in KNOWN_SHAPES)), with_random)
 

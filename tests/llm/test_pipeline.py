@@ -1,10 +1,14 @@
 """The stages from raw documents to packed sequences."""
 
+import pytest
+
 import corpus_pipeline
+from lendcart.llm import frames, queries
 from lendcart.plans.reuse import store
 from lendcart.sources.tables import read_table
 from tests.llm import brute_force
 from tests.llm.corpus import BENCHMARK
+from tests.support import rows_of
 
 
 def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, odd_dir):
@@ -31,3 +35,12 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, odd_dir):
 
 def test_an_empty_corpus_gives_no_pieces(spark, empty_dir):
     assert corpus_pipeline.run(spark, empty_dir).isEmpty()
+
+
+@pytest.mark.parametrize("job", [corpus_pipeline.run, queries.suffix_dedup])
+def test_the_rows_are_the_same_when_no_lookup_fits_a_broadcast(spark, odd_dir, monkeypatch, job):
+    expected = rows_of(job(spark, odd_dir))
+    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", -1)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    assert rows_of(job(session, odd_dir)) == expected

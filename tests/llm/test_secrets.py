@@ -63,6 +63,7 @@ def test_redaction_masks_overlaps_once_and_leaves_the_rest(spark, model):
     cases = {
         f"\ufeffé😀 token={key}.xyz\ufeff and {key}": "\ufeffé😀 token=[SECRET]\ufeff and [SECRET]",
         f"{key} " * 5000: "[SECRET] " * 5000,
+        "9f3c07e1b6d24a85c0fe71d9 " * 50_000: "[SECRET] " * 50_000,
         "nothing to hide": "nothing to hide",
         "": "",
         None: None,
