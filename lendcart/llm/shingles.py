@@ -63,8 +63,8 @@ class Sets:
         return shared
 
     def distances_to_majority(self, votes: np.ndarray) -> np.ndarray:
-        """In how many members each set differs from what most of two or more voting sets hold."""
+        """In how many members each set differs from what most voters, at least two, hold."""
         member = np.repeat(np.arange(len(self._holders)), self._holders)
-        elected = 2 * np.bincount(member, votes[self._owners]) > votes.sum()
+        elected = 2 * np.bincount(member, votes[self._owners]) > max(votes.sum(), 2)
         agreed = np.bincount(self._owners[elected[member]], minlength=len(self.sizes))
         return self.sizes + elected.sum() - 2 * agreed

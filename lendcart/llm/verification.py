@@ -1,8 +1,12 @@
 """Decide exactly which of the texts that share a cell are similar, without making a pair a row.
 
-A text's *home* is the lowest of its cells. Where many texts have one home, each is first measured
-against their consensus. Those close enough to it are proven similar to each other by the triangle
-inequality. They form a *clique*, whose links are counted in time linear in its size.
+A cell of many texts, a *crowd*, usually comes from near copies or from a passage that unrelated
+texts share. Both are settled in time linear in the crowd's size:
+
+* A text's *home* is the lowest of its cells. The texts that lie close to their home's consensus are
+  similar to each other by the triangle inequality. They form a *clique*.
+* A text with too many shingles that no other text in a crowd has is similar to none of them. Such a
+  *stranger* leaves its crowds.
 
 All other pairs are compared on their whole shingle sets by matrix products, each in the lowest
 cell that it shares. A cell is cut into blocks, and a *tile* of two blocks is one unit of work.
@@ -20,17 +24,19 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendcart.llm.arrays import offsets_of
 from lendcart.llm.expressions import indices
 from lendcart.llm.frames import part_size
 from lendcart.llm.lsh_forest import Forest
 from lendcart.llm.shingles import Sets, shingle
-from lendcart.operators.ordering import top_per_group
+from lendcart.llm.text import Columns, map_texts
 from lendcart.plans.parallel import splittable
 from lendcart.plans.reuse import store
 
-# A home of this many texts is searched for a clique, around the majority vote of a few of them.
 MIN_CROWD = 64
-VOTERS = 9
+
+# A home's consensus is the majority vote of about this many of its texts, drawn by hash.
+VOTERS = 15
 
 
 @dataclass(frozen=True)
@@ -63,38 +69,78 @@ def verify(
     block_texts = part_size(candidates.sparkSession, candidates.count(), similarity.block_texts)
     lightest, heaviest = F.lit(similarity.block_bytes // block_texts + 1), similarity.block_bytes
     weight = F.least(F.greatest("bytes", lightest), F.lit(heaviest))
-    nodes = candidates.withColumns({"home": F.array_min("cells"), "weight": weight})
+    nodes = candidates.withColumn("weight", weight)
+    crowded = store(add_texts(store(_in_crowds(nodes))))
 
-    members = store(_cliques(nodes, add_texts, similarity))
+    members = store(_cliques(crowded, similarity))
     cliques = members.groupBy("clique").agg(
         F.sum("copies").alias("size"), F.min("node").alias("root")
     )
     proven = members.join(splittable(cliques), "clique").where("size > copies")
-    seated = _with_seats(nodes.join(members.drop("copies"), "node", "left"), similarity)
-    compared = _compare(add_texts(store(seated)), similarity)
+
+    undecided = (
+        nodes.join(members.drop("copies"), "node", "left")
+        .join(_strangers(crowded, similarity), "node", "left")
+        .withColumn("cells", F.coalesce(F.array_except("cells", "crowds"), "cells"))
+    )
+    compared = _compare(add_texts(store(_with_seats(store(undecided), similarity))), similarity)
     return compared.union(proven.selectExpr("node", "size - copies", "root"))
 
 
-def _cliques(
-    nodes: DataFrame, add_texts: Callable[[DataFrame], DataFrame], similarity: Similarity
-) -> DataFrame:
+def _in_crowds(nodes: DataFrame) -> DataFrame:
+    """The nodes that lie in any crowded cell, with those cells as ``crowds``."""
+    seats = nodes.withColumn("cell", F.explode("cells"))
+    crowds = seats.groupBy("cell").count().where(F.col("count") >= MIN_CROWD)
+    return (
+        seats.join(splittable(crowds), "cell")
+        .groupBy("row", "node", "copies", "weight", F.array_min("cells").alias("home"))
+        .agg(F.collect_list("cell").alias("crowds"))
+    )
+
+
+def _strangers(crowded: DataFrame, similarity: Similarity) -> DataFrame:
+    """``(node, crowds)`` of the texts that share too few shingles with all crowds put together."""
+
+    def listed(texts: pa.Array) -> Columns:
+        counts, hashes = shingle(texts, similarity.shingle_words)
+        offsets = offsets_of(counts).astype(np.int32)
+        return {"shingles": pa.ListArray.from_arrays(offsets, hashes.view(np.int64))}
+
+    return (
+        map_texts(crowded.select("node", "text"), listed, "shingles array<long>")
+        .withColumn("shingles", F.array_distinct("shingles"))
+        .withColumn("size", F.size("shingles"))
+        .select("node", "size", F.explode_outer("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.count("*").alias("holders"), *(F.min(name).alias(name) for name in ("node", "size")))
+        .where("holders = 1")
+        .groupBy("node", "size")
+        .count()
+        .where(F.expr("(size - count) / size") < similarity.threshold)
+        .join(crowded, "node")
+        .select("node", "crowds")
+    )
+
+
+def _cliques(crowded: DataFrame, similarity: Similarity) -> DataFrame:
     """``(node, copies, clique)``. Cliques have negative numbers, so they come before all cells."""
     blocks = F.ceil(F.sum("weight") / similarity.block_bytes).alias("blocks")
-    homes = nodes.groupBy("home").agg(F.count("*").alias("size"), blocks)
-    crowded = nodes.join(splittable(homes.where(F.col("size") >= MIN_CROWD)), "home")
-    crowded = store(add_texts(store(crowded.select("row", "node", "copies", "home", "blocks"))))
-    voters = top_per_group(crowded, ["home"], ["row"], VOTERS, "voter")
+    homes = crowded.groupBy("home").agg(F.count("*").alias("size"), blocks)
+    residents = crowded.join(splittable(homes.where(F.col("size") >= MIN_CROWD)), "home")
+    voters = residents.where(F.pmod(F.xxhash64("row"), "size") < VOTERS)
     voters = voters.withColumn("block", F.explode(indices(F.col("blocks"))))
     radius = (1 - similarity.threshold) / (1 + similarity.threshold)
 
     def near_consensus(block: pa.Table) -> pa.Table:
-        sets, votes = similarity.sets(block["text"]), block["voter"].is_valid().to_numpy()
+        sets, votes = similarity.sets(block["text"]), block["votes"].to_numpy()
         near = sets.distances_to_majority(votes) < radius * sets.sizes
         return block.select(["node", "copies", "home"]).filter(near & ~votes)
 
+    # Left to itself, Spark would group the blocks where the join put them: a home in one task.
     return (
-        crowded.withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
-        .unionByName(voters, allowMissingColumns=True)
+        residents.selectExpr("*", "pmod(xxhash64(node), blocks) AS block", "false AS votes")
+        .unionByName(voters.withColumn("votes", F.lit(True)))
+        .repartition("home", "block")
         .groupBy("home", "block")
         .applyInArrow(near_consensus, "node long, copies long, home long")
         .selectExpr("node", "copies", "-1 - home AS clique")
@@ -107,7 +153,7 @@ def _with_seats(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     The largest part of a cell that one clique or lower cell has settled gets the last blocks, which
     meet only the blocks before them.
     """
-    seats = nodes.withColumn("cell", F.explode("cells"))
+    seats = nodes.withColumn("home", F.array_min("cells")).withColumn("cell", F.explode("cells"))
     seats = seats.withColumn("earlier", F.expr("if(home < cell, home, clique)"))
     largest = F.expr("max((weight, earlier)) FILTER (WHERE earlier IS NOT NULL)")
     settled = F.coalesce(largest["weight"], F.lit(0))

@@ -20,6 +20,13 @@ def numbered(name: str, count: int) -> str:
     return " ".join(f"{name}{number}" for number in range(count))
 
 
+def classes_and_texts_sent_to_tiles(docs):
+    with mock.patch.object(verification, "_compare", wraps=verification._compare) as compare:
+        found = similarity_classes(docs)
+    (sent,) = compare.call_args.args[0].selectExpr("inline(seats)").groupBy().sum("meets").first()
+    return found, sent or 0
+
+
 def test_classes_and_links_match_brute_force(spark, corpus_dir):
     expected = brute_force.similarity_classes(brute_force.read_rows(corpus_dir))
     assert_same_rows(queries.jaccard_join(spark, corpus_dir), expected)
@@ -47,11 +54,18 @@ def test_cliques_and_tiles_share_the_links_of_overlapping_families(spark, monkey
 
 def test_a_crowd_of_close_copies_is_linked_without_comparing_its_pairs(spark):
     docs = frame(spark, [(seed, edited(numbered("w", 400), seed, 1)) for seed in range(3000)])
-    with mock.patch.object(verification, "_compare", wraps=verification._compare) as compare:
-        found = similarity_classes(docs)
+    found, sent = classes_and_texts_sent_to_tiles(docs)
     assert_same_rows(found, [(seed, 0, 3000, 2999) for seed in range(3000)])
-    (sent,) = compare.call_args.args[0].selectExpr("inline(seats)").groupBy().sum("meets").first()
-    assert (sent or 0) <= 2 * 3000
+    assert sent <= 2 * 3000
+
+
+def test_texts_that_only_share_a_passage_are_not_compared(spark):
+    texts = [f"{numbered('shared', 150)} {numbered(f'own{n}_', 50)}" for n in range(3000)]
+    texts += [f"{text} again" for text in texts[:10]]
+    found, sent = classes_and_texts_sent_to_tiles(frame(spark, enumerate(texts)))
+    pairs = [(n + copy, n, 2, 1) for n in range(10) for copy in (0, 3000)]
+    assert_same_rows(found, pairs + [(n, n, 1, 0) for n in range(10, 3000)])
+    assert sent < 500
 
 
 def test_one_row_of_each_class_stays(spark):
