@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendcart.llm.arrays import GOLDEN_RATIO, changes, hash_spans, mix
+from lendcart.llm.arrays import GOLDEN_RATIO, changes, hash_spans, mix, ranges, runs
 from lendcart.llm.expressions import column, valid_text_of
 from lendcart.llm.frames import bounded_sample
 from lendcart.llm.ftrl import FtrlProximal, sigmoid
@@ -31,7 +31,9 @@ NGRAMS = ((), (1,))
 SKIP_GRAMS = ((2,),)
 
 # A word also counts by its first so many bytes, so that unseen forms of a known insult are caught.
-STEM_BYTES = (5, 7)
+# One form of a stem may be chance, whereas several are not: each of the first few is a feature.
+STEM_BYTES = (4, 5, 6, 7)
+STEM_FORMS = 3
 
 # Single words hash into the lower half of the coordinates and all others into the upper half.
 HALF = 1 << 21
@@ -136,23 +138,33 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     plain = pc.replace_substring_regex(pc.utf8_lower(texts), WIDE_SEPARATORS, " ")
     words = Words(plain, separators=SEPARATORS)
     hashes, remaining = words.hashes(), words.remaining()
-    keys = [np.arange(len(texts)) << 32 | INTERCEPT]
-    for size in STEM_BYTES:
-        longer = np.flatnonzero(words.sizes > size)
-        stems = mix(hash_spans(words.data, words.starts[longer], np.full(len(longer), size)))
-        keys.append(words.owners[longer] << 32 | (stems & np.uint64(HALF - 1)).astype(np.int64))
+    keys = [np.arange(len(texts)) << 32 | INTERCEPT, *_stem_keys(words, hashes)]
     for distances in NGRAMS + SKIP_GRAMS:
         first = np.flatnonzero(remaining > max(distances, default=0))
         rolled = hashes[first]
         for distance in distances:
             rolled = mix(rolled * GOLDEN_RATIO + hashes[first + distance] + np.uint64(distance))
-        coordinates = (rolled & np.uint64(HALF - 1)).astype(np.int64) + HALF * bool(distances)
-        keys.append(words.owners[first] << 32 | coordinates)
+        keys.append(words.owners[first] << 32 | _coordinates(rolled) + HALF * bool(distances))
     keys = np.sort(np.concatenate(keys))
     keys = keys[changes(keys)]
     return keys >> 32, keys & 0xFFFFFFFF
 
 
+def _stem_keys(words: Words, hashes: np.ndarray) -> Iterator[np.ndarray]:
+    """``text << 32 | coordinate`` for the first, second and so on different word with a stem."""
+    _, distinct = np.unique(hashes ^ mix(words.owners), return_index=True)
+    for size in STEM_BYTES:
+        longer = distinct[words.sizes[distinct] > size]
+        stems = hash_spans(words.data, words.starts[longer], np.full(len(longer), size))
+        keys = np.sort(words.owners[longer] << 32 | stems.astype(np.uint32))
+        form = np.minimum(ranges(0, runs(keys)[1]), STEM_FORMS - 1)
+        yield keys >> 32 << 32 | _coordinates(mix(form << 32 | keys & 0xFFFFFFFF))
+
+
+def _coordinates(hashes: np.ndarray) -> np.ndarray:
+    return (hashes & np.uint64(HALF - 1)).astype(np.int64)
+
+
 def _read_examples(
     batches: Iterable[pa.RecordBatch], max_features: int
 ) -> Iterator[tuple[np.ndarray, bool]]:

@@ -67,3 +67,14 @@ def test_unseen_forms_of_an_insult_are_caught_in_any_case_and_quotes(spark):
     model = fit_toxicity(frame(spark, enumerate(texts)), labels)
     unseen = frame(spark, [(1, f"{prose(900, 40)} “ÉCERVELÉS”"), (0, prose(901, 40))])
     assert all((score > 0.5) == toxic for toxic, score in score_toxicity(unseen, model).collect())
+
+
+def test_several_forms_of_a_stem_count_for_more_than_one_form_repeated(spark):
+    def text(number):
+        forms = range(number, number + 3) if number % 4 == 0 else [number] * 3
+        return " ".join(f"{prose(number + 1000 * i, 15)} grumble{n}x" for i, n in enumerate(forms))
+
+    docs = frame(spark, [(number, text(number)) for number in range(400)])
+    labels = frame(spark, [(n, int(n % 4 == 0)) for n in range(300)], "doc_id long, toxic int")
+    scores = score_toxicity(docs.where("doc_id >= 304"), fit_toxicity(docs, labels)).collect()
+    assert all((score > 0.5) == (number % 4 == 0) for number, score in scores)
