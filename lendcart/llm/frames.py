@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendcart.llm.expressions import row_key, text_of
+from lendcart.llm.expressions import column, row_key, text_of
 from lendcart.plans.reuse import store
 
 MAX_BROADCAST_ROWS = 500_000
 MAX_BROADCAST_FILE_BYTES = 16 << 20
-SIEVE_WORDS = 1 << 20
 MIN_PART_ROWS = 128
+SIEVE_WORDS = 1 << 20
+
+# With as many keys as bits, a filter still holds back over a third of all other rows.
+MAX_SIEVED_KEYS = 64 * SIEVE_WORDS
 
 _DRAWS = 1 << 52
 
@@ -35,16 +38,31 @@ def part_size(spark: SparkSession, n_rows: int, most: int) -> int:
     return min(max(n_rows // (2 * partitions), MIN_PART_ROWS), most)
 
 
-def lookup(df: DataFrame) -> DataFrame:
-    """Store the side of a join that meets the corpus, and have it broadcast if it proves small.
+def join_lookup(df: DataFrame, key: Column, table: DataFrame, how: str) -> DataFrame:
+    """A left, semi or anti join of the corpus's ``key`` with the first column of ``table``.
 
-    The texts then stay where they are. A larger table is left to an ordinary shuffle join.
+    The table is stored, and broadcast if it proves small. Otherwise its keys make a Bloom filter,
+    and only the rows that pass it are shuffled. Either way the other texts stay where they are,
+    until the keys are so many that the filter would hold back too few to be worth a second scan.
     """
-    table = store(df)
+    name = "key".rjust(max(map(len, df.columns + table.columns)) + 1, "_")
+    table = store(table.withColumnRenamed(table.columns[0], name))
     files = table.groupBy("_metadata.file_path", "_metadata.file_size").count()
-    size, rows = files.agg(F.sum("file_size"), F.sum("count")).first()
-    small = (size or 0) <= MAX_BROADCAST_FILE_BYTES and (rows or 0) <= MAX_BROADCAST_ROWS
-    return F.broadcast(table) if small else table
+    size, n_keys = (n or 0 for n in files.agg(F.sum("file_size"), F.sum("count")).first())
+
+    def joined(rows: DataFrame, other: DataFrame) -> DataFrame:
+        return rows.join(other, key == F.col(name), how).drop(name)
+
+    if size <= MAX_BROADCAST_FILE_BYTES and n_keys <= MAX_BROADCAST_ROWS:
+        return joined(df, F.broadcast(table))
+    if n_keys > MAX_SIEVED_KEYS:
+        return joined(df, table)
+    words = store(_sieve_words(table, F.xxhash64(name)))
+    probed, passes = _probe(df, F.xxhash64(key), words)
+    likely, cleared = (
+        probed.where(side).select(*map(column, df.columns)) for side in (passes, ~passes)
+    )
+    return joined(likely, table).union(joined(cleared, table.limit(0)))
 
 
 def sieve(df: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
@@ -53,31 +71,42 @@ def sieve(df: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
     This is a Bloom filter of at most ``SIEVE_WORDS`` words, so it can always be broadcast. It
     drops no wanted row and no row with a null key; as it fills up it only drops fewer.
     """
-    word = F.pmod(F.shiftright(key, 6), F.lit(SIEVE_WORDS))
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(key, F.lit(64)).cast("int"))
-    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    probed = df.join(F.broadcast(words), word == F.col("_word"), "left")
-    return probed.where(F.isnull(key) | (bit.bitwiseAND(F.col("_bits")) != 0)).select(df.columns)
+    probed, passes = _probe(df, F.col(key), _sieve_words(wanted, F.col(key)))
+    return probed.where(F.isnull(key) | passes).select(df.columns)
 
 
 def rows_with(df: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
     """The rows of ``df`` whose ``key`` is in the one column of ``keys``."""
-    return _match_keys(df, key, keys, "left_semi")
+    return join_lookup(df, key, keys, "left_semi")
 
 
 def rows_without(df: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
     """The rows of ``df`` whose ``key`` is not in the one column of ``keys``."""
-    return _match_keys(df, key, keys, "left_anti")
+    return join_lookup(df, key, keys, "left_anti")
 
 
 def with_texts(wanted: DataFrame, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Add ``text`` to a table with one line per row key ``row``. Only those texts are shuffled,
-    as long as their keys can be broadcast."""
+    """Add ``text`` to a table with one line per row key ``row``, by :func:`join_lookup`."""
     texts = docs.select(row_key(id_col, text_col).alias("row"), text_of(text_col).alias("text"))
     needed = rows_with(texts, F.col("row"), wanted.select("row")).dropDuplicates(["row"])
     return needed.join(wanted, "row")
 
 
-def _match_keys(df: DataFrame, key: Column, keys: DataFrame, how: str) -> DataFrame:
-    unused_name = "key".rjust(max(map(len, df.columns)) + 1, "_")
-    return df.join(lookup(keys.toDF(unused_name)), key == F.col(unused_name), how)
+def _sieve_words(wanted: DataFrame, hashed: Column) -> DataFrame:
+    word, bit = _sieve_place(hashed)
+    return wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+
+
+def _probe(df: DataFrame, hashed: Column, words: DataFrame) -> tuple[DataFrame, Column]:
+    """The rows with their word of the filter, and whether their bit is set in it."""
+    unused = "_" * max(map(len, df.columns))
+    number, bits = names = f"{unused}word", f"{unused}bits"
+    word, bit = _sieve_place(hashed)
+    probed = df.join(F.broadcast(words.toDF(*names)), word == F.col(number), "left")
+    return probed, F.coalesce(bit.bitwiseAND(F.col(bits)), F.lit(0)) != 0
+
+
+def _sieve_place(hashed: Column) -> tuple[Column, Column]:
+    shift = F.pmod(hashed, F.lit(64)).cast("int")
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(SIEVE_WORDS))
+    return word, F.call_function("shiftleft", F.lit(1).cast("long"), shift)

@@ -33,7 +33,7 @@ from lendcart.llm.arrays import (
     slices,
 )
 from lendcart.llm.expressions import bind, column, digest, row_key, text_of
-from lendcart.llm.frames import lookup, part_size, sieve, with_texts
+from lendcart.llm.frames import join_lookup, part_size, sieve, with_texts
 from lendcart.llm.suffix_sort import equal_prefixes
 from lendcart.llm.text import Columns, arrow_schema, map_texts, record_batch, utf8
 from lendcart.plans.reuse import store
@@ -80,11 +80,11 @@ def remove_repeats(
     for found in _sort_until_settled(segments, length, max_bucket):
         spans = spans.union(found)
 
-    removed = lookup(_merged(spans).join(texts, "row").select("digest", "removed"))
+    removed = _merged(spans).join(texts, "row").select("digest", "removed")
     text = text_of(text_col).cast("binary")
     rows = docs.select(column(id_col).alias("id"), digest(text).alias("digest"), text.alias("text"))
     spans_or_none = F.coalesce("removed", F.array().cast(SPANS))
-    return rows.join(removed, "digest", "left").select(
+    return join_lookup(rows, F.col("digest"), removed, "left").select(
         F.col("id").alias(id_col),
         F.length("text").cast("long").alias("n_bytes"),
         spans_or_none.alias("removed"),

@@ -4,7 +4,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from lendcart.llm import frames
-from tests.support import rows_of
+from tests.llm.corpus import frame
+from tests.support import assert_same_rows, plan_of, rows_of
+
+
+@pytest.fixture
+def unaided(spark):
+    """A session that broadcasts only what it is told to."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    return session
 
 
 def test_a_sample_is_bounded_and_the_same_in_any_layout(spark):
@@ -14,10 +23,10 @@ def test_a_sample_is_bounded_and_the_same_in_any_layout(spark):
 
 
 @pytest.mark.parametrize("limit", ["MAX_BROADCAST_ROWS", "MAX_BROADCAST_FILE_BYTES"])
-def test_a_lookup_is_marked_for_broadcast_only_within_its_limits(spark, monkeypatch, limit):
+def test_a_lookup_is_marked_for_broadcast_only_within_its_limits(unaided, monkeypatch, limit):
     def is_marked():
-        plan = frames.lookup(spark.range(50))._jdf.queryExecution().analyzed()
-        return "broadcast" in plan.toString()
+        joined = frames.rows_with(unaided.range(99), F.col("id"), unaided.range(50))
+        return "SortMergeJoin" not in plan_of(joined)
 
     assert is_marked()
     monkeypatch.setattr(frames, limit, 49)
@@ -29,3 +38,40 @@ def test_a_sieve_keeps_wanted_and_null_keys_and_little_else(spark):
     passed = frames.sieve(keys, "hash", keys.where("id BETWEEN 1 AND 999"))
     assert passed.where("id < 1000").count() == 1000
     assert passed.count() < 1010
+
+
+@pytest.mark.parametrize("how", ["left", "left_semi", "left_anti"])
+@pytest.mark.parametrize(
+    "limits",
+    [
+        {},
+        {"MAX_BROADCAST_ROWS": 0},
+        {"MAX_BROADCAST_ROWS": 0, "SIEVE_WORDS": 1},
+        {"MAX_BROADCAST_ROWS": 0, "MAX_SIEVED_KEYS": 0},
+    ],
+    ids=["broadcast", "sieved", "crowded sieve", "shuffled"],
+)
+def test_a_lookup_of_any_size_gives_the_rows_of_a_plain_join(unaided, monkeypatch, limits, how):
+    for name, value in limits.items():
+        monkeypatch.setattr(frames, name, value)
+    docs = frame(unaided, [(None, "no key"), *((number % 150, "text") for number in range(200))])
+    table = unaided.range(0, 180, 3).selectExpr("nullif(id, 0) AS wanted", "-id AS found")
+    expected = docs.join(table, F.col("doc_id") == F.col("wanted"), how).drop("wanted")
+    joined = frames.join_lookup(docs, F.col("doc_id"), table, how)
+    assert joined.columns == expected.columns
+    assert_same_rows(joined, rows_of(expected))
+
+
+@pytest.mark.parametrize("how", ["left", "left_semi", "left_anti"])
+def test_a_lookup_too_large_to_broadcast_shuffles_few_other_rows(unaided, monkeypatch, how):
+    def shuffled_rows(node):
+        written = node.metrics().get("shuffleRecordsWritten")
+        below = (shuffled_rows(node.children().apply(i)) for i in range(node.children().size()))
+        return sum(below, written.get().value() if written.isDefined() else 0)
+
+    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 0)
+    unaided.conf.set("spark.sql.adaptive.enabled", False)
+    table = unaided.range(1000).selectExpr("id", "-id AS found")
+    joined = frames.join_lookup(unaided.range(50_000), F.col("id"), table, how)
+    joined.collect()
+    assert 2000 <= shuffled_rows(joined._jdf.queryExecution().executedPlan()) < 2020
