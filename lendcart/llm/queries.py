@@ -129,6 +129,20 @@ def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+QUERIES = (
+    best_fit_packing,
+    secret_scan,
+    quality_rules,
+    html_extraction,
+    toxicity,
+    lm_scoring,
+    url_filter,
+    decontamination,
+    jaccard_join,
+    suffix_dedup,
+)
+
+
 def _held_out(folds: int) -> Column:
     """Whether the CRC-32 of the id's text leaves 2 modulo ``folds``. A null id is not held out."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(2).alias("held_out")

@@ -10,19 +10,6 @@ import corpus_pipeline
 from lendcart.llm import queries
 from lendcart.sources.tables import read_table
 
-QUERIES = [
-    queries.best_fit_packing,
-    queries.secret_scan,
-    queries.quality_rules,
-    queries.html_extraction,
-    queries.toxicity,
-    queries.lm_scoring,
-    queries.url_filter,
-    queries.decontamination,
-    queries.jaccard_join,
-    queries.suffix_dedup,
-]
-
 
 @pytest.fixture(scope="module")
 def broken_dir(odd_dir, tmp_path_factory):
@@ -35,7 +22,7 @@ def broken_dir(odd_dir, tmp_path_factory):
     return str(folder)
 
 
-@pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
+@pytest.mark.parametrize("query", queries.QUERIES, ids=lambda query: query.__name__)
 def test_bytes_that_are_not_utf8_lose_no_row(spark, broken_dir, query):
     assert sorted(query(spark, broken_dir).toArrow().column(0).to_pylist()) == [0, 1, 2]
 
