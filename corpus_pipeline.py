@@ -10,16 +10,22 @@ table stays empty.
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendcart.llm.decontamination import drop_contaminated
 from lendcart.llm.jaccard_join import drop_near_duplicates
 from lendcart.llm.markov import fit_randomness, labelled_strings
+from lendcart.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from lendcart.llm.quality import keep_quality
 from lendcart.llm.queries import packing_layout
 from lendcart.llm.secrets import redact_secrets
-from lendcart.plans.reuse import store
+from lendcart.llm.stages import run_stages
+from lendcart.plans.workspace import new_work_folder
+from lendcart.session import build_session
 from lendcart.sources.tables import read_table
 
 
@@ -60,7 +66,32 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, storing each one's result in the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
-    return docs
+    *_, layout = run_stages(spark, STAGES, sf_dir, new_work_folder(spark, "pipeline")).values()
+    return layout
+
+
+def export(spark: SparkSession, sf_dir: str, out_dir: str) -> dict[str, DataFrame]:
+    """Apply the stages, but pack the token ids themselves, as the table ``sequences``.
+
+    Gives every stage's table, as kept under ``out_dir``. Call it again to resume a stopped job.
+    """
+
+    def sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        return assemble_sequences(pack_pieces(cut_pieces(docs)))
+
+    return run_stages(spark, [*STAGES[:-1], ("sequences", sequences)], sf_dir, out_dir)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Turn a corpus into training sequences, and print how many rows each stage gave."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data", help="folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("out", help="folder for the stages' tables; reuse it to resume")
+    parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    args = parser.parse_args(argv)
+    for name, table in export(build_session(args.master), args.data, args.out).items():
+        print(f"{name:20}{table.count():16,}")
+
+
+if __name__ == "__main__":
+    main()
