@@ -1,5 +1,7 @@
 """The stages from raw documents to packed sequences."""
 
+import zlib
+
 import pytest
 
 import corpus_pipeline
@@ -33,6 +35,17 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, odd_dir):
     assert packed.where("piece = 0").count() == len(redacted) == len(clean)
 
 
+def test_the_exported_sequences_hold_exactly_the_pieces(spark, data_dir, tmp_path, capsys):
+    corpus_pipeline.main([data_dir, str(tmp_path)])
+    ids = dict(spark.read.parquet(f"{tmp_path}/sequences/0").select("sequence_id", "ids").collect())
+    pieces = corpus_pipeline.run(spark, data_dir).collect()
+    for piece in pieces:
+        held = ids[piece.sequence_id][4 * piece.offset :][: 4 * piece.length]
+        assert zlib.crc32(held) == piece.ids_crc32
+    assert sum(map(len, ids.values())) == 4 * sum(piece.length for piece in pieces)
+    assert capsys.readouterr().out.split()[-2:] == ["sequences", str(len(ids))]
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, empty_dir):
     assert corpus_pipeline.run(spark, empty_dir).isEmpty()
 
