@@ -6,10 +6,12 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterable
+from itertools import filterfalse
 
 import numpy as np
 
-# Block elements by the kind of node they make. All other elements only continue a block of text.
+# Block elements by the kind of node they make. A custom element, such as ``<site-footer>``, makes a
+# division unless it stands in running text. All other elements only continue a block of text.
 KINDS = {
     "paragraph": "p",
     "title": "h1",
@@ -63,6 +65,9 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+# Class names that give an element's topic or state, not what it is: ``tag-legal``, ``has-sidebar``.
+_QUALIFIER = re.compile(r"(?:category|tag|has|with|without|no)[-_]|.*[-_](?:enabled|disabled)$")
+_RUNNING_TEXT = FLAGS["paragraph"] | FLAGS["title"] | FLAGS["heading"]
 _NAME_TOKEN = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Python refuses to read thousands of digits. Past any zeros, eight are already no code point.
 _LONG_NUMBER = re.compile("&#0*([0-9]{1,8})[0-9]*")
@@ -106,7 +111,7 @@ class _Reader:
     def read(self, page: str) -> int:
         root = self._add(len(self.parents), 0)
         self._open, self._open_tags = [("", root)], Counter()
-        self._pieces, self._linked, self._after_break = [], 0, False
+        self._pieces, self._linked, self._after_break, self._in_text = [], 0, False, False
         # The elements that began a link or hid their content, each with the depth it lies at.
         self._link = self._hidden = None
         parts = _MARKUP.split(_LONG_NUMBER.sub(r"&#\1", page.removeprefix("\ufeff")))
@@ -128,8 +133,9 @@ class _Reader:
             while (last := self._open[-1][0]) == "p" or last in ENDED_BY.get(tag, ()):
                 self._close_down_to(len(self._open) - 1)
             if tag not in VOID:
-                self._open.append((tag, self._add(self._open[-1][1], _TAG_FLAGS[tag] | hints)))
-                self._open_tags[tag] += 1
+                self._begin(tag, _TAG_FLAGS[tag] | hints)
+        elif "-" in tag and not (self._in_text or self.flags[self._open[-1][1]] & _RUNNING_TEXT):
+            self._begin(tag, FLAGS["division"] | hints | _hints(tag))
         elif tag == "br":
             self._pieces.append(" ")
             if self._after_break:
@@ -142,6 +148,10 @@ class _Reader:
         if hidden and tag not in VOID and tag not in ("html", "body"):
             self._hidden = self._hidden or (tag, len(self._open))
 
+    def _begin(self, tag: str, flags: int) -> None:
+        self._open.append((tag, self._add(self._open[-1][1], flags)))
+        self._open_tags[tag] += 1
+
     def _end(self, tag: str) -> None:
         if self._open_tags.get(tag):
             depth = len(self._open) - 1
@@ -171,13 +181,14 @@ class _Reader:
         if not self._hidden:
             self._pieces.append(text := html.unescape(text))
             self._linked += len(text) if self._link else 0
-            self._after_break = self._after_break and text.isspace()
+            if text.strip():
+                self._after_break, self._in_text = False, True
 
     def _flush(self) -> None:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
                 self._add(self._open[-1][1], FLAGS["text"], min(self._linked, len(text)), text)
-            self._pieces, self._linked, self._after_break = [], 0, False
+            self._pieces, self._linked, self._after_break, self._in_text = [], 0, False, False
 
     def _add(self, parent: int, flags: int, link_chars: int = 0, text: str = "") -> int:
         self.parents.append(parent)
@@ -194,8 +205,15 @@ def _read_attributes(attributes: str) -> tuple[int, bool]:
     for name, value in _ATTRIBUTE.findall(attributes):
         name = name.lower()
         if name in ("class", "id", "role", "itemprop"):
-            for token in _NAME_TOKEN.findall(value):
-                hints |= _HINT_FLAGS.get(token.lower(), 0)
+            hints |= _hints(value.strip("\"'"))
         elif name == "hidden" or (name == "style" and _INVISIBLE.search(value)):
             hidden = True
     return hints, hidden
+
+
+def _hints(names: str) -> int:
+    flags = 0
+    for name in filterfalse(_QUALIFIER.match, names.split()):
+        for token in _NAME_TOKEN.findall(name):
+            flags |= _HINT_FLAGS.get(token.lower(), 0)
+    return flags

@@ -23,7 +23,7 @@ from lendcart.llm.html.features import node_features
 from lendcart.llm.html.layouts import PageComposer
 from lendcart.llm.text import Columns, map_texts
 
-MAX_TRAINING_PAGES = 1500
+MAX_TRAINING_PAGES = 3000
 MAX_TRAINING_CHARS = 16 << 20
 FOREST_BYTES = 1 << 20
 

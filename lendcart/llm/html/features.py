@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 
@@ -15,13 +16,13 @@ def node_features(forest: Forest) -> np.ndarray:
     chars = np.fromiter(map(len, forest.texts), np.int64, len(forest.texts))
     size = forest.below(chars)
     link_density = _ratio(forest.below(forest.link_chars), size)
-    features = [
-        *_names(forest),
-        *_densities(forest, chars, size, link_density),
-        *_siblings(forest, size, link_density),
-        *_place(forest, chars, size),
-    ]
-    return np.array(features, np.float32)
+    features = chain(
+        _names(forest),
+        _densities(forest, chars, size, link_density),
+        _siblings(forest, size, link_density),
+        _place(forest, chars, size),
+    )
+    return np.array([feature.astype(np.float32) for feature in features])
 
 
 def _names(forest: Forest) -> Iterator[np.ndarray]:
@@ -86,11 +87,14 @@ def _place(forest: Forest, chars: np.ndarray, size: np.ndarray) -> Iterator[np.n
     title = _best_of_page(forest, forest.has("title") * (forest.below(prose) + 1))
     body = _best_of_page(forest, np.bincount(holder, prose, len(size)))
     boxed = forest.has("division") | forest.has("article") | forest.has("form")
+    # A box around a single block only styles it, whereas one around several sets them apart.
+    groups = forest.below(forest.has("text")) > 1
     for landmark in (title, body):
         around = (nodes <= landmark) & (landmark < forest.ends)
         shared_depth = forest.above(around)
         yield from (depth - shared_depth, depth[landmark] - shared_depth, before - before[landmark])
-        yield forest.above(boxed & ~around)
+        apart = (boxed, boxed & groups, forest.flags & BOILERPLATE != 0)
+        yield from (forest.above(marked & ~around) for marked in apart)
     yield title == root
     yield np.abs(before[body] - before[title])
 
@@ -100,7 +104,7 @@ def _named_content(forest: Forest) -> np.ndarray:
 
 
 def _set_aside(forest: Forest) -> np.ndarray:
-    """Named like boilerplate, unless it wraps the title, as in ``<div class="with-sidebar">``."""
+    """Named like boilerplate, unless it wraps the title, as in ``<div class="sidebar-left">``."""
     wraps = forest.below(forest.has("title") | forest.has("main")) > 0
     return (forest.flags & BOILERPLATE != 0) & ~wraps
 

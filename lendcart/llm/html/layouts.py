@@ -1,7 +1,8 @@
 """Compose web pages whose main text is known, as training data where no pages are labelled.
 
 Sites name their parts in different ways: by HTML5 elements, by telling class names, or not at all.
-Each page draws a mixture of these, so a model has to learn structure as well as names.
+Each page draws a mixture of these, and now and then a name that misleads, so a model has to learn
+structure as well as names.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ class PageComposer:
         self._random, self._main = random.Random(seed), []
         self._semantic = self._random.choice((0, 0, 0.5, 1, 1))
         self._named = self._random.choice((0, 0.5, 1, 1))
-        self.html = self._page()
+        self.html = self._table_page() if self._chance(0.06) else self._page()
         self.main_text = "\n".join(self._main)
 
     def _page(self) -> str:
@@ -31,13 +32,25 @@ class PageComposer:
             centre = self._box(centre, "main", "content")
         columns = [centre, self._some(self._sidebar, chance=0.5)]
         self._random.shuffle(columns)
-        body = self._wrapped("".join(columns))
         top = self._some(self._notice, self._masthead, self._menu, self._advert, chance=0.5)
         bottom = self._some(self._footer, chance=0.9) + self._some(self._notice, chance=0.2)
-        return self._wrapped(top + body + bottom)
+        return self._wrapped(top + self._wrapped("".join(columns)) + bottom)
+
+    def _table_page(self) -> str:
+        """Table cells alone set the parts of such a page apart."""
+        edge = (self._remark, self._remark, self._menu, self._advert)
+        top, bottom, *sides = (self._some(*edge, chance=0.35) for _ in range(4))
+        cells = [*filter(None, sides), self._story()]
+        self._random.shuffle(cells)
+        rows = filter(None, (top, "<td>".join(cells), bottom))
+        return self._wrapped("<table><tr><td>" + "<tr><td>".join(rows) + "</table>")
 
     def _article(self) -> str:
-        title_tag = self._random.choice(("h1",) * 10 + ("h2", None))
+        story = self._story()
+        return story if self._chance(0.05) else self._box(story, "article", "content")
+
+    def _story(self) -> str:
+        title_tag = self._random.choice(("h1",) * 12 + ("h2", "h3", None))
         title = self._kept(title_tag, 1, 14) if title_tag else ""
         if self._chance(0.15):
             title = self._box(title, "header", None)
@@ -46,14 +59,22 @@ class PageComposer:
         tag = self._random.choice(("p",) * 8 + ("div", "br"))
         blocks = [self._kept(tag, 1, 150)] + [self._article_block(tag) for _ in range(count)]
         if self._chance(0.1):
-            sections = (blocks[start : start + 3] for start in range(0, len(blocks), 3))
+            wrapper = self._random.choice(("<div>{}</div>", "<div><div>{}</div></div>"))
+            blocks = [wrapper.format(b) if b.startswith("<p>") else b for b in blocks]
+        elif self._chance(0.15):
+            size = self._random.randint(1, 4)
+            sections = (blocks[start : start + size] for start in range(0, len(blocks), size))
             blocks = [self._box("".join(section), "section", None) for section in sections]
         body = "".join(blocks)
         if self._chance(0.3):
             body = self._box(body, "div", "content")
+        elif self._chance(0.1):
+            # The title spans the columns.
+            title = self._box(title, "div", None)
+            columns = self._box(body, "article", "content") + self._sidebar()
+            body = self._wrapped(self._box(columns, "div", None))
         after = self._some(self._links, self._footer, self._comments, self._form, chance=0.1)
-        whole = title + lead + body + after
-        return whole if self._chance(0.05) else self._box(whole, "article", "content")
+        return title + lead + body + after
 
     def _article_block(self, tag: str) -> str:
         kind = self._random.random()
@@ -139,10 +160,13 @@ class PageComposer:
         tag = tag if self._chance(self._semantic) else "div"
         named = hint and self._chance(self._named)
         name = self._random.choice(HINTS[hint].split()) if named else ""
+        if hint == "content" and self._chance(0.06):
+            stray = self._random.choice(("frame", "side"))
+            name += " " + self._random.choice(HINTS[stray].split())
         return f'<{tag} class="{name}">{inside}</{tag}>'
 
     def _wrapped(self, inside: str) -> str:
-        wrappers = ("<div>{}</div>", '<div class="with-sidebar">{}</div>', "<table><td>{}</table>")
+        wrappers = ("<div>{}</div>", '<div class="sidebar-left">{}</div>', "<table><td>{}</table>")
         (wrapper,) = self._random.choices(("{}", *wrappers, "<form>{}</form>"), (20, 12, 1, 1, 0.5))
         return wrapper.format(inside)
 

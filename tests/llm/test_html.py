@@ -32,6 +32,14 @@ LAYOUTS = {
         <form><label>Your mail</label><input></form></div><div>All rights reserved</div>""",
     "table": f"<table><tr><td>{LINKS}<td>{STORY}</table><div><a>Imprint</a></div>",
     "bare": STORY,
+    "tagged post": f"""<nav>{LINKS}</nav><article class="post category-social tag-comments">{STORY}
+        </article><div id="comments"><p>{OTHER}</p></div>""",
+    "cells only": f"""<table><tr><td colspan=3><b>Our site</b><tr><td>{LINKS}<td>{STORY}
+        <td><p>{OTHER}</p><tr><td colspan=3>All rights reserved</table>""",
+    "boxed paragraphs": f"<nav>{LINKS}</nav><article>"
+    + STORY.replace("<p>", "<div><div><p>").replace("</p>", "</p></div></div>"),
+    "custom elements": f"""<site-header>Our site</site-header><news-story>{STORY}</news-story>
+        <reader-comments><p>{OTHER}</p></reader-comments><site-footer>{OTHER}</site-footer>""",
 }
 
 
@@ -72,8 +80,9 @@ def test_every_page_gives_the_blocks_of_its_article(spark, corpus_dir):
         ("<div>a<div>b</div>c</span></ul></div>d", ["a", "b", "c", "d"]),
         ("<svg/>a<p " + 'x="' * 20_000, ["a"]),
         (f"&#{'0' * 5000}65;&#{'9' * 5000};", ["A\ufffd"]),
+        ("<x-a>a</x-a> <x-a>b <x-b>c</x-b></x-a><p><x-b>d</x-b>e", ["a", "b c", "de"]),
     ],
-    ids=["references", "scripts", "breaks", "hidden", "nesting", "unclosed", "long numbers"],
+    ids=["references", "scripts", "breaks", "hidden", "nesting", "unclosed", "numbers", "custom"],
 )
 def test_markup_is_read_as_a_browser_would(source, blocks):
     assert list(filter(None, Forest([source]).texts)) == blocks
