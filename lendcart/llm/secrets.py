@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from lendcart.llm.expressions import bind, column, listed, running, text_of
 from lendcart.llm.markov import RandomnessModel
 
-SPANS = "array<struct<start: int, rank: int, end: int>>"
+SPANS = "array<struct<start: int, rank: int, end: int, match_start: int>>"
 
 
 @dataclass(frozen=True)
@@ -57,17 +57,22 @@ def find_secrets(
     min_evidence: float = MIN_EVIDENCE,
     id_col: str = "doc_id",
     text_col: str = "text",
+    whole_matches: bool = False,
 ) -> DataFrame:
     """For each row its id and ``secrets``, a list of ``(kind, start, end)`` in code points.
 
     Every match of ``KNOWN_SHAPES`` is listed. So is, as ``random``, every long token with a letter
     that the model scores at ``min_evidence`` or more, unless a known shape has just that span.
-    Spans may overlap; they are ordered by start and then as in ``KINDS``.
+    An assignment's span is its value; ``whole_matches`` lists the same secrets, but starts that
+    span at the keyword. Spans may overlap; they are ordered by start and then as in ``KINDS``.
 
     A null or empty text has none. Texts of any length are scanned whole, each row on its own,
     even with a null or repeated id. Other columns are ignored, and an empty table gives no rows.
     """
     spans = bind(text_of(text_col), lambda text: _spans(text, model, min_evidence))
+    if whole_matches:
+        widened = F.transform(spans, lambda span: span.withField("start", span.match_start))
+        spans = F.sort_array(widened)
     kinds = F.lit(list(KINDS))
     named = F.transform(
         spans, lambda span: F.struct(F.get(kinds, span.rank).alias("kind"), span.start, span.end)
@@ -102,7 +107,8 @@ def _spans(text: Column, model: RandomnessModel, min_evidence: float) -> Column:
         return F.shiftleft(span.start.cast("long"), 32) + span.end
 
     def as_random(ends: Column) -> Column:
-        return _span(F.shiftright(ends, 32).cast("int"), CANDIDATE, (ends % (1 << 32)).cast("int"))
+        start, end = F.shiftright(ends, 32).cast("int"), (ends % (1 << 32)).cast("int")
+        return _span(start, CANDIDATE, end, match_start=start)
 
     def with_random(known: Column) -> Column:
         random = _matches(text, CANDIDATE, looks_random)
@@ -123,11 +129,13 @@ def _matches(
         return F.when((F.length(secret) >= shape.min_length) & accept(secret), F.length(secret))
 
     def locate(matches: Column, lengths: Column) -> Column:
+        def ending_at(end: Column, i: Column) -> Column:
+            return _span(end - F.get(lengths, i), shape, end, end - F.length(F.get(matches, i)))
+
         gaps = F.slice(F.split(text, shape.pattern), 1, F.size(matches))
         strides = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
         ends = running(strides, lambda before, stride: before + stride)
-        spans = F.zip_with(ends, lengths, lambda end, length: _span(end - length, shape, end))
-        found = F.filter(spans, lambda span: span.start.isNotNull())
+        found = F.filter(F.transform(ends, ending_at), lambda span: span.start.isNotNull())
         return F.when(F.exists(lengths, F.isnotnull), found).otherwise(F.array().cast(SPANS))
 
     searched = F.when(text.rlike(shape.cue), text).otherwise("") if shape.cue else text
@@ -137,9 +145,11 @@ def _matches(
     )
 
 
-def _span(start: Column, shape: Shape, end: Column) -> Column:
+def _span(start: Column, shape: Shape, end: Column, match_start: Column) -> Column:
     rank = F.lit(KINDS.index(shape.kind))
-    return F.struct(start.alias("start"), rank.alias("rank"), end.alias("end"))
+    return F.struct(
+        start.alias("start"), rank.alias("rank"), end.alias("end"), match_start.alias("match_start")
+    )
 
 
 def _masked(text: Column, spans: Column, mask: str) -> Column:

@@ -65,7 +65,7 @@ def known_secrets(text: str | None) -> list[tuple[str, int, int]]:
         ("hex", "[0-9a-f]+", 0, 16),
     ]
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, shortest in shapes
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest

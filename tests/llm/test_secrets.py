@@ -34,6 +34,31 @@ def test_known_shapes_match_brute_force(spark, corpus_dir):
     assert_same_rows(found, expected)
 
 
+def test_the_scan_reports_an_assignment_from_its_keyword(spark, tmp_path):
+    cases = {
+        'é😀 Password = "hunter2hunter2x"': "assign:3:30",
+        "token=elevenchars secret:twelve-chars": "assign:18:37",
+        "api_key: AKIAABCDEFGHIJKLMN": "assign:0:27,access:9:27",
+        "0123456789abcdef apikey: 0123456789abcdef": "hex:0:16,assign:17:41,hex:25:41",
+        "token: Zk9xQ2m7Vb1LpT8sWd4RyH6uJn3EaG5c": "assign:0:39",
+    }
+    frame(spark, enumerate(cases)).write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.secret_scan(spark, str(tmp_path)).orderBy("doc_id").collect()
+    expected = [(spans, brute_force.sha256(spans)) for spans in cases.values()]
+    assert [(row.spans, row.base_sha256) for row in found] == expected
+
+
+def test_whole_matches_widen_assignments_and_keep_the_order_by_start(spark, model):
+    docs = frame(spark, [(1, "token=0123456789abcdef " * 3000)])
+    for whole_matches, lead in ((False, 6), (True, 0)):
+        expected = [
+            (kind, place + start, place + 22)
+            for place in range(0, 23 * 3000, 23)
+            for kind, start in (("assign", lead), ("hex", 6))
+        ]
+        assert find_secrets(docs, model, whole_matches=whole_matches).first().secrets == expected
+
+
 def test_the_model_adds_random_tokens_and_spares_identifiers(spark, model):
     found = find_secrets(local_frame(spark, [(1, SECRETS)], "doc_id long, text string"), model)
     added = [SECRETS[start:end] for kind, start, end in found.first().secrets if kind == "random"]
