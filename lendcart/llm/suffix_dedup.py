@@ -10,6 +10,9 @@ their bytes (:mod:`lendcart.llm.suffix_sort`), so hashes only route and never de
 
 A crowded bucket is salted. Each part settles its own repeats and passes one window of each kind
 on to another pass, whose cores are longer and whose buckets are therefore smaller.
+
+Repeated passages of words are found by the same sort, with each word spelled as its 64-bit hash.
+Places and lengths therefore count symbols of ``width`` bytes, which are either bytes or words.
 """
 
 from __future__ import annotations
@@ -35,13 +38,15 @@ from lendcart.llm.arrays import (
 from lendcart.llm.expressions import bind, column, digest, row_key, text_of
 from lendcart.llm.frames import join_lookup, part_size, sieve, with_texts
 from lendcart.llm.suffix_sort import equal_prefixes
-from lendcart.llm.text import Columns, arrow_schema, map_texts, record_batch, utf8
+from lendcart.llm.text import Columns, Words, arrow_schema, map_texts, record_batch, utf8
 from lendcart.plans.reuse import store
 
 REPEAT_BYTES = 400
+PASSAGE_WORDS = 50
 MAX_BUCKET_SEGMENTS = 1024
 SEGMENTS_PER_SORT = 256
 NARROWING = 8
+BYTE_WIDTH, WORD_WIDTH = 1, 8
 
 SPANS = "array<struct<start: long, end: long>>"
 SEGMENTS = "array<struct<start: long, count: int, lead: int, bucket: long>>"
@@ -55,6 +60,7 @@ def remove_repeats(
     max_bucket: int = MAX_BUCKET_SEGMENTS,
     id_col: str = "doc_id",
     text_col: str = "text",
+    passage_words: int | None = None,
 ) -> DataFrame:
     """For each row its id, ``n_bytes``, the ``removed`` spans and the bytes that are ``kept``.
 
@@ -62,48 +68,78 @@ def remove_repeats(
     or the same one, overlapping or not. All occurrences go, so there are no ties to break.
     ``removed`` lists the longest such runs as ``(start, end)``; they may cut through a character.
 
+    A passage of many short words can repeat and still be too short to go. ``passage_words`` adds
+    ``passages``: the longest runs, as ``(start, end)`` in words, that are covered by that many
+    consecutive words which also occur elsewhere. Any ASCII white space separates words. Passages
+    are only reported, removed or not, and change no other column.
+
     Null and empty texts have no bytes. Texts of any length are searched whole. Repeated rows
     repeat each other, so they lose everything unless they are shorter than ``length``. A null id
     stays null, other columns are ignored, and an empty table gives no rows.
     """
     if length < 2 or max_bucket < 2:
         raise ValueError("Repeats have at least two bytes, and buckets at least two segments.")
-    texts = store(_distinct_texts(docs, length, id_col, text_col))
-    listed = texts.select("row", F.inline("segments"))
-    sizes = _shared_buckets(listed)
-    max_bucket = part_size(docs.sparkSession, sizes.agg(F.sum("size")).first()[0] or 0, max_bucket)
-    wanted = sieve(listed, "bucket", sizes).join(sizes, "bucket").groupBy("row")
-    wanted = wanted.agg(F.expr("collect_list(struct(start, count, lead, bucket, size)) AS own"))
+    if passage_words is not None and passage_words < 2:
+        raise ValueError("Passages have at least two words.")
+    found = _repeats(docs, length, BYTE_WIDTH, max_bucket, id_col, text_col)
+    found = found.withColumnRenamed("spans", "removed")
+    reported = []
+    if passage_words is not None:
+        passages = _repeats(docs, passage_words, WORD_WIDTH, max_bucket, id_col, text_col)
+        found = found.join(passages, "digest", "full")
+        reported = [F.coalesce("spans", F.array().cast(SPANS)).alias("passages")]
 
-    segments = _cut_out(with_texts(store(wanted), docs, id_col, text_col), length)
-    spans = texts.select("row", F.inline("repeats"))
-    for found in _sort_until_settled(segments, length, max_bucket):
-        spans = spans.union(found)
-
-    removed = _merged(spans).join(texts, "row").select("digest", "removed")
     text = text_of(text_col).cast("binary")
     rows = docs.select(column(id_col).alias("id"), digest(text).alias("digest"), text.alias("text"))
     spans_or_none = F.coalesce("removed", F.array().cast(SPANS))
-    return join_lookup(rows, F.col("digest"), removed, "left").select(
+    return join_lookup(rows, F.col("digest"), found, "left").select(
         F.col("id").alias(id_col),
         F.length("text").cast("long").alias("n_bytes"),
         spans_or_none.alias("removed"),
         bind(F.col("text"), lambda whole: _outside(whole, spans_or_none)).alias("kept"),
+        *reported,
     )
 
 
-def _distinct_texts(docs: DataFrame, length: int, id_col: str, text_col: str) -> DataFrame:
+def _repeats(
+    docs: DataFrame, length: int, width: int, max_bucket: int, id_col: str, text_col: str
+) -> DataFrame:
+    """The ``digest`` of each text that has a repeated window, and the ``spans`` these cover."""
+    texts = store(_distinct_texts(docs, length, width, id_col, text_col))
+    listed = texts.select("row", F.inline("segments"))
+    sizes = _shared_buckets(listed)
+    max_bucket = part_size(docs.sparkSession, sizes.agg(F.sum("size")).first()[0] or 0, max_bucket)
+    wanted = sieve(listed, "bucket", sizes).join(sizes, "bucket").groupBy("row")
+    wanted = wanted.agg(F.expr("collect_list(struct(start, count, lead, bucket, size)) AS own"))
+
+    segments = _cut_out(with_texts(store(wanted), docs, id_col, text_col), length, width)
+    spans = texts.select("row", F.inline("repeats"))
+    for found in _sort_until_settled(segments, length, width, max_bucket):
+        spans = spans.union(found)
+    return _merged(spans).join(texts, "row").select("digest", "spans")
+
+
+def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all words in a row, and the offsets between the texts."""
+    words = Words(texts)
+    return words.hashes(), words.bounds
+
+
+def _distinct_texts(
+    docs: DataFrame, length: int, width: int, id_col: str, text_col: str
+) -> DataFrame:
     """One ``row`` for each text with a window: its ``segments`` and the ``repeats`` that are plain
     to see, namely its periodic stretches, or all of it if it has a copy."""
 
     def segment(texts: pa.Array) -> Columns:
-        data, offsets = utf8(texts)
+        data, offsets = _word_hashes(texts) if width == WORD_WIDTH else utf8(texts)
         segments, starts, ends = fold_periods(data, find_segments(data, offsets, length), length)
         owners = np.searchsorted(offsets, segments.start, "right") - 1
         segments = segments._replace(start=segments.start - offsets[owners])
         holders = np.searchsorted(offsets, starts, "right") - 1
         base = offsets[holders]
         return {
+            "end": np.diff(offsets),
             "segments": list_array(owners, len(texts), **segments._asdict()),
             "repeats": list_array(holders, len(texts), start=starts - base, end=ends - base),
         }
@@ -112,12 +148,12 @@ def _distinct_texts(docs: DataFrame, length: int, id_col: str, text_col: str) ->
     rows = docs.where(F.octet_length(text) >= length).select(
         digest(text).alias("digest"),
         row_key(id_col, text_col).alias("row"),
-        F.octet_length(text).alias("end"),
         text.alias("text"),
     )
     whole = F.array(F.struct(F.lit(0), F.first("end"))).cast(SPANS)
     return (
-        map_texts(rows, segment, f"segments {SEGMENTS}, repeats {SPANS}")
+        map_texts(rows, segment, f"end long, segments {SEGMENTS}, repeats {SPANS}")
+        .where(F.col("end") >= length)
         .groupBy("digest")
         .agg(
             F.min("row").alias("row"),
@@ -132,25 +168,33 @@ def _shared_buckets(segments: DataFrame) -> DataFrame:
     return store(segments.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
 
 
-def _cut_out(sources: DataFrame, length: int) -> DataFrame:
+def _cut_out(sources: DataFrame, length: int, width: int) -> DataFrame:
     """One row for each of a text's ``own`` segments, with its ``bytes``."""
 
+    def spell(texts: pa.Array) -> Columns:
+        hashes, offsets = _word_hashes(texts)
+        return {"text": binary_array(hashes.view(np.uint8), offsets * width)}
+
     def with_bytes(text: Column) -> Column:
         def cut(own: Column) -> Column:
-            return F.substring(text, own.start + 1, own["count"] + (length - 1))
+            return F.substring(text, own.start * width + 1, (own["count"] + (length - 1)) * width)
 
         return F.transform("own", lambda own: own.withField("bytes", cut(own)))
 
+    if width == WORD_WIDTH:
+        sources = map_texts(sources, spell, "text binary")
     return sources.select("row", F.inline_outer(bind(F.col("text").cast("binary"), with_bytes)))
 
 
-def _sort_until_settled(segments: DataFrame, length: int, max_bucket: int) -> Iterator[DataFrame]:
+def _sort_until_settled(
+    segments: DataFrame, length: int, width: int, max_bucket: int
+) -> Iterator[DataFrame]:
     """The ``(row, start, end)`` that each pass finds. Once a core is the whole window, a crowded
     bucket holds one string only, and each pass divides its size by ``max_bucket``."""
     stripe = length - core_length(length) + 1
     while True:
         stripe = -(-stripe // NARROWING)
-        done = store(_sort_pass(segments, length, stripe, max_bucket))
+        done = store(_sort_pass(segments, length, width, stripe, max_bucket))
         end = F.col("start") + F.col("count") + (length - 1)
         yield done.where("bucket IS NULL").select("row", "start", end)
         unsettled = done.where("bucket IS NOT NULL")
@@ -159,12 +203,14 @@ def _sort_until_settled(segments: DataFrame, length: int, max_bucket: int) -> It
         segments = unsettled.join(_shared_buckets(unsettled), "bucket")
 
 
-def _sort_pass(segments: DataFrame, length: int, stripe: int, max_bucket: int) -> DataFrame:
+def _sort_pass(
+    segments: DataFrame, length: int, width: int, stripe: int, max_bucket: int
+) -> DataFrame:
     schema = arrow_schema(SORTED)
 
     def sort(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for parts in _whole_parts(batches):
-            for columns in _sort_parts(parts, length, stripe):
+            for columns in _sort_parts(parts, length, width, stripe):
                 yield record_batch(columns, schema)
 
     salt = F.pmod(F.xxhash64("row", "start"), F.ceil(F.col("size") / max_bucket))
@@ -189,14 +235,14 @@ def _whole_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from unfinished
 
 
-def _sort_parts(parts: pa.RecordBatch, length: int, stripe: int) -> Iterator[Columns]:
+def _sort_parts(parts: pa.RecordBatch, length: int, width: int, stripe: int) -> Iterator[Columns]:
     """Sort the windows of some parts; gives their repeats, and what salted parts pass on."""
     data, offsets = utf8(parts["bytes"])
     counts = parts["count"].to_numpy()
     owner, step = np.repeat(np.arange(len(parts)), counts), ranges(0, counts)
-    places, leads = offsets[owner] + step, parts["lead"].to_numpy()[owner] - step
+    places, leads = offsets[owner] // width + step, parts["lead"].to_numpy()[owner] - step
     groups = np.cumsum(changes(parts["part"].to_numpy()))[owner] * length + leads
-    equal, opens = equal_prefixes(data, places, groups, length)
+    equal, opens = equal_prefixes(data, places * width, groups, length * width)
 
     def as_runs(windows: np.ndarray, *alike: np.ndarray) -> tuple[np.ndarray, dict]:
         first, count = runs(places[windows] - np.arange(len(windows)), *alike)
@@ -213,14 +259,15 @@ def _sort_parts(parts: pa.RecordBatch, length: int, stripe: int) -> Iterator[Col
         # Windows whose leads lie in one stripe all hold the stretch that becomes their new core.
         windows = np.flatnonzero(passed_on)
         heads, onward = as_runs(windows, leads[windows] // stripe)
-        lead, sizes = leads[heads] % stripe, onward["count"] + length - 1
-        bucket = hash_spans(data, places[heads] + lead, np.full(len(heads), length - stripe + 1))
-        cut = binary_array(data[ranges(places[heads], sizes)], offsets_of(sizes))
+        lead, sizes = leads[heads] % stripe, (onward["count"] + length - 1) * width
+        cores = np.full(len(heads), (length - stripe + 1) * width)
+        bucket = hash_spans(data, (places[heads] + lead) * width, cores)
+        cut = binary_array(data[ranges(places[heads] * width, sizes)], offsets_of(sizes))
         yield onward | {"lead": lead, "bucket": bucket.view(np.int64), "bytes": cut}
 
 
 def _merged(spans: DataFrame) -> DataFrame:
-    """Each row's spans, joined where they touch or overlap, as the sorted list ``removed``."""
+    """Each row's spans, joined where they touch or overlap, as the sorted list ``spans``."""
     in_order = Window.partitionBy("row").orderBy("start", "end")
     reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opening = F.when(reach.isNull() | (F.col("start") > reach), F.col("start"))
@@ -230,7 +277,7 @@ def _merged(spans: DataFrame) -> DataFrame:
         .groupBy("row", "start")
         .agg(F.max("end").alias("end"))
         .groupBy("row")
-        .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed"))
+        .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
     )
 
 

@@ -162,6 +162,18 @@ def without_repeats(docs, length: int) -> list[tuple]:
     return rows
 
 
+def repeated_passages(docs, length: int) -> list[list[tuple]]:
+    split = [tuple((text or "").encode().split()) for _, text in docs]
+    counts = Counter(window for words in split for window in windows(words, length))
+    passages = [[] for _ in split]
+    for words, spans in zip(split, passages):
+        for start, window in enumerate(windows(words, length)):
+            if counts[window] > 1:
+                first = spans.pop()[0] if spans and spans[-1][1] >= start else start
+                spans.append((first, start + length))
+    return passages
+
+
 def _jaccard(a: set, b: set) -> float:
     shared = len(a & b)
     return shared / (len(a) + len(b) - shared)

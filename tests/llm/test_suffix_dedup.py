@@ -23,6 +23,13 @@ def assert_matches_brute_force(spark, texts, length, **options):
     assert_same_rows(reported, brute_force.without_repeats(docs, length))
 
 
+def assert_passages_match_brute_force(spark, texts, n_words, **options):
+    docs = list(enumerate(texts))
+    found = remove_repeats(frame(spark, docs), passage_words=n_words, **options)
+    reported = [row.passages for row in sorted(found.select("doc_id", "passages").collect())]
+    assert reported == brute_force.repeated_passages(docs, n_words)
+
+
 @given(st.lists(st.sampled_from([b"\x00" * 50, b"a" * 30, b"\xff", b"\x00"])), st.integers(1, 140))
 def test_the_radix_sort_groups_exactly_the_equal_windows(pieces, depth):
     data, places = b"".join(pieces), defaultdict(list)
@@ -35,9 +42,11 @@ def test_the_radix_sort_groups_exactly_the_equal_windows(pieces, depth):
 
 
 def test_removal_matches_brute_force(spark, corpus_dir):
-    found = brute_force.without_repeats(brute_force.read_rows(corpus_dir), 400)
+    docs = brute_force.read_rows(corpus_dir)
+    found = zip(brute_force.without_repeats(docs, 400), brute_force.repeated_passages(docs, 50))
     expected = [
-        (i, n, n - len(kept), spans, brute_force.sha256(kept)) for i, n, spans, kept in found
+        (i, n, n - len(kept), spans, brute_force.sha256(kept), sum(b - a for a, b in passages))
+        for (i, n, spans, kept), passages in found
     ]
     assert_same_rows(queries.suffix_dedup(spark, corpus_dir), expected)
 
@@ -62,3 +71,28 @@ def test_short_windows_over_two_letters(spark, length):
     draw = random.Random(length)
     texts = ["".join(draw.choices("ab", k=draw.randrange(90))) for _ in range(40)]
     assert_matches_brute_force(spark, texts, length, max_bucket=64)
+
+
+def test_a_passage_of_many_short_words_is_reported_but_not_cut(spark, tmp_path):
+    passage = " ".join(f"w{number}" for number in range(51))
+    texts = [f"one {passage} two", f"three {passage} four", prose(0, 200)]
+    frame(spark, list(enumerate(texts))).write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.suffix_dedup(spark, str(tmp_path))
+    reported = found.select("doc_id", "n_removed", "n_repeat_words")
+    assert_same_rows(reported, [(0, 0, 51), (1, 0, 51), (2, 0, 0)])
+
+
+def test_one_word_decides_a_passage_and_white_space_does_not(spark):
+    exact, short, halves = (prose(seed, 50).split() for seed in range(3))
+    word_lists = [["<", *exact, ">"], ["<", *short[1:], ">"], short[1:], short[1:]]
+    word_lists += [exact[::-1] + halves[:25], halves[25:] + short[::-1], halves]
+    texts = [" ".join(words) for words in word_lists]
+    texts += ["\n\t".join(exact), "- " * 50, "= " * 51, " " * 500, "", None]
+    assert_passages_match_brute_force(spark, texts, 50)
+
+
+def test_crowded_buckets_are_split_without_losing_a_passage(spark):
+    passage = prose(0, 40)
+    texts = [f"{prose(n // 2, 30)} {passage} {prose(100 + n // 3, 30)}" for n in range(60)]
+    texts += [edited(prose(500, 120), seed, 2) for seed in range(30)]
+    assert_passages_match_brute_force(spark, texts, 50, max_bucket=6)
